@@ -18,11 +18,10 @@ def stays(timeline: Timeline) -> DataFrame:
 
     Repeated ``OCCUPIED`` reports and silences do not split a stay. One that is still open has no end.
     """
-    steps = timeline.with_next(ended_at="event_timestamp", end_state="occupancystate")
-    merged = steps.where(F.col("occupancystate") == OCCUPIED).merge_touching(
-        "ended_at", end_state=lambda name: F.max_by(name, "event_timestamp")
-    )
-    return merged.select(
+    marked = timeline.with_columns(taken=F.col("occupancystate").eqNullSafe(OCCUPIED)).with_previous(was_taken="taken")
+    changes = marked.where(~F.col("taken").eqNullSafe(F.col("was_taken")))
+    arrivals = changes.with_next(ended_at="event_timestamp", end_state="occupancystate").rows.where("taken")
+    return arrivals.select(
         "spaceid",
         F.col("event_timestamp").alias("started_at"),
         "ended_at",

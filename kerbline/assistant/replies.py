@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import evaluated_once
-from kerbline.functions.json_text import parse_document, strip_code_fence
+from kerbline.functions.json_text import json_type, parse_document, strip_code_fence
 from kerbline.functions.text import text_or, to_number
 
 NO_SPOTS_MESSAGE = "I couldn't find any spots matching that description."
 
-# A string field accepts any JSON value, so a reply is never refused for the type of a field.
-_REPLY = "STRUCT<insightful_response: STRING, spots: STRING>"
+# A string field accepts any JSON value, so a reply is never refused for the type of such a field.
+_MESSAGE = "insightful_response: STRING"
 _SPOT = "id STRING, lat STRING, lng STRING, rate STRING, address STRING"
 
 
@@ -23,11 +23,11 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     fail the job; it just has nulls in the other columns.
     """
     valid, first = F.col("_reply").isNotNull(), F.col("_first")
-    parsed = _with_spots(replies).withColumn("_first", _parse_spot(F.get("_spots", 0), F.lit(0)))
+    parsed = _with_reply(replies).withColumn("_first", _parse_spot(F.get("_reply.spots", 0), F.lit(0)))
     columns = {
         "valid": valid,
         "message": F.when(valid, text_or("_reply.insightful_response", NO_SPOTS_MESSAGE)),
-        "spot_count": F.when(valid, F.coalesce(F.array_size("_spots"), F.lit(0))),
+        "spot_count": F.when(valid, F.coalesce(F.array_size("_reply.spots"), F.lit(0))),
         "center_lat": to_number(first["lat"]),
         "center_lng": to_number(first["lng"]),
     }
@@ -37,7 +37,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 def spot_markers(replies: DataFrame) -> DataFrame:
     """One map marker per element of each valid reply's spots, with its ``position`` from 1."""
     kept = [name for name in replies.columns if name != "text"]
-    elements = _with_spots(replies).select(*kept, "_kinds", F.posexplode("_spots").alias("_index", "_element"))
+    elements = _with_reply(replies).select(*kept, "_kinds", F.posexplode("_reply.spots").alias("_index", "_element"))
     return elements.withColumn("_spot", _parse_spot(F.col("_element"), F.col("_index"))).select(
         *kept,
         (F.col("_index") + 1).alias("position"),
@@ -49,22 +49,23 @@ def spot_markers(replies: DataFrame) -> DataFrame:
     )
 
 
-def _with_spots(replies: DataFrame) -> DataFrame:
-    """Add ``_reply`` and, if its spots are an array, their elements as text and as variants."""
-
-    def spots_as(element_type: str) -> Column:
-        listed = F.col("_reply.spots").startswith("[")
-        return evaluated_once(F.when(listed, F.from_json("_body", f"spots ARRAY<{element_type}>")["spots"]))
+def _with_reply(replies: DataFrame) -> DataFrame:
+    """Add ``_reply``, null unless valid, whose ``spots`` are the elements' JSON texts if they are an array.
 
+    As text, a string that holds an object looks like an object. Where one may occur, ``_kinds`` has the
+    elements once more as variants, which keep their type.
+    """
+    body = F.col("_body")
+    regular = parse_document(body, f"STRUCT<{_MESSAGE}, spots: ARRAY<STRING>>")
+    spotless = parse_document(body, f"STRUCT<{_MESSAGE}>").withField("spots", F.lit(None).cast("array<string>"))
+    may_quote_object = body.contains('"{') | body.contains('"\\u007')
     return (
         replies.withColumn("_body", strip_code_fence("text"))
-        .withColumn("_reply", evaluated_once(parse_document("_body", _REPLY)))
-        .withColumn("_spots", spots_as("STRING"))
-        .withColumn("_kinds", spots_as("VARIANT"))
+        .withColumn("_reply", evaluated_once(F.when(body.startswith("{"), F.coalesce(regular, spotless))))
+        .withColumn("_kinds", F.when(may_quote_object, F.from_json(body, "spots ARRAY<VARIANT>")["spots"]))
     )
 
 
 def _parse_spot(element: Column, index: Column) -> Column:
-    """As text, a quoted object looks like a real one; only the variant tells them apart."""
-    is_object = F.schema_of_variant(F.get("_kinds", index)).startswith("OBJECT")
+    is_object = element.startswith("{") & (json_type(F.get("_kinds", index)) != "string")
     return evaluated_once(F.when(is_object, F.from_json(element, _SPOT)))

@@ -19,13 +19,16 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
     that key by consuming all of the text.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"values":['), text, F.lit('],"'), seal, F.lit('":[]}'))
+    sealed = F.concat(F.lit('{"parts":{"values":['), text, F.lit('],"'), seal, F.lit('":[]}}'))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
 
     def only_value(parsed: Column) -> Column:
-        complete = (F.map_keys(parsed) == F.array(F.lit("values"), seal)) & (F.size(parsed["values"]) == 1)
-        return F.when(complete, parsed["values"][0])
+        values = parsed["parts"]["values"]
+        intact = parsed["corrupt"].isNull() & (F.map_keys(parsed["parts"]) == F.array(F.lit("values"), seal))
+        return F.when(intact & (F.size(values) == 1), values[0])
 
-    return F.transform(F.array(F.from_json(sealed, f"MAP<STRING, ARRAY<{schema}>>", STRICT_JSON)), only_value)[0]
+    parsed = F.from_json(sealed, f"parts MAP<STRING, ARRAY<{schema}>>, corrupt STRING", options)
+    return F.transform(F.array(parsed), only_value)[0]
 
 
 def parse_object_array(text: ColumnOrName, element: str) -> Column:

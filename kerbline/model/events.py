@@ -53,4 +53,4 @@ def history_timeline(history: DataFrame, hot: Column | None = None) -> Timeline:
 
 def report_timeline(reports: DataFrame, hot: Column | None = None) -> Timeline:
     """The same straight from reports. For ordinary spaces, dropping repeats shares the timeline's shuffle."""
-    return history_timeline(reports, hot).map(occupancy_history)
+    return history_timeline(reports, hot).first_per_instant("landed_at", "occupancystate")

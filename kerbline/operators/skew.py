@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,11 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows out over all partitions, before a step that makes much work of few bytes."""
+    return rows.repartition(shuffle_width(rows), F.xxhash64(*rows.columns))
+
+
 def hot_key_tests(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[Column]:
     """For each frame, a condition that holds for the keys filling half a shuffle partition or more.
 
@@ -24,6 +30,8 @@ def hot_key_tests(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[Colu
     ``MAX_HOT_KEYS`` hashes per frame come back. Callers only use the answer to route rows, so a
     misjudged key costs time and never changes a result.
     """
+    if all(map(has_small_inputs, frames)):
+        return [F.lit(False)] * len(frames)
     most = min(2 * shuffle_width(frames[0]), MAX_HOT_KEYS)
     key_hash = F.xxhash64(*keys)
     names = [f"hash{position}" for position in range(len(frames))]
@@ -70,7 +78,7 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Passing ``hot`` saves the pass
     over the facts that would find their hot keys.
     """
-    if fits_broadcast(dimension):
+    if has_small_inputs(facts) or fits_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
     hot = is_hot_key(facts, keys) if hot is None else hot
     scattered = _salted(facts, scatter=hot, copy=F.lit(False))
@@ -95,8 +103,18 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _within_threshold(rows, rows._jdf.queryExecution().optimizedPlan())
+
+
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether each table behind ``rows`` is within that threshold, and so too small for skew to matter."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(_within_threshold(rows, inputs.apply(position)) for position in range(inputs.size()))
+
+
+def _within_threshold(rows: DataFrame, plan: JavaObject) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return int(str(plan.stats().sizeInBytes())) <= threshold
 
 
 def _salted(rows: DataFrame, scatter: Column, copy: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import evaluated_once
 from kerbline.functions.text import contains_pattern
 from kerbline.operators.ranking import first_per_key
-from kerbline.operators.skew import lookup, shuffle_width, spread_join
+from kerbline.operators.skew import lookup, spread_evenly, spread_join
 from kerbline.sources.scratch import materialize
 
 # Texts are indexed by their substrings of these lengths; the empty one serves patterns without literals.
@@ -26,8 +26,7 @@ def pattern_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     A match must contain every literal substring of the pattern, so each pattern is only tried on the
     texts that hold the rarest of them.
     """
-    spread = texts.repartition(shuffle_width(texts), "text")
-    indexed = _with_grams(spread.withColumn("_length", F.explode(F.lit(_GRAM_LENGTHS))), "text")
+    indexed = _with_grams(spread_evenly(texts).withColumn("_length", F.explode(F.lit(_GRAM_LENGTHS))), "text")
 
     pieces = F.split("pattern", "[%_]")
     longest = F.array_max(F.transform(pieces, lambda piece: F.length(piece)))
@@ -90,10 +89,9 @@ def _with_signatures(
 
     signature = F.xxhash64("_length", "_intact", *[segment_text(position) for position in range(_INTACT_SEGMENTS)])
     return (
-        rows.repartition(shuffle_width(rows), text)
+        spread_evenly(rows)
         .select(text, F.inline(F.expr(f"array({', '.join(described(*layout) for layout in layouts)})")))
         .withColumn("_length", F.length(text) - F.col("_growth"))
         .where(F.col("_length") >= 0)
         .select(text, signature.alias("_signature"))
-        .distinct()
     )

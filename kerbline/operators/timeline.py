@@ -12,12 +12,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import ascending
 from kerbline.functions.times import HOUR, period_number
+from kerbline.operators.ranking import first_per_key
 from kerbline.operators.skew import is_hot_key, split_hot
 
 Aggregate = Callable[[str], Column]
 
 _SLICE = "_slice"
+_INSIDE = "_inside"
 
 
 @dataclass(frozen=True)
@@ -57,20 +60,20 @@ class Timeline:
     def with_columns(self, **columns: Column) -> Timeline:
         return self.map(lambda rows: rows.withColumns(columns))
 
+    def first_per_instant(self, *order: str) -> Timeline:
+        """Keep each instant's smallest row by ``order``, nulls last, with those columns only."""
+        in_order = Window.partitionBy(self.key).orderBy(self.time, *ascending(*order))
+        is_first = ~F.lag(self.time).over(in_order).eqNullSafe(F.col(self.time))
+        ordinary = self.ordinary.withColumn("_first", is_first).where("_first").select(self.key, self.time, *order)
+        return replace(self, ordinary=ordinary, hot=first_per_key(self.hot, [self.time, self.key], *order))
+
     def with_next(self, **columns: str) -> Timeline:
         """Add columns of the key's next row, as ``new_name="column"``. Times must be unique per key."""
-        values = F.struct(*[F.col(source).alias(name) for name, source in columns.items()])
-        heads = self._per_slice(_head=F.min_by(values, self.time))
-        following = heads.select(self.key, _SLICE, F.lead("_head").over(self._across_slices()).alias("_following"))
-        hot = (
-            self._sliced()
-            .join(following, [self.key, _SLICE], "left")
-            .withColumn("_following", F.coalesce(F.lead(values).over(self._in_order(_SLICE)), "_following"))
-            .withColumns({name: F.col("_following")[name] for name in columns})
-            .drop("_following")
-        )
-        leads = {name: F.lead(source).over(self._in_order()) for name, source in columns.items()}
-        return replace(self, ordinary=self.ordinary.withColumns(leads), hot=hot)
+        return self._with_neighbour(F.lead, columns)
+
+    def with_previous(self, **columns: str) -> Timeline:
+        """Add columns of the key's previous row in the same way."""
+        return self._with_neighbour(F.lag, columns)
 
     def running_totals(self, *columns: str) -> Timeline:
         """Replace each non-null column by its sum over the key's rows up to and including this instant."""
@@ -99,17 +102,26 @@ class Timeline:
                 .withColumnRenamed("_opened_at", self.time)
             )
 
-        order = self._in_order(_SLICE)
-        at_edge = F.lag(self.time).over(order).isNull() | F.lead(self.time).over(order).isNull()
-        pieces = merged(self._sliced(), _SLICE).withColumn("_edge", at_edge)
-        inner = pieces.where(~F.col("_edge")).drop(_SLICE, "_edge")
-        return merged(self.ordinary).unionByName(inner).unionByName(merged(pieces.where("_edge")))
+        pieces = merged(self._sliced(), _SLICE).withColumn(_INSIDE, self._slice_unless_at_edge())
+        return merged(self.ordinary).unionByName(merged(pieces, _INSIDE).drop(_INSIDE))
+
+    def _with_neighbour(self, shift: Callable[[Column], Column], columns: dict[str, str]) -> Timeline:
+        values = F.struct(*[F.col(source).alias(name) for name, source in columns.items()])
+        hot = (
+            self._sliced()
+            .withColumns({"_other": shift(values).over(self._in_order(_SLICE)), _INSIDE: self._slice_unless_at_edge()})
+            .withColumn("_other", F.coalesce("_other", shift(values).over(self._in_order(_INSIDE))))
+            .withColumns({name: F.col("_other")[name] for name in columns})
+            .drop("_other", _SLICE, _INSIDE)
+        )
+        shifted = {name: shift(F.col(source)).over(self._in_order()) for name, source in columns.items()}
+        return replace(self, ordinary=self.ordinary.withColumns(shifted), hot=hot)
 
     def _accumulate(
         self, columns: tuple[str, ...], aggregate: Aggregate, combine: Callable[[Column, Column], Column]
     ) -> Timeline:
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        totals = self._per_slice(**{name: aggregate(name) for name in columns})
+        earlier = Window.partitionBy(self.key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        totals = self._sliced().groupBy(self.key, _SLICE).agg(*[aggregate(name).alias(name) for name in columns])
         carry = F.struct(*[aggregate(name).over(earlier).alias(name) for name in columns])
         in_slice = self._in_order(_SLICE)
         hot = (
@@ -126,15 +138,14 @@ class Timeline:
             return self.hot
         return self.hot.withColumn(_SLICE, period_number(self.time, self.slice_seconds))
 
-    def _per_slice(self, **aggregates: Column) -> DataFrame:
-        return self._sliced().groupBy(self.key, _SLICE).agg(*[value.alias(name) for name, value in aggregates.items()])
+    def _slice_unless_at_edge(self) -> Column:
+        """Null for the first and last row of a slice, so that grouping by it lines up a key's edge rows."""
+        order = self._in_order(_SLICE)
+        return F.when(F.lag(self.time).over(order).isNotNull() & F.lead(self.time).over(order).isNotNull(), F.col(_SLICE))
 
     def _in_order(self, *within: str) -> WindowSpec:
         return Window.partitionBy(self.key, *within).orderBy(self.time)
 
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy(_SLICE)
-
 
 def as_of_join(probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str) -> DataFrame:
     """Give each probe the columns of its key's latest event at or before it, or nulls if there is none.

@@ -45,6 +45,10 @@ class Lake:
     def enriched(self) -> str:
         return self.table("enriched_occupancy")
 
+    @property
+    def current_state(self) -> str:
+        return self.table("current_state")
+
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.model.events import HISTORY_COLUMNS, current_state
@@ -10,6 +10,12 @@ from kerbline.operators.ranking import first_per_key
 from kerbline.sources.tables import read_table, replace_table, table_version
 
 
+def seed_state(spark: SparkSession, history_table: str, table: str) -> None:
+    """Start a state table that does not exist yet from the stored history, if there is one."""
+    if table_version(spark, history_table) and not table_version(spark, table):
+        upsert_state(read_table(spark, history_table), table)
+
+
 def upsert_state(reports: DataFrame, table: str) -> None:
     """Insert unknown spaces and update those with a strictly newer event, creating the table if absent.
 

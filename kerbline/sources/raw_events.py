@@ -13,30 +13,31 @@ off or of another shape yields no events but one row whose ``rejected`` holds it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from kerbline.functions.columns import evaluated_once
-from kerbline.functions.json_text import parse_object_array
+from kerbline.functions.json_text import STRICT_JSON
 from kerbline.functions.text import strip
 from kerbline.functions.times import parse_batch_stamp, parse_instant
 from kerbline.schemas import EVENT_FIELDS, RAW_EVENT
+from kerbline.sources.feed import parse_response
 from kerbline.sources.storage import StoragePath
 
-_RAW_RECORD = f"STRUCT<{RAW_EVENT}, landed_at STRING>"
+_ARCHIVE_RECORD = f"{RAW_EVENT}, landed_at STRING, _corrupt STRING"
 _STAMP_IN_PATH = r"(\d{8}_\d{6})(?:/|\.json)"
 
 
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder, a file or a glob of raw event files."""
-    return _parse_lines(spark.read.text(path, recursiveFileLookup=True))
+    return _read(spark.read, path)
 
 
 def stream_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder of raw event files. Every trigger takes all new files, so batches stay whole."""
     StoragePath(spark, folder).make_folder()
     # By default the source would skip files that are copied in with an old modification time.
-    return _parse_lines(spark.readStream.option("maxFileAge", "36500d").text(folder, recursiveFileLookup=True))
+    return _read(spark.readStream.option("maxFileAge", "36500d"), folder)
 
 
 def sound_events(raw: DataFrame) -> DataFrame:
@@ -44,24 +45,33 @@ def sound_events(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("rejected").isNull()).drop("rejected")
 
 
-def _parse_lines(text: DataFrame) -> DataFrame:
-    stamp = F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), _STAMP_IN_PATH, 1)
-    lines = text.select(
-        strip("value").alias("text"),
+def _read(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """A filter on the path is applied to the file listing, so each file is opened by one of the two scans."""
+    reader = reader.options(recursiveFileLookup=True, columnNameOfCorruptRecord="_corrupt", **STRICT_JSON)
+    polls = _poll_events(reader.text(path).where(_stamp() != ""))
+    return polls.unionByName(_archived_events(reader.schema(_ARCHIVE_RECORD).json(path).where(_stamp() == "")))
+
+
+def _poll_events(lines: DataFrame) -> DataFrame:
+    responses = lines.where(strip("value") != "").select(
+        F.coalesce(parse_batch_stamp(_stamp()), "_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.when(stamp != "", parse_batch_stamp(stamp)).alias("stamped_at"),
-    ).where(F.col("text") != "")
-
-    is_single = F.col("text").startswith("{") & F.col("stamped_at").isNull()
-    array_text = F.when(is_single, F.concat(F.lit("["), "text", F.lit("]"))).otherwise(F.col("text"))
-    parsed = lines.withColumn("events", evaluated_once(parse_object_array(array_text, _RAW_RECORD)))
-
-    events, event = F.col("events"), F.col("event")
-    has_known_field = F.coalesce(*[F.get(events, 0)[name] for name in (*EVENT_FIELDS, "landed_at")]).isNotNull()
-    sound = events.isNotNull() & (~is_single | ((F.size(events) == 1) & has_known_field))
-    return parsed.withColumn("event", F.explode(F.when(sound, events).otherwise(F.array(F.lit(None))))).select(
-        *[event[name].alias(name) for name in EVENT_FIELDS],
-        F.coalesce("stamped_at", parse_instant(event["landed_at"]), "written_at").alias("landed_at"),
-        F.when(event.isNull(), F.struct("file", "text")).alias("rejected"),
+        F.col("value").alias("text"),
+    )
+    event = F.explode(F.coalesce(parse_response("text"), F.array(F.lit(None))))
+    rejected = F.when(F.col("event").isNull(), F.struct("file", "text"))
+    return responses.withColumn("event", event).select("event.*", "landed_at", rejected.alias("rejected"))
+
+
+def _archived_events(records: DataFrame) -> DataFrame:
+    text = F.coalesce("_corrupt", F.lit("an object without event fields"))
+    unusable = F.col("_corrupt").isNotNull() | F.coalesce(*EVENT_FIELDS, "landed_at").isNull()
+    return records.select(
+        *EVENT_FIELDS,
+        F.coalesce(parse_instant("landed_at"), "_metadata.file_modification_time").alias("landed_at"),
+        F.when(unusable, F.struct(F.col("_metadata.file_path").alias("file"), text.alias("text"))).alias("rejected"),
     )
+
+
+def _stamp() -> Column:
+    return F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), _STAMP_IN_PATH, 1)

@@ -27,7 +27,7 @@ def stream_silences(raw: DataFrame, table: str, checkpoint: str, interval: str |
         if silences.exists(arrived.sparkSession):
             before = silences.read_before(batch_id, heard.select("spaceid")).where(F.col("heard_again").isNull())
             heard = heard.unionByName(before.drop("heard_again"))
-        timeline = Timeline.of(heard, "spaceid", "last_heard").map(lambda rows: rows.distinct())
+        timeline = Timeline.of(heard, "spaceid", "last_heard").first_per_instant()
         gaps = timeline.where(F.col("spaceid").isNotNull()).with_next(heard_again="last_heard").rows
         notable = F.col("heard_again").isNull() | (seconds_between("last_heard", "heard_again") > SILENCE_SECONDS)
         # Reports without an id keep a row as well, because they too advance the clock.
