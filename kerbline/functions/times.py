@@ -10,6 +10,7 @@ from kerbline.functions.columns import ColumnOrName
 MICROS = 1_000_000
 HOUR = 3_600
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 
 _READABLE_TIME = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
 

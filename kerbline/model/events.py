@@ -17,6 +17,7 @@ from kerbline.operators.timeline import Timeline
 # Time leads because it is nearly unique, which lets a sort decide on its first column.
 EVENT_KEY = ["event_timestamp", "spaceid"]
 HISTORY_COLUMNS = ["spaceid", "occupancystate", "event_timestamp"]
+FIRST_REPORT = ["landed_at", "occupancystate"]
 
 
 def parse_reports(raw: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def is_timed() -> Column:
 
 def occupancy_history(reports: DataFrame) -> DataFrame:
     """One row per space and instant, with nulls taken as equal."""
-    return first_per_key(reports, EVENT_KEY, "landed_at", "occupancystate").select(*HISTORY_COLUMNS)
+    return first_per_key(reports, EVENT_KEY, *FIRST_REPORT).select(*HISTORY_COLUMNS)
 
 
 def newest_first(reports: DataFrame) -> list[ColumnOrName]:
@@ -53,4 +54,4 @@ def history_timeline(history: DataFrame, hot: Column | None = None) -> Timeline:
 
 def report_timeline(reports: DataFrame, hot: Column | None = None) -> Timeline:
     """The same straight from reports. For ordinary spaces, dropping repeats shares the timeline's shuffle."""
-    return history_timeline(reports, hot).first_per_instant("landed_at", "occupancystate")
+    return history_timeline(reports, hot).first_per_instant(*FIRST_REPORT)

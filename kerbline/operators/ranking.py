@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, smallest
+from kerbline.functions.columns import ColumnOrName, ascending
 from kerbline.operators.skew import shuffle_width
 
 # The most rows that the tasks of a global top-k hand to its final merge.
@@ -15,9 +15,13 @@ _MERGE_ROWS = 20_000_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
-    """Each key's smallest row by ``order``, nulls last: the keys and the order columns given by name."""
-    kept = [F.col("_first")[name].alias(name) for name in order if isinstance(name, str)]
-    return rows.groupBy(*keys).agg(smallest(*order).alias("_first")).select(*keys, *kept)
+    """Each key's smallest row by ``order``, nulls last: the keys and the order columns given by name.
+
+    Spark plans this as a group limit, which keeps one row per key in each task before the shuffle.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*ascending(*order)))
+    named = [name for name in order if isinstance(name, str)]
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).select(*keys, *named)
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:

@@ -37,13 +37,10 @@ def shortest_walks(points: DataFrame, step_meters: float, tile_points: int = 2_0
         {"walk_meters": start, "_fresh": F.col("goal").isNotNull()}
     )
 
-    def spread(tile: pd.DataFrame) -> pd.DataFrame:
-        return _spread_in_tile(tile, step_meters)
-
     while True:
         grouped = state.repartition(shuffle_width(state), *_GROUP)
         marked = grouped.withColumn("_active", F.max("_fresh").over(Window.partitionBy(*_GROUP)))
-        walked = marked.where("_active").drop("_active").groupBy(*_GROUP).applyInPandas(spread, state.schema)
+        walked = _spread_in_tiles(marked.where("_active").drop("_active"), step_meters)
         state = materialize(_share_between_tiles(walked.unionByName(marked.where(~F.col("_active")).drop("_active"))))
         if state.where("_fresh").isEmpty():
             return state.where(F.col("goal").isNotNull()).select(*POINT, "walk_meters", "goal").distinct()
@@ -84,28 +81,33 @@ def _tiled(points: DataFrame, step_meters: float, tile_points: int) -> DataFrame
     )
 
 
-def _spread_in_tile(tile: pd.DataFrame, step_meters: float) -> pd.DataFrame:
-    """Dijkstra's algorithm from a tile's fresh points. Neighbours are sought in a band of latitude."""
-    tile = tile.sort_values(POINT, ignore_index=True)
-    lat, lon = tile["lat"].to_numpy(), tile["lon"].to_numpy()
-    walk, goal = tile["walk_meters"].to_numpy(copy=True), tile["goal"].to_numpy(copy=True)
-    cos_lat = np.cos(np.radians(lat))
+def _spread_in_tiles(state: DataFrame, step_meters: float) -> DataFrame:
+    """Dijkstra's algorithm from each tile's fresh points. Neighbours are sought in a band of latitude."""
     band = np.degrees((step_meters + grid.SLACK_METERS) / EARTH_RADIUS_METERS)
-    band_start, band_end = np.searchsorted(lat, lat - band), np.searchsorted(lat, lat + band, side="right")
-
-    queue = [(walk[point], point) for point in np.flatnonzero(tile["_fresh"])]
-    heapq.heapify(queue)
-    while queue:
-        so_far, point = heapq.heappop(queue)
-        if so_far > walk[point]:
-            continue
-        near = slice(band_start[point], band_end[point])
-        north = np.sin(np.radians(lat[near] - lat[point]) / 2)
-        east = np.sin(np.radians(lon[near] - lon[point]) / 2)
-        haversine = north**2 + cos_lat[point] * cos_lat[near] * east**2
-        step = 2 * EARTH_RADIUS_METERS * np.arcsin(np.minimum(np.sqrt(haversine), 1.0))
-        for offset in np.flatnonzero((step <= step_meters) & (so_far + step < walk[near])):
-            neighbour = near.start + offset
-            walk[neighbour], goal[neighbour] = so_far + step[offset], goal[point]
-            heapq.heappush(queue, (walk[neighbour], neighbour))
-    return tile.assign(walk_meters=walk, goal=goal)
+
+    # A nested function travels with the task, so the executors need no copy of this library.
+    def spread(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values(POINT, ignore_index=True)
+        lat, lon = tile["lat"].to_numpy(), tile["lon"].to_numpy()
+        walk, goal = tile["walk_meters"].to_numpy(copy=True), tile["goal"].to_numpy(copy=True)
+        cos_lat = np.cos(np.radians(lat))
+        band_start, band_end = np.searchsorted(lat, lat - band), np.searchsorted(lat, lat + band, side="right")
+
+        queue = [(walk[point], point) for point in np.flatnonzero(tile["_fresh"])]
+        heapq.heapify(queue)
+        while queue:
+            so_far, point = heapq.heappop(queue)
+            if so_far > walk[point]:
+                continue
+            near = slice(band_start[point], band_end[point])
+            north = np.sin(np.radians(lat[near] - lat[point]) / 2)
+            east = np.sin(np.radians(lon[near] - lon[point]) / 2)
+            haversine = north**2 + cos_lat[point] * cos_lat[near] * east**2
+            step = 2 * EARTH_RADIUS_METERS * np.arcsin(np.minimum(np.sqrt(haversine), 1.0))
+            for offset in np.flatnonzero((step <= step_meters) & (so_far + step < walk[near])):
+                neighbour = near.start + offset
+                walk[neighbour], goal[neighbour] = so_far + step[offset], goal[point]
+                heapq.heappush(queue, (walk[neighbour], neighbour))
+        return tile.assign(walk_meters=walk, goal=goal)
+
+    return state.groupBy(*_GROUP).applyInPandas(spread, state.schema)

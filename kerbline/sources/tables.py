@@ -3,6 +3,9 @@
 A table is an external table over the current version of ``<database location>/<table name>``. The
 files are the source of truth, so a job finds its tables again even with Spark's in-memory catalog.
 Each table takes one writer at a time.
+
+Tables of events are partitioned by week. Reports come up to a month late, so every load touches every
+recent partition: days would prune no more than weeks do, and leave seven times the small files.
 """
 
 from __future__ import annotations
@@ -16,14 +19,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import ColumnOrName
 from kerbline.functions.text import sql_literal
-from kerbline.functions.times import utc_date
+from kerbline.functions.times import WEEK, period_number
+from kerbline.operators.skew import fits_broadcast
 from kerbline.sources.storage import StoragePath, appender
 from kerbline.sources.versions import Version, current_version, write_version
 
-DAY_PARTITION = "partition_day"
+WEEK_PARTITION = "partition_week"
 
-_VERSION_PROPERTY = "kerbline.version"
+_COLUMNS_PROPERTY = "kerbline.columns"
 
 
 def open_database(spark: SparkSession, location: str, name: str | None = None) -> str:
@@ -57,122 +62,122 @@ def table_version(spark: SparkSession, table: str) -> Version | None:
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a table or view by name, including what other sessions have written since the last read."""
     if version := table_version(spark, table):
-        _register(spark, table, version)
-    else:
-        spark.catalog.refreshTable(table)
-    return spark.table(table).drop(DAY_PARTITION)
+        return _read_files(spark, version).drop(WEEK_PARTITION)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
-def read_days(spark: SparkSession, table: str, days: DataFrame) -> DataFrame:
-    """Read only the day partitions named by the one date column of ``days``; null names the undated rows."""
-    version = _existing_version(spark, table)
-    # At most one value per calendar day is collected.
-    wanted = [day for (day,) in days.select(F.unix_date(days.columns[0])).distinct().collect()]
-    dated = F.unix_date(DAY_PARTITION).isin([day for day in wanted if day is not None])
-    keep = dated | F.col(DAY_PARTITION).isNull() if None in wanted else dated
-    return _read_files(spark, version).where(keep).drop(DAY_PARTITION)
+def read_weeks_since(spark: SparkSession, table: str, start: Column) -> DataFrame:
+    """Read a table that is partitioned by week, without opening the weeks before the instant ``start``."""
+    version = table_version(spark, table)
+    if version is None:
+        raise FileNotFoundError(f"table {table} has not been written yet")
+    return _read_files(spark, version).where(F.col(WEEK_PARTITION) >= _week(start)).drop(WEEK_PARTITION)
 
 
-def replace_table(rows: DataFrame, table: str, by_day_of: str | None = None, **notes: Any) -> Version:
+def replace_table(
+    rows: DataFrame, table: str, by_week_of: str | None = None, rebalance: bool = True, **notes: Any
+) -> None:
     """Create or fully replace a table. ``rows`` may read the table that it replaces.
 
-    ``by_day_of`` names a timestamp column by whose UTC day the files are partitioned. ``notes`` are
-    kept in the version's manifest.
+    ``by_week_of`` names a timestamp column by which the files are partitioned. ``rebalance`` can be
+    switched off for rows whose tasks each hold few weeks already. ``notes`` are kept in the manifest.
     """
     spark = rows.sparkSession
-    arranged, partitions = _arrange(rows, by_day_of)
-    _registered_version(spark, table)
-    version = write_version(
-        spark,
-        table_location(spark, table),
-        arranged.write.partitionBy(*partitions).parquet,
-        columns=", ".join(f"`{name}` {data_type}" for name, data_type in arranged.dtypes),
-        by_day_of=by_day_of,
-        **notes,
-    )
+    _registered_columns(spark, table)
+    arranged, partitions = _arrange(rows, by_week_of, rebalance)
+    columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+    write = arranged.write.partitionBy(*partitions).parquet
+    version = write_version(spark, table_location(spark, table), write, columns=columns, by_week_of=by_week_of, **notes)
     _register(spark, table, version)
-    return version
 
 
-def append_rows(rows: DataFrame, table: str, by_day_of: str | None = None) -> None:
-    """Append to a table, creating it with the layout ``by_day_of`` if it is absent."""
+def append_rows(rows: DataFrame, table: str, by_week_of: str | None = None) -> None:
+    """Append to a table, creating it with the layout ``by_week_of`` if it is absent."""
     spark = rows.sparkSession
     version = table_version(spark, table)
     if version is None:
-        replace_table(rows, table, by_day_of)
+        replace_table(rows, table, by_week_of)
         return
-    arranged, partitions = _arrange(rows, version.manifest["by_day_of"])
+    arranged, partitions = _arrange(rows, version.manifest["by_week_of"])
     appender(arranged).partitionBy(*partitions).parquet(version.path)
     _register(spark, table, version)
 
 
-def insert_missing(rows: DataFrame, table: str, keys: Sequence[str], by_day_of: str | None = None) -> None:
+def insert_missing(rows: DataFrame, table: str, keys: Sequence[str], by_week_of: str | None = None) -> None:
     """Insert-only merge: add the rows whose key the table lacks, with nulls taken as equal.
 
-    ``rows`` must hold each key once. Stored rows never change, so repeating a merge, whole or after a
-    partial write, adds only what is still missing. If the day column is part of the key, only the
-    days that occur in ``rows`` are read.
+    ``rows`` must hold each key once, and is read more than once if the table exists. Stored rows never
+    change, so repeating a merge, whole or after a partial write, adds only what is still missing. If
+    the table is partitioned by a part of the key, only the weeks that occur in ``rows`` are read.
     """
     spark = rows.sparkSession
     if version := table_version(spark, table):
-        time = version.manifest["by_day_of"]
-        stored = read_days(spark, table, rows.select(utc_date(time))) if time in keys else _read_files(spark, version)
+        stored, time = _read_files(spark, version), version.manifest["by_week_of"]
+        if time in keys:
+            stored = stored.where(_in_weeks_of(rows, time))
         rows = unseen_rows(rows, stored, keys)
-    append_rows(rows, table, by_day_of)
+    append_rows(rows, table, by_week_of)
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
-    """The rows whose key is absent from ``stored``. Unless ``null_safe``, a null in a key equals nothing."""
+    """The rows whose key is absent from ``stored``. Unless ``null_safe``, a null in a key equals nothing.
+
+    Incoming keys within the broadcast threshold are sent to the stored ones, so that a large table is
+    scanned but not shuffled for a small batch.
+    """
     equal = Column.eqNullSafe if null_safe else operator.eq
-    stored_keys = stored.select(*[F.col(key).alias(f"_stored_{key}") for key in keys])
     same_key = reduce(operator.and_, [equal(F.col(key), F.col(f"_stored_{key}")) for key in keys])
-    return rows.join(stored_keys, same_key, "left_anti")
+    incoming, known = rows.select(*keys), stored.select(*[F.col(key).alias(f"_stored_{key}") for key in keys])
+    if fits_broadcast(incoming) and not fits_broadcast(known):
+        known = known.join(incoming, same_key, "left_semi")
+    return rows.join(known, same_key, "left_anti")
 
 
-def _arrange(rows: DataFrame, by_day_of: str | None) -> tuple[DataFrame, list[str]]:
-    """Lay rows out in evenly sized files: rebalancing merges small days and splits large ones."""
-    if by_day_of is None:
-        return rows, []
-    return rows.withColumn(DAY_PARTITION, utc_date(by_day_of)).hint("rebalance", DAY_PARTITION), [DAY_PARTITION]
+def _week(instant: ColumnOrName) -> Column:
+    return period_number(instant, WEEK).cast("int")
 
 
-def _read_files(spark: SparkSession, version: Version) -> DataFrame:
-    return spark.read.schema(version.manifest["columns"]).parquet(version.path)
+def _in_weeks_of(rows: DataFrame, time: str) -> Column:
+    """A partition filter for the weeks that occur in ``rows``, of which a year has 53 at most."""
+    weeks = [week for (week,) in rows.select(_week(time)).distinct().collect()]
+    dated = F.col(WEEK_PARTITION).isin([week for week in weeks if week is not None])
+    return dated | F.col(WEEK_PARTITION).isNull() if None in weeks else dated
 
 
-def _existing_version(spark: SparkSession, table: str) -> Version:
-    version = table_version(spark, table)
-    if version is None:
-        raise FileNotFoundError(f"table {table} has not been written yet")
-    return version
+def _arrange(rows: DataFrame, by_week_of: str | None, rebalance: bool = True) -> tuple[DataFrame, list[str]]:
+    """Lay rows out in evenly sized files: rebalancing merges small weeks and splits large ones."""
+    if by_week_of is None:
+        return rows, []
+    dated = rows.withColumn(WEEK_PARTITION, _week(by_week_of))
+    return dated.hint("rebalance", WEEK_PARTITION) if rebalance else dated, [WEEK_PARTITION]
+
+
+def _read_files(spark: SparkSession, version: Version) -> DataFrame:
+    partition = f", {WEEK_PARTITION} INT" if version.manifest["by_week_of"] else ""
+    return spark.read.schema(version.manifest["columns"] + partition).parquet(version.path)
 
 
-def _registered_version(spark: SparkSession, table: str) -> str | None:
-    """The data folder that the catalog serves. Refuses a name that some other owner's table holds."""
+def _registered_columns(spark: SparkSession, table: str) -> str | None:
+    """The columns under which the catalog knows a table. Refuses a name that another owner's table holds."""
     if not spark.catalog.tableExists(table):
         return None
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
-    if _VERSION_PROPERTY not in properties:
+    if _COLUMNS_PROPERTY not in properties:
         raise ValueError(f"{table} already exists and was not created by this library")
-    return properties[_VERSION_PROPERTY]
+    return properties[_COLUMNS_PROPERTY]
 
 
 def _register(spark: SparkSession, table: str, version: Version) -> None:
     """Point the catalog at a version. The entry is external, so dropping it leaves all files alone."""
-    partitioned = version.manifest["by_day_of"] is not None
-    label = version.path.rpartition("/")[2]
-    if _registered_version(spark, table) == label:
-        if partitioned:
-            spark.catalog.recoverPartitions(table)
-        spark.catalog.refreshTable(table)
+    columns, location = version.manifest["columns"], sql_literal(version.path)
+    registered = _registered_columns(spark, table)
+    if registered == columns:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         return
-    incoming = f"{table}__{label}"
+    if registered is not None:
+        spark.sql(f"DROP TABLE {table}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {incoming} ({version.manifest['columns']}) USING parquet"
-        + (f" PARTITIONED BY ({DAY_PARTITION})" if partitioned else "")
-        + f" LOCATION {sql_literal(version.path)} TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{label}')"
+        f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location} "
+        f"TBLPROPERTIES ('{_COLUMNS_PROPERTY}' = {sql_literal(columns)})"
     )
-    if partitioned:
-        spark.catalog.recoverPartitions(incoming)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")

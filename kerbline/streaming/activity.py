@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.text import text_or
-from kerbline.functions.times import HOUR, period_start, utc_date
+from kerbline.functions.times import HOUR, period_start
 from kerbline.model.events import EVENT_KEY, is_timed, parse_reports
 from kerbline.model.inventory import UNKNOWN_LOCATION, enrich
 from kerbline.schemas import OCCUPIED, VACANT
 from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import append_rows, read_days, table_version
+from kerbline.sources.tables import insert_missing, read_table, table_version
 from kerbline.streaming.live_table import LiveTable
 from kerbline.streaming.runner import start
 
@@ -26,7 +26,7 @@ def stream_block_reports(
 ) -> StreamingQuery:
     """Count distinct reports from a stream in any order; a late one revises its hour.
 
-    The reports counted so far are kept in the day-partitioned table ``<table>_seen``. Without a
+    The reports counted so far are kept in the table ``<table>_seen``. Without a
     watermark they would otherwise pile up in the executors' state stores for ever.
     """
     activity = LiveTable(table, _KEYS)
@@ -41,6 +41,7 @@ def stream_block_reports(
             .agg(*[F.count_if(F.col("occupancystate") == state).alias(name) for name, state in _COUNTS.items()])
         )
         if activity.exists(reports.sparkSession):
+            counts = materialize(counts)
             both = counts.unionByName(activity.read_before(batch_id, counts.select(*_KEYS)))
             counts = both.groupBy(*_KEYS).agg(*[F.sum(name).alias(name) for name in _COUNTS])
         activity.upsert(counts, batch_id)
@@ -55,9 +56,8 @@ def read_block_reports(spark: SparkSession, table: str) -> DataFrame:
 
 def _first_sightings(reports: DataFrame, seen_table: str, batch_id: int) -> DataFrame:
     """The reports that no earlier micro-batch brought, which are the same if this one is handled again."""
-    spark, unseen = reports.sparkSession, materialize(reports.distinct())
+    spark, distinct = reports.sparkSession, reports.distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
     if table_version(spark, seen_table):
-        seen = read_days(spark, seen_table, unseen.select(utc_date("event_timestamp")))
-        unseen = materialize(unseen.join(seen.where(F.col("batch_id") < batch_id), _REPORT, "left_anti"))
-    append_rows(unseen.withColumn("batch_id", F.lit(batch_id).cast("long")), seen_table, by_day_of="event_timestamp")
-    return unseen
+        distinct = materialize(distinct)
+    insert_missing(distinct, seen_table, _REPORT, by_week_of="event_timestamp")
+    return read_table(spark, seen_table).where(F.col("batch_id") == batch_id)

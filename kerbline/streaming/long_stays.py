@@ -1,8 +1,8 @@
 """Alerts for cars that stay a day or more, amended or withdrawn when late events disprove them.
 
-Such a stay crosses midnight, so two events stand in for each space's day: the first that finds the
-space free, and the one that starts its closing spell of occupation. An arrival only recomputes the
-days that it touches, and then the stays of those spaces from their daily outlines.
+An arrival changes nothing before a space's earliest arriving event. Up to that instant the borders of
+the stays on watch therefore stand in for the space's past, and only the events from there on are
+replayed. A short stay that is cut by the instant can only shrink, so it needs no stand-in.
 """
 
 from __future__ import annotations
@@ -12,75 +12,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.analytics.stays import stays
-from kerbline.functions.times import DAY, seconds_between, utc_date
-from kerbline.model.events import history_timeline, is_timed, parse_reports
-from kerbline.operators.skew import lookup
-from kerbline.plans.history import merge_reports
+from kerbline.functions.columns import smallest
+from kerbline.functions.times import DAY, seconds_between
+from kerbline.model.events import EVENT_KEY, FIRST_REPORT, HISTORY_COLUMNS, history_timeline, is_timed, parse_reports
+from kerbline.operators.skew import is_hot_key, lookup
+from kerbline.plans.history import merge_events
 from kerbline.schemas import OCCUPIED, VACANT
 from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import read_days
+from kerbline.sources.tables import read_weeks_since
 from kerbline.streaming.live_table import LiveTable
 from kerbline.streaming.runner import start
 
-_SPACE_DAY = ["spaceid", "day"]
+LONG_STAY_SECONDS = DAY
+
+_KEYS = ["spaceid"]
 
 
 def stream_stay_alerts(raw: DataFrame, table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Follow a stream of raw reports that arrive in whole batches, in landing order.
 
-    ``table`` holds each space's long and open stays; ``<table>_events`` and ``<table>_days`` are its
-    working tables.
+    ``table`` holds each space's long and open stays; ``<table>_events`` keeps the events for replay.
     """
-    events_table = f"{table}_events"
-    days, spaces = LiveTable(f"{table}_days", _SPACE_DAY), LiveTable(table, ["spaceid"])
-
-    def revise(arrived: DataFrame, batch_id: int) -> None:
-        spark, reports = arrived.sparkSession, materialize(arrived)
-        timed = reports.where(is_timed())
-        merge_reports(timed, events_table)
+    watch_list, events_table = LiveTable(table, _KEYS), f"{table}_events"
 
-        touched = materialize(timed.select("spaceid", utc_date("event_timestamp").alias("day")).distinct())
-        events = read_days(spark, events_table, touched.select("day")).withColumn("day", utc_date("event_timestamp"))
-        days.upsert(_day_outlines(events, touched), batch_id)
+    def revise(reports: DataFrame, batch_id: int) -> None:
+        spark = reports.sparkSession
+        state = smallest(*FIRST_REPORT)["occupancystate"].alias("occupancystate")
+        arrived = materialize(reports.groupBy(*EVENT_KEY).agg(state, F.max("landed_at").alias("last_landed")))
+        merge_events(arrived.where(is_timed()), events_table)
 
         # Reports without an id keep a row as well, because they too advance the clock.
-        heard = reports.groupBy("spaceid").agg(F.max("landed_at").alias("last_landed"))
-        outlines = days.read_before(batch_id + 1, heard.select("spaceid"))
-        spaces.upsert(heard.join(_stays_to_watch(outlines), "spaceid", "left"), batch_id)
+        since = F.min("event_timestamp").alias("since")
+        heard = materialize(arrived.groupBy(*_KEYS).agg(since, F.max("last_landed").alias("last_landed")))
+        earliest = heard.agg(F.unix_micros(F.min("since"))).first()[0]
+        stored = read_weeks_since(spark, events_table, F.timestamp_micros(F.lit(earliest)))
+        hot = is_hot_key(stored, _KEYS)
+        replayed = lookup(stored, heard, _KEYS, "inner", hot).where(F.col("event_timestamp") >= F.col("since"))
+        events = replayed.select(*HISTORY_COLUMNS)
+        if watch_list.exists(spark):
+            events = events.unionByName(_stand_ins(watch_list.read_before(batch_id, heard.select(*_KEYS)), heard))
+        watched = _stays_to_watch(stays(history_timeline(events, hot)))
+        watch_list.upsert(heard.drop("since").join(watched, _KEYS, "left"), batch_id)
 
     return start(parse_reports(raw), revise, checkpoint, interval)
 
 
 def read_stay_alerts(spark: SparkSession, table: str) -> DataFrame:
     """Stays of at least 24 hours. An open one has no ``ended_at`` and is measured to the newest landing."""
-    spaces = LiveTable(table, ["spaceid"]).read(spark)
+    spaces = LiveTable(table, _KEYS).read(spark)
     clock = spaces.agg(F.max("last_landed")).scalar()
     watched = spaces.select("spaceid", F.inline("stays"))
-    return watched.where(seconds_between("started_at", F.coalesce("ended_at", clock)) >= DAY)
+    return watched.where(seconds_between("started_at", F.coalesce("ended_at", clock)) >= LONG_STAY_SECONDS)
 
 
-def _day_outlines(events: DataFrame, touched: DataFrame) -> DataFrame:
-    instant = F.col("event_timestamp")
-    free_at = F.when(~F.col("occupancystate").eqNullSafe(OCCUPIED), instant)
-    free = materialize(
-        lookup(events, touched, _SPACE_DAY, "left_semi")
-        .groupBy(*_SPACE_DAY)
-        .agg(F.min(free_at).alias("first_free"), F.max(free_at).alias("last_free"))
-    )
-    closing = F.when(F.col("last_free").isNull() | (instant > F.col("last_free")), instant)
+def _stand_ins(watch_list: DataFrame, heard: DataFrame) -> DataFrame:
+    """An event for each start and end of a watched stay that lies before the space's ``since``."""
+    borders = [
+        F.struct(F.lit(state).alias("occupancystate"), F.col(instant).alias("event_timestamp"))
+        for instant, state in (("started_at", OCCUPIED), ("ended_at", VACANT))
+    ]
     return (
-        lookup(events, free, _SPACE_DAY, "inner")
-        .groupBy(*_SPACE_DAY, "first_free")
-        .agg(F.min(closing).alias("occupied_since"))
+        watch_list.join(heard, _KEYS)
+        .select("spaceid", "since", F.inline("stays"))
+        .select("spaceid", "since", F.inline(F.array(*borders)))
+        .where(F.col("since").isNull() | (F.col("event_timestamp") < F.col("since")))
+        .drop("since")
     )
 
 
-def _stays_to_watch(outlines: DataFrame) -> DataFrame:
+def _stays_to_watch(all_stays: DataFrame) -> DataFrame:
     """Per space, its long and open stays as the array ``stays``: at most one for each day of history."""
-    stand_ins = [
-        F.struct(F.col(instant).alias("event_timestamp"), F.lit(state).alias("occupancystate"))
-        for instant, state in (("first_free", VACANT), ("occupied_since", OCCUPIED))
-    ]
-    timeline = history_timeline(outlines.select("spaceid", F.inline(F.array(*stand_ins))), hot=F.lit(False))
-    watched = stays(timeline).where(F.col("ended_at").isNull() | (F.col("stay_seconds") >= DAY))
-    return watched.groupBy("spaceid").agg(F.collect_list(F.struct("started_at", "ended_at")).alias("stays"))
+    watched = all_stays.where(F.col("ended_at").isNull() | (F.col("stay_seconds") >= LONG_STAY_SECONDS))
+    return watched.groupBy(*_KEYS).agg(F.collect_list(F.struct("started_at", "ended_at")).alias("stays"))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.times import HOUR, seconds_between
-from kerbline.operators.timeline import Timeline
+from kerbline.functions.times import HOUR, seconds_between, utc_date
 from kerbline.sources.scratch import materialize
 from kerbline.streaming.live_table import LiveTable
 from kerbline.streaming.runner import start
@@ -19,22 +18,29 @@ _KEYS = ["spaceid", "heard_again"]
 
 
 def stream_silences(raw: DataFrame, table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Follow a stream of raw reports that arrive in whole batches, in landing order."""
+    """Follow a stream of raw reports that arrive in whole batches, in landing order.
+
+    No silence fits inside a day, so each space's day is first reduced to when it was first and last
+    heard. Reports without an id keep their rows as well, because they too advance the clock.
+    """
     silences = LiveTable(table, _KEYS)
 
     def revise(arrived: DataFrame, batch_id: int) -> None:
-        heard = materialize(arrived.distinct())
+        days = (
+            arrived.groupBy("spaceid", utc_date("landed_at"))
+            .agg(F.min("landed_at").alias("first_heard"), F.max("landed_at").alias("last_heard"))
+            .select("spaceid", "first_heard", "last_heard")
+        )
         if silences.exists(arrived.sparkSession):
-            before = silences.read_before(batch_id, heard.select("spaceid")).where(F.col("heard_again").isNull())
-            heard = heard.unionByName(before.drop("heard_again"))
-        timeline = Timeline.of(heard, "spaceid", "last_heard").first_per_instant()
-        gaps = timeline.where(F.col("spaceid").isNotNull()).with_next(heard_again="last_heard").rows
+            days = materialize(days)
+            before = silences.read_before(batch_id, days.select("spaceid")).where(F.col("heard_again").isNull())
+            days = days.unionByName(before.select("spaceid", F.col("last_heard").alias("first_heard"), "last_heard"))
+        heard_again = F.lead("first_heard").over(Window.partitionBy("spaceid").orderBy("last_heard", "first_heard"))
+        gaps = days.select("spaceid", "last_heard", heard_again.alias("heard_again"))
         notable = F.col("heard_again").isNull() | (seconds_between("last_heard", "heard_again") > SILENCE_SECONDS)
-        # Reports without an id keep a row as well, because they too advance the clock.
-        anonymous = heard.where(F.col("spaceid").isNull()).groupBy("spaceid").agg(F.max("last_heard").alias("last_heard"))
-        silences.upsert(gaps.where(notable).unionByName(anonymous, allowMissingColumns=True), batch_id)
+        silences.upsert(gaps.where(notable), batch_id)
 
-    return start(raw.select("spaceid", F.col("landed_at").alias("last_heard")), revise, checkpoint, interval)
+    return start(raw.select("spaceid", "landed_at"), revise, checkpoint, interval)
 
 
 def read_silences(spark: SparkSession, table: str) -> DataFrame:

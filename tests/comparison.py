@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -52,5 +54,9 @@ def _without_zones(table: pa.Table) -> pa.Table:
 
 
 def _canonical(table: pa.Table) -> pa.Table:
+    """Rows in one order, and JSON documents in one spelling."""
+    if "document" in table.column_names:
+        respelled = pa.array([json.dumps(json.loads(text)) for text in table["document"].to_pylist()], pa.string())
+        table = table.set_column(table.column_names.index("document"), "document", respelled)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return _without_zones(table).sort_by([(field.name, "ascending") for field in exact_first])
