@@ -36,7 +36,9 @@ def parking_stays(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_block_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals, turnover and the median stay per block and day."""
-    return daily_turnover(parking_stays(spark, folder), Dataset(spark, folder).inventory())
+    data = Dataset(spark, folder)
+    timeline = data.timeline()
+    return daily_turnover(stays(timeline), data.inventory(), timeline.is_hot)
 
 
 def hourly_block_occupancy(spark: SparkSession, folder: str) -> DataFrame:

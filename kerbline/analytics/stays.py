@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import seconds_between, utc_date
@@ -30,11 +30,11 @@ def stays(timeline: Timeline) -> DataFrame:
     )
 
 
-def daily_turnover(all_stays: DataFrame, inventory: DataFrame) -> DataFrame:
+def daily_turnover(all_stays: DataFrame, inventory: DataFrame, hot: Column | None = None) -> DataFrame:
     """Per block and UTC day of arrival: arrivals, arrivals per space used, and the exact median stay."""
     keys = ["blockface", "day"]
-    dated = materialize(all_stays.select("spaceid", utc_date("started_at").alias("day"), "stay_seconds"))
-    on_blocks = on_labelled_blocks(dated, inventory)
+    dated = all_stays.select("spaceid", utc_date("started_at").alias("day"), "stay_seconds")
+    on_blocks = materialize(on_labelled_blocks(dated, inventory, hot))
     per_space = on_blocks.groupBy(*keys, "spaceid").count()
     usage = per_space.groupBy(*keys).agg(F.sum("count").alias("arrivals"), F.count("*").alias("spaces_used"))
     return usage.join(exact_medians(on_blocks, keys, ["stay_seconds"]), keys).select(

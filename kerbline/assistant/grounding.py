@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from kerbline.assistant.replies import spot_markers
 from kerbline.functions.geo import is_valid_point
+from kerbline.model.events import state_at
 from kerbline.operators.proximity import nearest_join
-from kerbline.operators.timeline import as_of_join
 from kerbline.schemas import VACANT
 from kerbline.sources.scratch import materialize
 
 
-def ground_spots(replies: DataFrame, events: DataFrame, inventory: DataFrame, tolerance_meters: float = 10) -> DataFrame:
+def ground_spots(
+    replies: DataFrame, reports: DataFrame, inventory: DataFrame, tolerance_meters: float = 10
+) -> DataFrame:
     """For each recommended spot, the meter standing there and whether it was vacant when the reply was sent.
 
     ``verdict`` is ``no_point``, ``no_meter``, ``no_reading``, ``vacant`` or ``not_vacant``. Only the spot's
-    coordinates count, since its id and address are free text.
+    coordinates count, since its id and address are free text. ``reports`` are raw reports or rows of
+    the history.
     """
     markers = spot_markers(replies).select("reply_id", "replied_at", "position", "lat", F.col("lng").alias("lon"))
     placed = materialize(nearest_join(materialize(markers), inventory, "spaceid", tolerance_meters))
     has_meter = F.col("spaceid").isNotNull()
-    read = as_of_join(placed.where(has_meter), materialize(events), "spaceid", "replied_at", "event_timestamp")
+    read = state_at(placed.where(has_meter), reports, "replied_at")
     verdict = (
         F.when(~is_valid_point("lat", "lon"), "no_point")
         .when(~has_meter, "no_meter")

@@ -26,7 +26,7 @@ def reply_spot_markers(spark: SparkSession, folder: str) -> DataFrame:
 def reply_spot_grounding(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each recommended spot is a real meter and was vacant at the time."""
     data = Dataset(spark, folder)
-    return ground_spots(data.table("chat_replies"), data.timed_events(), data.inventory())
+    return ground_spots(data.table("chat_replies"), data.table("sensor_events"), data.inventory())
 
 
 def answer_chat_questions(spark: SparkSession, folder: str) -> DataFrame:

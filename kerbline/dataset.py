@@ -48,9 +48,6 @@ class Dataset:
     def history(self) -> DataFrame:
         return events.occupancy_history(self.reports())
 
-    def timed_events(self) -> DataFrame:
-        return self.history().where(events.is_timed())
-
     def current_state(self) -> DataFrame:
         return events.current_state(self.reports())
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import ColumnOrName, evaluated_once
 from kerbline.functions.times import parse_instant
 from kerbline.operators.ranking import first_per_key
-from kerbline.operators.timeline import Timeline
+from kerbline.operators.skew import fits_broadcast, is_hot_key
+from kerbline.operators.timeline import Timeline, as_of_join
 
 # Time leads because it is nearly unique, which lets a sort decide on its first column.
 EVENT_KEY = ["event_timestamp", "spaceid"]
@@ -37,8 +38,7 @@ def occupancy_history(reports: DataFrame) -> DataFrame:
 
 def newest_first(reports: DataFrame) -> list[ColumnOrName]:
     """The order in which a space's current row comes first, for reports or for rows of the history."""
-    landing = ["landed_at"] if "landed_at" in reports.columns else []
-    return [-F.unix_micros("event_timestamp"), *landing, "occupancystate", "event_timestamp"]
+    return [-F.unix_micros("event_timestamp"), *_first_report(reports), "event_timestamp"]
 
 
 def current_state(reports: DataFrame) -> DataFrame:
@@ -47,6 +47,19 @@ def current_state(reports: DataFrame) -> DataFrame:
     return first_per_key(identified, ["spaceid"], *newest_first(reports)).select(*HISTORY_COLUMNS)
 
 
+def state_at(probes: DataFrame, reports: DataFrame, time: str) -> DataFrame:
+    """Add the ``event_timestamp`` and ``occupancystate`` that each probed ``spaceid`` had at ``time``.
+
+    ``reports`` are raw reports or rows of the history. Both sides are read more than once.
+    """
+    probed = probes.select("spaceid")
+    if fits_broadcast(probed):
+        reports = reports.join(probed.distinct(), "spaceid", "left_semi")
+    hot = is_hot_key(probed.union(reports.select("spaceid")), ["spaceid"])
+    events = (parse_reports(reports) if "eventtime" in reports.columns else reports).where(is_timed())
+    return as_of_join(probes, events, "spaceid", time, "event_timestamp", _first_report(events), hot).drop("landed_at")
+
+
 def history_timeline(history: DataFrame, hot: Column | None = None) -> Timeline:
     """The timed events of a history, ready for work in each space's time order."""
     return Timeline.of(history.where(is_timed()), "spaceid", "event_timestamp", hot)
@@ -55,3 +68,8 @@ def history_timeline(history: DataFrame, hot: Column | None = None) -> Timeline:
 def report_timeline(reports: DataFrame, hot: Column | None = None) -> Timeline:
     """The same straight from reports. For ordinary spaces, dropping repeats shares the timeline's shuffle."""
     return history_timeline(reports, hot).first_per_instant(*FIRST_REPORT)
+
+
+def _first_report(reports: DataFrame) -> list[str]:
+    """The history has no landing times, and needs none: it holds each event once."""
+    return [name for name in FIRST_REPORT if name in reports.columns]

@@ -17,15 +17,18 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str], a
     Spark's ``median`` holds all distinct values of a group in one task. For groups of more than
     ``accuracy`` rows a quantile sketch therefore brackets the middle first, and values outside the
     bracket are moved onto its ends. That leaves the median as it was and only a sliver of the values
-    distinct. Keys must not be null. ``rows`` is read twice.
+    distinct. Keys must not be null. ``rows`` is read more than once.
     """
-    margin = 2 / accuracy
-    brackets = [F.percentile_approx(name, [0.5 - margin, 0.5 + margin], accuracy).alias(f"_{name}") for name in values]
-    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *brackets).where(F.col("_rows") > accuracy)
-
-    def clamped(name: str) -> Column:
-        value, low, high = F.col(name), F.col(f"_{name}")[0], F.col(f"_{name}")[1]
-        return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-    bracketed = lookup(rows.select(*keys, *values), materialize(large), keys)
-    return bracketed.groupBy(*keys).agg(*[F.median(clamped(name)).alias(name) for name in values])
+    rows = rows.select(*keys, *values)
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > accuracy).select(*keys))
+    if not large.isEmpty():
+        middle = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
+        sketches = [F.percentile_approx(name, middle, accuracy).alias(f"_{name}") for name in values]
+        brackets = materialize(lookup(rows, large, keys, "left_semi").groupBy(*keys).agg(*sketches))
+        rows = lookup(rows, brackets, keys).withColumns({name: _bracketed(name) for name in values})
+    return rows.groupBy(*keys).agg(*[F.median(name).alias(name) for name in values])
+
+
+def _bracketed(name: str) -> Column:
+    value, low, high = F.col(name), F.col(f"_{name}")[0], F.col(f"_{name}")[1]
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -6,7 +6,7 @@ slices that are processed independently; one or two summary rows per slice carry
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import ascending
 from kerbline.functions.times import HOUR, period_number
 from kerbline.operators.ranking import first_per_key
-from kerbline.operators.skew import is_hot_key, split_hot
+from kerbline.operators.skew import is_hot_key, shuffle_width, split_hot
 
 Aggregate = Callable[[str], Column]
 
@@ -48,7 +48,7 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
-        return self.ordinary.unionByName(self.hot.drop(_SLICE))
+        return self.ordinary.unionByName(self.hot)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a step that keeps the key and time columns and treats keys independently."""
@@ -77,11 +77,27 @@ class Timeline:
 
     def running_totals(self, *columns: str) -> Timeline:
         """Replace each non-null column by its sum over the key's rows up to and including this instant."""
-        return self._accumulate(columns, F.sum, lambda local, carried: local + F.coalesce(carried, F.lit(0)))
 
-    def running_max(self, *columns: str) -> Timeline:
-        """Replace each column by its greatest value over the key's rows up to and including this instant."""
-        return self._accumulate(columns, F.max, F.greatest)
+        def totals(*within: str) -> dict[str, Column]:
+            return {name: F.sum(name).over(self._in_order(*within)) for name in columns}
+
+        carried = {name: total + F.coalesce(F.col("_carry")[name], F.lit(0)) for name, total in totals(_SLICE).items()}
+        hot = self._with_carry(columns, F.sum).withColumns(carried).drop("_carry", _SLICE)
+        return replace(self, ordinary=self.ordinary.withColumns(totals()), hot=hot)
+
+    def fill_forward(self, column: str, *tie_break: Column) -> Timeline:
+        """Replace a null in ``column`` by the key's last value before it, in the order of time and ``tie_break``.
+
+        A hot key's values must rise with time, as those of a struct that begins with the time do.
+        """
+
+        def last_value(*within: str) -> Column:
+            order = Window.partitionBy(self.key, *within).orderBy(self.time, *tie_break)
+            return F.last(column, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+
+        carried = F.coalesce(last_value(_SLICE), F.col("_carry")[column])
+        hot = self._with_carry([column], F.max).withColumn(column, carried).drop("_carry", _SLICE)
+        return replace(self, ordinary=self.ordinary.withColumn(column, last_value()), hot=hot)
 
     def merge_touching(self, end: str, **measures: Aggregate) -> DataFrame:
         """Read rows as disjoint spans from ``time`` to ``end`` and merge those that touch.
@@ -102,14 +118,14 @@ class Timeline:
                 .withColumnRenamed("_opened_at", self.time)
             )
 
-        pieces = merged(self._sliced(), _SLICE).withColumn(_INSIDE, self._slice_unless_at_edge())
+        pieces = self._with_edges_lined_up(merged(self._in_slices(), _SLICE))
         return merged(self.ordinary).unionByName(merged(pieces, _INSIDE).drop(_INSIDE))
 
     def _with_neighbour(self, shift: Callable[[Column], Column], columns: dict[str, str]) -> Timeline:
         values = F.struct(*[F.col(source).alias(name) for name, source in columns.items()])
+        within_slices = self._in_slices().withColumn("_other", shift(values).over(self._in_order(_SLICE)))
         hot = (
-            self._sliced()
-            .withColumns({"_other": shift(values).over(self._in_order(_SLICE)), _INSIDE: self._slice_unless_at_edge()})
+            self._with_edges_lined_up(within_slices)
             .withColumn("_other", F.coalesce("_other", shift(values).over(self._in_order(_INSIDE))))
             .withColumns({name: F.col("_other")[name] for name in columns})
             .drop("_other", _SLICE, _INSIDE)
@@ -117,47 +133,58 @@ class Timeline:
         shifted = {name: shift(F.col(source)).over(self._in_order()) for name, source in columns.items()}
         return replace(self, ordinary=self.ordinary.withColumns(shifted), hot=hot)
 
-    def _accumulate(
-        self, columns: tuple[str, ...], aggregate: Aggregate, combine: Callable[[Column, Column], Column]
-    ) -> Timeline:
+    def _with_carry(self, columns: Sequence[str], aggregate: Aggregate) -> DataFrame:
+        """The hot rows in slices, each with ``_carry``: the aggregates over all of its key's earlier slices."""
+        by_slice = [self.key, _SLICE]
         earlier = Window.partitionBy(self.key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        totals = self._sliced().groupBy(self.key, _SLICE).agg(*[aggregate(name).alias(name) for name in columns])
+        totals = self._sliced().groupBy(*by_slice).agg(*[aggregate(name).alias(name) for name in columns])
         carry = F.struct(*[aggregate(name).over(earlier).alias(name) for name in columns])
-        in_slice = self._in_order(_SLICE)
-        hot = (
-            self._sliced()
-            .join(totals.select(self.key, _SLICE, carry.alias("_carry")), [self.key, _SLICE], "left")
-            .withColumns({name: combine(aggregate(name).over(in_slice), F.col("_carry")[name]) for name in columns})
-            .drop("_carry")
-        )
-        running = {name: aggregate(name).over(self._in_order()) for name in columns}
-        return replace(self, ordinary=self.ordinary.withColumns(running), hot=hot)
+        return self._in_slices().join(totals.select(*by_slice, carry.alias("_carry")), by_slice, "left")
+
+    def _with_edges_lined_up(self, sliced: DataFrame) -> DataFrame:
+        """Regroup by ``_inside``: the slice for its inner rows, but null for the first and last row of each."""
+        order = self._in_order(_SLICE)
+        is_inner = F.lag(self.time).over(order).isNotNull() & F.lead(self.time).over(order).isNotNull()
+        return self._spread(sliced.withColumn(_INSIDE, F.when(is_inner, F.col(_SLICE))), _INSIDE)
 
     def _sliced(self) -> DataFrame:
-        if _SLICE in self.hot.columns:
-            return self.hot
         return self.hot.withColumn(_SLICE, period_number(self.time, self.slice_seconds))
 
-    def _slice_unless_at_edge(self) -> Column:
-        """Null for the first and last row of a slice, so that grouping by it lines up a key's edge rows."""
-        order = self._in_order(_SLICE)
-        return F.when(F.lag(self.time).over(order).isNotNull() & F.lead(self.time).over(order).isNotNull(), F.col(_SLICE))
+    def _in_slices(self) -> DataFrame:
+        return self._spread(self._sliced(), _SLICE)
+
+    def _spread(self, rows: DataFrame, part: str) -> DataFrame:
+        """The width is fixed because one key's rows compress so well that they would be coalesced again."""
+        return rows.repartition(shuffle_width(rows), self.key, part)
 
     def _in_order(self, *within: str) -> WindowSpec:
         return Window.partitionBy(self.key, *within).orderBy(self.time)
 
 
-def as_of_join(probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str) -> DataFrame:
-    """Give each probe the columns of its key's latest event at or before it, or nulls if there is none.
-
-    Both sides are merged into one timeline, so the work is a sort and no probe meets more than one
-    event. Keys and times must not be null. Both sides are read more than once.
+def as_of_join(
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    probe_time: str,
+    event_time: str,
+    order: Sequence[str],
+    hot: Column,
+) -> DataFrame:
+    """Give each probe the time and ``order`` columns of its key's latest event at or before it, or nulls.
+
+    Of events at one instant, the smallest by ``order`` counts. Both sides are merged into one timeline,
+    so the work is a single sort and no probe meets more than one event. ``hot`` marks the keys that
+    dominate either side. Keys and times must not be null.
     """
-    event_columns = [event_time, *[name for name in events.columns if name not in (key, event_time)]]
-    probe_columns = [name for name in probes.columns if name != key]
-    merged = probes.select(key, F.col(probe_time).alias("_at"), F.struct(*probe_columns).alias("_probe")).unionByName(
-        events.select(key, F.col(event_time).alias("_at"), F.struct(*event_columns).alias("_event")),
-        allowMissingColumns=True,
-    )
-    filled = Timeline.of(merged, key, "_at").running_max("_event").rows
+    probe = F.struct(*[name for name in probes.columns if name != key])
+    asked = probes.select(key, F.col(probe_time).alias("_at"), probe.alias("_probe"))
+
+    def merged(probe_rows: DataFrame, event_rows: DataFrame) -> DataFrame:
+        known = event_rows.select(key, F.col(event_time).alias("_at"), F.struct(event_time, *order).alias("_event"))
+        return probe_rows.unionByName(known, allowMissingColumns=True)
+
+    ordinary_rows = merged(asked.where(~hot), events.where(~hot)).repartition(key)
+    hot_rows = merged(asked.where(hot), first_per_key(events.where(hot), [event_time, key], *order))
+    smallest_event_last = [F.col("_event").isNull(), *[F.col("_event")[name].desc_nulls_first() for name in order]]
+    filled = Timeline(ordinary_rows, hot_rows, key, "_at", hot).fill_forward("_event", *smallest_event_last).rows
     return filled.where(F.col("_probe").isNotNull()).select(key, "_probe.*", "_event.*")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import batch_stamp
 from kerbline.sources.feed import parse_response, was_answered
+from kerbline.sources.raw_events import BATCH_PREFIX
 from kerbline.sources.scratch import materialize, scratch_scope
 from kerbline.sources.snapshots import write_snapshot
 from kerbline.sources.storage import StoragePath, appender
@@ -42,22 +43,25 @@ def land_polls(polls: DataFrame, folder: str) -> LandingReport:
     spark = polls.sparkSession
     with scratch_scope():
         # In valid JSON a line break can only stand between tokens, where a space means the same.
-        line = F.translate("body", "\r\n", "  ").alias("value")
+        line = F.replace(F.replace("body", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" ")).alias("value")
         checked = materialize(check_polls(polls).select(line, "batch", "outcome"))
-        report = LandingReport(**dict(checked.groupBy("outcome").count().collect()))
+        tallies = [F.count_if(F.col("outcome") == field.name) for field in fields(LandingReport)]
+        *counts, first, last = checked.agg(*tallies, F.min("batch"), F.max("batch")).first()
+        report = LandingReport(*counts)
         if report.failed or report.malformed:
             log.warning("not landed: %d failed and %d malformed polls", report.failed, report.malformed)
         if report.sound:
             responses = checked.where(F.col("outcome") == "sound").drop("outcome")
-            first, last = responses.agg(F.min("batch"), F.max("batch")).first()
-            missing = responses.exceptAll(_landed_responses(spark, folder).where(F.col("batch").between(first, last)))
-            appender(missing.hint("rebalance", "batch")).partitionBy("batch").text(folder)
+            if overlapping := [batch for batch in _landed_batches(spark, folder) if first <= batch <= last]:
+                responses = responses.exceptAll(_landed_responses(spark, folder, overlapping))
+            appender(responses.hint("rebalance", "batch")).partitionBy("batch").text(folder)
     return report
 
 
 def read_landed_polls(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landed object: its ``batch`` and its three fields as raw text."""
-    return _landed_responses(spark, folder).select("batch", F.inline(parse_response("value")))
+    responses = _landed_responses(spark, folder, _landed_batches(spark, folder))
+    return responses.select("batch", F.inline(parse_response("value")))
 
 
 def land_inventory(fetch: Callable[[], DataFrame], location: str) -> bool:
@@ -73,8 +77,13 @@ def land_inventory(fetch: Callable[[], DataFrame], location: str) -> bool:
     return True
 
 
-def _landed_responses(spark: SparkSession, folder: str) -> DataFrame:
-    StoragePath(spark, folder).make_folder()
-    if not any(name.startswith("batch=") for name in StoragePath(spark, folder).names()):
+def _landed_batches(spark: SparkSession, folder: str) -> list[str]:
+    names = StoragePath(spark, folder).names()
+    return [name.removeprefix(BATCH_PREFIX) for name in names if name.startswith(BATCH_PREFIX)]
+
+
+def _landed_responses(spark: SparkSession, folder: str, batches: list[str]) -> DataFrame:
+    if not batches:
         return spark.sql("SELECT '' AS value, '' AS batch LIMIT 0")
-    return spark.read.schema("value STRING, batch STRING").option("basePath", folder).text(f"{folder}/batch=*")
+    reader = spark.read.schema("value STRING, batch STRING").option("basePath", folder)
+    return reader.text([f"{folder}/{BATCH_PREFIX}{batch}" for batch in batches])

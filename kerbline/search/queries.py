@@ -135,13 +135,13 @@ def stale_search_answers(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_spaces_at_request_time(spark: SparkSession, folder: str) -> DataFrame:
     """Every address search replayed against the state at the moment of the request."""
     data = Dataset(spark, folder)
-    return replay.nearest_at_request_time(_resolved(data), data.timed_events(), data.inventory())
+    return replay.nearest_at_request_time(_resolved(data), data.table("sensor_events"), data.inventory())
 
 
 def unmet_demand_by_address(spark: SparkSession, folder: str) -> DataFrame:
     """Where people searched for parking while no space in their radius was vacant."""
     data = Dataset(spark, folder)
-    return replay.unmet_demand(_resolved(data), data.timed_events(), data.inventory())
+    return replay.unmet_demand(_resolved(data), data.table("sensor_events"), data.inventory())
 
 
 def _places(data: Dataset) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import ascending
+from kerbline.model.events import state_at
 from kerbline.operators.proximity import TARGET, radius_join
 from kerbline.operators.ranking import top_per_group
 from kerbline.operators.skew import lookup
-from kerbline.operators.timeline import as_of_join
 from kerbline.schemas import VACANT
 from kerbline.search.near import SEARCH, leading_per_point
 from kerbline.search.spots import largest_limit
@@ -20,45 +20,45 @@ _SHORTLIST_PER_RESULT = 8
 
 _MOMENT = [*SEARCH, "requested_at"]
 _PROBE = ["moment", "requested_at", "status", "max_results", "spaceid", "distance_meters"]
+_ANSWER = ["rank", "spaceid", "distance_meters", "event_timestamp"]
 
 
-def nearest_at_request_time(resolved: DataFrame, events: DataFrame, inventory: DataFrame) -> DataFrame:
+def nearest_at_request_time(resolved: DataFrame, reports: DataFrame, inventory: DataFrame) -> DataFrame:
     """The nearest spaces whose latest event at or before each request was in the wanted status.
 
-    ``events`` are the timed rows of the history. Most requests fill up from a shortlist of their
+    ``reports`` are raw reports or rows of the history. Most requests fill up from a shortlist of their
     nearest spaces; the others are then replayed against everything in their radius.
     """
     requests = resolved.where(F.col("error").isNull() & (F.col("max_results") > 0)).select("request_id", *_MOMENT)
-    moments = requests.groupBy(*_MOMENT).agg(F.min("request_id").alias("moment"))
-    events = materialize(events)
-    statuses = events.select("spaceid", F.col("occupancystate").alias("status")).distinct()
+    moments = materialize(requests.groupBy(*_MOMENT).agg(F.min("request_id").alias("moment")))
+    statuses = reports.select("spaceid", F.col("occupancystate").alias("status")).distinct()
     spaces = materialize(statuses.join(inventory.select("spaceid", *TARGET), "spaceid"))
-    most, order = largest_limit(requests), ascending("distance_meters", "spaceid")
-    matches = F.col("occupancystate").eqNullSafe(F.col("status"))
+    most, matches = largest_limit(moments), F.col("occupancystate").eqNullSafe(F.col("status"))
 
-    probes = lookup(moments, _shortlists(requests, spaces, most), SEARCH, "inner").select(*_PROBE, "is_last")
-    seen = materialize(_with_state(probes, events).where(matches | F.col("is_last")))
-    tallies = seen.groupBy("moment", "max_results").agg(F.count_if(matches).alias("found"), F.max("is_last").alias("cut"))
-    short = tallies.where(F.col("cut") & (F.col("found") < F.col("max_results")))
+    def with_state(probes: DataFrame) -> DataFrame:
+        return state_at(materialize(probes), reports, "requested_at")
+
+    shortlisted = lookup(moments, _shortlists(moments, spaces, most), SEARCH, "inner").select(*_PROBE, "is_last")
+    seen = materialize(with_state(shortlisted).where(matches | F.col("is_last")))
+    may_lack_results = F.max("is_last") & (F.count_if(matches) < F.max("max_results"))
+    short = seen.groupBy("moment").agg(may_lack_results.alias("is_short")).where("is_short")
     unsettled = materialize(moments.join(short, "moment", "left_semi"))
 
     seen = seen.drop("is_last")
     if not unsettled.isEmpty():
-        probes = materialize(radius_join(unsettled, spaces, "radius_meters", on=["status"]).select(*_PROBE))
-        probed_events = lookup(events, probes.select("spaceid").distinct(), ["spaceid"], "left_semi")
-        seen = seen.join(unsettled, "moment", "left_anti").unionByName(_with_state(probes, probed_events))
-
-    ranked = top_per_group(seen.where(matches), ["moment"], order, most).where(F.col("rank") <= F.col("max_results"))
-    answers = ranked.drop("requested_at", "status", "max_results").join(moments, "moment")
-    return lookup(requests, answers, _MOMENT, "inner").select(
-        "request_id", "rank", "spaceid", F.round("distance_meters", 1).alias("distance_meters"), "event_timestamp"
-    )
+        in_radius = radius_join(unsettled, spaces, "radius_meters", on=["status"]).select(*_PROBE)
+        seen = seen.join(unsettled, "moment", "left_anti").unionByName(with_state(in_radius))
+
+    ranked = top_per_group(seen.where(matches), ["moment"], ascending("distance_meters", "spaceid"), most)
+    answers = ranked.where(F.col("rank") <= F.col("max_results")).select("moment", *_ANSWER).join(moments, "moment")
+    answered = lookup(requests, answers, _MOMENT, "inner").select("request_id", *_ANSWER)
+    return answered.withColumn("distance_meters", F.round("distance_meters", 1))
 
 
-def unmet_demand(resolved: DataFrame, events: DataFrame, inventory: DataFrame) -> DataFrame:
+def unmet_demand(resolved: DataFrame, reports: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per address, how many requests for a vacant space had none in their radius at the time."""
     wanted = resolved.where(F.col("error").isNull() & (F.col("status") == VACANT))
-    met = nearest_at_request_time(wanted.withColumn("max_results", F.lit(1)), events, inventory)
+    met = nearest_at_request_time(wanted.withColumn("max_results", F.lit(1)), reports, inventory)
     return (
         wanted.join(met.select("request_id", "spaceid"), "request_id", "left")
         .groupBy(F.col("place").alias("address"))
@@ -73,8 +73,4 @@ def _shortlists(requests: DataFrame, spaces: DataFrame, most: int) -> DataFrame:
     searches = requests.select(*SEARCH).distinct()
     candidates = radius_join(searches, leading_per_point(spaces, longest), "radius_meters", on=["status"])
     nearest = top_per_group(candidates.drop(*TARGET), SEARCH, ascending("distance_meters", "spaceid"), longest)
-    return materialize(nearest.where(F.col("rank") <= length).withColumn("is_last", F.col("rank") == length))
-
-
-def _with_state(probes: DataFrame, events: DataFrame) -> DataFrame:
-    return as_of_join(probes, events, "spaceid", "requested_at", "event_timestamp")
+    return nearest.where(F.col("rank") <= length).withColumn("is_last", F.col("rank") == length)

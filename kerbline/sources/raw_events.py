@@ -24,8 +24,10 @@ from kerbline.schemas import EVENT_FIELDS, RAW_EVENT
 from kerbline.sources.feed import parse_response
 from kerbline.sources.storage import StoragePath
 
+BATCH_PREFIX = "batch="
+
 _ARCHIVE_RECORD = f"{RAW_EVENT}, landed_at STRING, _corrupt STRING"
-_STAMP_IN_PATH = r"(\d{8}_\d{6})(?:/|\.json)"
+_STAMP_IN_PATH = r"(\d{8}_\d{6})(?:/[^/]*|\.json[^/]*)$"
 
 
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
@@ -48,8 +50,8 @@ def sound_events(raw: DataFrame) -> DataFrame:
 def _read(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """A filter on the path is applied to the file listing, so each file is opened by one of the two scans."""
     reader = reader.options(recursiveFileLookup=True, columnNameOfCorruptRecord="_corrupt", **STRICT_JSON)
-    polls = _poll_events(reader.text(path).where(_stamp() != ""))
-    return polls.unionByName(_archived_events(reader.schema(_ARCHIVE_RECORD).json(path).where(_stamp() == "")))
+    polls = _poll_events(reader.text(path).where(_is_stamped()))
+    return polls.unionByName(_archived_events(reader.schema(_ARCHIVE_RECORD).json(path).where(~_is_stamped())))
 
 
 def _poll_events(lines: DataFrame) -> DataFrame:
@@ -74,4 +76,10 @@ def _archived_events(records: DataFrame) -> DataFrame:
 
 
 def _stamp() -> Column:
-    return F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), _STAMP_IN_PATH, 1)
+    return F.regexp_extract("_metadata.file_path", _STAMP_IN_PATH, 1)
+
+
+def _is_stamped() -> Column:
+    """Spark repeats the test for every row, so a plain search rules most archives out before the pattern does."""
+    may_be_stamped = F.col("_metadata.file_path").contains(BATCH_PREFIX) | F.col("_metadata.file_name").contains("_")
+    return may_be_stamped & (_stamp() != "")

@@ -30,11 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a new, empty folder under the shared one."""
+    """Create a new, empty folder under the shared one. It lasts for the current scope, or else for the process."""
     folder = StoragePath(spark, f"{shared_folder(spark)}/kerbline-{uuid.uuid4().hex}")
     folder.make_folder()
     made = _made_in_scope.get()
-    if made is not None:
+    if made is None:
+        folder.remove_at_exit()
+    else:
         made.append(folder)
     return str(folder)
 

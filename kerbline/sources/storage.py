@@ -63,6 +63,10 @@ class StoragePath:
         """Delete the path. Only for files and folders that the running job created itself."""
         self._files.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Delete the path when the process ends, under the same rule."""
+        self._files.deleteOnExit(self._path)
+
 
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends safely to a folder in which an earlier process was killed.
