@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import UTC, datetime
 
 import duckdb
 import numpy as np
@@ -60,3 +61,17 @@ def _canonical(table: pa.Table) -> pa.Table:
         table = table.set_column(table.column_names.index("document"), "document", respelled)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return _without_zones(table).sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def great_circle(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """Metres between two (latitude, longitude) points, from the angle between their unit vectors."""
+    u, v = (
+        np.array([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+        for north, east in np.radians([a, b])
+    )
+    return float(6_371_008.8 * np.arctan2(np.linalg.norm(np.cross(u, v)), u @ v))
+
+
+def utc(text: str) -> datetime:
+    """An instant to put into a DataFrame; :func:`rows_of` returns it as ``datetime.fromisoformat(text)``."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)

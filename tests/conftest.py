@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -11,24 +10,21 @@ from pyspark.sql import SparkSession
 from kerbline.plans.lake import Lake
 from kerbline.session import build_session
 from kerbline.sources.scratch import scratch_scope
+from tests.sessions import AS_IF_LARGE, FOREIGN_ZONE, changed_settings
 from tests.untidy_city import write_empty_city, write_untidy_city
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    # Python workers must find the library wherever pytest was started from.
-    paths = [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH")]
-    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture(autouse=True)
@@ -39,15 +35,13 @@ def tidy_scratch() -> Iterator[None]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """No table counts as small, so joins shuffle and hot keys are found and split as on a cluster."""
-    with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with changed_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def foreign_zone(spark: SparkSession) -> Iterator[None]:
-    """A session zone with a half-hour offset and daylight saving, which no result may depend on."""
-    with _setting(spark, "spark.sql.session.timeZone", "America/St_Johns"):
+    with changed_settings(spark, FOREIGN_ZONE):
         yield
 
 
@@ -74,13 +68,3 @@ def untidy_city(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_city(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_empty_city(tmp_path_factory.mktemp("empty_city"))
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
