@@ -5,39 +5,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.assistant.arguments import ARGUMENTS, with_arguments
 from kerbline.assistant.mentions import SEARCH_NEAR, SEARCH_STREET, find_mentions, known_names
 from kerbline.functions.json_text import to_document
 from kerbline.learning.routing import Router
 from kerbline.operators.skew import lookup
 from kerbline.search.geocoding import local_places
 from kerbline.search.near import answer_requests, resolve_requests
-from kerbline.search.spots import DEFAULT_LIMIT, DEFAULT_RADIUS_METERS, DEFAULT_STATUS
 from kerbline.search.street import answer_street_requests, list_streets
 from kerbline.sources.scratch import materialize
 
 LIST_STREETS = "list_streets"
 NO_TOOL = "none"
 
-_CALL = ["tool", "argument"]
+_CALL = ["tool", "location", *ARGUMENTS]
 
 
 def answer_questions(
     questions: DataFrame, router: Router, places: DataFrame, inventory: DataFrame, spots: DataFrame
 ) -> DataFrame:
-    """Add the chosen ``tool``, its ``argument``, ``spot_count`` and a JSON ``reply`` to rows with a ``question``.
+    """Add the chosen search, ``spot_count`` and a JSON ``reply`` to rows with a ``question``.
 
-    A question that names a known address or street is searched for there, among ``spots``. The router
+    The search is its ``tool`` with ``location``, ``status``, ``max_results`` and ``radius_meters``. A
+    question that names a known address or street is searched for there, among ``spots``. The router
     decides what the others want: the list of streets, a place that is not known, or no search at all.
     Each distinct question is read once and each distinct search is run once.
     """
     places = materialize(places)
     asked = materialize(questions.select("question").dropna().distinct())
     mentions = find_mentions(asked, known_names(local_places(places), inventory))
-    understood = materialize(
-        router.route(asked)
-        .join(mentions, "question", "left")
-        .select("question", F.coalesce("tool", "predicted_tool").alias("tool"), "argument")
-    )
+    understood = with_arguments(router.route(asked).join(mentions, "question", "left"))
+    understood = understood.withColumn("tool", F.coalesce("tool", "predicted_tool")).select("question", *_CALL)
+    understood = materialize(understood)
     found = _run_searches(understood.select(*_CALL).dropna().distinct(), places, spots)
     labels = [row["blockface"] for row in list_streets(spots.where(F.col("blockface") != "")).collect()]
 
@@ -48,32 +47,30 @@ def answer_questions(
 
 
 def _run_searches(calls: DataFrame, places: DataFrame, spots: DataFrame) -> DataFrame:
-    """Per call with any result, its vacant ``spots`` in rank order and the distance to the ``nearest``."""
-    defaults = {"status": F.lit(DEFAULT_STATUS), "max_results": F.lit(DEFAULT_LIMIT)}
+    """Per call with any result, its ``spots`` in rank order and the distance to the ``nearest``."""
 
-    def requests(tool: str, *names: str) -> DataFrame:
-        return calls.where(F.col("tool") == tool).select(*[F.col("argument").alias(name) for name in names])
+    def requests(tool: str, key: str, location: str) -> DataFrame:
+        of_tool = calls.where(F.col("tool") == tool)
+        return of_tool.select(F.struct(*_CALL).alias(key), F.col("location").alias(location), *ARGUMENTS)
 
-    by_address = requests(SEARCH_NEAR, "request_id", "address").withColumn("radius_meters", F.lit(DEFAULT_RADIUS_METERS))
-    near = answer_requests(resolve_requests(by_address.withColumns(defaults), places), spots)
-    on_street = answer_street_requests(requests(SEARCH_STREET, "search_id", "street_name").withColumns(defaults), spots)
-    rows = near.withColumns({"tool": F.lit(SEARCH_NEAR), "argument": F.col("request_id")}).unionByName(
-        on_street.withColumns({"tool": F.lit(SEARCH_STREET), "argument": F.col("search_id")}), allowMissingColumns=True
-    )
+    near = answer_requests(resolve_requests(requests(SEARCH_NEAR, "request_id", "address"), places), spots)
+    on_street = answer_street_requests(requests(SEARCH_STREET, "search_id", "street_name"), spots)
+    rows = near.unionByName(on_street.withColumnRenamed("search_id", "request_id"), allowMissingColumns=True)
     # No table holds prices, so the rate is left null rather than made up.
     spot = F.struct(F.col("spaceid").alias("id"), "lat", "lng", F.lit(None).cast("string").alias("rate"), "address")
     in_order = F.array_sort(F.collect_list(F.struct("rank", spot.alias("spot"))))["spot"]
-    return materialize(rows.groupBy(*_CALL).agg(in_order.alias("spots"), F.min("distance_meters").alias("nearest")))
+    found = rows.groupBy("request_id").agg(in_order.alias("spots"), F.min("distance_meters").alias("nearest"))
+    return materialize(found.select("request_id.*", "spots", "nearest"))
 
 
 def _message(street_labels: list[str]) -> Column:
-    tool, count = F.col("tool"), F.size("spots")
-    where = F.concat(F.when(tool == SEARCH_NEAR, "near ").otherwise("on "), F.initcap("argument"))
-    spaces = F.when(count == 1, "a vacant space").otherwise(F.format_string("%d vacant spaces", count))
+    tool, count, state = F.col("tool"), F.size("spots"), F.lower("status")
+    where = F.concat(F.when(tool == SEARCH_NEAR, "near ").otherwise("on "), F.initcap("location"))
+    found = F.format_string("I found %d %s %s %s.", count, state, F.when(count == 1, "space").otherwise("spaces"), where)
     nearest = F.concat(F.lit("The nearest is "), F.round("nearest").cast("int").cast("string"), F.lit(" m away."))
     return (
-        F.when(count > 0, F.concat_ws(" ", F.format_string("I found %s %s.", spaces, where), nearest))
-        .when(F.col("argument").isNotNull(), F.format_string("No sensor shows a vacant space %s right now.", where))
+        F.when(count > 0, F.concat_ws(" ", found, nearest))
+        .when(F.col("location").isNotNull(), F.format_string("No space %s is %s right now.", where, state))
         .when(tool == LIST_STREETS, f"I have sensors on blocks such as these: {', '.join(street_labels)}.")
         .when(tool.isin(SEARCH_NEAR, SEARCH_STREET), "I could not find that place. Try adding 'St' or 'Ave'.")
         .otherwise("Give me a street or an address and I will look for a vacant space.")

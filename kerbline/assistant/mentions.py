@@ -24,20 +24,20 @@ _CHARACTERS_PER_EDIT = 8
 
 
 def known_names(places: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Each ``name`` by which a place or street may be called, with the ``tool`` and ``argument`` to find it."""
+    """Each ``name`` by which a place or street may be called, with the ``tool`` and ``location`` to find it."""
     street = street_of("blockface")
-    streets = inventory.select(F.explode(F.array(street, F.regexp_replace(street, _DIRECTION, ""))).alias("argument"))
-    targets = places.select(F.col("place").alias("argument"), F.lit(SEARCH_NEAR).alias("tool")).unionByName(
+    streets = inventory.select(F.explode(F.array(street, F.regexp_replace(street, _DIRECTION, ""))).alias("location"))
+    targets = places.select(F.col("place").alias("location"), F.lit(SEARCH_NEAR).alias("tool")).unionByName(
         streets.withColumn("tool", F.lit(SEARCH_STREET))
     )
-    full_name = F.array_join(_words("argument"), " ")
+    full_name = F.array_join(_words("location"), " ")
     spellings = F.posexplode(F.array(full_name, F.regexp_replace(full_name, _STREET_TYPE, "")))
     named = targets.select("*", spellings.alias("shortened", "name")).where(F.col("name") != "")
-    return materialize(first_per_key(named, ["name"], "shortened", "tool", "argument").drop("shortened"))
+    return materialize(first_per_key(named, ["name"], "shortened", "tool", "location").drop("shortened"))
 
 
 def find_mentions(questions: DataFrame, names: DataFrame) -> DataFrame:
-    """The ``tool`` and ``argument`` of the longest known name in each distinct ``question`` that has one.
+    """The ``tool`` and ``location`` of the longest known name in each distinct ``question`` that has one.
 
     Every run of words is looked up as it stands. Those that start with a house number or end with a
     street type are also matched with a typo or two.
@@ -51,8 +51,8 @@ def find_mentions(questions: DataFrame, names: DataFrame) -> DataFrame:
     forgiven = misspelled.where(F.col("edits") * _CHARACTERS_PER_EDIT <= F.length("typed")).toDF("phrase", "name", "edits")
 
     mentions = lookup(phrases, exact.unionByName(forgiven).join(names, "name"), ["phrase"], "inner")
-    best = first_per_key(mentions, ["question"], 2 * F.col("edits") - F.length("name"), "tool", "argument")
-    return best.select("question", "tool", "argument")
+    best = first_per_key(mentions, ["question"], 2 * F.col("edits") - F.length("name"), "tool", "location")
+    return best.select("question", "tool", "location")
 
 
 def _words(text: ColumnOrName) -> Column:
