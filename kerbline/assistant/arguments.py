@@ -19,7 +19,8 @@ _UNITS = {
 }
 
 _OCCUPIED = r"(?<!not )\b(?:occupied|taken)\b"
-_COUNT = r"\b(\d{1,3}) (?:\p{L}+ ){0,2}?(?:spots?|spaces?|options?)\b"
+_QUALIFIER = "available|closest|empty|free|nearest|occupied|open|parking|taken|vacant"
+_COUNT = rf"\b(\d{{1,3}}) (?:(?:{_QUALIFIER}) )*+(?:spots?|spaces?|options?)\b"
 _RADIUS = r"\bwithin (\d{1,4}(?:\.\d+)?) ?(?:%s)\b"
 
 

@@ -18,7 +18,7 @@ from kerbline.model.events import current_state, parse_reports
 from kerbline.model.inventory import enrich
 from kerbline.plans import enrichment, history, hourly, landing, retention, serving, state
 from kerbline.plans.lake import Lake
-from kerbline.quality.tables import probe_files, validate_table
+from kerbline.quality.tables import describe_table, probe_files, validate_table
 from kerbline.reports import REPORTS
 from kerbline.search import near, spots, street
 from kerbline.search.sql_functions import register_searches
@@ -27,7 +27,7 @@ from kerbline.sources.feed import polled_events
 from kerbline.sources.lease import RunInProgress, exclusive_run
 from kerbline.sources.scratch import scratch_scope
 from kerbline.sources.snapshots import read_snapshot
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import compact_table, read_table
 from kerbline.streaming.jobs import STREAM_JOBS, StreamSettings
 
 FAILURE = 1
@@ -69,7 +69,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def hourly_run(spark: SparkSession, args: Namespace) -> None:
-    """Load the newly landed events, then rebuild the inventory and enriched tables."""
+    """Load the newly landed events, then refresh the inventory and enriched tables."""
     hourly.hourly_run(spark, args.root, args.database)
 
 
@@ -86,6 +86,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     serving.publish(spark, _lake(spark, args).enriched, args.name)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the small files that hourly loads leave in a table, by default the history."""
+    lake = _lake(spark, args)
+    with exclusive_run(spark, lake.leases):
+        compact_table(spark, args.table or lake.history)
+
+
 def expirable(spark: SparkSession, args: Namespace) -> None:
     """List the raw batches past retention and the superseded versions. Nothing is deleted."""
     for folder in retention.expirable_folders(spark, _lake(spark, args), args.clock or datetime.now(UTC), args.days):
@@ -107,6 +114,12 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return validate_table(spark, args.table or lake.enriched)
 
 
+def describe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the column names and types of a table, by default the enriched one."""
+    lake = _lake(spark, args)
+    return describe_table(spark, args.table or lake.enriched)
+
+
 def probe(spark: SparkSession, args: Namespace) -> DataFrame:
     """Inspect a table's Parquet files without the catalog."""
     return probe_files(spark, args.location)
@@ -172,6 +185,7 @@ def build_parser() -> ArgumentParser:
     add(hourly_run, lake)
     add(update_state, lake).add_argument("polls")
     add(publish, lake).add_argument("name")
+    add(compact, lake, table)
     add(expirable, lake, aging)
     command = add(stream, lake, result)
     command.add_argument("job", choices=STREAM_JOBS)
@@ -179,6 +193,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--source", help="folder in which the requests or replies arrive as Parquet files")
     command.add_argument("--gazetteer", help="Parquet table of addresses, for near-requests")
     add(validate, lake, result, table)
+    add(describe, lake, result, table)
     add(probe, result).add_argument("location")
     add(search_street, lake, result, search).add_argument("street", nargs="?", default="")
     add(list_streets, lake, result).add_argument("--limit", type=int, default=spots.DEFAULT_STREET_LIST_LIMIT)

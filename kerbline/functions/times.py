@@ -24,7 +24,13 @@ def parse_instant(text: ColumnOrName) -> Column:
         .when(trimmed.endswith("Z") | F.substring(trimmed, -6, 1).isin("+", "-"), trimmed)
         .otherwise(F.concat(trimmed, F.lit("Z")))
     )
-    return F.when(trimmed.rlike(_READABLE_TIME), zoned.try_cast("timestamp"))
+    return F.when(_is_spelled_as_usual(trimmed) | trimmed.rlike(_READABLE_TIME), zoned.try_cast("timestamp"))
+
+
+def _is_spelled_as_usual(text: Column) -> Column:
+    """Spares most reports the pattern, which costs more than the cast: in this outline the cast is as strict."""
+    has_outline = (F.octet_length(text) == len("2025-03-04T04:36:24.000")) & (F.substring(text, 5, 1) == "-")
+    return has_outline & text.startswith("2") & text.endswith(".000")
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -41,7 +41,9 @@ def cluster_rhythms(hourly: DataFrame, clusters: int = 4, seed: int = 1) -> Rhyt
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     else:
-        assigned = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no").fit(profiles).transform(profiles)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no", solver="row")
+        assigned = k_means.fit(profiles).transform(profiles)
 
     means = _cluster_means(assigned)
     # K-means may leave a cluster empty; the worst fitting profile then founds it.

@@ -49,6 +49,11 @@ class Lake:
     def current_state(self) -> str:
         return self.table("current_state")
 
+    @property
+    def history_checkpoint(self) -> str:
+        """Shared by all jobs that follow the raw events into the history, so one can take over from another."""
+        return self.checkpoint("history")
+
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
 

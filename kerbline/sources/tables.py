@@ -69,10 +69,8 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 def read_weeks_since(spark: SparkSession, table: str, start: Column) -> DataFrame:
     """Read a table that is partitioned by week, without opening the weeks before the instant ``start``."""
-    version = table_version(spark, table)
-    if version is None:
-        raise FileNotFoundError(f"table {table} has not been written yet")
-    return _read_files(spark, version).where(F.col(WEEK_PARTITION) >= _week(start)).drop(WEEK_PARTITION)
+    stored = _read_files(spark, _written_version(spark, table))
+    return stored.where(F.col(WEEK_PARTITION) >= _week(start)).drop(WEEK_PARTITION)
 
 
 def replace_table(
@@ -87,11 +85,25 @@ def replace_table(
     _registered_columns(spark, table)
     arranged, partitions = _arrange(rows, by_week_of, rebalance)
     columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-    write = arranged.write.partitionBy(*partitions).parquet
+
+    def write(folder: str) -> None:
+        arranged.write.partitionBy(*partitions).parquet(folder)
+        if partitions and not any(name.startswith(WEEK_PARTITION) for name in StoragePath(spark, folder).names()):
+            # A partitioned write of no rows leaves no file from which other tools could read the columns.
+            rows.limit(0).write.parquet(f"{folder}/{WEEK_PARTITION}=0")
+
     version = write_version(spark, table_location(spark, table), write, columns=columns, by_week_of=by_week_of, **notes)
     _register(spark, table, version)
 
 
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Rewrite the many small files that appends have left as evenly sized ones. The rows stay the same."""
+    version = _written_version(spark, table)
+    settings = {name: value for name, value in version.manifest.items() if name != "columns"}
+    rows = read_table(spark, table)
+    replace_table(rows if settings["by_week_of"] else rows.hint("rebalance"), table, **settings)
+
+
 def append_rows(rows: DataFrame, table: str, by_week_of: str | None = None) -> None:
     """Append to a table, creating it with the layout ``by_week_of`` if it is absent."""
     spark = rows.sparkSession
@@ -107,17 +119,22 @@ def append_rows(rows: DataFrame, table: str, by_week_of: str | None = None) -> N
 def insert_missing(rows: DataFrame, table: str, keys: Sequence[str], by_week_of: str | None = None) -> None:
     """Insert-only merge: add the rows whose key the table lacks, with nulls taken as equal.
 
-    ``rows`` must hold each key once, and is read more than once if the table exists. Stored rows never
-    change, so repeating a merge, whole or after a partial write, adds only what is still missing. If
-    the table is partitioned by a part of the key, only the weeks that occur in ``rows`` are read.
+    ``rows`` must hold each key once. Stored rows never change, so repeating a merge, whole or after a
+    partial write, adds only what is still missing.
     """
-    spark = rows.sparkSession
-    if version := table_version(spark, table):
-        stored, time = _read_files(spark, version), version.manifest["by_week_of"]
-        if time in keys:
-            stored = stored.where(_in_weeks_of(rows, time))
-        rows = unseen_rows(rows, stored, keys)
-    append_rows(rows, table, by_week_of)
+    append_rows(missing_rows(rows, table, keys), table, by_week_of)
+
+
+def missing_rows(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`insert_missing` would add. ``rows`` is read more than once if the table exists.
+
+    If the table is partitioned by a part of the key, only the weeks that occur in ``rows`` are read.
+    """
+    version = table_version(rows.sparkSession, table)
+    if version is None:
+        return rows
+    stored, time = _read_files(rows.sparkSession, version), version.manifest["by_week_of"]
+    return unseen_rows(rows, stored.where(_in_weeks_of(rows, time)) if time in keys else stored, keys)
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
@@ -134,6 +151,13 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], null_sa
     return rows.join(known, same_key, "left_anti")
 
 
+def _written_version(spark: SparkSession, table: str) -> Version:
+    version = table_version(spark, table)
+    if version is None:
+        raise FileNotFoundError(f"table {table} has not been written yet")
+    return version
+
+
 def _week(instant: ColumnOrName) -> Column:
     return period_number(instant, WEEK).cast("int")
 

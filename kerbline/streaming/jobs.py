@@ -53,7 +53,7 @@ def _events(spark: SparkSession, settings: StreamSettings) -> DataFrame:
 
 def _start_history(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
     lake = settings.lake
-    return history.stream_history(spark, lake.raw_events, lake.history, lake.checkpoint("history"), settings.interval)
+    return history.stream_history(spark, lake.raw_events, lake.history, lake.history_checkpoint, settings.interval)
 
 
 def _start_activity(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:

@@ -17,6 +17,8 @@ from tests.untidy_city import write_empty_city, write_untidy_city
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
+        # Queries on so few rows end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.codegen.cache.maxEntries": "3000",

@@ -35,7 +35,9 @@ def test_from_polls_to_searches(spark, lake, run, small_sample, tmp_path):
     run("search-near", "10 Orvanta Plaza", "--gazetteer", gazetteer, "--output", str(tmp_path / "found"))
     assert spark.read.parquet(str(tmp_path / "found")).count() == 5
     assert "|4 " in run("sql", "SELECT count(*) FROM search_street(max_results => 4)", "--gazetteer", gazetteer)
+    assert "event_timestamp|timestamp" in run("describe")
 
+    run("compact")
     run("refresh")
     run("publish", lake.table("served"))
     assert spark.table(lake.table("served")).count() == read_table(spark, lake.history).count()

@@ -178,6 +178,23 @@ def test_the_hourly_run_recovers_from_a_failure_between_its_stages(spark, lake):
         assert enriched == [("a", "VACANT", "1 MAIN ST"), ("b", "VACANT", None)]
 
 
+def test_the_hourly_run_rebuilds_only_after_a_new_snapshot_or_a_backfill(spark, lake):
+    def run() -> tuple[str, list[tuple]]:
+        hourly_run(spark, lake.root)
+        labels = rows_of(spark.table(lake.enriched), "spaceid", "blockface")
+        return Path(table_version(spark, lake.enriched).path).name, labels
+
+    write_file(lake.snapshot, "meters.json", [meter("b", "1 OLD ST")])
+    write_file(lake.raw_events, "poll_20250304_100000.json", [event("a", "VACANT", NINE)])
+    assert run() == ("v000000001", [("a", None)])
+    write_file(lake.raw_events, "poll_20250304_110000.json", [event("a", "VACANT", NINE), event("b", "VACANT", TEN)])
+    assert run() == run() == ("v000000001", [("a", None), ("b", "1 OLD ST")])
+    load_events(spark, write_file(lake.root, "backfill.json", [event("c", "VACANT", NINE)]), lake.history)
+    assert run() == ("v000000002", [("a", None), ("b", "1 OLD ST"), ("c", None)])
+    write_file(lake.snapshot, "meters.json", [meter("a", "1 NEW ST")])
+    assert run() == ("v000000003", [("a", "1 NEW ST"), ("b", None), ("c", None)])
+
+
 def test_the_hourly_run_refreshes_nothing_if_it_cannot_load(spark, lake):
     write_file(lake.raw_events, "poll_20250304_100000.json", [event("a", "VACANT", NINE)])
     write_file(lake.snapshot, "meters.json", [meter("a", "1 MAIN ST")])

@@ -15,6 +15,8 @@ from kerbline.plans.lake import Lake
 from kerbline.sources.lease import RunInProgress, exclusive_run
 from kerbline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope, shared_folder
 from kerbline.sources.tables import (
+    append_rows,
+    compact_table,
     insert_missing,
     read_table,
     replace_table,
@@ -94,6 +96,17 @@ def test_a_merge_after_a_partial_write_adds_only_the_missing_rows(spark, lake):
     assert rows_of(read_table(spark, lake.history)) == rows_of(rows)
 
 
+@pytest.mark.parametrize("by_week_of, files", [(None, 1), ("at", 2)])
+def test_compaction_merges_files_and_keeps_rows_and_notes(spark, lake, by_week_of, files):
+    rows = spark.createDataFrame([("a", MARCH, "x"), (None, None, "y")], EVENTS)
+    replace_table(rows, lake.history, by_week_of, origin="test")
+    append_rows(rows, lake.history)
+    compact_table(spark, lake.history)
+    assert rows_of(spark.table(lake.history)) == rows_of(rows.union(rows))
+    assert len(spark.table(lake.history).inputFiles()) == files
+    assert table_version(spark, lake.history).manifest["origin"] == "test"
+
+
 def test_plain_equality_never_recognises_a_null_key(spark):
     rows = spark.createDataFrame([("a", MARCH, "x"), (None, MARCH, "y")], EVENTS)
     assert rows_of(unseen_rows(rows, rows, ["key", "at"], null_safe=False), "state") == [("y",)]

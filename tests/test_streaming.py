@@ -70,7 +70,7 @@ def deliver(spark, lake) -> Callable[..., str]:
 
 
 def test_the_streamed_history_equals_the_batch_one(spark, lake, data):
-    checkpoint = lake.checkpoint("history")
+    checkpoint = lake.history_checkpoint
     for delivery in in_landing_order(data.table("sensor_events")):
         delivery.write.mode("append").json(lake.raw_events)
         history.stream_history(spark, lake.raw_events, lake.history, checkpoint).awaitTermination()
@@ -84,7 +84,7 @@ def test_a_new_snapshot_reaches_old_events_even_after_the_last_batch(spark, lake
     for delivery in in_landing_order(data.table("sensor_events")):
         delivery.write.mode("append").json(lake.raw_events)
         history.stream_enriched(spark, lake).awaitTermination()
-    forget_last_commit(lake.checkpoint("enriched"))
+    forget_last_commit(lake.history_checkpoint)
     history.stream_enriched(spark, lake).awaitTermination()
     with_prior = data.history().join(data.inventory("meter_inventory_prior"), "spaceid", "left")
     assert rows_of(read_table(spark, lake.enriched)) == rows_of(with_prior)
