@@ -21,8 +21,8 @@ def availability_by_block(state: DataFrame, inventory: DataFrame) -> DataFrame:
         .agg(*_state_counts(), F.max("event_timestamp").alias("newest_event"))
     )
     known = F.col("vacant") + F.col("occupied")
-    other, share = F.col("spaces") - known, F.try_divide("vacant", known)
-    return counts.select("address", "vacant", "occupied", other.alias("other"), share.alias("vacancy_share"), "newest_event")
+    other, share = (F.col("spaces") - known).alias("other"), F.try_divide("vacant", known).alias("vacancy_share")
+    return counts.select("address", "vacant", "occupied", other, share, "newest_event")
 
 
 def availability_by_tile(state: DataFrame, inventory: DataFrame, zooms: Sequence[int] = (12, 13, 14, 15)) -> DataFrame:

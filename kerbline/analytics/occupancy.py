@@ -102,9 +102,9 @@ def busiest_blocks(hourly: DataFrame, limit: int = 10, min_observed_seconds: int
 
 def full_periods(holds: DataFrame) -> DataFrame:
     """The maximal periods in which a block has an occupied space and no vacant one."""
-    occupied = F.col("occupied").cast("int")
+    taken = F.col("occupied").cast("int")
     borders = [
-        F.struct(F.col(instant).alias("full_from"), (sign * occupied).alias("taken"), (sign * (1 - occupied)).alias("free"))
+        F.struct(F.col(instant).alias("full_from"), (sign * taken).alias("taken"), (sign * (1 - taken)).alias("free"))
         for instant, sign in (("held_from", 1), ("held_until", -1))
     ]
     changes = materialize(

@@ -66,7 +66,8 @@ def _run_searches(calls: DataFrame, places: DataFrame, spots: DataFrame) -> Data
 def _message(street_labels: list[str]) -> Column:
     tool, count, state = F.col("tool"), F.size("spots"), F.lower("status")
     where = F.concat(F.when(tool == SEARCH_NEAR, "near ").otherwise("on "), F.initcap("location"))
-    found = F.format_string("I found %d %s %s %s.", count, state, F.when(count == 1, "space").otherwise("spaces"), where)
+    spaces = F.when(count == 1, "space").otherwise("spaces")
+    found = F.format_string("I found %d %s %s %s.", count, state, spaces, where)
     nearest = F.concat(F.lit("The nearest is "), F.round("nearest").cast("int").cast("string"), F.lit(" m away."))
     return (
         F.when(count > 0, F.concat_ws(" ", found, nearest))

@@ -46,9 +46,11 @@ def find_mentions(questions: DataFrame, names: DataFrame) -> DataFrame:
     phrase, distinct = F.col("phrase"), phrases.select("phrase").distinct()
     exact = distinct.select("phrase", phrase.alias("name"), F.lit(0).alias("edits"))
 
-    address_like = distinct.where(phrase.rlike(rf"^\d+ |{_STREET_TYPE}")).join(names, phrase == F.col("name"), "left_anti")
+    is_address_like = phrase.rlike(rf"^\d+ |{_STREET_TYPE}")
+    address_like = distinct.where(is_address_like).join(names, phrase == F.col("name"), "left_anti")
     misspelled = edit_distance_join(address_like.toDF("typed"), names.select("name").toDF("known"))
-    forgiven = misspelled.where(F.col("edits") * _CHARACTERS_PER_EDIT <= F.length("typed")).toDF("phrase", "name", "edits")
+    is_forgiven = F.col("edits") * _CHARACTERS_PER_EDIT <= F.length("typed")
+    forgiven = misspelled.where(is_forgiven).toDF("phrase", "name", "edits")
 
     mentions = lookup(phrases, exact.unionByName(forgiven).join(names, "name"), ["phrase"], "inner")
     best = first_per_key(mentions, ["question"], 2 * F.col("edits") - F.length("name"), "tool", "location")

@@ -158,8 +158,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(run: Command, *options: ArgumentParser) -> ArgumentParser:
-        summary = inspect.getdoc(run)
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=summary, description=summary, parents=options)
+        name, summary = run.__name__.replace("_", "-"), inspect.getdoc(run)
+        command = commands.add_parser(name, help=summary, description=summary, parents=options)
         command.set_defaults(run=run)
         return command
 

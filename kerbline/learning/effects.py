@@ -39,7 +39,8 @@ class EffectsModel:
         predicts ``default``.
         """
         categories = sorted({column for grouping in groupings for column in grouping.columns})
-        cells = materialize(training.groupBy(*categories).agg(F.count(target).alias("_rows"), F.sum(target).alias("_total")))
+        totals = [F.count(target).alias("_rows"), F.sum(target).alias("_total")]
+        cells = materialize(training.groupBy(*categories).agg(*totals))
         mean = cells.agg(F.try_divide(F.sum("_total"), F.sum("_rows"))).first()[0]
         model = cls(default if mean is None else mean, [])
         for grouping in groupings:

@@ -62,7 +62,8 @@ def backtest_routing(exchanges: DataFrame, cutoff: Column) -> Backtest:
         return F.avg(F.when(F.col("tool").isNotNull(), guess.eqNullSafe(F.col("tool")).cast("double")))
 
     routed = materialize(router.route(later).select(*columns))
-    return score(routed, columns, "routing accuracy", accuracy(F.col("predicted_tool")), accuracy(router.most_frequent_tool()))
+    model, baseline = accuracy(F.col("predicted_tool")), accuracy(router.most_frequent_tool())
+    return score(routed, columns, "routing accuracy", model, baseline)
 
 
 def _with_features(questions: DataFrame) -> DataFrame:

@@ -17,10 +17,14 @@ def flatten_register(raw: DataFrame) -> DataFrame:
     return raw.select("spaceid", "blockface", "latlng.latitude", "latlng.longitude")
 
 
+def parse_register(raw: DataFrame) -> DataFrame:
+    """Every row of the register, flat and with numeric coordinates."""
+    return flatten_register(raw).withColumns({name: to_number(name) for name in ("latitude", "longitude")})
+
+
 def clean_inventory(raw: DataFrame) -> DataFrame:
-    """One row per id with numeric coordinates. Of contradicting rows the smallest is kept whole."""
-    numeric = flatten_register(raw).withColumns({name: to_number(name) for name in ("latitude", "longitude")})
-    return first_per_key(numeric, ["spaceid"], "blockface", "latitude", "longitude")
+    """One row per id. Of contradicting rows the smallest is kept whole."""
+    return first_per_key(parse_register(raw), ["spaceid"], "blockface", "latitude", "longitude")
 
 
 def listed_spaces(inventory: DataFrame) -> DataFrame:

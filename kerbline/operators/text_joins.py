@@ -78,9 +78,9 @@ def _with_signatures(
     """One row per text and layout: which segments were touched, and by how much each has grown."""
 
     def described(touched: tuple[int, ...], growth: tuple[int, ...]) -> str:
-        intact = [segment for segment in range(segments) if segment not in touched]
-        shifts = [sum(change for where, change in zip(touched, growth) if where < segment) for segment in intact]
-        return f"named_struct('_growth', {sum(growth)}, '_intact', array{tuple(intact)}, '_shift', array{tuple(shifts)})"
+        intact = tuple(segment for segment in range(segments) if segment not in touched)
+        shifts = tuple(sum(change for where, change in zip(touched, growth) if where < segment) for segment in intact)
+        return f"named_struct('_growth', {sum(growth)}, '_intact', array{intact}, '_shift', array{shifts})"
 
     def segment_text(position: int) -> Column:
         segment = F.col("_intact")[position]

@@ -68,8 +68,10 @@ def _tiled(points: DataFrame, step_meters: float, tile_points: int) -> DataFrame
     tiles = materialize(members.groupBy("_tile", "_level").count())
     crowded = F.col("count") > tile_points
     divided = tiles.where(crowded).select(F.col("_tile").alias("_parent"), (level - 1).alias("_level"))
-    fitting = tiles.where(~crowded | (level == 0)).withColumn("_parent", grid.coarser_cell(F.col("_tile"), _TILE_DOUBLINGS))
-    chosen = fitting.where(level == _TILE_LEVELS - 1).unionByName(fitting.join(divided, ["_parent", "_level"], "left_semi"))
+    parent = grid.coarser_cell(F.col("_tile"), _TILE_DOUBLINGS)
+    fitting = tiles.where(~crowded | (level == 0)).withColumn("_parent", parent)
+    parts_of_divided = fitting.join(divided, ["_parent", "_level"], "left_semi")
+    chosen = fitting.where(level == _TILE_LEVELS - 1).unionByName(parts_of_divided)
     chosen = chosen.select("_tile", "_level", F.ceil(F.col("count") / tile_points).alias("_parts"))
 
     own, other = F.pmod(F.xxhash64(*POINT), "_parts"), F.col("_other")

@@ -32,7 +32,8 @@ def scan_responses(files: DataFrame) -> DataFrame:
         "unreadable_times": objects(lambda event: parse_instant(event["eventtime"]).isNull()),
         "other_states": objects(has_other_state),
     }
-    return files.withColumn("events", evaluated_once(parse_response("body"))).withColumns(findings).drop("body", "events")
+    parsed = files.withColumn("events", evaluated_once(parse_response("body")))
+    return parsed.withColumns(findings).drop("body", "events")
 
 
 def observed_fields(polls: DataFrame) -> DataFrame:

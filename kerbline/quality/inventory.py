@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import distance_meters, is_valid_point
 from kerbline.functions.times import DAY, seconds_between
 from kerbline.model.events import EVENT_KEY, parse_reports
+from kerbline.model.inventory import listed_spaces, parse_register
 from kerbline.operators.medians import exact_medians
 from kerbline.operators.skew import lookup
 from kerbline.sources.scratch import materialize
@@ -45,10 +46,26 @@ def sensor_coverage(raw: DataFrame, inventory: DataFrame, clock: Column, recent_
     )
 
 
+def contradicting_rows(register: DataFrame) -> DataFrame:
+    """Ids that the raw register lists with different labels or points, of which the inventory keeps just one."""
+    variants = listed_spaces(parse_register(register)).groupBy("spaceid", "blockface", *_POINT).count()
+    return (
+        variants.groupBy("spaceid")
+        .agg(
+            F.sum("count").alias("register_rows"),
+            F.count_distinct(F.struct("blockface")).alias("labels"),
+            F.count_distinct(F.struct(*_POINT)).alias("points"),
+            F.min("blockface").alias("kept_blockface"),
+        )
+        .where(F.greatest("labels", "points") > 1)
+    )
+
+
 def snapshot_changes(old: DataFrame, new: DataFrame, raw: DataFrame) -> DataFrame:
     """The spaces that differ between two inventories, and how many stored events each change touches."""
     sides = [
-        side.select("spaceid", F.struct("blockface", *_POINT).alias(name)) for name, side in (("old", old), ("new", new))
+        side.select("spaceid", F.struct("blockface", *_POINT).alias(name))
+        for name, side in (("old", old), ("new", new))
     ]
 
     def differs(field: str) -> Column:
@@ -96,5 +113,6 @@ def coordinate_problems(inventory: DataFrame, max_meters_from_block: float = 500
         .when(F.col("sharing").isNotNull(), "shared_point")
     )
     described = lookup(lookup(spaces, shared, _POINT), centres.join(sizeable, "blockface", "left_semi"), ["blockface"])
-    found = described.select("spaceid", problem.alias("problem"), F.when(is_far, from_centre).alias("meters_from_block"))
+    meters_from_block = F.when(is_far, from_centre).alias("meters_from_block")
+    found = described.select("spaceid", problem.alias("problem"), meters_from_block)
     return found.where(F.col("problem").isNotNull())

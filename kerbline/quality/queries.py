@@ -54,6 +54,11 @@ def flapping_sensor_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.flapping_bursts(Dataset(spark, folder).timeline())
 
 
+def sensor_clock_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors whose clocks are wrong, and until when a future event freezes their current state."""
+    return sensors.clock_errors(Dataset(spark, folder).reports())
+
+
 def unmatched_space_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids missing from the inventory, with the id that they probably mean."""
     data = Dataset(spark, folder)
@@ -66,10 +71,16 @@ def sensor_coverage_by_block(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.sensor_coverage(data.table("sensor_events"), data.inventory(), data.newest_landing())
 
 
+def contradicting_inventory_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Spaces that the register lists more than once with different labels or points."""
+    return inventory.contradicting_rows(Dataset(spark, folder).table("meter_inventory"))
+
+
 def inventory_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What changed between the two inventory snapshots, and how many events that touches."""
     data = Dataset(spark, folder)
-    return inventory.snapshot_changes(data.inventory("meter_inventory_prior"), data.inventory(), data.table("sensor_events"))
+    old, new = data.inventory("meter_inventory_prior"), data.inventory()
+    return inventory.snapshot_changes(old, new, data.table("sensor_events"))
 
 
 def inventory_coordinate_audit(spark: SparkSession, folder: str) -> DataFrame:

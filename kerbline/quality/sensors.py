@@ -1,11 +1,11 @@
-"""Signs of faulty sensors in the order of their events."""
+"""Signs of faulty sensors in the times and the order of their events."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import seconds_between
+from kerbline.functions.times import DAY, HOUR, seconds_between
 from kerbline.operators.timeline import Timeline
 
 
@@ -23,7 +23,8 @@ def state_transitions(timeline: Timeline) -> DataFrame:
         F.count("*").alias("spaces"),
         (F.sum("seconds") / F.sum("steps")).alias("mean_seconds"),
     )
-    return totals.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_state")))
+    leaving = F.sum("transitions").over(Window.partitionBy("from_state"))
+    return totals.withColumn("share", F.col("transitions") / leaving)
 
 
 def flapping_bursts(timeline: Timeline, max_gap_seconds: float = 60, min_changes: int = 10) -> DataFrame:
@@ -44,6 +45,26 @@ def flapping_bursts(timeline: Timeline, max_gap_seconds: float = 60, min_changes
     )
 
 
+def clock_errors(reports: DataFrame, max_lead_seconds: int = HOUR, max_lag_seconds: int = 365 * DAY) -> DataFrame:
+    """Spaces with reports that are dated after they landed, or implausibly long before.
+
+    An event from the future stays its space's current state until real time overtakes it, at ``frozen_until``.
+    """
+    delay = seconds_between("event_timestamp", "landed_at")
+    is_future = delay < -max_lead_seconds
+    return (
+        reports.where(F.col("spaceid").isNotNull())
+        .groupBy("spaceid")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(is_future).alias("future_reports"),
+            F.count_if(delay > max_lag_seconds).alias("ancient_reports"),
+            F.max(F.when(is_future, F.col("event_timestamp"))).alias("frozen_until"),
+        )
+        .where(F.col("future_reports") + F.col("ancient_reports") > 0)
+    )
+
+
 def _steps(timeline: Timeline) -> Timeline:
     """Every event that has a successor, with that one's time and state and the ``seconds`` until then."""
     steps = timeline.with_next(next_at="event_timestamp", next_state="occupancystate")

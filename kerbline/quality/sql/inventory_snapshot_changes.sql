@@ -3,7 +3,8 @@ WITH compared AS (
            a.blockface AS old_blockface, b.blockface AS new_blockface,
            a.blockface IS DISTINCT FROM b.blockface AS relabelled,
            a.latitude IS DISTINCT FROM b.latitude OR a.longitude IS DISTINCT FROM b.longitude AS moved,
-           CASE WHEN abs(a.latitude) <= 90 AND abs(a.longitude) <= 180 AND abs(b.latitude) <= 90 AND abs(b.longitude) <= 180
+           CASE WHEN abs(a.latitude) <= 90 AND abs(a.longitude) <= 180
+                 AND abs(b.latitude) <= 90 AND abs(b.longitude) <= 180
                 THEN 2 * 6371008.8 * asin(least(1, sqrt(
                     sin(radians(b.latitude - a.latitude) / 2) ^ 2
                     + cos(radians(a.latitude)) * cos(radians(b.latitude))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import is_valid_point
+from kerbline.functions.geo import haversine_meters, is_valid_point
 from kerbline.functions.text import normalize
 from kerbline.operators.ranking import first_per_key
 from kerbline.operators.skew import lookup
@@ -21,9 +21,19 @@ STREET_TYPES = (" ST", " AVE")
 
 def best_candidates(gazetteer: DataFrame) -> DataFrame:
     """The *places*: per normalised address (``place``), its valid candidate of lowest priority."""
-    usable = gazetteer.where(F.col("address").isNotNull() & is_valid_point("lat", "lon"))
-    named = usable.withColumn("place", normalize("address"))
-    return first_per_key(named, ["place"], "priority", "lat", "lon").drop("priority")
+    return first_per_key(_candidates(gazetteer), ["place"], "priority", "lat", "lon").drop("priority")
+
+
+def ambiguous_places(gazetteer: DataFrame, meters: float = 500) -> DataFrame:
+    """Addresses with a candidate over ``meters`` from the chosen one: a search may look in the wrong area."""
+    points = _candidates(gazetteer).select("place", "lat", "lon").distinct().toDF("place", "other_lat", "other_lon")
+    farthest = F.max(haversine_meters("lat", "lon", "other_lat", "other_lon"))
+    return (
+        lookup(points, best_candidates(gazetteer), ["place"], "inner")
+        .groupBy(F.col("place").alias("address"), "lat", "lon")
+        .agg(F.count("*").alias("points"), farthest.alias("farthest_meters"))
+        .where(F.col("farthest_meters") > meters)
+    )
 
 
 def local_places(places: DataFrame, suffix: str = CITY_SUFFIX) -> DataFrame:
@@ -48,7 +58,9 @@ def locate(gazetteer: DataFrame, address: str, suffix: str = CITY_SUFFIX) -> tup
     return place["lat"], place["lon"]
 
 
-def suggest_addresses(requests: DataFrame, places: DataFrame, max_edits: int = 2, suffix: str = CITY_SUFFIX) -> DataFrame:
+def suggest_addresses(
+    requests: DataFrame, places: DataFrame, max_edits: int = 2, suffix: str = CITY_SUFFIX
+) -> DataFrame:
     """For each request that does not resolve, the known address that it most likely means."""
     places = materialize(places)
     unresolved = geocode(requests.select("request_id", "address"), places, suffix).where(F.col("error").isNotNull())
@@ -65,8 +77,14 @@ def mend_texts(typed: DataFrame, known: DataFrame, max_edits: int = 2) -> DataFr
     Adding a street type goes before mending the spelling; fewer edits go before more.
     """
     completions = F.array(*[F.concat("typed", F.lit(ending)) for ending in STREET_TYPES])
-    completed = typed.select("typed", F.posexplode(completions).alias("cost", "known")).join(known, "known", "left_semi")
+    completed = typed.select("typed", F.posexplode(completions).alias("cost", "known")).join(known, "known")
     respelled = edit_distance_join(typed, known, max_edits).withColumn("cost", F.col("edits") + len(STREET_TYPES))
-    best = first_per_key(completed.unionByName(respelled, allowMissingColumns=True), ["typed"], "cost", "known", "edits")
+    mends = completed.unionByName(respelled, allowMissingColumns=True)
+    best = first_per_key(mends, ["typed"], "cost", "known", "edits")
     reason = F.when(F.col("edits").isNull(), "street_type").otherwise("spelling")
     return best.select("typed", "known", reason.alias("reason"), "edits")
+
+
+def _candidates(gazetteer: DataFrame) -> DataFrame:
+    usable = gazetteer.where(F.col("address").isNotNull() & is_valid_point("lat", "lon"))
+    return usable.withColumn("place", normalize("address"))

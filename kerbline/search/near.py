@@ -62,7 +62,8 @@ def search_near_address(
     radius_meters: float = DEFAULT_RADIUS_METERS,
 ) -> DataFrame:
     """:func:`search_near_point` around an address. Raises ``LookupError`` if the address is unknown."""
-    return search_near_point(enriched, *locate(gazetteer, address), status, limit, radius_meters).drop("event_timestamp")
+    lat, lon = locate(gazetteer, address)
+    return search_near_point(enriched, lat, lon, status, limit, radius_meters).drop("event_timestamp")
 
 
 def resolve_requests(requests: DataFrame, places: DataFrame, suffix: str = CITY_SUFFIX) -> DataFrame:

@@ -101,6 +101,12 @@ def export_search_results_json(spark: SparkSession, folder: str) -> DataFrame:
     return street.street_result_documents(data.table("street_requests"), _history_spots(data))
 
 
+def unknown_street_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The street terms that people search for although no label contains them."""
+    data = Dataset(spark, folder)
+    return street.unknown_terms(data.table("street_requests"), data.inventory())
+
+
 def geocode_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The coordinates of every requested address, or an error."""
     data = Dataset(spark, folder)
@@ -108,6 +114,11 @@ def geocode_requests(spark: SparkSession, folder: str) -> DataFrame:
     return geocoding.geocode(requests, _places(data)).select("request_id", "lat", "lon", "error")
 
 
+def ambiguous_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses whose candidates lie so far apart that taking the best one may be wrong."""
+    return geocoding.ambiguous_places(Dataset(spark, folder).table("gazetteer"))
+
+
 def suggest_address_matches(spark: SparkSession, folder: str) -> DataFrame:
     """A known address for each request that failed to resolve."""
     data = Dataset(spark, folder)

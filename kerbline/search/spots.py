@@ -48,7 +48,8 @@ def largest_limit(searches: DataFrame) -> int:
 def rank_spots(candidates: DataFrame, search: Sequence[str], order: Sequence[Column], most: int) -> DataFrame:
     """Give each search its first ``max_results`` rows, ranked from 1, a spot taking a rank per copy."""
     leading = top_per_group(candidates, search, order, most).where(F.col("rank") <= F.col("max_results"))
-    through = F.sum("copies").over(Window.partitionBy(*search).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    so_far = Window.partitionBy(*search).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    through = F.sum("copies").over(so_far)
     first, last = F.col("_through") - F.col("copies") + 1, F.least("_through", "max_results")
     return (
         leading.withColumn("_through", through)

@@ -14,7 +14,8 @@ WITH candidates AS (
     UNION ALL
     SELECT 5, 3, spaceid, event_timestamp, coalesce(nullif(blockface, ''), 'Unknown'), meters
     FROM plaza_events WHERE occupancystate = 'OCCUPIED' AND meters <= 250)
-SELECT call_no, row_number() OVER (PARTITION BY call_no ORDER BY meters, spaceid, event_timestamp, address)::INT AS rank,
+SELECT call_no,
+       row_number() OVER (PARTITION BY call_no ORDER BY meters, spaceid, event_timestamp, address)::INT AS rank,
        spaceid, address, round(meters, 1) AS distance_meters
 FROM candidates
 QUALIFY rank <= wanted

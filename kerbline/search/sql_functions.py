@@ -1,6 +1,6 @@
 """The three searches as SQL table functions with typed, defaulted arguments.
 
-For example ``SELECT * FROM search_near('755 S Spring St', max_results => 3)``. Arguments are values,
+For example ``SELECT * FROM search_near('10 Orvanta Plaza', max_results => 3)``. Arguments are values,
 never SQL text, so a quote in a street name cannot break or alter a call.
 """
 
@@ -17,37 +17,75 @@ from kerbline.search.spots import DEFAULT_LIMIT, DEFAULT_RADIUS_METERS, DEFAULT_
 
 _PLACES_VIEW = "search_near_places"
 
-_SEARCH_STREET = rf"""
+# Up to this limit Spark turns a filter on a global rank into a heap per task.
+_HEAP_LIMIT = 1_000
+_SALTED_PARTS = 1_024
+
+
+def _ranked(matches: str, *order: str) -> str:
+    """The first ``max_results`` matches with their ``rank``; an argument cannot feed a ``LIMIT`` clause.
+
+    For a large limit the matches are first trimmed in salted parts, so that no task sorts them all.
+    """
+    order_by = ", ".join(f"{name} NULLS LAST" for name in order)
+    salt = f"pmod(xxhash64({', '.join(order)}), {_SALTED_PARTS})"
+    return f"""
+    SELECT * FROM (
+        SELECT *, row_number() OVER (ORDER BY {order_by}) AS rank
+        FROM (SELECT *, row_number() OVER (PARTITION BY {salt} ORDER BY {order_by}) AS rank_in_part FROM ({matches}))
+        WHERE max_results <= {_HEAP_LIMIT} OR rank_in_part <= max_results)
+    WHERE rank <= max_results"""
+
+
+_ON_STREET = r"""
+SELECT * FROM {enriched}
+WHERE occupancystate = status
+  AND (coalesce(street_name, '') = '' OR upper(blockface) LIKE '%' || replace(upper(street_name), '\\', '\\\\') || '%')
+"""
+
+_SEARCH_STREET = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION search_street(
     street_name STRING DEFAULT '',
     status STRING DEFAULT '{DEFAULT_STATUS}',
     max_results INT DEFAULT {DEFAULT_LIMIT})
 RETURNS TABLE (rank INT, spaceid STRING, address STRING, lat DOUBLE, lng DOUBLE, status STRING)
 COMMENT 'Spots in a status whose label contains street_name; % and _ are wildcards'
-RETURN SELECT * FROM (
-    SELECT row_number() OVER (ORDER BY spaceid NULLS LAST, event_timestamp NULLS LAST) AS rank,
-           spaceid, if(blockface <> '', blockface, '{UNKNOWN_LOCATION}'), latitude, longitude, occupancystate
-    FROM {{enriched}}
-    WHERE occupancystate = status
-      AND (coalesce(street_name, '') = ''
-           OR upper(blockface) LIKE '%' || replace(upper(street_name), '\\', '\\\\') || '%'))
-WHERE rank <= max_results
+RETURN SELECT rank, spaceid, if(blockface <> '', blockface, '{UNKNOWN_LOCATION}'), latitude, longitude, occupancystate
+FROM ({_ranked(_ON_STREET, "spaceid", "event_timestamp")})
 """
 
+_LABELS = "SELECT DISTINCT blockface FROM {enriched} WHERE blockface IS NOT NULL"
+
 _LIST_STREETS = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION list_streets(max_results INT DEFAULT {DEFAULT_STREET_LIST_LIMIT})
 RETURNS TABLE (rank INT, blockface STRING)
 COMMENT 'The first street labels that have at least one event'
-RETURN SELECT * FROM (
-    SELECT row_number() OVER (ORDER BY blockface) AS rank, blockface
-    FROM (SELECT DISTINCT blockface FROM {{enriched}} WHERE blockface IS NOT NULL))
-WHERE rank <= max_results
+RETURN SELECT rank, blockface FROM ({_ranked(_LABELS, "blockface")})
 """
 
 # The origin is joined on bands of latitude as high as the radius: its own and the two next to it.
 _BAND = f"degrees((greatest(radius_meters, 0) + 1D) / {EARTH_RADIUS_METERS}D)"
 
-_SEARCH_NEAR = rf"""
+_IN_RADIUS = rf"""
+SELECT * FROM (
+    SELECT spot.*,
+           2 * {EARTH_RADIUS_METERS}D * asin(least(1D, sqrt(
+               pow(sin(radians(latitude - lat) / 2), 2)
+               + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - lon) / 2), 2)))) AS meters
+    FROM {{enriched}} AS spot
+    JOIN (
+        SELECT lat, lon, step + floor(
+                   coalesce(lat, raise_error(format_string({{unknown}}, coalesce(address, '')))) / {_BAND}) AS band
+        FROM (SELECT min(lat) AS lat, min(lon) AS lon
+              FROM {_PLACES_VIEW}
+              WHERE place = trim(regexp_replace(upper(address), '[ \t\r\n]+', ' ')))
+        LATERAL VIEW explode(array(-1, 0, 1)) steps AS step
+    ) AS origin ON floor(latitude / {_BAND}) = band
+    WHERE occupancystate = status AND abs(latitude) <= 90 AND abs(longitude) <= 180)
+WHERE meters <= radius_meters
+"""
+
+_SEARCH_NEAR = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION search_near(
     address STRING,
     status STRING DEFAULT '{DEFAULT_STATUS}',
@@ -57,29 +95,13 @@ RETURNS TABLE (rank INT, spaceid STRING, address STRING, lat DOUBLE, lng DOUBLE,
 COMMENT 'The nearest spots in a status within a radius of an address'
 RETURN SELECT rank, spaceid, if(blockface <> '', blockface, '{UNKNOWN_LABEL}'), latitude, longitude,
               round(meters, 1), occupancystate
-FROM (
-    SELECT *, row_number() OVER (ORDER BY meters, spaceid NULLS LAST, event_timestamp NULLS LAST) AS rank
-    FROM (
-        SELECT spot.*,
-               2 * {EARTH_RADIUS_METERS}D * asin(least(1D, sqrt(
-                   pow(sin(radians(latitude - lat) / 2), 2)
-                   + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - lon) / 2), 2)))) AS meters
-        FROM {{enriched}} AS spot
-        JOIN (
-            SELECT lat, lon, step + floor(
-                       coalesce(lat, raise_error(format_string({{unknown}}, coalesce(address, '')))) / {_BAND}) AS band
-            FROM (SELECT min(lat) AS lat, min(lon) AS lon
-                  FROM {_PLACES_VIEW}
-                  WHERE place = trim(regexp_replace(upper(address), '[ \t\r\n]+', ' ')))
-            LATERAL VIEW explode(array(-1, 0, 1)) steps AS step
-        ) AS origin ON floor(latitude / {_BAND}) = band
-        WHERE occupancystate = status AND abs(latitude) <= 90 AND abs(longitude) <= 180)
-    WHERE meters <= radius_meters)
-WHERE rank <= max_results
+FROM ({_ranked(_IN_RADIUS, "meters", "spaceid", "event_timestamp")})
 """
 
 
-def register_searches(spark: SparkSession, enriched_table: str, gazetteer_table: str, suffix: str = CITY_SUFFIX) -> None:
+def register_searches(
+    spark: SparkSession, enriched_table: str, gazetteer_table: str, suffix: str = CITY_SUFFIX
+) -> None:
     """Make ``search_street``, ``list_streets`` and ``search_near`` callable in this session's SQL."""
     local_places(best_candidates(spark.table(gazetteer_table)), suffix).createOrReplaceTempView(_PLACES_VIEW)
     for definition in (_SEARCH_STREET, _LIST_STREETS, _SEARCH_NEAR):

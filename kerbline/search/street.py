@@ -67,6 +67,14 @@ def street_result_documents(requests: DataFrame, spots: DataFrame) -> DataFrame:
     return answered.select("search_id", "spot_count", "document")
 
 
+def unknown_terms(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The search terms that no label contains, and so never find a spot in any state, with their demand."""
+    terms = materialize(_prepared(requests).where(F.col("pattern") != "").groupBy("pattern").count())
+    labels = materialize(inventory.select(F.upper("blockface").alias("text")).dropna().distinct())
+    known = pattern_join(terms.select("pattern"), labels).select("pattern").distinct()
+    return terms.join(known, "pattern", "left_anti").toDF("term", "requests")
+
+
 def _prepared(requests: DataFrame) -> DataFrame:
     pattern = F.upper(F.coalesce("street_name", F.lit(""))).alias("pattern")
     return with_default_arguments(requests).select("search_id", pattern, "status", "max_results")

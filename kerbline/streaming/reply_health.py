@@ -13,7 +13,9 @@ from kerbline.streaming.runner import start
 _KEYS = ["window_start"]
 
 
-def stream_reply_windows(replies: DataFrame, table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def stream_reply_windows(
+    replies: DataFrame, table: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Count replies, in any order, in one-hour windows that start every quarter of an hour.
 
     The stream's state is three counters per window, small enough to keep for late replies.

@@ -36,7 +36,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         else:
             same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())])
         wrong = np.flatnonzero(~same)[:3]
-        assert same.all(), f"{field.name}: {actual.take(wrong).to_pylist()} instead of {expected.take(wrong).to_pylist()}"
+        got, wanted = actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist()
+        assert same.all(), f"{field.name}: {got} instead of {wanted}"
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -66,7 +66,8 @@ def test_each_question_gets_its_search_and_a_reply(spark):
     answers = answer_questions(questions, router, places, inventory, current_spots(state, inventory)).collect()
 
     replies = {answer["question"]: json.loads(answer["reply"]) for answer in answers}
-    chosen = {row["question"]: (row["tool"], [spot["id"] for spot in replies[row["question"]]["spots"]]) for row in answers}
+    offered = {question: [spot["id"] for spot in reply["spots"]] for question, reply in replies.items()}
+    chosen = {row["question"]: (row["tool"], offered[row["question"]]) for row in answers}
     assert chosen == expected
     messages = {question: reply["insightful_response"] for question, reply in replies.items()}
     assert messages["near 120 n halvertn ave, within 100 m"].endswith("Ave. The nearest is 11 m away.")

@@ -71,7 +71,8 @@ def test_stay_quantiles_are_within_one_percent_in_rank(spark, data):
 
 def test_frequent_addresses_are_found_among_more_than_the_sketch_holds(spark):
     random = Random(0)
-    typed = [f"{int(random.paretovariate(0.4))} main st" for _ in range(60_000)] + [f"{n} elm st" for n in range(60_000)]
+    typed = [f"{int(random.paretovariate(0.4))} main st" for _ in range(60_000)]
+    typed += [f"{n} elm st" for n in range(60_000)]
     requests = [(random.choice([address, f" {address.upper()}\t"]),) for address in typed] + [(None,), (" ",)] * 500
     found = rows_of(estimates.frequent_addresses(spark.createDataFrame(requests, "address STRING")))
 

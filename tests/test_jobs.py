@@ -141,7 +141,8 @@ def test_the_state_table_only_moves_forward(spark, lake):
         upsert_state(spark.createDataFrame(reports, schema), lake.current_state)
 
     upsert(("tie", "stored", TEN), ("late", "stored", TEN), ("newer", "stored", NINE), ("undated", "stored", None))
-    upsert(("tie", "new", TEN), ("late", "new", NINE), ("newer", "new", TEN), ("undated", "new", NINE), ("x", "new", None))
+    incoming = {"tie": TEN, "late": NINE, "newer": TEN, "undated": NINE, "x": None}
+    upsert(*[(spaceid, "new", at) for spaceid, at in incoming.items()])
     states = dict(rows_of(read_table(spark, lake.current_state), "spaceid", "occupancystate"))
     assert states == {"tie": "stored", "late": "stored", "newer": "new", "undated": "new", "x": "new"}
 

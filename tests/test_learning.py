@@ -85,11 +85,13 @@ def test_vacancy_is_predicted_for_every_pair_of_known_hours(spark, untidy_city,
 
 def test_forecast_beats_block_means_without_seeing_the_week(spark, hourly, cutoff):
     result, start = backtest_forecast(hourly, cutoff), instant(spark, cutoff)
-    held_out = [row for row in rows_of(hourly, "blockface", "hour_start", "occupancy_rate") if start <= row[1] < start + WEEK]
+    hours = rows_of(hourly, "blockface", "hour_start", "occupancy_rate")
+    held_out = [row for row in hours if start <= row[1] < start + WEEK]
     assert rows_of(result.predictions.drop("forecast_rate")) == held_out
     assert result.rows > 5_000 and result.model <= 0.9 * result.baseline
 
-    hidden = hourly.withColumn("occupancy_rate", F.when(F.col("hour_start") < cutoff, F.col("occupancy_rate")).otherwise(0))
+    known_rate = F.when(F.col("hour_start") < cutoff, F.col("occupancy_rate"))
+    hidden = hourly.withColumn("occupancy_rate", known_rate.otherwise(0))
     blind = backtest_forecast(hidden, cutoff).predictions
     assert rows_of(blind, "forecast_rate") == pytest.approx(np.array(rows_of(result.predictions, "forecast_rate")))
 

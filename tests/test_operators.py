@@ -28,7 +28,8 @@ IS_HOT = "key = 'hot'"
 
 def skewed_keys(count: int, seed: int = 0) -> list[str | None]:
     random = Random(seed)
-    return [random.choice(["hot", "hot", None, f"k{random.randrange(40)}", f"k{random.randrange(40)}"]) for _ in range(count)]
+    rare_pairs = ([f"k{random.randrange(40)}", f"k{random.randrange(40)}"] for _ in range(count))
+    return [random.choice(["hot", "hot", None, *rare]) for rare in rare_pairs]
 
 
 def largest_share(rows) -> float:
@@ -135,7 +136,9 @@ def test_touching_spans_merge_across_slices(timeline, series):
 
 def test_as_of_join_takes_the_smallest_of_the_latest_events(spark, series):
     random = Random(3)
-    events = [(key, at, n) for key, rows in series.items() for at, first in rows for n in (first, random.choice([None, 0]))]
+    events = [
+        (key, at, n) for key, rows in series.items() for at, first in rows for n in (first, random.choice([None, 0]))
+    ]
     moments = [at + timedelta(seconds=shift) for at, _ in series["hot"][:80] for shift in (-1, 0, 7_200)]
     probes = [(random.choice(["hot", "hot", "a", "b", "unknown"]), at, number) for number, at in enumerate(moments)]
 
@@ -146,7 +149,8 @@ def test_as_of_join_takes_the_smallest_of_the_latest_events(spark, series):
     def frame(rows, schema):
         return spark.createDataFrame([(key, at.replace(tzinfo=UTC), n) for key, at, n in rows], schema)
 
-    asked, known = frame(probes, "key STRING, asked TIMESTAMP, probe INT"), frame(events, "key STRING, at TIMESTAMP, n INT")
+    asked = frame(probes, "key STRING, asked TIMESTAMP, probe INT")
+    known = frame(events, "key STRING, at TIMESTAMP, n INT")
     joined = as_of_join(asked, known, "key", "asked", "at", ["n"], F.expr(IS_HOT))
     assert rows_of(joined, "probe", "at", "n") == [(number, *latest(key, at)) for key, at, number in probes]
 

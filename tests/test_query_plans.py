@@ -11,6 +11,7 @@ from kerbline.plans.enrichment import store_enriched
 from kerbline.plans.history import merge_events
 from kerbline.reports import REPORTS
 from kerbline.search import near, street
+from kerbline.search.sql_functions import register_searches
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import read_table, unseen_rows
 from tests.sessions import changed_settings
@@ -35,7 +36,8 @@ def data(spark, small_sample) -> Dataset:
     "name", ["search_street_requests", "search_near_requests", "spaces_within_radius", "suggest_address_matches"]
 )
 def test_bulk_searches_use_only_shuffled_equi_joins_on_large_tables(spark, data, plan_of, as_if_large, name):
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|SinglePartition", plan_of(REPORTS[name](spark, data.folder)))
+    plan = plan_of(REPORTS[name](spark, data.folder))
+    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|SinglePartition", plan)
 
 
 def test_repeats_are_dropped_before_the_only_shuffle(data, plan_of):
@@ -57,12 +59,23 @@ def test_reports_read_only_the_columns_they_need(spark, data, plan_of):
 def test_a_single_search_pushes_its_filters_down_and_sorts_nothing(spark, data, lake, plan_of):
     store_enriched(data.enriched(), lake.enriched)
     stored = read_table(spark, lake.enriched)
-    by_street, by_point = plan_of(street.search_street(stored, "Main")), plan_of(near.search_near_point(stored, 34, -118))
+    by_street = plan_of(street.search_street(stored, "Main"))
+    by_point = plan_of(near.search_near_point(stored, 34, -118))
     for plan in (by_street, by_point):
         assert "TakeOrderedAndProject" in plan and "Exchange" not in plan and "EqualTo(occupancystate,VACANT)" in plan
     assert "GreaterThanOrEqual(latitude" in by_point and "LessThanOrEqual(latitude" in by_point
 
 
+def test_a_sql_search_never_sorts_all_matches_in_one_task(spark, data, lake, plan_of):
+    store_enriched(data.enriched(), lake.enriched)
+    session = spark.newSession()
+    Dataset(session, data.folder).table("gazetteer").createOrReplaceTempView("gazetteer")
+    register_searches(session, lake.enriched, "gazetteer")
+    few, many = (plan_of(session.sql(f"SELECT * FROM search_street(max_results => {n})")) for n in (5, 50_000))
+    assert "TakeOrderedAndProject" in few and "Exchange" not in few
+    assert re.search(r"SinglePartition.*rank_in_part#\d+ <= 50000.*Exchange hashpartitioning", many, re.DOTALL)
+
+
 def test_a_small_batch_meets_a_large_history_without_shuffling_it(spark, data, lake, plan_of):
     merge_events(data.history(), lake.history)
     batch = materialize(data.history().limit(10))

@@ -114,7 +114,8 @@ def test_walks_are_shortest_however_the_map_is_cut(spark, tile_points):
 @pytest.mark.parametrize("city", ["untidy_city", "small_sample"])
 def test_every_located_meter_gets_its_walk_to_a_vacant_space(spark, request, city):
     data = Dataset(spark, request.getfixturevalue(city))
-    spaces = rows_of(data.inventory().where(is_valid_point("latitude", "longitude")), "spaceid", "latitude", "longitude")
+    located = data.inventory().where(is_valid_point("latitude", "longitude"))
+    spaces = rows_of(located, "spaceid", "latitude", "longitude")
     states = dict(rows_of(data.current_state(), "spaceid", "occupancystate"))
     ids = [spaceid for spaceid, *_ in spaces]
     vacant = [number for number, spaceid in enumerate(ids) if states.get(spaceid) == "VACANT"]

@@ -72,7 +72,8 @@ def test_another_owners_table_can_be_read_but_not_replaced(spark, lake):
 
 @pytest.mark.parametrize("threshold", ["-1", "3k", "10m"])
 def test_a_merge_inserts_each_key_once_and_changes_nothing(spark, lake, threshold):
-    stored = [("a", MARCH, "old"), (None, MARCH, "old"), ("a", None, "old"), (None, None, "old"), ("a", LONG_AGO, "old")]
+    keys = [("a", MARCH), (None, MARCH), ("a", None), (None, None), ("a", LONG_AGO)]
+    stored = [(*key, "old") for key in keys]
     new = [("a", APRIL, "new"), ("", MARCH, "new"), ("A", None, "new")]
     incoming = materialize(spark.createDataFrame([(key, at, "new") for key, at, _ in stored] + new, EVENTS).coalesce(1))
     insert_missing(spark.createDataFrame(stored, EVENTS), lake.history, ["at", "key"], by_week_of="at")

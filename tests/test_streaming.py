@@ -160,7 +160,8 @@ def test_streamed_requests_get_their_batch_answers(spark, data, deliver):
     asked, gazetteer, now = data.table("address_requests"), data.table("gazetteer"), data.current_state()
     table = deliver(requests.stream_answers, in_any_order(asked), gazetteer, now, data.inventory())
     answers = requests.read_answers(spark, table)
-    expected = answer_requests(resolve_requests(asked, best_candidates(gazetteer)), current_spots(now, data.inventory()))
+    resolved = resolve_requests(asked, best_candidates(gazetteer))
+    expected = answer_requests(resolved, current_spots(now, data.inventory()))
     assert rows_of(answers) == rows_of(expected, *answers.columns)
 
 

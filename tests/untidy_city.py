@@ -25,7 +25,8 @@ _SCHEMAS = {
     "meter_inventory": _REGISTER,
     "meter_inventory_prior": _REGISTER,
     "gazetteer": {"address": _TEXT, "lat": _REAL, "lon": _REAL, "priority": _INT},
-    "address_requests": {"request_id": _ID, "requested_at": _TIME, "address": _TEXT, **_ARGUMENTS, "radius_meters": _INT},
+    "address_requests": {"request_id": _ID, "requested_at": _TIME, "address": _TEXT}
+    | {**_ARGUMENTS, "radius_meters": _INT},
     "street_requests": {"search_id": _ID, "requested_at": _TIME, "street_name": _TEXT, **_ARGUMENTS},
     "chat_replies": {"reply_id": _ID, "replied_at": _TIME, "request_id": _ID}
     | {"question": _TEXT, "tool": _TEXT, "text": _TEXT},
@@ -153,12 +154,14 @@ def _gazetteer(random: Random) -> list[tuple]:
 
 
 def _arguments(random: Random) -> tuple:
-    return random.choice([None, None, "VACANT", "OCCUPIED", "vacant", ""]), random.choice([None, None, -1, 0, 1, 3, 1_500])
+    status = random.choice([None, None, "VACANT", "OCCUPIED", "vacant", ""])
+    return status, random.choice([None, None, -1, 0, 1, 3, 1_500])
 
 
 def _address_requests(random: Random) -> list[tuple]:
     known = [*_ADDRESSES, *[f"{number} quay\tst" for number in range(30)], *[f"Remote {n}" for n in range(8)]]
-    unknown = [None, "", " \n", "1 Elm", "2 elm", "3 Dia Cafe", "4 Oak", "B", "10 Orvnata Plaza", "Nowhere St", "%s" * 400]
+    unknown = [None, "", " \n", "1 Elm", "2 elm", "3 Dia Cafe", "4 Oak", "B", "10 Orvnata Plaza", "Nowhere St"]
+    unknown += ["%s" * 400]
     radii = [None, None, None, -50, 0, 100, 250, 5_000, 2**31 - 1]
     addresses = [random.choice([" 10 orvanta  PLAZA\n"] * 25 + known + unknown) for _ in range(260)]
     rows = [(_moment(random), address, *_arguments(random), random.choice(radii)) for address in addresses]
@@ -166,7 +169,8 @@ def _address_requests(random: Random) -> list[tuple]:
 
 
 def _street_requests(random: Random) -> list[tuple]:
-    terms = ["main"] * 8 + [None, "", " ", "%", "_", "__", "m_in", "1%st", "%%a%", "o'd", "DÍA", "\\", "b%", "(lot)", "."]
+    terms = ["main"] * 8 + [None, "", " ", "%", "_", "__", "m_in", "1%st", "%%a%"]
+    terms += ["o'd", "DÍA", "\\", "b%", "(lot)", "."]
     terms += ["x" * 40, "x%" * 30 + "y", "200 n  main st", "main  ", "zzz"]
     return [(number, _moment(random), random.choice(terms), *_arguments(random)) for number in range(150)]
 
