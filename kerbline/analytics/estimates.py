@@ -13,6 +13,7 @@ from kerbline.functions.text import normalize
 from kerbline.functions.times import seconds_between, utc_date
 from kerbline.model.events import EVENT_KEY, is_timed
 from kerbline.model.inventory import on_labelled_blocks
+from kerbline.operators.frequent import frequent_items
 
 # 2 ** 14 registers give a standard error below one percent.
 _HLL_PRECISION = 14
@@ -61,14 +62,9 @@ def frequent_addresses(requests: DataFrame, share: float = 0.002) -> DataFrame:
 
     Counts come from a frequent-items sketch that errs by less than a quarter of ``share``.
     """
-    most = math.ceil(2 / share)
     addresses = requests.select(normalize("address").alias("address")).where(F.col("address") != "")
-    top = F.call_function("approx_top_k", F.col("address"), F.lit(most), F.lit(10 * most))
-    return (
-        addresses.agg(top.alias("top"), F.count("*").alias("total_requests"))
-        .select(F.inline("top").alias("address", "estimated_requests"), "total_requests")
-        .where(F.col("estimated_requests") >= 0.75 * share * F.col("total_requests"))
-    )
+    frequent = frequent_items([addresses], math.ceil(2 / share)).where(F.col("count") >= 0.75 * share * F.col("total"))
+    return frequent.select("item", "count", "total").toDF("address", "estimated_requests", "total_requests")
 
 
 def _percentiles(seconds: ColumnOrName, percents: Sequence[int]) -> list[Column]:

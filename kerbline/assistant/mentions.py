@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import ColumnOrName
 from kerbline.functions.text import street_of
 from kerbline.operators.ranking import first_per_key
-from kerbline.operators.skew import lookup
+from kerbline.operators.skew import lookup, spread_evenly
 from kerbline.operators.text_joins import edit_distance_join
 from kerbline.sources.scratch import materialize
 
@@ -39,20 +39,19 @@ def known_names(places: DataFrame, inventory: DataFrame) -> DataFrame:
 def find_mentions(questions: DataFrame, names: DataFrame) -> DataFrame:
     """The ``tool`` and ``location`` of the longest known name in each distinct ``question`` that has one.
 
-    Every run of words is looked up as it stands. Those that start with a house number or end with a
-    street type are also matched with a typo or two.
+    Every run of words is looked up as it stands. Where that finds no address, the runs that start with
+    a house number or end with a street type are also matched with a typo or two.
     """
-    phrases = materialize(_phrases(questions, names))
-    phrase, distinct = F.col("phrase"), phrases.select("phrase").distinct()
-    exact = distinct.select("phrase", phrase.alias("name"), F.lit(0).alias("edits"))
-
-    is_address_like = phrase.rlike(rf"^\d+ |{_STREET_TYPE}")
-    address_like = distinct.where(is_address_like).join(names, phrase == F.col("name"), "left_anti")
-    misspelled = edit_distance_join(address_like.toDF("typed"), names.select("name").toDF("known"))
-    is_forgiven = F.col("edits") * _CHARACTERS_PER_EDIT <= F.length("typed")
-    forgiven = misspelled.where(is_forgiven).toDF("phrase", "name", "edits")
-
-    mentions = lookup(phrases, exact.unionByName(forgiven).join(names, "name"), ["phrase"], "inner")
+    is_known, is_address_like = F.col("tool").isNotNull(), F.col("name").rlike(rf"^\d+ |{_STREET_TYPE}")
+    phrases = materialize(lookup(_phrases(questions, names), names, ["name"]).where(is_known | is_address_like))
+    exact = phrases.where(is_known).withColumn("edits", F.lit(0))
+    unknown = phrases.where(~is_known).select("question", F.col("name").alias("typed"))
+    doubtful = materialize(unknown.join(exact.where(F.col("tool") == SEARCH_NEAR), "question", "left_anti"))
+
+    misspelled = edit_distance_join(doubtful.select("typed").distinct(), names.select("name").toDF("known"))
+    forgiven = misspelled.where(F.col("edits") * _CHARACTERS_PER_EDIT <= F.length("typed"))
+    mended = lookup(doubtful, forgiven.withColumnRenamed("known", "name").join(names, "name"), ["typed"], "inner")
+    mentions = exact.unionByName(mended.drop("typed"))
     best = first_per_key(mentions, ["question"], 2 * F.col("edits") - F.length("name"), "tool", "location")
     return best.select("question", "tool", "location")
 
@@ -62,13 +61,14 @@ def _words(text: ColumnOrName) -> Column:
 
 
 def _phrases(questions: DataFrame, names: DataFrame) -> DataFrame:
-    """Every run of words in a question that has as many words as some known name."""
+    """As ``name``, every run of words in a question that has as many words as some known name."""
     word_counts = names.agg(F.collect_set(F.size(F.split("name", " ")))).first()[0]
     words, length = F.col("words"), F.col("length")
     return (
-        questions.select("question", _words("question").alias("words"))
+        spread_evenly(questions)
+        .withColumn("words", _words("question"))
         .withColumn("length", F.explode(F.lit(word_counts).cast("array<int>")))
         .where(length <= F.size(words))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words) - length + 1)))
-        .select("question", F.array_join(F.slice(words, "start", length), " ").alias("phrase"))
+        .select("question", F.array_join(F.slice(words, "start", length), " ").alias("name"))
     )

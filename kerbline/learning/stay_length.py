@@ -24,14 +24,15 @@ def backtest_stay_length(stays: DataFrame, inventory: DataFrame, cutoff: Column)
     """Learn from the stays that ended before ``cutoff`` and predict the ended ones that started after it.
 
     Lengths are modelled on a log scale, since they range from seconds to days. The baseline predicts
-    the training stays' median, as estimated by a sketch.
+    the training stays' median, read to a thousandth from a histogram on that scale.
     """
     ended = materialize(stays.where(F.col("ended_at").isNotNull()).drop("end_state"))
     described = with_calendar(enrich(ended, inventory.select("spaceid", "blockface")), "started_at")
-    is_training = F.col("ended_at") < cutoff
-    training = described.where(is_training).withColumn("log_seconds", F.log1p("stay_seconds"))
+    is_training, log_seconds = F.col("ended_at") < cutoff, F.log1p("stay_seconds")
+    training = described.where(is_training).withColumn("log_seconds", log_seconds)
     model = EffectsModel.fit(training, "log_seconds", _GROUPINGS, default=math.log1p(HOUR))
-    median = ended.where(is_training).agg(F.percentile_approx("stay_seconds", 0.5)).first()[0]
+    histogram = ended.where(is_training).groupBy((F.rint(log_seconds * 1_000) / 1_000).alias("bin")).count()
+    median = histogram.agg(F.expm1(F.percentile("bin", 0.5, F.col("count")))).first()[0]
 
     columns = ["spaceid", "started_at", "stay_seconds", "predicted_seconds"]
     seconds = F.expm1(F.greatest("prediction", F.lit(0.0)))
@@ -39,7 +40,7 @@ def backtest_stay_length(stays: DataFrame, inventory: DataFrame, cutoff: Column)
     predicted = materialize(predicted.withColumn("predicted_seconds", seconds).select(*columns))
 
     def error(guess: Column) -> Column:
-        return F.avg(F.abs(F.log1p(guess) - F.log1p("stay_seconds")))
+        return F.avg(F.abs(F.log1p(guess) - log_seconds))
 
     model_error, baseline_error = error(F.col("predicted_seconds")), error(F.lit(median))
     return score(predicted, columns, "stay length mean absolute log error", model_error, baseline_error)

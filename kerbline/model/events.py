@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import ColumnOrName, evaluated_once
 from kerbline.functions.times import parse_instant
 from kerbline.operators.ranking import first_per_key
-from kerbline.operators.skew import fits_broadcast, is_hot_key
+from kerbline.operators.sizes import fits_broadcast
+from kerbline.operators.skew import is_hot_key
 from kerbline.operators.timeline import Timeline, as_of_join
 
 # Time leads because it is nearly unique, which lets a sort decide on its first column.
@@ -50,13 +51,15 @@ def current_state(reports: DataFrame) -> DataFrame:
 def state_at(probes: DataFrame, reports: DataFrame, time: str) -> DataFrame:
     """Add the ``event_timestamp`` and ``occupancystate`` that each probed ``spaceid`` had at ``time``.
 
-    ``reports`` are raw reports or rows of the history. Both sides are read more than once.
+    ``reports`` are raw reports or rows of the history. Both sides are read more than once. If the probes
+    are few, the events of other spaces and those after a space's last probe are not even shuffled.
     """
-    probed = probes.select("spaceid")
-    if fits_broadcast(probed):
-        reports = reports.join(probed.distinct(), "spaceid", "left_semi")
-    hot = is_hot_key(probed.union(reports.select("spaceid")), ["spaceid"])
-    events = (parse_reports(reports) if "eventtime" in reports.columns else reports).where(is_timed())
+    last_probes, matters = probes.groupBy("spaceid").agg(F.max(time).alias("_last_probe")), is_timed()
+    if fits_broadcast(last_probes):
+        reports = reports.join(last_probes, "spaceid")
+        matters &= F.col("event_timestamp") <= F.col("_last_probe")
+    hot = is_hot_key(probes.select("spaceid").union(reports.select("spaceid")), ["spaceid"])
+    events = (parse_reports(reports) if "eventtime" in reports.columns else reports).where(matters)
     return as_of_join(probes, events, "spaceid", time, "event_timestamp", _first_report(events), hot).drop("landed_at")
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.frequent import frequent_items
+from kerbline.operators.sizes import fits_broadcast, has_small_inputs
+
 MAX_HOT_KEYS = 2_000
 
 _SALT = "_salt"
@@ -34,18 +35,10 @@ def hot_key_tests(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[Colu
         return [F.lit(False)] * len(frames)
     most = min(2 * shuffle_width(frames[0]), MAX_HOT_KEYS)
     key_hash = F.xxhash64(*keys)
-    names = [f"hash{position}" for position in range(len(frames))]
-    hashes = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        [frame.select(key_hash.alias(name)) for frame, name in zip(frames, names)],
-    )
-
-    def hot_hashes(name: str) -> Column:
-        frequent = F.call_function("approx_top_k", F.col(name), F.lit(most + 1), F.lit(16 * most))
-        return F.filter(frequent, lambda entry: entry["item"].isNotNull() & (entry["count"] >= F.count(name) / most))
-
-    found = hashes.agg(*[hot_hashes(name)["item"] for name in names]).collect()[0]
-    return [key_hash.isin(hot) if hot else F.lit(False) for hot in found]
+    frequent = frequent_items([frame.select(key_hash) for frame in frames], most)
+    found = frequent.where(F.col("count") >= F.col("total") / most).collect()
+    hashes = [[row["item"] for row in found if row["frame"] == position] for position in range(len(frames))]
+    return [key_hash.isin(hot) if hot else F.lit(False) for hot in hashes]
 
 
 def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -101,22 +94,6 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return left.join(right.hint("merge"), salted_keys).drop(_SALT)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _within_threshold(rows, rows._jdf.queryExecution().optimizedPlan())
-
-
-def has_small_inputs(rows: DataFrame) -> bool:
-    """Whether each table behind ``rows`` is within that threshold, and so too small for skew to matter."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(_within_threshold(rows, inputs.apply(position)) for position in range(inputs.size()))
-
-
-def _within_threshold(rows: DataFrame, plan: JavaObject) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(plan.stats().sizeInBytes())) <= threshold
-
-
 def _salted(rows: DataFrame, scatter: Column, copy: Column) -> DataFrame:
     """The salt is a hash of the row, so a task that is run again sends each row to the same place."""
     width = shuffle_width(rows)

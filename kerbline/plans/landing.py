@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, fields
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from kerbline.sources.scratch import materialize, scratch_scope
 from kerbline.sources.snapshots import write_snapshot
 from kerbline.sources.storage import StoragePath, appender
 
+_LANDED = "value STRING, batch STRING"
+
 log = logging.getLogger(__name__)
 
 
@@ -52,15 +55,18 @@ def land_polls(polls: DataFrame, folder: str) -> LandingReport:
             log.warning("not landed: %d failed and %d malformed polls", report.failed, report.malformed)
         if report.sound:
             responses = checked.where(F.col("outcome") == "sound").drop("outcome")
-            if overlapping := [batch for batch in _landed_batches(spark, folder) if first <= batch <= last]:
-                responses = responses.exceptAll(_landed_responses(spark, folder, overlapping))
+            landed = _landed_responses(spark, folder, commonprefix([first, last]))
+            if landed is not None:
+                responses = responses.exceptAll(landed.where(F.col("batch").between(first, last)))
             appender(responses.hint("rebalance", "batch")).partitionBy("batch").text(folder)
     return report
 
 
 def read_landed_polls(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landed object: its ``batch`` and its three fields as raw text."""
-    responses = _landed_responses(spark, folder, _landed_batches(spark, folder))
+    responses = _landed_responses(spark, folder)
+    if responses is None:
+        responses = spark.createDataFrame([], _LANDED)
     return responses.select("batch", F.inline(parse_response("value")))
 
 
@@ -77,13 +83,9 @@ def land_inventory(fetch: Callable[[], DataFrame], location: str) -> bool:
     return True
 
 
-def _landed_batches(spark: SparkSession, folder: str) -> list[str]:
-    names = StoragePath(spark, folder).names()
-    return [name.removeprefix(BATCH_PREFIX) for name in names if name.startswith(BATCH_PREFIX)]
-
-
-def _landed_responses(spark: SparkSession, folder: str, batches: list[str]) -> DataFrame:
-    if not batches:
-        return spark.sql("SELECT '' AS value, '' AS batch LIMIT 0")
-    reader = spark.read.schema("value STRING, batch STRING").option("basePath", folder)
-    return reader.text([f"{folder}/{BATCH_PREFIX}{batch}" for batch in batches])
+def _landed_responses(spark: SparkSession, folder: str, stamp_start: str = "") -> DataFrame | None:
+    """The lines of the batches whose stamp begins with ``stamp_start``, or None if there is no such batch."""
+    batches = f"{folder}/{BATCH_PREFIX}{stamp_start}*"
+    if not StoragePath(spark, batches).matches_anything():
+        return None
+    return spark.read.schema(_LANDED).option("basePath", folder).text(batches)

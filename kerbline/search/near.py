@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import ascending
@@ -87,17 +87,15 @@ def spots_within_radius(resolved: DataFrame, spots: DataFrame) -> DataFrame:
     return spread_join(requests, pairs, AREA).select("request_id", "spaceid", "distance_meters")
 
 
-def stale_answers(resolved: DataFrame, spots: DataFrame, state: DataFrame) -> DataFrame:
+def stale_answers(resolved: DataFrame, history_spots: DataFrame) -> DataFrame:
     """Per answered request: its rows, its different spaces, and those no longer in the wanted status."""
-    offered = materialize(_nearest_spots(resolved, spots).groupBy(*SEARCH, "spaceid").count())
-    tallies = (
-        lookup(offered, state.select("spaceid", "occupancystate"), ["spaceid"])
-        .groupBy(*SEARCH)
-        .agg(
-            F.sum("count").alias("results"),
-            F.count("*").alias("distinct_spaces"),
-            F.count_if(~F.col("occupancystate").eqNullSafe(F.col("status"))).alias("stale_spaces"),
-        )
+    newest = F.max("last_seen").over(Window.partitionBy("spaceid"))
+    spots = history_spots.withColumn("is_stale", ~F.col("last_seen").eqNullSafe(newest))
+    offered = _nearest_spots(resolved, spots).groupBy(*SEARCH, "spaceid", "is_stale").count()
+    tallies = offered.groupBy(*SEARCH).agg(
+        F.sum("count").alias("results"),
+        F.count("*").alias("distinct_spaces"),
+        F.count_if("is_stale").alias("stale_spaces"),
     )
     return lookup(resolved.select("request_id", *SEARCH), tallies, SEARCH, "inner").drop(*SEARCH)
 

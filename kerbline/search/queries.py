@@ -140,7 +140,7 @@ def spaces_within_radius(spark: SparkSession, folder: str) -> DataFrame:
 def stale_search_answers(spark: SparkSession, folder: str) -> DataFrame:
     """How often searching all history repeats a space or offers one that has changed since."""
     data = Dataset(spark, folder)
-    return near.stale_answers(_resolved(data), _history_spots(data), data.current_state())
+    return near.stale_answers(_resolved(data), _history_spots(data))
 
 
 def nearest_spaces_at_request_time(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,9 @@ from kerbline.search.near import SEARCH, leading_per_point
 from kerbline.search.spots import largest_limit
 from kerbline.sources.scratch import materialize
 
-# A request first looks at this many of its nearest spaces for each result that it wants.
-_SHORTLIST_PER_RESULT = 8
+# A request first looks at its nearest spaces: a few blocks' worth, and some more for each result that it wants.
+_SHORTLIST_BASE = 20
+_SHORTLIST_PER_RESULT = 4
 
 _MOMENT = [*SEARCH, "requested_at"]
 _PROBE = ["moment", "requested_at", "status", "max_results", "spaceid", "distance_meters"]
@@ -69,7 +70,8 @@ def unmet_demand(resolved: DataFrame, reports: DataFrame, inventory: DataFrame)
 
 def _shortlists(requests: DataFrame, spaces: DataFrame, most: int) -> DataFrame:
     """Each distinct search's nearest spaces. ``is_last`` marks the end of a list that may have been cut."""
-    longest, length = most * _SHORTLIST_PER_RESULT, F.col("max_results").cast("long") * _SHORTLIST_PER_RESULT
+    longest = _SHORTLIST_BASE + _SHORTLIST_PER_RESULT * most
+    length = _SHORTLIST_BASE + _SHORTLIST_PER_RESULT * F.col("max_results").cast("long")
     searches = requests.select(*SEARCH).distinct()
     candidates = radius_join(searches, leading_per_point(spaces, longest), "radius_meters", on=["status"])
     nearest = top_per_group(candidates.drop(*TARGET), SEARCH, ascending("distance_meters", "spaceid"), longest)

@@ -23,8 +23,10 @@ DEFAULT_STREET_LIST_LIMIT = 20
 
 
 def history_spots(history: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Every status that a space was ever in."""
-    counts = history.groupBy("spaceid", F.col("occupancystate").alias("status")).agg(F.count("*").alias("copies"))
+    """Every status that a space was ever in, with the time at which it was ``last_seen``."""
+    counts = history.groupBy("spaceid", F.col("occupancystate").alias("status")).agg(
+        F.count("*").alias("copies"), F.max("event_timestamp").alias("last_seen")
+    )
     return materialize(counts.join(inventory, "spaceid", "left"))
 
 

@@ -11,9 +11,7 @@ recent partition: days would prune no more than weeks do, and leave seven times
 from __future__ import annotations
 
 import hashlib
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +20,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import ColumnOrName
 from kerbline.functions.text import sql_literal
 from kerbline.functions.times import WEEK, period_number
-from kerbline.operators.skew import fits_broadcast
+from kerbline.operators.sizes import fits_broadcast
+from kerbline.operators.unseen import possible_matches, unseen_rows
 from kerbline.sources.storage import StoragePath, appender
 from kerbline.sources.versions import Version, current_version, write_version
 
@@ -128,27 +127,16 @@ def insert_missing(rows: DataFrame, table: str, keys: Sequence[str], by_week_of:
 def missing_rows(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """The rows that :func:`insert_missing` would add. ``rows`` is read more than once if the table exists.
 
-    If the table is partitioned by a part of the key, only the weeks that occur in ``rows`` are read.
+    If a large table is partitioned by a part of the key, only the weeks that occur in ``rows`` are read,
+    and only their possible matches are shuffled.
     """
     version = table_version(rows.sparkSession, table)
     if version is None:
         return rows
     stored, time = _read_files(rows.sparkSession, version), version.manifest["by_week_of"]
-    return unseen_rows(rows, stored.where(_in_weeks_of(rows, time)) if time in keys else stored, keys)
-
-
-def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
-    """The rows whose key is absent from ``stored``. Unless ``null_safe``, a null in a key equals nothing.
-
-    Incoming keys within the broadcast threshold are sent to the stored ones, so that a large table is
-    scanned but not shuffled for a small batch.
-    """
-    equal = Column.eqNullSafe if null_safe else operator.eq
-    same_key = reduce(operator.and_, [equal(F.col(key), F.col(f"_stored_{key}")) for key in keys])
-    incoming, known = rows.select(*keys), stored.select(*[F.col(key).alias(f"_stored_{key}") for key in keys])
-    if fits_broadcast(incoming) and not fits_broadcast(known):
-        known = known.join(incoming, same_key, "left_semi")
-    return rows.join(known, same_key, "left_anti")
+    if time in keys and not fits_broadcast(stored):
+        stored = possible_matches(stored.where(_in_weeks_of(rows, time)), rows, keys, time)
+    return unseen_rows(rows, stored, keys)
 
 
 def _written_version(spark: SparkSession, table: str) -> Version:

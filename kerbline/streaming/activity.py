@@ -13,7 +13,7 @@ from kerbline.model.inventory import UNKNOWN_LOCATION, enrich
 from kerbline.schemas import OCCUPIED, VACANT
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import insert_missing, read_table, table_version
-from kerbline.streaming.live_table import LiveTable
+from kerbline.streaming.live_table import LiveTotals
 from kerbline.streaming.runner import start
 
 _KEYS = ["address", "hour_start"]
@@ -29,7 +29,7 @@ def stream_block_reports(
     The reports counted so far are kept in the table ``<table>_seen``. Without a
     watermark they would otherwise pile up in the executors' state stores for ever.
     """
-    activity = LiveTable(table, _KEYS)
+    activity = LiveTotals(table, _KEYS)
     labels = materialize(inventory.select("spaceid", "blockface"))
 
     def count(reports: DataFrame, batch_id: int) -> None:
@@ -40,10 +40,6 @@ def stream_block_reports(
             .groupBy(address.alias("address"), hour.alias("hour_start"))
             .agg(*[F.count_if(F.col("occupancystate") == state).alias(name) for name, state in _COUNTS.items()])
         )
-        if activity.exists(reports.sparkSession):
-            counts = materialize(counts)
-            both = counts.unionByName(activity.read_before(batch_id, counts.select(*_KEYS)))
-            counts = both.groupBy(*_KEYS).agg(*[F.sum(name).alias(name) for name in _COUNTS])
         activity.upsert(counts, batch_id)
 
     countable = parse_reports(raw.where(F.col("occupancystate").isin(VACANT, OCCUPIED))).where(is_timed())
@@ -51,7 +47,7 @@ def stream_block_reports(
 
 
 def read_block_reports(spark: SparkSession, table: str) -> DataFrame:
-    return LiveTable(table, _KEYS).read(spark)
+    return LiveTotals(table, _KEYS).read(spark)
 
 
 def _first_sightings(reports: DataFrame, seen_table: str, batch_id: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A result table that a stream keeps current by writing only the rows that changed."""
+"""Result tables that a stream keeps current by writing only the rows that changed."""
 
 from __future__ import annotations
 
@@ -29,20 +29,30 @@ class LiveTable:
         return table_version(spark, self.name) is not None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._newest(read_table(spark, self.name)).drop(_REVISION)
+        return self._current(read_table(spark, self.name)).drop(_REVISION)
 
     def read_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
         """The rows matching ``wanted`` on its key columns, as they stood before micro-batch ``batch_id``."""
         earlier = read_table(wanted.sparkSession, self.name).where(F.col(_REVISION) < batch_id)
-        return self._newest(earlier.join(wanted.distinct(), wanted.columns, "left_semi")).drop(_REVISION)
+        return self._current(earlier.join(wanted.distinct(), wanted.columns, "left_semi")).drop(_REVISION)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one row per changed key, and now and then drop the rows that were overtaken."""
+        """Store one row per changed key, and now and then reduce each key's earlier rows to one."""
         spark = rows.sparkSession
         if batch_id % self.compact_every == 0 and self.exists(spark):
-            replace_table(self._newest(read_table(spark, self.name).where(F.col(_REVISION) < batch_id)), self.name)
+            replace_table(self._current(read_table(spark, self.name).where(F.col(_REVISION) < batch_id)), self.name)
         append_rows(rows.withColumn(_REVISION, F.lit(batch_id).cast("long")), self.name)
 
-    def _newest(self, revisions: DataFrame) -> DataFrame:
+    def _current(self, revisions: DataFrame) -> DataFrame:
         values = [name for name in revisions.columns if name not in self.keys]
         return revisions.groupBy(*self.keys).agg(*[F.max_by(name, _REVISION).alias(name) for name in values])
+
+
+class LiveTotals(LiveTable):
+    """A live table of counts. Each micro-batch stores only what it adds, and so never reads the table."""
+
+    def _current(self, revisions: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in revisions.columns if name not in (*self.keys, _REVISION)]
+        # Compaction leaves a key few rows, so one shuffle can serve both steps.
+        once_each = revisions.repartition(*self.keys).distinct()
+        return once_each.groupBy(*self.keys).agg(*totals, F.max(_REVISION).alias(_REVISION))

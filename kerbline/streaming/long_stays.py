@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.analytics.stays import stays
-from kerbline.functions.columns import smallest
 from kerbline.functions.times import DAY, seconds_between
-from kerbline.model.events import EVENT_KEY, FIRST_REPORT, HISTORY_COLUMNS, history_timeline, is_timed, parse_reports
+from kerbline.model.events import is_timed, parse_reports, report_timeline
+from kerbline.operators.sizes import fits_broadcast
 from kerbline.operators.skew import is_hot_key, lookup
-from kerbline.plans.history import merge_events
+from kerbline.operators.unseen import possible_matches
 from kerbline.schemas import OCCUPIED, VACANT
 from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import read_weeks_since
+from kerbline.sources.tables import append_rows, read_weeks_since
 from kerbline.streaming.live_table import LiveTable
 from kerbline.streaming.runner import start
 
@@ -29,30 +29,27 @@ _KEYS = ["spaceid"]
 
 
 def stream_stay_alerts(raw: DataFrame, table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Follow a stream of raw reports that arrive in whole batches, in landing order.
+    """Follow a stream of raw reports in any order.
 
-    ``table`` holds each space's long and open stays; ``<table>_events`` keeps the events for replay.
+    ``table`` holds each space's long and open stays, and ``<table>_reports`` logs the reports for replay.
+    A replay drops repeats, so it does no harm if a micro-batch is logged twice.
     """
-    watch_list, events_table = LiveTable(table, _KEYS), f"{table}_events"
+    watch_list, log_table = LiveTable(table, _KEYS), f"{table}_reports"
 
     def revise(reports: DataFrame, batch_id: int) -> None:
-        spark = reports.sparkSession
-        state = smallest(*FIRST_REPORT)["occupancystate"].alias("occupancystate")
-        arrived = materialize(reports.groupBy(*EVENT_KEY).agg(state, F.max("landed_at").alias("last_landed")))
-        merge_events(arrived.where(is_timed()), events_table)
+        append_rows(reports.where(is_timed()), log_table, by_week_of="event_timestamp")
 
         # Reports without an id keep a row as well, because they too advance the clock.
         since = F.min("event_timestamp").alias("since")
-        heard = materialize(arrived.groupBy(*_KEYS).agg(since, F.max("last_landed").alias("last_landed")))
-        earliest = heard.agg(F.unix_micros(F.min("since"))).first()[0]
-        stored = read_weeks_since(spark, events_table, F.timestamp_micros(F.lit(earliest)))
-        hot = is_hot_key(stored, _KEYS)
-        replayed = lookup(stored, heard, _KEYS, "inner", hot).where(F.col("event_timestamp") >= F.col("since"))
-        events = replayed.select(*HISTORY_COLUMNS)
-        if watch_list.exists(spark):
-            events = events.unionByName(_stand_ins(watch_list.read_before(batch_id, heard.select(*_KEYS)), heard))
-        watched = _stays_to_watch(stays(history_timeline(events, hot)))
-        watch_list.upsert(heard.drop("since").join(watched, _KEYS, "left"), batch_id)
+        heard = materialize(reports.groupBy(*_KEYS).agg(since, F.max("landed_at").alias("last_landed")))
+        replayed, hot = _logged_since(log_table, heard)
+        clocks = heard.drop("since")
+        if watch_list.exists(reports.sparkSession):
+            before = materialize(watch_list.read_before(batch_id, heard.select(*_KEYS)))
+            replayed = replayed.unionByName(_stand_ins(before, heard), allowMissingColumns=True)
+            clocks = clocks.union(before.drop("stays")).groupBy(*_KEYS).agg(F.max("last_landed").alias("last_landed"))
+        watched = _stays_to_watch(stays(report_timeline(replayed, hot)))
+        watch_list.upsert(clocks.join(watched, _KEYS, "left"), batch_id)
 
     return start(parse_reports(raw), revise, checkpoint, interval)
 
@@ -65,6 +62,16 @@ def read_stay_alerts(spark: SparkSession, table: str) -> DataFrame:
     return watched.where(seconds_between("started_at", F.coalesce("ended_at", clock)) >= LONG_STAY_SECONDS)
 
 
+def _logged_since(log_table: str, heard: DataFrame) -> tuple[DataFrame, Column]:
+    """Each heard space's logged reports from its ``since`` on, and the condition that marks the hot spaces."""
+    earliest = heard.agg(F.unix_micros(F.min("since"))).first()[0]
+    logged = read_weeks_since(heard.sparkSession, log_table, F.timestamp_micros(F.lit(earliest)))
+    hot = is_hot_key(logged, _KEYS)
+    if not fits_broadcast(heard):
+        logged = possible_matches(logged, heard.withColumnRenamed("since", "event_timestamp"), _KEYS, "event_timestamp")
+    return lookup(logged, heard, _KEYS, "inner", hot).where(F.col("event_timestamp") >= F.col("since")), hot
+
+
 def _stand_ins(watch_list: DataFrame, heard: DataFrame) -> DataFrame:
     """An event for each start and end of a watched stay that lies before the space's ``since``."""
     borders = [

@@ -51,6 +51,10 @@ def test_only_dominant_keys_are_hot(facts):
     assert rows_of(facts.where(is_hot_key(facts, ["key"])).select("key").distinct()) == [("hot",), (None,)]
 
 
+def test_no_rows_have_no_hot_keys(facts):
+    assert facts.where(is_hot_key(facts.where("n < 0"), ["key"])).isEmpty()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(facts, dimension, how):
     assert rows_of(lookup(facts, dimension, ["key"], how)) == rows_of(facts.join(dimension, "key", how))

@@ -13,7 +13,7 @@ from kerbline.reports import REPORTS
 from kerbline.search import near, street
 from kerbline.search.sql_functions import register_searches
 from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import read_table, unseen_rows
+from kerbline.sources.tables import missing_rows, read_table
 from tests.sessions import changed_settings
 
 
@@ -80,5 +80,6 @@ def test_a_small_batch_meets_a_large_history_without_shuffling_it(spark, data, l
     merge_events(data.history(), lake.history)
     batch = materialize(data.history().limit(10))
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        plan = plan_of(unseen_rows(batch, read_table(spark, lake.history), ["event_timestamp", "spaceid"]))
-    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
+        plan = plan_of(missing_rows(batch, lake.history, ["event_timestamp", "spaceid"]))
+    between, history_scan = re.search(r"BroadcastHashJoin .xxhash64(.*?)FileScan([^\n]*)", plan, re.DOTALL).groups()
+    assert "Exchange" not in between and re.search(r"PartitionFilters: \[[^]]*partition_week", history_scan)

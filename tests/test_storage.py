@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from kerbline.operators.unseen import possible_matches, unseen_rows
 from kerbline.plans.lake import Lake
 from kerbline.sources.lease import RunInProgress, exclusive_run
 from kerbline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope, shared_folder
@@ -22,7 +23,6 @@ from kerbline.sources.tables import (
     replace_table,
     table_location,
     table_version,
-    unseen_rows,
 )
 from kerbline.sources.versions import superseded_versions
 from tests.comparison import rows_of, utc
@@ -108,6 +108,16 @@ def test_compaction_merges_files_and_keeps_rows_and_notes(spark, lake, by_week_o
     assert table_version(spark, lake.history).manifest["origin"] == "test"
 
 
+@pytest.mark.parametrize("threshold, most_kept", [("-1", 20_001), ("4k", 2_200), ("1m", 2_101)])
+def test_late_keys_spare_the_old_part_of_a_table_from_the_join(spark, threshold, most_kept):
+    at = F.when(F.col("id") >= 0, F.timestamp_seconds("id"))
+    stored = spark.range(-1, 20_000).select(F.col("id").alias("key"), at.alias("at"))
+    batch = stored.where("key >= 18000 OR key % 180 = 0 OR at IS NULL")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        kept = rows_of(possible_matches(stored, batch, ["at", "key"], "at"))
+    assert set(rows_of(batch)) <= set(kept) and len(kept) <= most_kept
+
+
 def test_plain_equality_never_recognises_a_null_key(spark):
     rows = spark.createDataFrame([("a", MARCH, "x"), (None, MARCH, "y")], EVENTS)
     assert rows_of(unseen_rows(rows, rows, ["key", "at"], null_safe=False), "state") == [("y",)]

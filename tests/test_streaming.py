@@ -24,7 +24,7 @@ from kerbline.search.spots import current_spots
 from kerbline.sources.snapshots import write_snapshot
 from kerbline.sources.tables import read_table
 from kerbline.streaming import activity, history, long_stays, reply_health, requests, silences, state
-from kerbline.streaming.live_table import LiveTable
+from kerbline.streaming.live_table import LiveTable, LiveTotals
 from tests.comparison import in_order, rows_of, utc
 
 CUTS = [utc("2000-01-01"), utc("2025-03-06T05:00"), utc("2025-03-11"), utc("2100-01-01")]
@@ -114,9 +114,10 @@ def test_block_activity_counts_each_report_once(spark, data, deliver, foreign_zo
     assert rows_of(activity.read_block_reports(spark, table)) == in_order(expected)
 
 
-def test_long_stays_equal_the_batch_ones(spark, data, deliver, as_if_large):
+@pytest.mark.parametrize("split", [in_landing_order, in_any_order])
+def test_long_stays_equal_the_batch_ones(spark, data, deliver, as_if_large, split):
     raw = data.table("sensor_events")
-    table = deliver(long_stays.stream_stay_alerts, in_landing_order(raw))
+    table = deliver(long_stays.stream_stay_alerts, split(raw))
     clock = max(rows_of(raw, "landed_at"))[0]
     every_stay = rows_of(stays(data.timeline()), "spaceid", "started_at", "ended_at")
     expected = [stay for stay in every_stay if (stay[2] or clock) - stay[1] >= timedelta(days=1)]
@@ -186,3 +187,10 @@ def test_compacting_a_live_table_keeps_the_newest_rows(spark, lake):
     assert rows_of(table.read(spark)) == [("a", None), ("b", 3), (None, 0)]
     assert rows_of(table.read_before(3, spark.createDataFrame([("b",)], "key STRING"))) == [("b", 2)]
     assert read_table(spark, table.name).count() == 4
+
+
+def test_live_totals_add_each_micro_batch_once_across_a_compaction(spark, lake):
+    table = LiveTotals(lake.table("live"), ["key"], compact_every=2)
+    for batch_id in [0, 1, 1, 2, 2]:
+        table.upsert(spark.createDataFrame([("a", 1), (None, 10**batch_id)], "key STRING, n BIGINT"), batch_id)
+    assert rows_of(table.read(spark)) == [("a", 3), (None, 111)]
