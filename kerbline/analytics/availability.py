@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.defaults import UNKNOWN_LOCATION
 from kerbline.functions.geo import is_valid_point, map_tile
 from kerbline.functions.text import text_or
-from kerbline.model.inventory import UNKNOWN_LOCATION
 from kerbline.schemas import OCCUPIED, VACANT
 
 

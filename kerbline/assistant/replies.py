@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.defaults import NO_SPOTS_MESSAGE
 from kerbline.functions.columns import evaluated_once
 from kerbline.functions.json_text import json_type, parse_document, strip_code_fence
 from kerbline.functions.text import text_or, to_number
 
-NO_SPOTS_MESSAGE = "I couldn't find any spots matching that description."
-
 # A string field accepts any JSON value, so a reply is never refused for the type of such a field.
 _MESSAGE = "insightful_response: STRING"
 _SPOT = "id STRING, lat STRING, lng STRING, rate STRING, address STRING"

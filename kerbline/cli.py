@@ -13,14 +13,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline import schemas
+from kerbline import defaults, schemas
 from kerbline.model.events import current_state, parse_reports
 from kerbline.model.inventory import enrich
 from kerbline.plans import enrichment, history, hourly, landing, retention, serving, state
 from kerbline.plans.lake import Lake
 from kerbline.quality.tables import describe_table, probe_files, validate_table
 from kerbline.reports import REPORTS
-from kerbline.search import near, spots, street
+from kerbline.search import near, street
 from kerbline.search.sql_functions import register_searches
 from kerbline.session import build_session
 from kerbline.sources.feed import polled_events
@@ -90,7 +90,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the small files that hourly loads leave in a table, by default the history."""
     lake = _lake(spark, args)
     with exclusive_run(spark, lake.leases):
-        compact_table(spark, args.table or lake.history)
+        compact_table(spark, args.table or lake.history, args.sort_by)
 
 
 def expirable(spark: SparkSession, args: Namespace) -> None:
@@ -169,9 +169,9 @@ def build_parser() -> ArgumentParser:
     result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--show", type=int, default=20, help="number of result rows to show")
     aging.add_argument("--clock", type=_instant, help="ISO time from which the age of raw batches is counted")
-    aging.add_argument("--days", type=int, default=retention.RETENTION_DAYS, help="retention period")
-    search.add_argument("--status", default=spots.DEFAULT_STATUS)
-    search.add_argument("--limit", type=int, default=spots.DEFAULT_LIMIT)
+    aging.add_argument("--days", type=int, default=defaults.RETENTION_DAYS, help="retention period")
+    search.add_argument("--status", default=defaults.DEFAULT_STATUS)
+    search.add_argument("--limit", type=int, default=defaults.DEFAULT_LIMIT)
     search.add_argument("--now", action="store_true", help="search current states instead of all history")
     table.add_argument("--table", help="qualified table name, if not the root's own")
     gazetteer.add_argument("--gazetteer", required=True, help="Parquet table of addresses and their coordinates")
@@ -185,7 +185,8 @@ def build_parser() -> ArgumentParser:
     add(hourly_run, lake)
     add(update_state, lake).add_argument("polls")
     add(publish, lake).add_argument("name")
-    add(compact, lake, table)
+    command = add(compact, lake, table)
+    command.add_argument("--sort-by", nargs="+", default=[], help="columns that queries filter on, such as latitude")
     add(expirable, lake, aging)
     command = add(stream, lake, result)
     command.add_argument("job", choices=STREAM_JOBS)
@@ -196,10 +197,10 @@ def build_parser() -> ArgumentParser:
     add(describe, lake, result, table)
     add(probe, result).add_argument("location")
     add(search_street, lake, result, search).add_argument("street", nargs="?", default="")
-    add(list_streets, lake, result).add_argument("--limit", type=int, default=spots.DEFAULT_STREET_LIST_LIMIT)
+    add(list_streets, lake, result).add_argument("--limit", type=int, default=defaults.DEFAULT_STREET_LIST_LIMIT)
     command = add(search_near, lake, result, search, gazetteer)
     command.add_argument("address")
-    command.add_argument("--radius", type=float, default=spots.DEFAULT_RADIUS_METERS, help="in metres")
+    command.add_argument("--radius", type=float, default=defaults.DEFAULT_RADIUS_METERS, help="in metres")
     add(sql, lake, result, gazetteer).add_argument("statement")
     reports = add(report).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in REPORTS.items():

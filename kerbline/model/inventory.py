@@ -9,8 +9,6 @@ from kerbline.functions.text import to_number
 from kerbline.operators.ranking import first_per_key
 from kerbline.operators.skew import lookup
 
-UNKNOWN_LOCATION = "Unknown Location"
-
 
 def flatten_register(raw: DataFrame) -> DataFrame:
     """Lift the two coordinates out of ``latlng``, still as the text that was sent."""

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import EARTH_RADIUS_METERS
 from kerbline.operators import grid
+from kerbline.operators.grid import POINT
 from kerbline.operators.skew import lookup, shuffle_width
 from kerbline.sources.scratch import materialize
 
-POINT = ["lat", "lon"]
-
 _TILE_DOUBLINGS = 2
 _TILE_LEVELS = 6
 _GROUP = ["_tile", "_level", "_part_a", "_part_b"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.defaults import EVENTS_PER_POLL, METERS_PER_FETCH
 from kerbline.functions.columns import ascending
 from kerbline.functions.times import parse_instant
 from kerbline.model.inventory import flatten_register
@@ -12,14 +13,14 @@ from kerbline.operators.ranking import first_rows, top_ranked
 from kerbline.schemas import EVENT_FIELDS
 
 
-def latest_events(raw: DataFrame, limit: int = 1_000) -> DataFrame:
+def latest_events(raw: DataFrame, limit: int = EVENTS_PER_POLL) -> DataFrame:
     """The newest raw reports, ranked from 1; unreadable times come last."""
     timed = raw.select(*EVENT_FIELDS, parse_instant("eventtime").alias("instant"))
     order = [F.desc_nulls_last("instant"), *ascending(*EVENT_FIELDS)]
     return top_ranked(timed, order, limit).select("rank", *EVENT_FIELDS)
 
 
-def capped_inventory(raw: DataFrame, limit: int = 50_000) -> DataFrame:
+def capped_inventory(raw: DataFrame, limit: int = METERS_PER_FETCH) -> DataFrame:
     """The first rows of the raw register, ordered by all of its text."""
     flat = flatten_register(raw)
     return first_rows(flat, ascending(*flat.columns), limit)

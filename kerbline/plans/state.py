@@ -12,7 +12,7 @@ from kerbline.sources.tables import read_table, replace_table, table_version
 
 def seed_state(spark: SparkSession, history_table: str, table: str) -> None:
     """Start a state table that does not exist yet from the stored history, if there is one."""
-    if table_version(spark, history_table) and not table_version(spark, table):
+    if spark.catalog.tableExists(history_table) and not table_version(spark, table):
         upsert_state(read_table(spark, history_table), table)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.defaults import CITY_SUFFIX, DEFAULT_RADIUS_METERS, UNKNOWN_ADDRESS
 from kerbline.functions.geo import haversine_meters, is_valid_point
 from kerbline.functions.text import normalize
 from kerbline.operators.ranking import first_per_key
@@ -12,9 +13,6 @@ from kerbline.operators.skew import lookup
 from kerbline.operators.text_joins import edit_distance_join
 from kerbline.sources.scratch import materialize
 
-CITY_SUFFIX = ", LOS ANGELES, CA"
-UNKNOWN_ADDRESS = "Could not find coordinates for address: %s. Try adding 'St' or 'Ave'."
-
 # Endings that people leave off an address, in the order in which they are tried.
 STREET_TYPES = (" ST", " AVE")
 
@@ -24,7 +22,7 @@ def best_candidates(gazetteer: DataFrame) -> DataFrame:
     return first_per_key(_candidates(gazetteer), ["place"], "priority", "lat", "lon").drop("priority")
 
 
-def ambiguous_places(gazetteer: DataFrame, meters: float = 500) -> DataFrame:
+def ambiguous_places(gazetteer: DataFrame, meters: float = DEFAULT_RADIUS_METERS) -> DataFrame:
     """Addresses with a candidate over ``meters`` from the chosen one: a search may look in the wrong area."""
     points = _candidates(gazetteer).select("place", "lat", "lon").distinct().toDF("place", "other_lat", "other_lon")
     farthest = F.max(haversine_meters("lat", "lon", "other_lat", "other_lon"))

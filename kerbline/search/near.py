@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.defaults import CITY_SUFFIX, DEFAULT_LIMIT, DEFAULT_RADIUS_METERS, DEFAULT_STATUS, UNKNOWN_LABEL
 from kerbline.functions.columns import ascending
 from kerbline.functions.geo import EARTH_RADIUS_METERS, distance_meters
 from kerbline.functions.text import text_or
@@ -14,19 +15,10 @@ from kerbline.operators.grid import SLACK_METERS
 from kerbline.operators.proximity import ORIGIN, TARGET, radius_join
 from kerbline.operators.ranking import top_per_group, top_ranked
 from kerbline.operators.skew import lookup, spread_join
-from kerbline.search.geocoding import CITY_SUFFIX, geocode, locate
-from kerbline.search.spots import (
-    DEFAULT_LIMIT,
-    DEFAULT_RADIUS_METERS,
-    DEFAULT_STATUS,
-    largest_limit,
-    rank_spots,
-    with_default_arguments,
-)
+from kerbline.search.geocoding import geocode, locate
+from kerbline.search.spots import largest_limit, rank_spots, with_default_arguments
 from kerbline.sources.scratch import materialize
 
-UNKNOWN_LABEL = "Unknown"
-
 # Requests that agree in these columns have the same candidates, and with the limit the same answer.
 AREA = [*ORIGIN, "status", "radius_meters"]
 SEARCH = [*AREA, "max_results"]

@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.dataset import Dataset
+from kerbline.defaults import DEFAULT_LIMIT, DEFAULT_RADIUS_METERS, DEFAULT_STATUS, DEFAULT_STREET_LIST_LIMIT
 from kerbline.model.events import current_state
 from kerbline.search import geocoding, near, replay, street
-from kerbline.search.spots import (
-    DEFAULT_LIMIT,
-    DEFAULT_RADIUS_METERS,
-    DEFAULT_STATUS,
-    DEFAULT_STREET_LIST_LIMIT,
-    current_spots,
-    history_spots,
-)
+from kerbline.search.spots import current_spots, history_spots
 from kerbline.search.sql_functions import register_searches
 from kerbline.sources.scratch import materialize
 

@@ -19,6 +19,7 @@ from kerbline.sources.scratch import materialize
 _SHORTLIST_BASE = 20
 _SHORTLIST_PER_RESULT = 4
 
+# Requests for the same search at the same time form one *moment*, which is replayed once.
 _MOMENT = [*SEARCH, "requested_at"]
 _PROBE = ["moment", "requested_at", "status", "max_results", "spaceid", "distance_meters"]
 _ANSWER = ["rank", "spaceid", "distance_meters", "event_timestamp"]
@@ -27,14 +28,38 @@ _ANSWER = ["rank", "spaceid", "distance_meters", "event_timestamp"]
 def nearest_at_request_time(resolved: DataFrame, reports: DataFrame, inventory: DataFrame) -> DataFrame:
     """The nearest spaces whose latest event at or before each request was in the wanted status.
 
-    ``reports`` are raw reports or rows of the history. Most requests fill up from a shortlist of their
-    nearest spaces; the others are then replayed against everything in their radius.
+    ``reports`` are raw reports or rows of the history.
     """
     requests = resolved.where(F.col("error").isNull() & (F.col("max_results") > 0)).select("request_id", *_MOMENT)
     moments = materialize(requests.groupBy(*_MOMENT).agg(F.min("request_id").alias("moment")))
+    most = largest_limit(moments)
+    candidates = _spaces_in_status(moments, reports, inventory, most)
+    ranked = top_per_group(candidates, ["moment"], ascending("distance_meters", "spaceid"), most)
+    answers = ranked.where(F.col("rank") <= F.col("max_results")).select("moment", *_ANSWER).join(moments, "moment")
+    answered = lookup(requests, answers, _MOMENT, "inner").select("request_id", *_ANSWER)
+    return answered.withColumn("distance_meters", F.round("distance_meters", 1))
+
+
+def unmet_demand(resolved: DataFrame, reports: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per address, how many requests for a vacant space had none in their radius at the time."""
+    wanted = resolved.where(F.col("error").isNull() & (F.col("status") == VACANT))
+    met = nearest_at_request_time(wanted.withColumn("max_results", F.lit(1)), reports, inventory)
+    return (
+        wanted.join(met.select("request_id", "spaceid"), "request_id", "left")
+        .groupBy(F.col("place").alias("address"))
+        .agg(F.count("*").alias("requests"), F.count_if(F.col("spaceid").isNull()).alias("unmet"))
+        .withColumn("unmet_share", F.col("unmet") / F.col("requests"))
+    )
+
+
+def _spaces_in_status(moments: DataFrame, reports: DataFrame, inventory: DataFrame, most: int) -> DataFrame:
+    """For each moment, spaces that were in range and in the wanted status, the nearest among them.
+
+    Most moments fill up from a shortlist; the others are then replayed against everything in their radius.
+    """
     statuses = reports.select("spaceid", F.col("occupancystate").alias("status")).distinct()
     spaces = materialize(statuses.join(inventory.select("spaceid", *TARGET), "spaceid"))
-    most, matches = largest_limit(moments), F.col("occupancystate").eqNullSafe(F.col("status"))
+    matches = F.col("occupancystate").eqNullSafe(F.col("status"))
 
     def with_state(probes: DataFrame) -> DataFrame:
         return state_at(materialize(probes), reports, "requested_at")
@@ -49,23 +74,7 @@ def nearest_at_request_time(resolved: DataFrame, reports: DataFrame, inventory:
     if not unsettled.isEmpty():
         in_radius = radius_join(unsettled, spaces, "radius_meters", on=["status"]).select(*_PROBE)
         seen = seen.join(unsettled, "moment", "left_anti").unionByName(with_state(in_radius))
-
-    ranked = top_per_group(seen.where(matches), ["moment"], ascending("distance_meters", "spaceid"), most)
-    answers = ranked.where(F.col("rank") <= F.col("max_results")).select("moment", *_ANSWER).join(moments, "moment")
-    answered = lookup(requests, answers, _MOMENT, "inner").select("request_id", *_ANSWER)
-    return answered.withColumn("distance_meters", F.round("distance_meters", 1))
-
-
-def unmet_demand(resolved: DataFrame, reports: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per address, how many requests for a vacant space had none in their radius at the time."""
-    wanted = resolved.where(F.col("error").isNull() & (F.col("status") == VACANT))
-    met = nearest_at_request_time(wanted.withColumn("max_results", F.lit(1)), reports, inventory)
-    return (
-        wanted.join(met.select("request_id", "spaceid"), "request_id", "left")
-        .groupBy(F.col("place").alias("address"))
-        .agg(F.count("*").alias("requests"), F.count_if(F.col("spaceid").isNull()).alias("unmet"))
-        .withColumn("unmet_share", F.col("unmet") / F.col("requests"))
-    )
+    return seen.where(matches)
 
 
 def _shortlists(requests: DataFrame, spaces: DataFrame, most: int) -> DataFrame:

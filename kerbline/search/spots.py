@@ -12,15 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.defaults import DEFAULT_LIMIT, DEFAULT_RADIUS_METERS, DEFAULT_STATUS
 from kerbline.operators.ranking import top_per_group
-from kerbline.schemas import VACANT
 from kerbline.sources.scratch import materialize
 
-DEFAULT_STATUS = VACANT
-DEFAULT_LIMIT = 5
-DEFAULT_RADIUS_METERS = 500
-DEFAULT_STREET_LIST_LIMIT = 20
-
 
 def history_spots(history: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every status that a space was ever in, with the time at which it was ``last_seen``."""

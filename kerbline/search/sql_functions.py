@@ -8,12 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from kerbline.defaults import (
+    CITY_SUFFIX,
+    DEFAULT_LIMIT,
+    DEFAULT_RADIUS_METERS,
+    DEFAULT_STATUS,
+    DEFAULT_STREET_LIST_LIMIT,
+    UNKNOWN_ADDRESS,
+    UNKNOWN_LABEL,
+    UNKNOWN_LOCATION,
+)
 from kerbline.functions.geo import EARTH_RADIUS_METERS
 from kerbline.functions.text import sql_literal
-from kerbline.model.inventory import UNKNOWN_LOCATION
-from kerbline.search.geocoding import CITY_SUFFIX, UNKNOWN_ADDRESS, best_candidates, local_places
-from kerbline.search.near import UNKNOWN_LABEL
-from kerbline.search.spots import DEFAULT_LIMIT, DEFAULT_RADIUS_METERS, DEFAULT_STATUS, DEFAULT_STREET_LIST_LIMIT
+from kerbline.search.geocoding import best_candidates, local_places
 
 _PLACES_VIEW = "search_near_places"
 

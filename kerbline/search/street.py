@@ -5,21 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.defaults import DEFAULT_LIMIT, DEFAULT_STATUS, DEFAULT_STREET_LIST_LIMIT, UNKNOWN_LOCATION
 from kerbline.functions.columns import ascending
 from kerbline.functions.json_text import to_document
 from kerbline.functions.text import contains_pattern, text_or
-from kerbline.model.inventory import UNKNOWN_LOCATION
 from kerbline.operators.ranking import top_per_group, top_ranked
 from kerbline.operators.skew import lookup
 from kerbline.operators.text_joins import pattern_join
-from kerbline.search.spots import (
-    DEFAULT_LIMIT,
-    DEFAULT_STATUS,
-    DEFAULT_STREET_LIST_LIMIT,
-    largest_limit,
-    rank_spots,
-    with_default_arguments,
-)
+from kerbline.search.spots import largest_limit, rank_spots, with_default_arguments
 from kerbline.sources.scratch import materialize
 
 SPOT_FIELDS = ["spaceid", "address", "lat", "lng", "status"]

@@ -2,7 +2,8 @@
 
 A table is an external table over the current version of ``<database location>/<table name>``. The
 files are the source of truth, so a job finds its tables again even with Spark's in-memory catalog.
-Each table takes one writer at a time.
+Each table takes one writer at a time. A table that another tool created, in whatever format, can be
+read and merged into, but is never replaced.
 
 Tables of events are partitioned by week. Reports come up to a month late, so every load touches every
 recent partition: days would prune no more than weeks do, and leave seven times the small files.
@@ -73,16 +74,22 @@ def read_weeks_since(spark: SparkSession, table: str, start: Column) -> DataFram
 
 
 def replace_table(
-    rows: DataFrame, table: str, by_week_of: str | None = None, rebalance: bool = True, **notes: Any
+    rows: DataFrame,
+    table: str,
+    by_week_of: str | None = None,
+    rebalance: bool = True,
+    sort_by: Sequence[str] = (),
+    **notes: Any,
 ) -> None:
     """Create or fully replace a table. ``rows`` may read the table that it replaces.
 
     ``by_week_of`` names a timestamp column by which the files are partitioned. ``rebalance`` can be
-    switched off for rows whose tasks each hold few weeks already. ``notes`` are kept in the manifest.
+    switched off for rows whose tasks each hold few weeks already. With ``sort_by``, each file covers a
+    narrow range of those columns, so that filters on them skip most files. ``notes`` are kept in the manifest.
     """
     spark = rows.sparkSession
     _registered_columns(spark, table)
-    arranged, partitions = _arrange(rows, by_week_of, rebalance)
+    arranged, partitions = _arrange(rows, by_week_of, rebalance, sort_by)
     columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
     def write(folder: str) -> None:
@@ -95,24 +102,25 @@ def replace_table(
     _register(spark, table, version)
 
 
-def compact_table(spark: SparkSession, table: str) -> None:
+def compact_table(spark: SparkSession, table: str, sort_by: Sequence[str] = ()) -> None:
     """Rewrite the many small files that appends have left as evenly sized ones. The rows stay the same."""
     version = _written_version(spark, table)
     settings = {name: value for name, value in version.manifest.items() if name != "columns"}
     rows = read_table(spark, table)
-    replace_table(rows if settings["by_week_of"] else rows.hint("rebalance"), table, **settings)
+    replace_table(rows if settings["by_week_of"] else rows.hint("rebalance"), table, sort_by=sort_by, **settings)
 
 
 def append_rows(rows: DataFrame, table: str, by_week_of: str | None = None) -> None:
     """Append to a table, creating it with the layout ``by_week_of`` if it is absent."""
     spark = rows.sparkSession
-    version = table_version(spark, table)
-    if version is None:
+    if version := table_version(spark, table):
+        arranged, partitions = _arrange(rows, version.manifest["by_week_of"])
+        appender(arranged).partitionBy(*partitions).parquet(version.path)
+        _register(spark, table, version)
+    elif spark.catalog.tableExists(table):
+        rows.select(*spark.table(table).columns).write.insertInto(table)
+    else:
         replace_table(rows, table, by_week_of)
-        return
-    arranged, partitions = _arrange(rows, version.manifest["by_week_of"])
-    appender(arranged).partitionBy(*partitions).parquet(version.path)
-    _register(spark, table, version)
 
 
 def insert_missing(rows: DataFrame, table: str, keys: Sequence[str], by_week_of: str | None = None) -> None:
@@ -130,10 +138,11 @@ def missing_rows(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     If a large table is partitioned by a part of the key, only the weeks that occur in ``rows`` are read,
     and only their possible matches are shuffled.
     """
-    version = table_version(rows.sparkSession, table)
+    spark = rows.sparkSession
+    version = table_version(spark, table)
     if version is None:
-        return rows
-    stored, time = _read_files(rows.sparkSession, version), version.manifest["by_week_of"]
+        return unseen_rows(rows, read_table(spark, table), keys) if spark.catalog.tableExists(table) else rows
+    stored, time = _read_files(spark, version), version.manifest["by_week_of"]
     if time in keys and not fits_broadcast(stored):
         stored = possible_matches(stored.where(_in_weeks_of(rows, time)), rows, keys, time)
     return unseen_rows(rows, stored, keys)
@@ -157,12 +166,20 @@ def _in_weeks_of(rows: DataFrame, time: str) -> Column:
     return dated | F.col(WEEK_PARTITION).isNull() if None in weeks else dated
 
 
-def _arrange(rows: DataFrame, by_week_of: str | None, rebalance: bool = True) -> tuple[DataFrame, list[str]]:
+def _arrange(
+    rows: DataFrame, by_week_of: str | None, rebalance: bool = True, sort_by: Sequence[str] = ()
+) -> tuple[DataFrame, list[str]]:
     """Lay rows out in evenly sized files: rebalancing merges small weeks and splits large ones."""
-    if by_week_of is None:
-        return rows, []
-    dated = rows.withColumn(WEEK_PARTITION, _week(by_week_of))
-    return dated.hint("rebalance", WEEK_PARTITION) if rebalance else dated, [WEEK_PARTITION]
+    partitions = [WEEK_PARTITION] if by_week_of else []
+    if by_week_of:
+        rows = rows.withColumn(WEEK_PARTITION, _week(by_week_of))
+    if sort_by:
+        # The hash lets a range end amid the rows of a hot value.
+        ranges = rows.repartitionByRange(*partitions, *sort_by, F.xxhash64(*rows.columns))
+        rows = ranges.sortWithinPartitions(*partitions, *sort_by)
+    elif by_week_of and rebalance:
+        rows = rows.hint("rebalance", WEEK_PARTITION)
+    return rows, partitions
 
 
 def _read_files(spark: SparkSession, version: Version) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.defaults import UNKNOWN_LOCATION
 from kerbline.functions.text import text_or
 from kerbline.functions.times import HOUR, period_start
 from kerbline.model.events import EVENT_KEY, is_timed, parse_reports
-from kerbline.model.inventory import UNKNOWN_LOCATION, enrich
+from kerbline.model.inventory import enrich
 from kerbline.schemas import OCCUPIED, VACANT
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import insert_missing, read_table, table_version

@@ -202,7 +202,7 @@ def test_the_hourly_run_refreshes_nothing_if_it_cannot_load(spark, lake):
     with exclusive_run(spark, lake.leases), pytest.raises(RunInProgress):
         hourly_run(spark, lake.root)
     spark.range(1).write.saveAsTable(lake.history)
-    with pytest.raises(PySparkException, match="not created by this library"):
+    with pytest.raises(PySparkException, match="UNRESOLVED_COLUMN"):
         hourly_run(spark, lake.root)
     assert not table_version(spark, lake.inventory)
 

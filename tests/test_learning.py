@@ -108,6 +108,32 @@ def test_stay_lengths_beat_the_median_without_seeing_later_stays(spark, data, cu
     assert rows_of(blind, "predicted_seconds") == pytest.approx(expected) and (expected >= 0).all()
 
 
+def test_a_clean_rhythm_is_forecast_even_for_a_block_never_seen(spark):
+    start = utc("2025-03-03")
+    hours = [start + hour * HOUR for hour in range(4 * WEEK // HOUR + 1)]
+    rows = [(block, at, float(9 <= at.hour < 18)) for block in ("1 MAIN ST", " ", "É") for at in hours]
+    rows.append(("NEW", start + 3 * WEEK + 10 * HOUR, 1.0))
+    hourly = spark.createDataFrame(rows, "blockface STRING, hour_start TIMESTAMP, occupancy_rate DOUBLE")
+    result = backtest_forecast(hourly, F.lit(start + 3 * WEEK))
+    assert result.rows == 3 * (WEEK // HOUR) + 1 and result.model < 0.2 * result.baseline
+    assert result.predictions.where("blockface = 'NEW'").first()["forecast_rate"] > 0.7
+
+
+def test_each_space_learns_its_own_stay_length_and_strangers_get_one_too(spark):
+    start, lengths = utc("2025-03-03"), {"short": 60.0, "": 0.5, "unlisted": 3_000.0}
+    arrivals = [(spaceid, start + hour * HOUR, seconds) for spaceid, seconds in lengths.items() for hour in range(200)]
+    arrivals += [("stranger", start + WEEK, 1.0), ("across the cutoff", start, 2 * WEEK.total_seconds())]
+    rows = [(spaceid, at, at + timedelta(seconds=seconds), seconds) for spaceid, at, seconds in arrivals]
+    schema = "spaceid STRING, started_at TIMESTAMP, ended_at TIMESTAMP, stay_seconds DOUBLE"
+    stays = spark.createDataFrame([*rows, ("still parked", start + WEEK, None, None)], schema)
+    inventory = spark.createDataFrame([("short", "1 MAIN ST"), ("", None)], "spaceid STRING, blockface STRING")
+
+    result = backtest_stay_length(stays, inventory, F.lit(start + WEEK))
+    predicted = dict(rows_of(result.predictions, "spaceid", "predicted_seconds"))
+    assert 0.5 < predicted.pop("stranger") < 3_000 and predicted == pytest.approx(lengths, rel=0.1, abs=0.2)
+    assert result.model < 0.1 * result.baseline
+
+
 def test_rhythms_form_four_tight_clusters(hourly):
     result = cluster_rhythms(hourly)
     profiles = np.array([profile for _, profile in rows_of(daily_profiles(hourly))])
@@ -143,6 +169,18 @@ def test_routing_is_accurate_and_blind_to_case_and_later_labels(data):
     assert rows_of(backtest_routing(hidden, cutoff).predictions, *columns) == rows_of(result.predictions, *columns)
 
 
+def test_routing_passes_over_missing_questions_and_labels(spark):
+    # The exchanges are made up for the test.
+    earlier = [("near 12 Elm St", "search_near"), ("on Elm St", "search_street"), (None, "lost"), ("hi", None)] * 3
+    later = [("NEAR 7 Oak Ave 🚗", "search_near"), ("on oak ave", "search_street"), ("", None), (None, "search_near")]
+    dated = [(utc("2025-03-03"), *row) for row in earlier] + [(utc("2025-03-10"), *row) for row in later]
+    schema = "reply_id BIGINT, replied_at TIMESTAMP, question STRING, tool STRING"
+    exchanges = spark.createDataFrame([(number, *row) for number, row in enumerate(dated)], schema)
+    result = backtest_routing(exchanges, F.lit(utc("2025-03-10")))
+    assert (result.rows, result.model, result.baseline) == (3, 1.0, 0.5)
+    assert set(rows_of(result.predictions, "predicted_tool")) == {("search_near",), ("search_street",)}
+
+
 @pytest.mark.parametrize("tool", [None, "none"])
 def test_a_router_with_at_most_one_label_always_gives_it(spark, tool):
     # The exchange is made up for the test.

@@ -7,6 +7,7 @@ import time
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -62,12 +63,15 @@ def test_tables_are_found_again_from_their_files(spark, lake):
     assert rows_of(spark.table(reopened.history)) == rows_of(read_table(spark, lake.history))
 
 
-def test_another_owners_table_can_be_read_but_not_replaced(spark, lake):
+def test_another_owners_table_can_be_read_and_merged_into_but_not_replaced(spark, lake):
     table = lake.table("foreign")
-    spark.range(2).write.saveAsTable(table)
+    spark.range(2).write.format("orc").saveAsTable(table)
     with pytest.raises(ValueError, match="not created by this library"):
         replace_table(spark.range(5), table)
     assert rows_of(read_table(spark, table)) == [(0,), (1,)]
+    for _ in range(2):
+        insert_missing(spark.range(1, 3), table, ["id"])
+    assert rows_of(read_table(spark, table)) == [(0,), (1,), (2,)]
 
 
 @pytest.mark.parametrize("threshold", ["-1", "3k", "10m"])
@@ -108,6 +112,17 @@ def test_compaction_merges_files_and_keeps_rows_and_notes(spark, lake, by_week_o
     assert table_version(spark, lake.history).manifest["origin"] == "test"
 
 
+def test_a_sorted_compaction_gives_each_file_a_range_of_its_own(spark, lake):
+    rows = spark.range(4_000).select(F.greatest(F.col("id") * 37 % 1_000, F.lit(600)).alias("n"), "id")
+    replace_table(rows.withColumn("at", F.lit(MARCH)), lake.history, by_week_of="at")
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        compact_table(spark, lake.history, sort_by=["n"])
+    paths = map(local, spark.table(lake.history).inputFiles())
+    files = sorted(pq.ParquetFile(path).read()["n"].to_pylist() for path in paths)
+    assert [(n,) for file in files for n in file] == rows_of(rows, "n")
+    assert max(map(len, files)) < 2_000
+
+
 @pytest.mark.parametrize("threshold, most_kept", [("-1", 20_001), ("4k", 2_200), ("1m", 2_101)])
 def test_late_keys_spare_the_old_part_of_a_table_from_the_join(spark, threshold, most_kept):
     at = F.when(F.col("id") >= 0, F.timestamp_seconds("id"))
