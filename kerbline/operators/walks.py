@@ -8,8 +8,6 @@ the steps themselves are never listed.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -94,21 +92,17 @@ def _spread_in_tiles(state: DataFrame, step_meters: float) -> DataFrame:
         cos_lat = np.cos(np.radians(lat))
         band_start, band_end = np.searchsorted(lat, lat - band), np.searchsorted(lat, lat + band, side="right")
 
-        queue = [(walk[point], point) for point in np.flatnonzero(tile["_fresh"])]
-        heapq.heapify(queue)
-        while queue:
-            so_far, point = heapq.heappop(queue)
-            if so_far > walk[point]:
-                continue
+        pending = np.where(tile["_fresh"], walk, np.inf)
+        while pending[point := pending.argmin()] < np.inf:
+            pending[point] = np.inf
             near = slice(band_start[point], band_end[point])
             north = np.sin(np.radians(lat[near] - lat[point]) / 2)
             east = np.sin(np.radians(lon[near] - lon[point]) / 2)
             haversine = north**2 + cos_lat[point] * cos_lat[near] * east**2
             step = 2 * EARTH_RADIUS_METERS * np.arcsin(np.minimum(np.sqrt(haversine), 1.0))
-            for offset in np.flatnonzero((step <= step_meters) & (so_far + step < walk[near])):
-                neighbour = near.start + offset
-                walk[neighbour], goal[neighbour] = so_far + step[offset], goal[point]
-                heapq.heappush(queue, (walk[neighbour], neighbour))
+            shorter = (step <= step_meters) & (walk[point] + step < walk[near])
+            walk[near][shorter] = pending[near][shorter] = walk[point] + step[shorter]
+            goal[near][shorter] = goal[point]
         return tile.assign(walk_meters=walk, goal=goal)
 
     return state.groupBy(*_GROUP).applyInPandas(spread, state.schema)

@@ -12,7 +12,7 @@ from kerbline.functions.columns import ascending
 from kerbline.functions.geo import EARTH_RADIUS_METERS, distance_meters
 from kerbline.functions.text import text_or
 from kerbline.operators.grid import SLACK_METERS
-from kerbline.operators.proximity import ORIGIN, TARGET, radius_join
+from kerbline.operators.proximity import ORIGIN, TARGET, nearest_candidates, radius_join
 from kerbline.operators.ranking import top_per_group, top_ranked
 from kerbline.operators.skew import lookup, spread_join
 from kerbline.search.geocoding import geocode, locate
@@ -92,17 +92,20 @@ def stale_answers(resolved: DataFrame, history_spots: DataFrame) -> DataFrame:
     return lookup(resolved.select("request_id", *SEARCH), tallies, SEARCH, "inner").drop(*SEARCH)
 
 
-def leading_per_point(spots: DataFrame, most: int) -> DataFrame:
-    """Of spots that share a point and status, only the ``most`` smallest ids can be among the nearest."""
-    return top_per_group(spots, [*TARGET, "status"], ascending("spaceid"), most).drop("rank")
+def candidate_spots(requests: DataFrame, spots: DataFrame, wanted: Column, most: int) -> DataFrame:
+    """Pair each distinct search with spots in its status and radius, among them its ``wanted`` nearest.
+
+    No search wants over ``most``, so of the spots that share a point only that many smallest ids matter.
+    """
+    leading = top_per_group(spots, [*TARGET, "status"], ascending("spaceid"), most).drop("rank")
+    return nearest_candidates(requests.select(*SEARCH).distinct(), leading, F.col("radius_meters"), wanted, ["status"])
 
 
 def _nearest_spots(resolved: DataFrame, spots: DataFrame) -> DataFrame:
     """The ranked answer of each distinct search, so that a popular address is searched only once."""
     wanted = resolved.where(F.col("error").isNull() & (F.col("max_results") > 0))
     most = largest_limit(wanted)
-    searches = wanted.select(*SEARCH).distinct()
-    candidates = radius_join(searches, leading_per_point(spots, most), "radius_meters", on=["status"])
+    candidates = candidate_spots(wanted, spots, F.col("max_results"), most)
     return rank_spots(candidates, SEARCH, ascending("distance_meters", "spaceid"), most)
 
 

@@ -11,7 +11,7 @@ from kerbline.operators.proximity import TARGET, radius_join
 from kerbline.operators.ranking import top_per_group
 from kerbline.operators.skew import lookup
 from kerbline.schemas import VACANT
-from kerbline.search.near import SEARCH, leading_per_point
+from kerbline.search.near import SEARCH, candidate_spots
 from kerbline.search.spots import largest_limit
 from kerbline.sources.scratch import materialize
 
@@ -81,7 +81,6 @@ def _shortlists(requests: DataFrame, spaces: DataFrame, most: int) -> DataFrame:
     """Each distinct search's nearest spaces. ``is_last`` marks the end of a list that may have been cut."""
     longest = _SHORTLIST_BASE + _SHORTLIST_PER_RESULT * most
     length = _SHORTLIST_BASE + _SHORTLIST_PER_RESULT * F.col("max_results").cast("long")
-    searches = requests.select(*SEARCH).distinct()
-    candidates = radius_join(searches, leading_per_point(spaces, longest), "radius_meters", on=["status"])
+    candidates = candidate_spots(requests, spaces, length, longest)
     nearest = top_per_group(candidates.drop(*TARGET), SEARCH, ascending("distance_meters", "spaceid"), longest)
     return nearest.where(F.col("rank") <= length).withColumn("is_last", F.col("rank") == length)

@@ -6,12 +6,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.analytics.queries import walk_to_vacancy
 from kerbline.dataset import Dataset
 from kerbline.functions.geo import is_valid_point
 from kerbline.operators.neighbourhoods import chain_points, neighbour_weights
-from kerbline.operators.proximity import nearest_join, radius_join
+from kerbline.operators.proximity import nearest_candidates, nearest_join, radius_join
 from kerbline.operators.walks import shortest_walks
 from tests.comparison import great_circle, rows_of
 
@@ -63,6 +64,23 @@ def test_radius_join_finds_each_pair_once(spark):
     ]
 
 
+def test_candidates_hold_the_nearest_targets_and_few_others(spark):
+    random, targets = Random(0), scatter(8, per_site=40)
+    origins = [(*point, random.choice([-1, 0, 60, 5_000]), random.choice([1, 5])) for point in scatter(9) + targets[:9]]
+    rows = [(*origin, number) for number, origin in enumerate(origins)]
+    frame = spark.createDataFrame(rows, "lat DOUBLE, lon DOUBLE, radius INT, wanted INT, origin INT")
+    pairs = nearest_candidates(frame, targets_frame(spark, targets + INVALID), F.col("radius"), F.col("wanted"))
+
+    in_radius, nearest = set(), set()
+    for lat, lon, radius, wanted, origin in rows:
+        ranked = sorted((great_circle((lat, lon), point), target) for target, point in enumerate(targets))
+        reached = [(origin, target) for meters, target in ranked if meters <= radius]
+        in_radius.update(reached)
+        nearest.update(reached[:wanted])
+    found = rows_of(pairs, "origin", "target")
+    assert nearest <= set(found) <= in_radius and len(set(found)) == len(found) < len(in_radius) / 3
+
+
 @pytest.mark.parametrize("radius", [None, 10])
 def test_nearest_join_takes_the_smallest_id_at_the_least_distance(spark, radius):
     targets = scatter(3) * 2
