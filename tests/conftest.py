@@ -17,10 +17,10 @@ from tests.untidy_city import write_empty_city, write_untidy_city
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        # Queries on so few rows end before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
+        # Lets the many sessions of the tests share their compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
