@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from kerbline import schemas
 from kerbline.model import events
 from kerbline.model.inventory import clean_inventory, enrich, listed_spaces
+from kerbline.operators.sizes import fits_broadcast
 from kerbline.operators.skew import is_hot_key, lookup
 from kerbline.operators.timeline import Timeline
+from kerbline.sources.scratch import materialize
 
 TABLES = {
     "sensor_events": schemas.SENSOR_EVENTS,
@@ -61,12 +63,16 @@ class Dataset:
     def inventory(self, snapshot: str = "meter_inventory") -> DataFrame:
         return listed_spaces(clean_inventory(self.table(snapshot)))
 
+    def spaces_where(self, condition: Column) -> DataFrame:
+        """A part of the inventory. Of a large one it is written out, so that its true size can allow a broadcast."""
+        spaces = self.inventory().where(condition)
+        return spaces if fits_broadcast(spaces) else materialize(spaces)
+
     def enriched(self, spaces: Column | None = None) -> DataFrame:
         """The history with labels and coordinates, optionally for the inventory rows meeting ``spaces`` only."""
-        if spaces is None:
-            return enrich(self.history(), self.inventory(), self.is_hot_space())
-        inventory = self.inventory().where(spaces)
-        return enrich(events.occupancy_history(self.reports(of_spaces=inventory)), inventory)
+        inventory = self.inventory() if spaces is None else self.spaces_where(spaces)
+        history = events.occupancy_history(self.reports(of_spaces=None if spaces is None else inventory))
+        return enrich(history, inventory, None if fits_broadcast(inventory) else self.is_hot_space())
 
     def newest_landing(self) -> Column:
         """The export's own clock: when its last batch landed."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,12 @@ def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     return hot_key_tests([rows], keys)[0]
 
 
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each ordinary key into one partition and deal the hot ones out, before writing a folder per key."""
+    width = shuffle_width(rows)
+    return rows.repartition(width, *keys, _one_of(F.when(is_hot_key(rows, keys), width).otherwise(1), rows))
+
+
 def split_hot(rows: DataFrame, keys: Sequence[str], hot: Column) -> tuple[DataFrame, DataFrame]:
     """Separate the ordinary keys, each gathered in one partition, from the hot ones, left where they are."""
     return rows.where(~hot).repartition(*keys), rows.where(hot)
@@ -74,29 +81,33 @@ def lookup(
     if has_small_inputs(facts) or fits_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
     hot = is_hot_key(facts, keys) if hot is None else hot
-    scattered = _salted(facts, scatter=hot, copy=F.lit(False))
-    copied = _salted(dimension, scatter=F.lit(False), copy=hot)
+    parts = F.when(hot, shuffle_width(facts)).otherwise(1)
+    scattered = facts.withColumn(_SALT, _one_of(parts, facts))
+    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
     return scattered.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Many-to-many inner join in which a key may dominate either side.
+    """Many-to-many inner join in which a key may dominate either side, or both.
 
-    A hot key's rows are scattered on the side that it dominates and copied on the other. The work of
-    such a join follows its output rather than its input, so it always runs at the full shuffle width
-    and neither side is broadcast.
+    A hot key's rows are cut into parts on each side that it dominates, and every two parts meet once.
+    The work of such a join follows its output rather than its input, so it always runs at the full
+    shuffle width and neither side is broadcast.
     """
-    hot_left, hot_right = hot_key_tests([left, right], keys)
-    only_right = hot_right & ~hot_left
-    salted_keys, width = [*keys, _SALT], shuffle_width(left)
-    left = _salted(left, scatter=hot_left, copy=only_right).repartition(width, *salted_keys)
-    right = _salted(right, scatter=only_right, copy=hot_left).repartition(width, *salted_keys)
-    return left.join(right.hint("merge"), salted_keys).drop(_SALT)
-
-
-def _salted(rows: DataFrame, scatter: Column, copy: Column) -> DataFrame:
-    """The salt is a hash of the row, so a task that is run again sends each row to the same place."""
-    width = shuffle_width(rows)
-    own = F.when(scatter, F.pmod(F.xxhash64(*rows.columns), width).cast("int")).otherwise(0)
-    salts = F.when(copy, F.sequence(F.lit(0), F.lit(width - 1))).otherwise(F.array(own))
-    return rows.withColumn(_SALT, F.explode(salts))
+    width, (hot_left, hot_right) = shuffle_width(left), hot_key_tests([left, right], keys)
+    left_parts, right_parts = (
+        F.when(hot_left & hot_right, 2 * math.isqrt(width)).when(hot, width).otherwise(1)
+        for hot in (hot_left, hot_right)
+    )
+    # The salts form a table with a row for each left part and a column for each right part.
+    row_start, last = _one_of(left_parts, left) * right_parts, left_parts * right_parts - 1
+    row = F.sequence(row_start, row_start + right_parts - 1)
+    column = F.sequence(_one_of(right_parts, right), last, right_parts)
+    left = left.withColumn(_SALT, F.explode(row)).repartition(width, *keys, _SALT)
+    right = right.withColumn(_SALT, F.explode(column)).repartition(width, *keys, _SALT)
+    return left.join(right.hint("merge"), [*keys, _SALT]).drop(_SALT)
+
+
+def _one_of(parts: Column, rows: DataFrame) -> Column:
+    """The part is a hash of the row, so a task that is run again sends each row to the same place."""
+    return F.when(parts > 1, F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).otherwise(0)

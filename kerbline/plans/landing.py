@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import batch_stamp
+from kerbline.operators.skew import gather
 from kerbline.sources.feed import parse_response, was_answered
 from kerbline.sources.raw_events import BATCH_PREFIX
 from kerbline.sources.scratch import materialize, scratch_scope
@@ -58,7 +59,7 @@ def land_polls(polls: DataFrame, folder: str) -> LandingReport:
             landed = _landed_responses(spark, folder, commonprefix([first, last]))
             if landed is not None:
                 responses = responses.exceptAll(landed.where(F.col("batch").between(first, last)))
-            appender(responses.hint("rebalance", "batch")).partitionBy("batch").text(folder)
+            appender(gather(responses, ["batch"])).partitionBy("batch").text(folder)
     return report
 
 

@@ -69,7 +69,7 @@ def nearest_vacant_to_point(
 ) -> DataFrame:
     """The nearest spaces that are vacant now around a map position."""
     data = Dataset(spark, folder)
-    nearby = data.inventory().where(near.is_within(*point, radius_meters))
+    nearby = data.spaces_where(near.is_within(*point, radius_meters))
     spaces = current_state(data.reports(of_spaces=nearby)).join(nearby, "spaceid")
     return near.search_near_point(spaces, *point, limit=limit, radius_meters=radius_meters).drop("status")
 

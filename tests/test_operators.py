@@ -67,8 +67,9 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, facts, dimension):
         assert largest_share(lookup(facts, dimension, ["key"])) < 1 / 5
 
 
-def test_spread_join_keeps_every_pair_whichever_side_is_hot(spark, facts):
-    other = spark.createDataFrame([("k1", n) for n in range(50)] + [("hot", 1), ("hot", 1)], "key STRING, m INT")
+@pytest.mark.parametrize("other_hot", ["k1", "hot"])
+def test_spread_join_keeps_every_pair_whichever_side_is_hot(spark, facts, other_hot):
+    other = spark.createDataFrame([(other_hot, n) for n in range(50)] + [("hot", 1), ("hot", 1)], "key STRING, m INT")
     assert rows_of(spread_join(facts, other, ["key"])) == rows_of(facts.join(other, "key"))
 
 

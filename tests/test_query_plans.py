@@ -7,6 +7,7 @@ import re
 import pytest
 
 from kerbline.dataset import Dataset
+from kerbline.operators.skew import spread_join
 from kerbline.plans.enrichment import store_enriched
 from kerbline.plans.history import merge_events
 from kerbline.reports import REPORTS
@@ -46,6 +47,12 @@ def test_repeats_are_dropped_before_the_only_shuffle(data, plan_of):
         assert re.search(r"WindowGroupLimit .* 1, Partial", before_shuffle)
 
 
+@pytest.mark.parametrize("left_key", ["id", "greatest(id, 500)"])
+def test_a_spread_join_shuffles_each_side_once_with_or_without_a_hot_key(spark, plan_of, as_if_large, left_key):
+    left, right = spark.range(1_000).selectExpr(f"{left_key} AS key", "id"), spark.range(1_000).toDF("key")
+    assert plan_of(spread_join(left, right, ["key"])).count("Exchange") == 2
+
+
 def test_stays_of_ordinary_sensors_take_one_shuffle_and_one_parse(spark, data, plan_of):
     plan = plan_of(REPORTS["parking_stays"](spark, data.folder))
     assert (plan.count("Exchange"), plan.count("RLIKE")) == (1, 1)
