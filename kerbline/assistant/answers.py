@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.assistant.arguments import ARGUMENTS, with_arguments
-from kerbline.assistant.mentions import SEARCH_NEAR, SEARCH_STREET, find_mentions, known_names
+from kerbline.assistant.mentions import SEARCH_NEAR, SEARCH_STREET, known_names, with_mentions
 from kerbline.functions.json_text import to_document
 from kerbline.learning.routing import Router
 from kerbline.operators.skew import lookup
@@ -33,8 +33,7 @@ def answer_questions(
     """
     places = materialize(places)
     asked = materialize(questions.select("question").dropna().distinct())
-    mentions = find_mentions(asked, known_names(local_places(places), inventory))
-    understood = with_arguments(router.route(asked).join(mentions, "question", "left"))
+    understood = with_arguments(router.route(with_mentions(asked, known_names(local_places(places), inventory))))
     understood = understood.withColumn("tool", F.coalesce("tool", "predicted_tool")).select("question", *_CALL)
     understood = materialize(understood)
     found = _run_searches(understood.select(*_CALL).dropna().distinct(), places, spots)

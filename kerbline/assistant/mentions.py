@@ -36,24 +36,26 @@ def known_names(places: DataFrame, inventory: DataFrame) -> DataFrame:
     return materialize(first_per_key(named, ["name"], "shortened", "tool", "location").drop("shortened"))
 
 
-def find_mentions(questions: DataFrame, names: DataFrame) -> DataFrame:
-    """The ``tool`` and ``location`` of the longest known name in each distinct ``question`` that has one.
+def with_mentions(questions: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the ``tool`` and ``location`` of the longest known name in each distinct ``question``, or nulls.
 
     Every run of words is looked up as it stands. Where that finds no address, the runs that start with
     a house number or end with a street type are also matched with a typo or two.
     """
     is_known, is_address_like = F.col("tool").isNotNull(), F.col("name").rlike(rf"^\d+ |{_STREET_TYPE}")
-    phrases = materialize(lookup(_phrases(questions, names), names, ["name"]).where(is_known | is_address_like))
+    # A digest stands in for the question, which would otherwise be copied once for each of its words.
+    keyed = questions.withColumn("_key", F.sha2("question", 256))
+    phrases = materialize(lookup(_phrases(keyed, names), names, ["name"]).where(is_known | is_address_like))
     exact = phrases.where(is_known).withColumn("edits", F.lit(0))
-    unknown = phrases.where(~is_known).select("question", F.col("name").alias("typed"))
-    doubtful = materialize(unknown.join(exact.where(F.col("tool") == SEARCH_NEAR), "question", "left_anti"))
+    unknown = phrases.where(~is_known).select("_key", F.col("name").alias("typed"))
+    doubtful = materialize(unknown.join(exact.where(F.col("tool") == SEARCH_NEAR), "_key", "left_anti"))
 
     misspelled = edit_distance_join(doubtful.select("typed").distinct(), names.select("name").toDF("known"))
     forgiven = misspelled.where(F.col("edits") * _CHARACTERS_PER_EDIT <= F.length("typed"))
     mended = lookup(doubtful, forgiven.withColumnRenamed("known", "name").join(names, "name"), ["typed"], "inner")
     mentions = exact.unionByName(mended.drop("typed"))
-    best = first_per_key(mentions, ["question"], 2 * F.col("edits") - F.length("name"), "tool", "location")
-    return best.select("question", "tool", "location")
+    best = first_per_key(mentions, ["_key"], 2 * F.col("edits") - F.length("name"), "tool", "location")
+    return keyed.join(best, "_key", "left").drop("_key")
 
 
 def _words(text: ColumnOrName) -> Column:
@@ -70,5 +72,5 @@ def _phrases(questions: DataFrame, names: DataFrame) -> DataFrame:
         .withColumn("length", F.explode(F.lit(word_counts).cast("array<int>")))
         .where(length <= F.size(words))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words) - length + 1)))
-        .select("question", F.array_join(F.slice(words, "start", length), " ").alias("name"))
+        .select("_key", F.array_join(F.slice(words, "start", length), " ").alias("name"))
     )

@@ -54,6 +54,7 @@ def test_each_question_gets_its_search_and_a_reply(spark):
         "Parking near 120 N Halverton Ave? 🚗": ("search_near", ["near", "far"]),
         "near 120 n halvertn ave, within 100 m": ("search_near", ["near"]),
         "what is taken around 120 N Halverton": ("search_near", ["taken"]),
+        "floor 3 is full, " * 2_000 + "so near 120 N Halverton Ave": ("search_near", ["near", "far"]),
         "1 spot on Halverton please": ("search_street", ["far"]),
         "anything free on o'día way": ("search_street", []),
         "parking near 99 Nowhere St": ("search_near", []),
