@@ -18,7 +18,7 @@ from kerbline.llm.support.texts import Columns, map_batches, sliced
 # Token ids travel as little-endian unsigned 32-bit integers in a binary column.
 ID_TYPE, ID_BYTES = "<u4", 4
 
-_STREAM = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
+STREAM = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 
 
 def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -45,7 +45,7 @@ def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     order = ["doc_id", "tiebreak"]
     in_order = texts.withColumn("tiebreak", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = map_batches(in_order, _STREAM, encode).withColumn("part", F.spark_partition_id())
+    encoded = map_batches(in_order, STREAM, encode).withColumn("part", F.spark_partition_id())
     return made_global(store(encoded), "start", F.col("n_tokens")).drop("total")
 
 

@@ -6,15 +6,25 @@ source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, t
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.llm.decontamination import find_leaks
+from kerbline.llm.language_model import score_documents
+from kerbline.llm.near_duplicates import duplicate_components
 from kerbline.llm.packing import cut_pieces, token_stream
 from kerbline.llm.quality import fit_log_ratios, judge_quality
+from kerbline.llm.repeated_spans import remove_repeats
 from kerbline.llm.sharding import assign_shards
 from kerbline.llm.support.pretokens import tokenizer_file
 from kerbline.llm.support.storing import store
 from kerbline.llm.token_counts import count_tokens
+from kerbline.llm.token_files import read_token_files, write_token_files
+from kerbline.llm.warc_reader import read_warc, resolve_revisits
+from kerbline.llm.warc_writer import write_warc
+from kerbline.sources.scratch import scratch_folder
 
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
@@ -59,3 +69,45 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a sequence."""
     counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether it holds a passage of the benchmark, and where."""
+    checked = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return checked.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_leaks"), "leaks")
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as entropy-coded token files, and list what reading them back finds for each."""
+    stream = token_stream(read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), BYTE_END_ID)
+    write_token_files(stream, path := scratch_folder(spark))
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model of four fifths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_documents(read_table(spark, folder, "documents"), held_out)
+
+
+def warc_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, and list what reading the archives back finds for each."""
+    write_warc(read_table(spark, folder, "pages"), path := scratch_folder(spark), datetime.now(UTC))
+    records = resolve_revisits(store(read_warc(spark, path).drop("payload")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.8 on shingles of five words."""
+    return duplicate_components(read_table(spark, folder, "documents"))
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur again, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

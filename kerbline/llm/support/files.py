@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm.support.storing import shuffles_freed
 from kerbline.sources.storage import StoragePath
 
+RECORD = pa.schema({"file": pa.string(), "position": pa.int64(), "record": pa.binary()})
+
 _RENAMING_THREADS = 8
 
 
