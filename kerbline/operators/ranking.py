@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import ColumnOrName, ascending
+from kerbline.operators.sizes import scan_tasks
 from kerbline.operators.skew import shuffle_width
 
 # The most rows that the tasks of a global top-k hand to its final merge.
@@ -25,9 +26,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
-    """The first ``limit`` rows. Each task keeps a heap of that size, so nothing is fully sorted."""
+    """The first ``limit`` rows. Each task keeps that many, and if there are many tasks they merge in two levels."""
     limit = max(limit, 0)
-    return rows.coalesce(max(_MERGE_ROWS // max(limit, 1), 1)).orderBy(*order).limit(limit)
+    mergers = max(_MERGE_ROWS // max(limit, 1), 1)
+    if max(scan_tasks(rows), shuffle_width(rows)) > mergers:
+        place_in_task = F.monotonically_increasing_id() % (1 << 33)
+        rows = rows.sortWithinPartitions(*order).where(place_in_task < limit).repartition(mergers)
+    return rows.orderBy(*order).limit(limit)
 
 
 def top_ranked(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:

@@ -5,9 +5,14 @@ They only ever choose between plans that give the same result.
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+# Any join but a filtering one, and any generator but one over an array of fixed length.
+_MULTIPLYING_STEP = re.compile(r"\bJoin (?!LeftSemi|LeftAnti)|\bGenerate (?!\w+\(array\()")
+
 
 def broadcast_threshold(rows: DataFrame) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
@@ -19,10 +24,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= broadcast_threshold(rows)
 
 
-def has_small_inputs(rows: DataFrame) -> bool:
-    """Whether each table behind ``rows`` is within the broadcast threshold, and so too small for skew to matter."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are too few for skew to matter: their tables are small, and no step may multiply them."""
+    if largest_input_bytes(rows) > broadcast_threshold(rows):
+        return False
+    return not _MULTIPLYING_STEP.search(rows._jdf.queryExecution().analyzed().toString())
+
+
+def is_known_empty(rows: DataFrame) -> bool:
+    """Whether the optimizer can tell without running anything that there are no rows."""
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) == 0
+
+
+def largest_input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(_bytes(inputs.apply(position)) for position in range(inputs.size())) <= broadcast_threshold(rows)
+    return max(_bytes(inputs.apply(position)) for position in range(inputs.size()))
+
+
+def scan_tasks(rows: DataFrame) -> int:
+    """About how many tasks read the largest table behind ``rows``."""
+    return largest_input_bytes(rows) // rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def _bytes(plan: JavaObject) -> int:

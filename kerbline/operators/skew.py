@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.frequent import frequent_items
-from kerbline.operators.sizes import fits_broadcast, has_small_inputs
+from kerbline.operators.sizes import fits_broadcast, is_small
 
-MAX_HOT_KEYS = 2_000
+# Enough for half a partition at a shuffle width of 50,000, and the most that the sketch can be asked for.
+MAX_HOT_KEYS = 100_000
 
-_SALT = "_salt"
+_SALT, _TASK = "_salt", "_task"
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -32,8 +33,6 @@ def hot_key_tests(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[Colu
     ``MAX_HOT_KEYS`` hashes per frame come back. Callers only use the answer to route rows, so a
     misjudged key costs time and never changes a result.
     """
-    if all(map(has_small_inputs, frames)):
-        return [F.lit(False)] * len(frames)
     most = min(2 * shuffle_width(frames[0]), MAX_HOT_KEYS)
     key_hash = F.xxhash64(*keys)
     frequent = frequent_items([frame.select(key_hash) for frame in frames], most)
@@ -44,7 +43,7 @@ def hot_key_tests(frames: Sequence[DataFrame], keys: Sequence[str]) -> list[Colu
 
 def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A condition that holds for the keys too frequent in ``rows`` to be left to one task."""
-    return hot_key_tests([rows], keys)[0]
+    return F.lit(False) if is_small(rows) else hot_key_tests([rows], keys)[0]
 
 
 def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +77,7 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Passing ``hot`` saves the pass
     over the facts that would find their hot keys.
     """
-    if has_small_inputs(facts) or fits_broadcast(dimension):
+    if fits_broadcast(dimension) or is_small(facts):
         return facts.join(dimension, list(keys), how)
     hot = is_hot_key(facts, keys) if hot is None else hot
     parts = F.when(hot, shuffle_width(facts)).otherwise(1)
@@ -91,8 +90,8 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     """Many-to-many inner join in which a key may dominate either side, or both.
 
     A hot key's rows are cut into parts on each side that it dominates, and every two parts meet once.
-    The work of such a join follows its output rather than its input, so it always runs at the full
-    shuffle width and neither side is broadcast.
+    The work of such a join follows its output rather than its input, so however small its sides are,
+    hot keys are sought, it runs at the full shuffle width, and neither side is broadcast.
     """
     width, (hot_left, hot_right) = shuffle_width(left), hot_key_tests([left, right], keys)
     left_parts, right_parts = (
@@ -103,9 +102,13 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     row_start, last = _one_of(left_parts, left) * right_parts, left_parts * right_parts - 1
     row = F.sequence(row_start, row_start + right_parts - 1)
     column = F.sequence(_one_of(right_parts, right), last, right_parts)
-    left = left.withColumn(_SALT, F.explode(row)).repartition(width, *keys, _SALT)
-    right = right.withColumn(_SALT, F.explode(column)).repartition(width, *keys, _SALT)
-    return left.join(right.hint("merge"), [*keys, _SALT]).drop(_SALT)
+
+    def dealt(rows: DataFrame, salts: Column) -> DataFrame:
+        """A key's salts go to consecutive tasks. Hashing them would leave a third of the tasks without any."""
+        task = F.pmod(F.pmod(F.xxhash64(*keys), width) + F.col(_SALT), width).cast("int")
+        return rows.withColumn(_SALT, F.explode(salts)).withColumn(_TASK, task).repartitionById(width, _TASK)
+
+    return dealt(left, row).join(dealt(right, column).hint("merge"), [*keys, _SALT, _TASK]).drop(_SALT, _TASK)
 
 
 def _one_of(parts: Column, rows: DataFrame) -> Column:

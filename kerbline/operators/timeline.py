@@ -1,7 +1,8 @@
 """Operations on each key's rows in time order that never put a hot key into one task.
 
-Ordinary keys are shuffled once and then pass through plain windows. Hot keys are cut into time
-slices that are processed independently; one or two summary rows per slice carry across the cuts.
+Ordinary keys are shuffled once and then pass through plain windows. Hot keys are cut at the quantiles
+of their times, so that even a short burst is spread out. The slices are processed independently, and one or
+two summary rows per slice carry across the cuts.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import ascending
-from kerbline.functions.times import HOUR, period_number
 from kerbline.operators.ranking import first_per_key
+from kerbline.operators.sizes import is_known_empty
 from kerbline.operators.skew import is_hot_key, shuffle_width, split_hot
 
 Aggregate = Callable[[str], Column]
@@ -22,6 +23,9 @@ Aggregate = Callable[[str], Column]
 _SLICE = "_slice"
 _INSIDE = "_inside"
 
+# Several slices for each task even out the luck of hashing them.
+_SLICES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -32,19 +36,19 @@ class Timeline:
     key: str
     time: str
     is_hot: Column
-    slice_seconds: int = HOUR
+    cuts: Sequence[int]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, time: str, hot: Column | None = None) -> Timeline:
         """Split ``rows`` by the condition ``hot``, which by default comes from a pass over their keys."""
         hot = is_hot_key(rows, [key]) if hot is None else hot
-        return cls(*split_hot(rows, [key], hot), key, time, hot)
+        ordinary_rows, hot_rows = split_hot(rows, [key], hot)
+        return cls(ordinary_rows, hot_rows, key, time, hot, _quantiles(hot_rows, time))
 
     @classmethod
-    def single(cls, rows: DataFrame, time: str, slice_seconds: int) -> Timeline:
+    def single(cls, rows: DataFrame, time: str) -> Timeline:
         """One sequence through all of ``rows``."""
-        keyed = rows.withColumn("_all", F.col(time).isNotNull())
-        return cls(keyed.limit(0), keyed, "_all", time, F.lit(True), slice_seconds)
+        return cls.of(rows.withColumn("_all", F.col(time).isNotNull()), "_all", time)
 
     @property
     def rows(self) -> DataFrame:
@@ -85,6 +89,16 @@ class Timeline:
         hot = self._with_carry(columns, F.sum).withColumns(carried).drop("_carry", _SLICE)
         return replace(self, ordinary=self.ordinary.withColumns(totals()), hot=hot)
 
+    def running_maxima(self, *columns: str) -> Timeline:
+        """Replace each column by its largest value in the key's rows up to and including this instant."""
+
+        def maxima(*within: str) -> dict[str, Column]:
+            return {name: F.max(name).over(self._in_order(*within)) for name in columns}
+
+        carried = {name: F.greatest(largest, F.col("_carry")[name]) for name, largest in maxima(_SLICE).items()}
+        hot = self._with_carry(columns, F.max).withColumns(carried).drop("_carry", _SLICE)
+        return replace(self, ordinary=self.ordinary.withColumns(maxima()), hot=hot)
+
     def fill_forward(self, column: str, *tie_break: Column) -> Timeline:
         """Replace a null in ``column`` by the key's last value before it, in the order of time and ``tie_break``.
 
@@ -148,7 +162,14 @@ class Timeline:
         return self._spread(sliced.withColumn(_INSIDE, F.when(is_inner, F.col(_SLICE))), _INSIDE)
 
     def _sliced(self) -> DataFrame:
-        return self.hot.withColumn(_SLICE, period_number(self.time, self.slice_seconds))
+        """A row's slice is the number of cuts up to its time, which a binary search finds."""
+        cuts, time = F.from_json(F.lit(str(list(self.cuts))), "ARRAY<BIGINT>"), F.unix_micros(self.time)
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= time, passed + step).otherwise(passed)
+
+        steps = F.lit([1 << bit for bit in range(len(self.cuts).bit_length(), -1, -1)])
+        return self.hot.withColumn(_SLICE, F.aggregate(steps, F.lit(0), advance))
 
     def _in_slices(self) -> DataFrame:
         return self._spread(self._sliced(), _SLICE)
@@ -161,6 +182,16 @@ class Timeline:
         return Window.partitionBy(self.key, *within).orderBy(self.time)
 
 
+def _quantiles(rows: DataFrame, time: str) -> list[int]:
+    """Microseconds that cut the rows into slices of about equal size. They route rows and never change a result."""
+    if is_known_empty(rows):
+        return []
+    slices = _SLICES_PER_TASK * shuffle_width(rows)
+    shares = ", ".join(f"{cut / slices}D" for cut in range(1, slices))
+    cuts = rows.agg(F.percentile_approx(F.unix_micros(time), F.expr(f"array({shares})"), 4 * slices)).first()[0]
+    return sorted(set(cuts or []))
+
+
 def as_of_join(
     probes: DataFrame,
     events: DataFrame,
@@ -186,5 +217,6 @@ def as_of_join(
     ordinary_rows = merged(asked.where(~hot), events.where(~hot)).repartition(key)
     hot_rows = merged(asked.where(hot), first_per_key(events.where(hot), [event_time, key], *order))
     smallest_event_last = [F.col("_event").isNull(), *[F.col("_event")[name].desc_nulls_first() for name in order]]
-    filled = Timeline(ordinary_rows, hot_rows, key, "_at", hot).fill_forward("_event", *smallest_event_last).rows
+    cuts = _quantiles(merged(asked.where(hot), events.where(hot)), "_at")
+    filled = Timeline(ordinary_rows, hot_rows, key, "_at", hot, cuts).fill_forward("_event", *smallest_event_last).rows
     return filled.where(F.col("_probe").isNotNull()).select(key, "_probe.*", "_event.*")

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import EARTH_RADIUS_METERS
 from kerbline.operators import grid
 from kerbline.operators.grid import POINT
+from kerbline.operators.ranking import first_per_key
 from kerbline.operators.skew import lookup, shuffle_width
 from kerbline.sources.scratch import materialize
 
@@ -30,25 +31,24 @@ def shortest_walks(points: DataFrame, step_meters: float, tile_points: int = 2_0
     Returns ``lat``, ``lon``, ``walk_meters`` and the ``goal`` reached, for the points that reach one.
     """
     start = F.when(F.col("goal").isNotNull(), 0.0).otherwise(float("inf"))
-    state = _tiled(points.select(*POINT, "goal"), step_meters, tile_points).withColumns(
-        {"walk_meters": start, "_fresh": F.col("goal").isNotNull()}
-    )
+    tiles = _tiled(points.select(*POINT, "goal"), step_meters, tile_points)
+    first = materialize(tiles.withColumns({"walk_meters": start, "_fresh": F.col("goal").isNotNull()}))
 
-    while True:
-        grouped = state.repartition(shuffle_width(state), *_GROUP)
-        marked = grouped.withColumn("_active", F.max("_fresh").over(Window.partitionBy(*_GROUP)))
-        walked = _spread_in_tiles(marked.where("_active").drop("_active"), step_meters)
-        state = materialize(_share_between_tiles(walked.unionByName(marked.where(~F.col("_active")).drop("_active"))))
-        if state.where("_fresh").isEmpty():
-            return state.where(F.col("goal").isNotNull()).select(*POINT, "walk_meters", "goal").distinct()
+    # A sweep stores only the walks that it shortened, and shuffles only the tiles to which one of them is news.
+    known = news = first
+    while not news.where("_fresh").isEmpty():
+        active = news.where("_fresh").select(_GROUP).distinct()
+        found = _spread_in_tiles(known.join(active, _GROUP, "left_semi"), step_meters)
+        news = materialize(_share_between_tiles(found, first.select(*POINT, *_GROUP)))
+        known = known.withColumn("_fresh", F.lit(False)).unionByName(news)
+    return first_per_key(known.where(F.col("goal").isNotNull()), POINT, "walk_meters", "goal")
 
 
-def _share_between_tiles(state: DataFrame) -> DataFrame:
-    """Give all copies of a point its best walk, and mark as fresh those for which that is news."""
-    best = F.min(F.struct("walk_meters", "goal")).over(Window.partitionBy(*POINT))
-    shared = {"_fresh": F.col("_best.walk_meters") < F.col("walk_meters")}
-    shared |= {name: F.col("_best")[name] for name in ("walk_meters", "goal")}
-    return state.withColumn("_best", best).withColumns(shared).drop("_best")
+def _share_between_tiles(found: DataFrame, members: DataFrame) -> DataFrame:
+    """Give all copies of a point its best new walk, which is fresh to each tile but the one that found it."""
+    finds = found.withColumn("_finder", F.struct(*_GROUP))
+    best = materialize(first_per_key(finds, POINT, "walk_meters", "goal", "_finder"))
+    return members.join(best, POINT).withColumn("_fresh", F.col("_finder") != F.struct(*_GROUP)).drop("_finder")
 
 
 def _tiled(points: DataFrame, step_meters: float, tile_points: int) -> DataFrame:
@@ -81,12 +81,12 @@ def _tiled(points: DataFrame, step_meters: float, tile_points: int) -> DataFrame
 
 
 def _spread_in_tiles(state: DataFrame, step_meters: float) -> DataFrame:
-    """Dijkstra's algorithm from each tile's fresh points. Neighbours are sought in a band of latitude."""
+    """The walks that Dijkstra's algorithm shortens from each tile's fresh points, sought in bands of latitude."""
     band = np.degrees((step_meters + grid.SLACK_METERS) / EARTH_RADIUS_METERS)
 
     # A nested function travels with the task, so the executors need no copy of this library.
     def spread(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values(POINT, ignore_index=True)
+        tile = tile.sort_values([*POINT, "walk_meters"]).drop_duplicates(POINT, ignore_index=True)
         lat, lon = tile["lat"].to_numpy(), tile["lon"].to_numpy()
         walk, goal = tile["walk_meters"].to_numpy(copy=True), tile["goal"].to_numpy(copy=True)
         cos_lat = np.cos(np.radians(lat))
@@ -103,6 +103,6 @@ def _spread_in_tiles(state: DataFrame, step_meters: float) -> DataFrame:
             shorter = (step <= step_meters) & (walk[point] + step < walk[near])
             walk[near][shorter] = pending[near][shorter] = walk[point] + step[shorter]
             goal[near][shorter] = goal[point]
-        return tile.assign(walk_meters=walk, goal=goal)
+        return tile.assign(walk_meters=walk, goal=goal)[walk < tile["walk_meters"]]
 
-    return state.groupBy(*_GROUP).applyInPandas(spread, state.schema)
+    return state.repartition(shuffle_width(state), *_GROUP).groupBy(*_GROUP).applyInPandas(spread, state.schema)

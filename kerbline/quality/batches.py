@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import smallest
-from kerbline.functions.times import DAY, HOUR, add_seconds, period_number, period_start, seconds_between
+from kerbline.functions.times import HOUR, add_seconds, period_number, period_start, seconds_between
 from kerbline.model.events import EVENT_KEY, is_timed, parse_reports
 from kerbline.operators.skew import is_hot_key, lookup, per_key
 from kerbline.operators.timeline import Timeline
@@ -77,5 +77,5 @@ def conflicting_reports(raw: DataFrame) -> DataFrame:
 
 def _consecutive(instants: DataFrame, earlier: str, later: str) -> DataFrame:
     """Each of the distinct instants in the column ``earlier`` with the next one, as ``later``."""
-    pairs = Timeline.single(materialize(instants), earlier, slice_seconds=7 * DAY).with_next(**{later: earlier}).rows
+    pairs = Timeline.single(materialize(instants), earlier).with_next(**{later: earlier}).rows
     return materialize(pairs.where(F.col(later).isNotNull()).select(earlier, later))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import statistics
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from itertools import accumulate, product
 from random import Random
@@ -12,11 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import ascending
+from kerbline.operators import ranking
 from kerbline.operators.medians import exact_medians
 from kerbline.operators.ranking import first_per_key, top_per_group, top_ranked
 from kerbline.operators.skew import is_hot_key, lookup, spread_join
 from kerbline.operators.text_joins import edit_distance_join, pattern_join
 from kerbline.operators.timeline import Timeline, as_of_join
+from kerbline.sources.scratch import materialize
 from tests.comparison import in_order, rows_of
 from tests.sessions import changed_settings
 
@@ -33,8 +35,8 @@ def skewed_keys(count: int, seed: int = 0) -> list[str | None]:
 
 
 def largest_share(rows) -> float:
-    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
 
 
 @pytest.fixture
@@ -73,6 +75,20 @@ def test_spread_join_keeps_every_pair_whichever_side_is_hot(spark, facts, other_
     assert rows_of(spread_join(facts, other, ["key"])) == rows_of(facts.join(other, "key"))
 
 
+def test_small_inputs_do_not_keep_a_hot_key_of_a_large_output_in_one_task(spark):
+    asking, spaces = (materialize(spark.range(count).selectExpr("'hot' AS key", "id")) for count in (20_000, 500))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.shuffle.partitions": "8"}):
+        assert largest_share(spread_join(asking, spaces.toDF("key", "space"), ["key"])) < 1.2 / 8
+        exploded = spaces.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(99))))
+        assert exploded.where(is_hot_key(exploded, ["key"])).count() == 500 * 99
+
+
+def test_first_rows_are_the_same_when_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_MERGE_ROWS", 20)
+    rows = spark.range(0, 1_000, numPartitions=9).select((F.col("id") * 37 % 1_000).alias("n"))
+    assert rows_of(top_ranked(rows, ascending("n"), 10), "n") == list(zip(range(10)))
+
+
 def test_first_per_key_keeps_one_whole_row_with_nulls_last(spark):
     rows = [("a", None, 1), ("a", "y", 2), ("a", "x", None), ("a", "x", 9), (None, None, 2), (None, None, 1)]
     first = first_per_key(spark.createDataFrame(rows, "key STRING, label STRING, n INT"), ["key"], "label", "n")
@@ -127,6 +143,18 @@ def test_neighbours_and_totals_carry_across_slices(timeline, series):
     assert rows_of(computed, "key", "at", "n", "before", "after") == in_order(expected)
 
 
+def test_maxima_carry_across_slices(timeline, series):
+    expected = [
+        (key, *row) for key, rows in series.items() for row in zip(dict(rows), accumulate(dict(rows).values(), max))
+    ]
+    assert rows_of(timeline.running_maxima("n").rows, "key", "at", "n") == in_order(expected)
+
+
+def test_a_burst_within_one_second_is_spread_over_the_tasks(spark):
+    burst = spark.range(8_000).select(F.lit("hot").alias("key"), F.timestamp_micros("id").alias("at"))
+    assert largest_share(Timeline.of(burst, "key", "at").with_next(until="at").hot) < 0.5
+
+
 def test_touching_spans_merge_across_slices(timeline, series):
     expected = []
     for key, rows in series.items():
