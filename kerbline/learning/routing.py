@@ -4,49 +4,54 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.learning.holdout import Backtest, score
+from kerbline.operators.ranking import first_per_key
+from kerbline.operators.skew import lookup
 from kerbline.sources.scratch import materialize
 
-_FEATURES = 2**14
-
-# Spark's naive Bayes holds a weight per label and feature, so a free-text label column must not reach it.
-_MAX_TOOLS = 100
+# Every count is raised by the first number, in a vocabulary of the size of the second.
+_SMOOTHING, _VOCABULARY = 0.05, 2**14
 
 
 @dataclass(frozen=True)
 class Router:
-    """Naive Bayes over a question's words and word pairs. ``tools`` lists the labels, most frequent first."""
+    """Naive Bayes over a question's words and word pairs, for any number of labels.
+
+    ``weights`` has a row for each ``tool`` and ``term`` seen together, so the model is applied by a join.
+    A question goes to the likeliest tool that shares a term with it, and to ``fallback`` if none does.
+    """
 
-    tools: list[str]
-    model: NaiveBayesModel | None
+    weights: DataFrame
+    fallback: str | None
 
     @classmethod
     def fit(cls, exchanges: DataFrame) -> Router:
         """Learn from the rows that have both a ``question`` and a ``tool``."""
-        labelled = exchanges.select("question", "tool").dropna()
-        by_frequency = labelled.groupBy("tool").count().orderBy(F.desc("count"), "tool")
-        tools = [row["tool"] for row in by_frequency.take(_MAX_TOOLS + 1)]
-        if len(tools) > _MAX_TOOLS:
-            raise ValueError(f"the exchanges name more than {_MAX_TOOLS} different tools")
-        if len(tools) < 2:
-            return cls(tools, None)
-        label = (F.array_position(F.lit(tools), F.col("tool")) - 1).cast("double")
-        return cls(tools, NaiveBayes(smoothing=0.05).fit(_with_features(labelled).withColumn("label", label)))
+        labelled = _with_terms(exchanges.select("question", "tool").dropna())
+        unseen = F.log(_SMOOTHING / (F.sum(F.size("terms")) + _SMOOTHING * _VOCABULARY))
+        tools = materialize(labelled.groupBy("tool").agg(F.count("*").alias("exchanges"), unseen.alias("unseen")))
+        gain = F.log1p(F.count("*") / _SMOOTHING).alias("gain")
+        gains = labelled.select("tool", F.explode("terms").alias("term")).groupBy("tool", "term").agg(gain)
+        most_frequent = tools.orderBy(F.desc("exchanges"), "tool").first()
+        return cls(materialize(lookup(gains, tools, ["tool"])), most_frequent and most_frequent["tool"])
 
     def route(self, questions: DataFrame) -> DataFrame:
         """Add ``predicted_tool`` to rows with a non-null ``question``, judging by that text alone."""
-        if self.model is None:
-            return questions.withColumn("predicted_tool", self.most_frequent_tool())
-        tool = F.get(F.lit(self.tools), F.col("prediction").cast("int"))
-        return self.model.transform(_with_features(questions)).select(*questions.columns, tool.alias("predicted_tool"))
+        # A digest stands in for the question, which would otherwise be copied once for each of its terms.
+        keyed = questions.withColumn("_key", F.sha2("question", 256))
+        asked = _with_terms(keyed.select("_key", "question").distinct())
+        terms = asked.select("_key", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
+        likelihood = F.max(F.log("exchanges") + F.col("n_terms") * F.col("unseen")) + F.sum("gain")
+        scored = lookup(terms, self.weights, ["term"], "inner").groupBy("_key", F.col("tool").alias("predicted_tool"))
+        best = first_per_key(scored.agg(likelihood.alias("score")), ["_key"], -F.round("score", 6), "predicted_tool")
+        predicted = F.coalesce("predicted_tool", self.most_frequent_tool())
+        return lookup(keyed, best, ["_key"]).select(*questions.columns, predicted.alias("predicted_tool"))
 
     def most_frequent_tool(self) -> Column:
-        return F.lit(self.tools[0] if self.tools else None).cast("string")
+        return F.lit(self.fallback).cast("string")
 
 
 def backtest_routing(exchanges: DataFrame, cutoff: Column) -> Backtest:
@@ -66,11 +71,10 @@ def backtest_routing(exchanges: DataFrame, cutoff: Column) -> Backtest:
     return score(routed, columns, "routing accuracy", model, baseline)
 
 
-def _with_features(questions: DataFrame) -> DataFrame:
+def _with_terms(questions: DataFrame) -> DataFrame:
     """All numbers become one word: that a question holds a house number matters, not which one."""
     folded = F.regexp_replace(F.lower("question"), r"\d+", "0")
     words = F.col("_words")
     pairs = F.transform(words, lambda word, position: F.concat_ws(" ", word, F.get(words, position + 1)))
     termed = questions.withColumn("_words", F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}']+"), 0))
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(termed.withColumn("_terms", F.concat(words, pairs)))
+    return termed.withColumn("terms", F.array_union(words, pairs))

@@ -19,7 +19,7 @@ from kerbline.learning.rhythms import cluster_rhythms, daily_profiles
 from kerbline.learning.routing import Router, backtest_routing
 from kerbline.learning.stay_length import backtest_stay_length
 from kerbline.learning.vacancy import backtest_vacancy
-from kerbline.model.events import is_timed
+from kerbline.model.events import is_timed, report_timeline
 from kerbline.sources.scratch import materialize
 from tests.comparison import rows_of, utc
 
@@ -83,6 +83,18 @@ def test_vacancy_is_predicted_for_every_pair_of_known_hours(spark, untidy_city,
     assert rows_of(predictions.drop("vacancy_probability")) == [pair for pair in pairs if None not in pair]
 
 
+def test_a_vacancy_prediction_ignores_the_last_hour_before_its_target(spark, untidy_city):
+    data, start, turn = Dataset(spark, untidy_city), F.lit(utc("2025-03-09")), utc("2025-03-11")
+    flipped = F.when(F.col("event_timestamp") > turn, "OCCUPIED").otherwise(F.col("occupancystate"))
+
+    def chances(reports) -> dict:
+        predicted = backtest_vacancy(report_timeline(reports), data.inventory(), start).predictions
+        return {row[:2]: row[-1] for row in rows_of(predicted.where(F.col("target_time") <= turn + HOUR))}
+
+    seeing, blind = chances(data.reports()), chances(data.reports().withColumn("occupancystate", flipped))
+    assert len(seeing) > 500 and {key: blind[key] for key in seeing} == pytest.approx(seeing)
+
+
 def test_forecast_beats_block_means_without_seeing_the_week(spark, hourly, cutoff):
     result, start = backtest_forecast(hourly, cutoff), instant(spark, cutoff)
     hours = rows_of(hourly, "blockface", "hour_start", "occupancy_rate")
@@ -186,3 +198,9 @@ def test_a_router_with_at_most_one_label_always_gives_it(spark, tool):
     # The exchange is made up for the test.
     exchanges = spark.createDataFrame([("hi", tool)], "question STRING, tool STRING")
     assert rows_of(Router.fit(exchanges).route(exchanges), "predicted_tool") == [(tool,)]
+
+
+def test_a_router_learns_any_number_of_labels(spark):
+    topics = [first + second for first in "abcdefghij" for second in "klmnopqrstuvwxy"]
+    exchanges = spark.createDataFrame([(f"made-up text on {topic}", topic) for topic in topics], ["question", "tool"])
+    assert rows_of(Router.fit(exchanges).route(exchanges), "tool", "predicted_tool") == list(zip(topics, topics))
