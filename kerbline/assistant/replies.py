@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.defaults import NO_SPOTS_MESSAGE
 from kerbline.functions.columns import evaluated_once
-from kerbline.functions.json_text import json_type, parse_document, strip_code_fence
+from kerbline.functions.json_text import json_type, parse_document, quote_numbers, strip_code_fence
 from kerbline.functions.text import text_or, to_number
 
 # A string field accepts any JSON value, so a reply is never refused for the type of such a field.
@@ -22,7 +22,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     fail the job; it just has nulls in the other columns.
     """
     valid, first = F.col("_reply").isNotNull(), F.col("_first")
-    parsed = _with_reply(replies).withColumn("_first", _parse_spot(F.get("_reply.spots", 0), F.lit(0)))
+    parsed = _with_reply(replies, "insightful_response")
+    parsed = parsed.withColumn("_first", _parse_spot(F.get("_reply.spots", 0), F.lit(0)))
     columns = {
         "valid": valid,
         "message": F.when(valid, text_or("_reply.insightful_response", NO_SPOTS_MESSAGE)),
@@ -36,7 +37,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 def spot_markers(replies: DataFrame) -> DataFrame:
     """One map marker per element of each valid reply's spots, with its ``position`` from 1."""
     kept = [name for name in replies.columns if name != "text"]
-    elements = _with_reply(replies).select(*kept, "_kinds", F.posexplode("_reply.spots").alias("_index", "_element"))
+    parsed = _with_reply(replies, "id", "rate", "address")
+    elements = parsed.select(*kept, "_kinds", F.posexplode("_reply.spots").alias("_index", "_element"))
     return elements.withColumn("_spot", _parse_spot(F.col("_element"), F.col("_index"))).select(
         *kept,
         (F.col("_index") + 1).alias("position"),
@@ -48,18 +50,18 @@ def spot_markers(replies: DataFrame) -> DataFrame:
     )
 
 
-def _with_reply(replies: DataFrame) -> DataFrame:
+def _with_reply(replies: DataFrame, *text_fields: str) -> DataFrame:
     """Add ``_reply``, null unless valid, whose ``spots`` are the elements' JSON texts if they are an array.
 
     As text, a string that holds an object looks like an object. Where one may occur, ``_kinds`` has the
-    elements once more as variants, which keep their type.
+    elements once more as variants, which keep their type. Numbers in ``text_fields`` keep their spelling.
     """
     body = F.col("_body")
     regular = parse_document(body, f"STRUCT<{_MESSAGE}, spots: ARRAY<STRING>>")
     spotless = parse_document(body, f"STRUCT<{_MESSAGE}>").withField("spots", F.lit(None).cast("array<string>"))
     may_quote_object = body.contains('"{') | body.contains('"\\u007')
     return (
-        replies.withColumn("_body", strip_code_fence("text"))
+        replies.withColumn("_body", quote_numbers(strip_code_fence("text"), text_fields))
         .withColumn("_reply", evaluated_once(F.when(body.startswith("{"), F.coalesce(regular, spotless))))
         .withColumn("_kinds", F.when(may_quote_object, F.from_json(body, "spots ARRAY<VARIANT>")["spots"]))
     )

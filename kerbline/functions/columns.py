@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def smallest(*columns: ColumnOrName) -> Column:
     return F.min(F.struct(*fields))
 
 
+def given(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with a costly ``value`` computed once however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def evaluated_once(column: Column) -> Column:
     """Keep a costly expression from being copied into every later filter on its result.
 

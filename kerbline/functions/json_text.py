@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName
+from kerbline.functions.columns import ColumnOrName, given
 from kerbline.functions.text import strip
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The JSON numbers that the parser would respell: those with a fraction or an exponent, and minus zero.
+_INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
+
 
 def parse_document(text: ColumnOrName, schema: str) -> Column:
     """Parse text that is exactly one JSON value of the given type; anything else gives null.
@@ -28,7 +33,7 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
         return F.when(intact & (F.size(values) == 1), values[0])
 
     parsed = F.from_json(sealed, f"parts MAP<STRING, ARRAY<{schema}>>, corrupt STRING", options)
-    return F.transform(F.array(parsed), only_value)[0]
+    return given(parsed, only_value)
 
 
 def parse_object_array(text: ColumnOrName, element: str) -> Column:
@@ -37,15 +42,23 @@ def parse_object_array(text: ColumnOrName, element: str) -> Column:
     return F.get(F.filter(parsed, lambda objects: F.forall(objects, lambda item: item.isNotNull())), 0)
 
 
+def quote_numbers(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """Turn the bare numbers of the named fields into strings, so that ``2.50`` is read as written and not as 2.5.
+
+    A string may stand wherever a number may, so the text stays as valid or invalid as it was.
+    """
+    return F.regexp_replace(text, rf'("(?:{"|".join(fields)})"\s*:\s*)({_INEXACT_NUMBER})(?=\s*[,}}])', '$1"$2"')
+
+
 def json_type(value: ColumnOrName) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    first = F.substring(F.to_json(value), 1, 1)
+    kind = F.left(F.schema_of_variant(value), F.lit(4))
     return (
-        F.when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first != "n", "number")
+        F.when(kind == "STRI", "string")
+        .when(kind == "OBJE", "object")
+        .when(kind == "ARRA", "array")
+        .when(kind == "BOOL", "boolean")
+        .when(kind != "VOID", "number")
         .otherwise("null")
     )
 

@@ -13,6 +13,9 @@ WHITE_SPACE = " \t\r\n"
 
 _DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
+# The replacements, in order, that turn a search pattern into a regular expression.
+_PATTERN_TO_REGEX = [(r"[\p{Punct}&&[^%_]]", r"\\$0"), ("_", "."), ("%+", ")(?>.*?"), ("(?s).+", "(?s)^(?>.*?$0)")]
+
 
 def strip(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -47,13 +50,21 @@ def contains_pattern(text: ColumnOrName, pattern: ColumnOrName) -> Column:
     groups, so a pattern with many of them cannot send the matcher into runaway backtracking.
     """
     text, pattern = as_column(text), as_column(pattern)
-    escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
-    pieces = F.regexp_replace(F.translate(escaped, "_", "."), "%+", ")(?>.*?")
-    regex = F.concat(F.lit("(?s)^(?>.*?"), pieces, F.lit(")"))
+    regex = pattern
+    for old, new in _PATTERN_TO_REGEX:
+        regex = F.regexp_replace(regex, old, new)
     has_wildcard = pattern.contains("%") | pattern.contains("_")
     return F.when(has_wildcard, F.rlike(text, regex)).otherwise(text.contains(pattern))
 
 
+def contains_pattern_sql(text: str, pattern: str) -> str:
+    """:func:`contains_pattern` of two SQL expressions, for the body of a SQL function."""
+    regex = pattern
+    for old, new in _PATTERN_TO_REGEX:
+        regex = f"regexp_replace({regex}, {sql_literal(old)}, {sql_literal(new)})"
+    return f"if({pattern} RLIKE '[%_]', {text} RLIKE {regex}, contains({text}, {pattern}))"
+
+
 def sql_literal(text: str) -> str:
     """Quote text for the DDL statements that take no bound parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

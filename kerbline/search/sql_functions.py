@@ -1,4 +1,4 @@
-"""The three searches as SQL table functions with typed, defaulted arguments.
+"""The searches as SQL table functions with typed, defaulted arguments.
 
 For example ``SELECT * FROM search_near('10 Orvanta Plaza', max_results => 3)``. Arguments are values,
 never SQL text, so a quote in a street name cannot break or alter a call.
@@ -19,7 +19,7 @@ from kerbline.defaults import (
     UNKNOWN_LOCATION,
 )
 from kerbline.functions.geo import EARTH_RADIUS_METERS
-from kerbline.functions.text import sql_literal
+from kerbline.functions.text import contains_pattern_sql, sql_literal
 from kerbline.search.geocoding import best_candidates, local_places
 
 _PLACES_VIEW = "search_near_places"
@@ -44,10 +44,10 @@ def _ranked(matches: str, *order: str) -> str:
     WHERE rank <= max_results"""
 
 
-_ON_STREET = r"""
-SELECT * FROM {enriched}
+_ON_STREET = f"""
+SELECT * FROM {{enriched}}
 WHERE occupancystate = status
-  AND (coalesce(street_name, '') = '' OR upper(blockface) LIKE '%' || replace(upper(street_name), '\\', '\\\\') || '%')
+  AND (coalesce(street_name, '') = '' OR {contains_pattern_sql("upper(blockface)", "upper(street_name)")})
 """
 
 _SEARCH_STREET = f"""
@@ -73,43 +73,57 @@ RETURN SELECT rank, blockface FROM ({_ranked(_LABELS, "blockface")})
 # The origin is joined on bands of latitude as high as the radius: its own and the two next to it.
 _BAND = f"degrees((greatest(radius_meters, 0) + 1D) / {EARTH_RADIUS_METERS}D)"
 
-_IN_RADIUS = rf"""
-SELECT * FROM (
-    SELECT spot.*,
-           2 * {EARTH_RADIUS_METERS}D * asin(least(1D, sqrt(
-               pow(sin(radians(latitude - lat) / 2), 2)
-               + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - lon) / 2), 2)))) AS meters
-    FROM {{enriched}} AS spot
-    JOIN (
-        SELECT lat, lon, step + floor(
-                   coalesce(lat, raise_error(format_string({{unknown}}, coalesce(address, '')))) / {_BAND}) AS band
-        FROM (SELECT min(lat) AS lat, min(lon) AS lon
-              FROM {_PLACES_VIEW}
-              WHERE place = trim(regexp_replace(upper(address), '[ \t\r\n]+', ' ')))
-        LATERAL VIEW explode(array(-1, 0, 1)) steps AS step
-    ) AS origin ON floor(latitude / {_BAND}) = band
-    WHERE occupancystate = status AND abs(latitude) <= 90 AND abs(longitude) <= 180)
-WHERE meters <= radius_meters
+_AROUND_ADDRESS = rf"""
+SELECT spot.*, lat, lon
+FROM {{enriched}} AS spot
+JOIN (
+    SELECT lat, lon, step + floor(
+               coalesce(lat, raise_error(format_string({{unknown}}, coalesce(address, '')))) / {_BAND}) AS band
+    FROM (SELECT min(lat) AS lat, min(lon) AS lon
+          FROM {_PLACES_VIEW}
+          WHERE place = trim(regexp_replace(upper(address), '[ \t\r\n]+', ' ')))
+    LATERAL VIEW explode(array(-1, 0, 1)) steps AS step
+) AS origin ON floor(latitude / {_BAND}) = band
 """
 
-_SEARCH_NEAR = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION search_near(
-    address STRING,
-    status STRING DEFAULT '{DEFAULT_STATUS}',
-    max_results INT DEFAULT {DEFAULT_LIMIT},
-    radius_meters INT DEFAULT {DEFAULT_RADIUS_METERS})
-RETURNS TABLE (rank INT, spaceid STRING, address STRING, lat DOUBLE, lng DOUBLE, distance_meters DOUBLE, status STRING)
-COMMENT 'The nearest spots in a status within a radius of an address'
-RETURN SELECT rank, spaceid, if(blockface <> '', blockface, '{UNKNOWN_LABEL}'), latitude, longitude,
-              round(meters, 1), occupancystate
-FROM ({_ranked(_IN_RADIUS, "meters", "spaceid", "event_timestamp")})
-"""
+_AROUND_POINT = f"SELECT * FROM {{enriched}} WHERE latitude >= lat - {_BAND} AND latitude <= lat + {_BAND}"
+
+
+def _search_near(name: str, origin: str, around: str, comment: str) -> str:
+    in_radius = f"""
+    SELECT * FROM (
+        SELECT *, 2 * {EARTH_RADIUS_METERS}D * asin(least(1D, sqrt(
+            pow(sin(radians(latitude - lat) / 2), 2)
+            + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - lon) / 2), 2)))) AS meters
+        FROM ({around})
+        WHERE occupancystate = status AND abs(latitude) <= 90 AND abs(longitude) <= 180)
+    WHERE meters <= radius_meters"""
+    return f"""
+    CREATE OR REPLACE TEMPORARY FUNCTION {name}(
+        {origin},
+        status STRING DEFAULT '{DEFAULT_STATUS}',
+        max_results INT DEFAULT {DEFAULT_LIMIT},
+        radius_meters INT DEFAULT {DEFAULT_RADIUS_METERS})
+    RETURNS TABLE (
+        rank INT, spaceid STRING, address STRING, lat DOUBLE, lng DOUBLE, distance_meters DOUBLE, status STRING)
+    COMMENT 'The nearest spots in a status within a radius of {comment}'
+    RETURN SELECT rank, spaceid, if(blockface <> '', blockface, '{UNKNOWN_LABEL}'), latitude, longitude,
+                  round(meters, 1), occupancystate
+    FROM ({_ranked(in_radius, "meters", "spaceid", "event_timestamp")})"""
+
+
+_SEARCH_NEAR = _search_near("search_near", "address STRING", _AROUND_ADDRESS, "an address")
+_SEARCH_NEAR_POINT = _search_near("search_near_point", "lat DOUBLE, lon DOUBLE", _AROUND_POINT, "a point")
 
 
 def register_searches(
     spark: SparkSession, enriched_table: str, gazetteer_table: str, suffix: str = CITY_SUFFIX
 ) -> None:
-    """Make ``search_street``, ``list_streets`` and ``search_near`` callable in this session's SQL."""
+    """Make ``search_street``, ``list_streets``, ``search_near`` and ``search_near_point`` callable in SQL.
+
+    A scan can skip data only by what is known when it is planned. ``search_near_point`` therefore reads
+    just its band of latitude, while ``search_near`` learns the band from the gazetteer and filters the scan.
+    """
     local_places(best_candidates(spark.table(gazetteer_table)), suffix).createOrReplaceTempView(_PLACES_VIEW)
-    for definition in (_SEARCH_STREET, _LIST_STREETS, _SEARCH_NEAR):
-        spark.sql(definition.format(enriched=enriched_table, unknown=sql_literal(UNKNOWN_ADDRESS)))
+    for definition in (_SEARCH_STREET, _LIST_STREETS, _SEARCH_NEAR, _SEARCH_NEAR_POINT):
+        spark.sql(definition.replace("{enriched}", enriched_table).replace("{unknown}", sql_literal(UNKNOWN_ADDRESS)))

@@ -81,6 +81,9 @@ def test_a_sql_search_never_sorts_all_matches_in_one_task(spark, data, lake, pla
     few, many = (plan_of(session.sql(f"SELECT * FROM search_street(max_results => {n})")) for n in (5, 50_000))
     assert "TakeOrderedAndProject" in few and "Exchange" not in few
     assert re.search(r"SinglePartition.*rank_in_part#\d+ <= 50000.*Exchange hashpartitioning", many, re.DOTALL)
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    by_point = plan_of(session.sql("SELECT * FROM search_near_point(34, -118)"))
+    assert "GreaterThanOrEqual(latitude" in by_point and "LessThanOrEqual(latitude" in by_point
 
 
 def test_a_small_batch_meets_a_large_history_without_shuffling_it(spark, data, lake, plan_of):
