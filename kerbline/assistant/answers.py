@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from kerbline.assistant.arguments import ARGUMENTS, with_arguments
 from kerbline.assistant.mentions import SEARCH_NEAR, SEARCH_STREET, known_names, with_mentions
+from kerbline.defaults import DEFAULT_LIMIT, DEFAULT_STREET_LIST_LIMIT
 from kerbline.functions.json_text import to_document
 from kerbline.learning.routing import Router
 from kerbline.operators.skew import lookup
 from kerbline.search.geocoding import local_places
 from kerbline.search.near import answer_requests, resolve_requests
+from kerbline.search.spots import largest_limit
 from kerbline.search.street import answer_street_requests, list_streets
 from kerbline.sources.scratch import materialize
 
@@ -33,15 +35,16 @@ def answer_questions(
     """
     places = materialize(places)
     asked = materialize(questions.select("question").dropna().distinct())
-    understood = with_arguments(router.route(with_mentions(asked, known_names(local_places(places), inventory))))
-    understood = understood.withColumn("tool", F.coalesce("tool", "predicted_tool")).select("question", *_CALL)
-    understood = materialize(understood)
+    mentioned = with_mentions(asked, known_names(local_places(places), inventory))
+    routed = mentioned.join(router.route(asked), "question").withColumn("tool", F.coalesce("tool", "predicted_tool"))
+    default_limit = F.when(F.col("tool") == LIST_STREETS, DEFAULT_STREET_LIST_LIMIT).otherwise(DEFAULT_LIMIT)
+    understood = materialize(with_arguments(routed, default_limit).select("question", *_CALL))
     found = _run_searches(understood.select(*_CALL).dropna().distinct(), places, spots)
-    labels = [row["blockface"] for row in list_streets(spots.where(F.col("blockface") != "")).collect()]
 
     calls = lookup(questions, understood, ["question"]).fillna({"tool": NO_TOOL})
+    calls = lookup(calls, _list_streets(understood, spots), ["tool", "max_results"])
     answered = lookup(calls, found, _CALL).withColumn("spots", F.coalesce("spots", F.array()))
-    reply = to_document(F.struct(_message(labels).alias("insightful_response"), "spots"))
+    reply = to_document(F.struct(_message().alias("insightful_response"), "spots"))
     return answered.select(*questions.columns, *_CALL, F.size("spots").alias("spot_count"), reply.alias("reply"))
 
 
@@ -62,7 +65,18 @@ def _run_searches(calls: DataFrame, places: DataFrame, spots: DataFrame) -> Data
     return materialize(found.select("request_id.*", "spots", "nearest"))
 
 
-def _message(street_labels: list[str]) -> Column:
+def _list_streets(calls: DataFrame, spots: DataFrame) -> DataFrame:
+    """For each limit with which the list of streets is asked for, that many labels as the text ``streets``."""
+    limits = calls.where((F.col("tool") == LIST_STREETS) & (F.col("max_results") > 0)).select("tool", "max_results")
+    labelled = spots.where(F.col("blockface") != "")
+    most = max(min(largest_limit(limits), labelled.count()), 1)
+    wanted = limits.distinct().withColumn("rank", F.explode(F.sequence(F.lit(1), F.least("max_results", F.lit(most)))))
+    in_order = F.array_sort(F.collect_list(F.struct("rank", "blockface")))["blockface"]
+    listed = wanted.join(list_streets(labelled, most), "rank").groupBy("tool", "max_results")
+    return materialize(listed.agg(F.array_join(in_order, ", ").alias("streets")))
+
+
+def _message() -> Column:
     tool, count, state = F.col("tool"), F.size("spots"), F.lower("status")
     where = F.concat(F.when(tool == SEARCH_NEAR, "near ").otherwise("on "), F.initcap("location"))
     spaces = F.when(count == 1, "space").otherwise("spaces")
@@ -71,7 +85,8 @@ def _message(street_labels: list[str]) -> Column:
     return (
         F.when(count > 0, F.concat_ws(" ", found, nearest))
         .when(F.col("location").isNotNull(), F.format_string("No space %s is %s right now.", where, state))
-        .when(tool == LIST_STREETS, f"I have sensors on blocks such as these: {', '.join(street_labels)}.")
+        .when(F.col("streets").isNotNull(), F.format_string("I have sensors on blocks such as these: %s.", "streets"))
+        .when(tool == LIST_STREETS, "I have no streets to list.")
         .when(tool.isin(SEARCH_NEAR, SEARCH_STREET), "I could not find that place. Try adding 'St' or 'Ave'.")
         .otherwise("Give me a street or an address and I will look for a vacant space.")
     )

@@ -1,15 +1,22 @@
-"""The state, number of spots and radius that a free-text question asks for, if it says so."""
+"""The state, number of results and radius that a free-text question asks for, if it says so."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.defaults import DEFAULT_LIMIT
+from kerbline.functions.text import WHITE_SPACE
 from kerbline.schemas import OCCUPIED
 from kerbline.search.spots import with_default_arguments
 
 ARGUMENTS = ["status", "max_results", "radius_meters"]
 
+_NUMBER_WORDS = (
+    "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
+    "eighteen nineteen twenty"
+).split()
+
 # Metres per unit of length, by the words that people use for it.
 _UNITS = {
     "m|meters?|metres?": 1.0,
@@ -18,19 +25,48 @@ _UNITS = {
     "mi|miles?": 1_609.344,
 }
 
+_LARGEST = 2**63 - 1
+
+_START, _END, _GAP = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])", f"[{WHITE_SPACE}]+"
+_DIGITS = r"\d{1,3}(?:,\d{3})++|\d+"
+# Neither the decimals of "2.5" nor the end of "twenty-one" is a number of its own.
+_NUMBER = rf"{_START}(?<!\d\.)(?<!ty-)({_DIGITS}|{'|'.join(_NUMBER_WORDS)})"
 _OCCUPIED = r"(?<!not )\b(?:occupied|taken)\b"
 _QUALIFIER = "available|closest|empty|free|nearest|occupied|open|parking|taken|vacant"
-_COUNT = rf"\b(\d{{1,3}}) (?:(?:{_QUALIFIER}) )*+(?:spots?|spaces?|options?)\b"
-_RADIUS = r"\bwithin (\d{1,4}(?:\.\d+)?) ?(?:%s)\b"
 
 
-def with_arguments(questions: DataFrame) -> DataFrame:
-    """Add ``ARGUMENTS`` to rows with a ``question``; those that it does not state take their defaults."""
-    text = F.lower("question")
+def stated_limit() -> Column:
+    """The first number in the ``question`` that counts spots, spaces, streets or blocks, as in "1,200 spots"."""
+    return _whole_number(f"{_NUMBER}{_GAP}(?:spots?|spaces?|streets|blocks){_END}")
+
+
+def stated_radius() -> Column:
+    """The first number of metres that follows "within" in the ``question``."""
+    return _whole_number(f"{_START}within{_GAP}{_NUMBER}{_GAP}(?:m|meters|metres){_END}")
+
 
-    def number(pattern: str) -> Column:
-        return F.regexp_extract(text, pattern, 1).try_cast("double")
+def with_arguments(questions: DataFrame, default_limit: Column | int = DEFAULT_LIMIT) -> DataFrame:
+    """Add ``ARGUMENTS`` to rows with a ``question``; those that it does not state take their defaults.
 
-    radius = F.coalesce(*[number(_RADIUS % words) * meters for words, meters in _UNITS.items()])
-    stated = [F.when(text.rlike(_OCCUPIED), OCCUPIED), number(_COUNT).cast("int"), F.round(radius).cast("int")]
+    Numbers may be of any size. Besides the plain forms, "3 free spots" and other units of length are understood.
+    """
+    described = _whole_number(f"{_NUMBER}{_GAP}(?:(?:{_QUALIFIER}){_GAP})*+(?:spot|space|option|street|block)s?{_END}")
+    length = rf"{_START}within{_GAP}((?:{_DIGITS})(?:\.\d+)?|{'|'.join(_NUMBER_WORDS)})\s*(?:%s){_END}"
+    converted = F.round(F.coalesce(*[_number(length % unit, "double") * meters for unit, meters in _UNITS.items()]))
+    stated = [
+        F.when(F.lower("question").rlike(_OCCUPIED), OCCUPIED),
+        F.coalesce(stated_limit(), described, F.lit(default_limit)),
+        F.coalesce(stated_radius(), converted.try_cast("long"), F.when(converted.isNotNull(), _LARGEST)),
+    ]
     return with_default_arguments(questions.withColumns(dict(zip(ARGUMENTS, stated))))
+
+
+def _number(pattern: str, data_type: str) -> Column:
+    token = F.regexp_extract(F.lower("question"), pattern, 1)
+    spelled = F.nullif(F.find_in_set(token, F.lit(",".join(_NUMBER_WORDS))), F.lit(0))
+    return F.coalesce(F.translate(token, ",", "").try_cast(data_type), spelled)
+
+
+def _whole_number(pattern: str) -> Column:
+    """A number beyond 64 bits counts as the largest within them."""
+    return F.when(F.lower("question").rlike(pattern), F.coalesce(_number(pattern, "long"), F.lit(_LARGEST)))

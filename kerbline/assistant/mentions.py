@@ -45,7 +45,8 @@ def with_mentions(questions: DataFrame, names: DataFrame) -> DataFrame:
     is_known, is_address_like = F.col("tool").isNotNull(), F.col("name").rlike(rf"^\d+ |{_STREET_TYPE}")
     # A digest stands in for the question, which would otherwise be copied once for each of its words.
     keyed = questions.withColumn("_key", F.sha2("question", 256))
-    phrases = materialize(lookup(_phrases(keyed, names), names, ["name"]).where(is_known | is_address_like))
+    phrases = _phrases(keyed, _words("question"), names).select("_key", "name")
+    phrases = materialize(lookup(phrases, names, ["name"]).where(is_known | is_address_like))
     exact = phrases.where(is_known).withColumn("edits", F.lit(0))
     unknown = phrases.where(~is_known).select("_key", F.col("name").alias("typed"))
     doubtful = materialize(unknown.join(exact.where(F.col("tool") == SEARCH_NEAR), "_key", "left_anti"))
@@ -58,19 +59,39 @@ def with_mentions(questions: DataFrame, names: DataFrame) -> DataFrame:
     return keyed.join(best, "_key", "left").drop("_key")
 
 
+def with_named_place(questions: DataFrame, places: DataFrame, register: DataFrame) -> DataFrame:
+    """Add the ``place`` that each ``question`` names in full, word for word, and its ``place_kind``, or nulls.
+
+    The name of most words wins, then the earliest, then an address before a street, then the smallest.
+    """
+
+    def words(text: str) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), lambda word: F.upper(word))
+
+    streets = register.select(street_of("blockface"), F.lit("street"))
+    known = places.select("place", F.lit("address").alias("place_kind")).union(streets)
+    named = known.withColumn("name", F.array_join(words("place"), " ")).where(F.col("name") != "")
+    names = materialize(first_per_key(named, ["name"], "place_kind", "place"))
+    keyed = questions.withColumn("_key", F.sha2("question", 256))
+    phrases = _phrases(keyed.select("_key", "question").distinct(), words("question"), names)
+    found = lookup(phrases, names, ["name"], "inner")
+    best = first_per_key(found, ["_key"], -F.col("length"), F.col("start"), "place", "place_kind")
+    return lookup(keyed, best, ["_key"]).drop("_key")
+
+
 def _words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{N}']+"), 0)
 
 
-def _phrases(questions: DataFrame, names: DataFrame) -> DataFrame:
-    """As ``name``, every run of words in a question that has as many words as some known name."""
+def _phrases(questions: DataFrame, split: Column, names: DataFrame) -> DataFrame:
+    """As ``name``, with its ``start`` and ``length``, every run of a question's words as long as some known name."""
     word_counts = names.agg(F.collect_set(F.size(F.split("name", " ")))).first()[0]
     words, length = F.col("words"), F.col("length")
     return (
         spread_evenly(questions)
-        .withColumn("words", _words("question"))
+        .withColumn("words", split)
         .withColumn("length", F.explode(F.lit(word_counts).cast("array<int>")))
         .where(length <= F.size(words))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words) - length + 1)))
-        .select("_key", F.array_join(F.slice(words, "start", length), " ").alias("name"))
+        .select("_key", "start", "length", F.array_join(F.slice(words, "start", length), " ").alias("name"))
     )

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.assistant.answers import answer_questions
+from kerbline.assistant.arguments import stated_limit, stated_radius
 from kerbline.assistant.grounding import ground_spots
+from kerbline.assistant.mentions import with_named_place
 from kerbline.assistant.replies import parse_replies, spot_markers
 from kerbline.dataset import Dataset
 from kerbline.learning.routing import Router
-from kerbline.search.geocoding import best_candidates
+from kerbline.search.geocoding import best_candidates, local_places
 from kerbline.search.spots import current_spots
 
 
@@ -29,6 +31,15 @@ def reply_spot_grounding(spark: SparkSession, folder: str) -> DataFrame:
     return ground_spots(data.table("chat_replies"), data.table("sensor_events"), data.inventory())
 
 
+def extract_question_arguments(spark: SparkSession, folder: str) -> DataFrame:
+    """The place, result limit and radius that each logged question states in so many words."""
+    data = Dataset(spark, folder)
+    questions = data.table("chat_replies").select("reply_id", "question")
+    places = local_places(best_candidates(data.table("gazetteer")))
+    stated = {"max_results": stated_limit(), "radius_meters": stated_radius()}
+    return with_named_place(questions, places, data.table("meter_inventory")).withColumns(stated).drop("question")
+
+
 def answer_chat_questions(spark: SparkSession, folder: str) -> DataFrame:
     """A fresh reply document for every logged question, from the spaces that are vacant now."""
     data = Dataset(spark, folder)

@@ -31,7 +31,12 @@ def test_stated_arguments_are_read_and_the_others_default(spark):
         "which spaces are TAKEN within 0.5 miles?": ("OCCUPIED", 5, 805),
         "one that is not occupied, within 2 km": ("VACANT", 5, 2_000),
         "anything within a short walk of 500 Main St?": ("VACANT", 5, 500),
-        "closest spot to 12 Elm St, or 99999999999 spaces": ("VACANT", 5, 500),
+        "closest spot to 12 Elm St, or 99999999999 spaces": ("VACANT", 99_999_999_999, 500),
+        "1,200 spots within 10000 m": ("VACANT", 1_200, 10_000),
+        "Three\tspots within 1,500 m, not 7 spots": ("VACANT", 3, 1_500),
+        "sixteen open spaces within two km": ("VACANT", 16, 2_000),
+        f"{'9' * 30} spots within {'9' * 400} miles": ("VACANT", 2**63 - 1, 2**63 - 1),
+        "someone spots 2.5 spaces": ("VACANT", 5, 500),
         "at 12 Elm St spaces are rare": ("VACANT", 5, 500),
     }
     questions = with_arguments(spark.createDataFrame([(question,) for question in expected], "question STRING"))
@@ -59,6 +64,9 @@ def test_each_question_gets_its_search_and_a_reply(spark):
         "anything free on o'día way": ("search_street", []),
         "parking near 99 Nowhere St": ("search_near", []),
         "which streets?": ("list_streets", []),
+        "which 1 streets?": ("list_streets", []),
+        "which 99999999999 streets?": ("list_streets", []),
+        "99999999999 spots within 99999999999 m of 120 N Halverton Ave": ("search_near", ["near", "far"]),
         "hello": ("none", []),
         None: ("none", []),
     }
@@ -73,7 +81,8 @@ def test_each_question_gets_its_search_and_a_reply(spark):
     messages = {question: reply["insightful_response"] for question, reply in replies.items()}
     assert messages["near 120 n halvertn ave, within 100 m"].endswith("Ave. The nearest is 11 m away.")
     assert "could not find" in messages["parking near 99 Nowhere St"]
-    assert "7 O'DÍA WAY" in messages["which streets?"]
+    assert "7 O'DÍA WAY" in messages["which streets?"] == messages["which 99999999999 streets?"]
+    assert messages["which 1 streets?"].endswith("these: 100 N HALVERTON AVE.")
 
 
 def test_answers_to_the_logged_questions_agree_with_the_log(spark, sample):
