@@ -48,17 +48,18 @@ def current_state(reports: DataFrame) -> DataFrame:
     return first_per_key(identified, ["spaceid"], *newest_first(reports)).select(*HISTORY_COLUMNS)
 
 
-def state_at(probes: DataFrame, reports: DataFrame, time: str) -> DataFrame:
+def state_at(probes: DataFrame, reports: DataFrame, time: str, hot: Column | None = None) -> DataFrame:
     """Add the ``event_timestamp`` and ``occupancystate`` that each probed ``spaceid`` had at ``time``.
 
     ``reports`` are raw reports or rows of the history. Both sides are read more than once. If the probes
-    are few, the events of other spaces and those after a space's last probe are not even shuffled.
+    are few, the events of other spaces and those after a space's last probe are not even shuffled. Passing
+    ``hot`` saves the pass over the reports that would find their hot spaces.
     """
+    hot = is_hot_key(probes, ["spaceid"]) | (is_hot_key(reports, ["spaceid"]) if hot is None else hot)
     last_probes, matters = probes.groupBy("spaceid").agg(F.max(time).alias("_last_probe")), is_timed()
     if fits_broadcast(last_probes):
         reports = reports.join(last_probes, "spaceid")
         matters &= F.col("event_timestamp") <= F.col("_last_probe")
-    hot = is_hot_key(probes.select("spaceid").union(reports.select("spaceid")), ["spaceid"])
     events = (parse_reports(reports) if "eventtime" in reports.columns else reports).where(matters)
     return as_of_join(probes, events, "spaceid", time, "event_timestamp", _first_report(events), hot).drop("landed_at")
 

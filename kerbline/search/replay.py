@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import ascending
-from kerbline.model.events import state_at
-from kerbline.operators.proximity import TARGET, radius_join
+from kerbline.model.events import is_timed, parse_reports, state_at
+from kerbline.operators.proximity import TARGET
 from kerbline.operators.ranking import top_per_group
-from kerbline.operators.skew import lookup
+from kerbline.operators.skew import is_hot_key, lookup
 from kerbline.schemas import VACANT
 from kerbline.search.near import SEARCH, candidate_spots
 from kerbline.search.spots import largest_limit
@@ -19,6 +21,9 @@ from kerbline.sources.scratch import materialize
 _SHORTLIST_BASE = 20
 _SHORTLIST_PER_RESULT = 4
 
+# While it lacks results, it looks at ring after ring, each making its list this many times as long.
+_RING_GROWTH = 8
+
 # Requests for the same search at the same time form one *moment*, which is replayed once.
 _MOMENT = [*SEARCH, "requested_at"]
 _PROBE = ["moment", "requested_at", "status", "max_results", "spaceid", "distance_meters"]
@@ -55,32 +60,33 @@ def unmet_demand(resolved: DataFrame, reports: DataFrame, inventory: DataFrame)
 def _spaces_in_status(moments: DataFrame, reports: DataFrame, inventory: DataFrame, most: int) -> DataFrame:
     """For each moment, spaces that were in range and in the wanted status, the nearest among them.
 
-    Most moments fill up from a shortlist; the others are then replayed against everything in their radius.
+    The reports are parsed and stored once. Most moments fill up from the first ring, and none goes on
+    beyond the ring that fills it.
     """
-    statuses = reports.select("spaceid", F.col("occupancystate").alias("status")).distinct()
+    parsed = parse_reports(reports) if "eventtime" in reports.columns else reports
+    events = materialize(parsed.where(is_timed()))
+    hot = is_hot_key(events, ["spaceid"])
+    statuses = events.select("spaceid", F.col("occupancystate").alias("status")).distinct()
     spaces = materialize(statuses.join(inventory.select("spaceid", *TARGET), "spaceid"))
     matches = F.col("occupancystate").eqNullSafe(F.col("status"))
 
-    def with_state(probes: DataFrame) -> DataFrame:
-        return state_at(materialize(probes), reports, "requested_at")
-
-    shortlisted = lookup(moments, _shortlists(moments, spaces, most), SEARCH, "inner").select(*_PROBE, "is_last")
-    seen = materialize(with_state(shortlisted).where(matches | F.col("is_last")))
-    may_lack_results = F.max("is_last") & (F.count_if(matches) < F.max("max_results"))
-    short = seen.groupBy("moment").agg(may_lack_results.alias("is_short")).where("is_short")
-    unsettled = materialize(moments.join(short, "moment", "left_semi"))
-
-    seen = seen.drop("is_last")
-    if not unsettled.isEmpty():
-        in_radius = radius_join(unsettled, spaces, "radius_meters", on=["status"]).select(*_PROBE)
-        seen = seen.join(unsettled, "moment", "left_anti").unionByName(with_state(in_radius))
-    return seen.where(matches)
-
-
-def _shortlists(requests: DataFrame, spaces: DataFrame, most: int) -> DataFrame:
-    """Each distinct search's nearest spaces. ``is_last`` marks the end of a list that may have been cut."""
-    longest = _SHORTLIST_BASE + _SHORTLIST_PER_RESULT * most
-    length = _SHORTLIST_BASE + _SHORTLIST_PER_RESULT * F.col("max_results").cast("long")
+    pending, found = moments.withColumn("lacking", F.col("max_results")), []
+    while not found or not pending.isEmpty():
+        ring = _ring(pending, spaces, most, len(found))
+        probes = materialize(lookup(pending, ring, SEARCH, "inner").select(*_PROBE, "lacking", "is_last"))
+        seen = materialize(state_at(probes, events, "requested_at", hot).where(matches | F.col("is_last")))
+        found.append(seen.where(matches))
+        lacking = F.when(F.max("is_last"), F.max("lacking") - F.count_if(matches)).alias("lacking")
+        unfilled = seen.groupBy("moment").agg(lacking).where(F.col("lacking") > 0)
+        pending = materialize(pending.drop("lacking").join(unfilled, "moment"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _ring(requests: DataFrame, spaces: DataFrame, most: int, number: int) -> DataFrame:
+    """Each distinct search's spaces in one ring. ``is_last`` marks the end of a ring that may not be the outermost."""
+    longest = (_SHORTLIST_BASE + _SHORTLIST_PER_RESULT * most) * _RING_GROWTH**number
+    length = (_SHORTLIST_BASE + _SHORTLIST_PER_RESULT * F.col("max_results").cast("long")) * _RING_GROWTH**number
     candidates = candidate_spots(requests, spaces, length, longest)
     nearest = top_per_group(candidates.drop(*TARGET), SEARCH, ascending("distance_meters", "spaceid"), longest)
-    return nearest.where(F.col("rank") <= length).withColumn("is_last", F.col("rank") == length)
+    in_ring = F.col("rank").between(length / _RING_GROWTH + 1 if number else 1, length)
+    return nearest.where(in_ring).withColumn("is_last", F.col("rank") == length)

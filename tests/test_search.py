@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from kerbline import schemas
 from kerbline.dataset import Dataset
 from kerbline.search import near, replay, street
 from kerbline.search.geocoding import best_candidates
 from kerbline.search.sql_functions import register_searches
 from kerbline.sources.scratch import materialize
-from tests.comparison import rows_of
+from tests.comparison import rows_of, utc
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +70,26 @@ def test_replay_gives_the_same_from_the_history_as_from_raw_reports(data):
     from_raw = replay.nearest_at_request_time(resolved, data.table("sensor_events"), data.inventory())
     from_history = replay.nearest_at_request_time(resolved, materialize(data.history()), data.inventory())
     assert rows_of(from_history) == rows_of(from_raw) != []
+
+
+def test_many_wildcards_do_not_backtrack_in_sql(spark, enriched):
+    for ending, rows in (("Y", 0), ("X", 5)):
+        assert spark.sql("SELECT * FROM search_street(?)", args=["X%" * 40 + ending]).count() == rows
+
+
+def test_a_point_search_is_the_same_in_sql(spark, enriched):
+    by_name = spark.sql("SELECT * FROM search_near_point(34.051, -118.251, max_results => 900)")
+    found = near.search_near_point(enriched, 34.051, -118.251, limit=900)
+    assert rows_of(by_name) == rows_of(found.drop("event_timestamp")) != []
+
+
+def test_a_replay_in_a_full_district_stops_at_the_first_ring_with_a_match(spark, monkeypatch):
+    probes, state_at = [], replay.state_at
+    monkeypatch.setattr(replay, "state_at", lambda asked, *rest: probes.append(asked.count()) or state_at(asked, *rest))
+    spaces = spark.range(3_000).selectExpr("string(id) AS spaceid", "id / 1e5 AS latitude", "0D AS longitude")
+    vacant = spaces.selectExpr("spaceid", "'VACANT' AS occupancystate", "timestamp_seconds(0) AS event_timestamp")
+    history = vacant.union(spaces.where("spaceid != '100'").selectExpr("spaceid", "'OCCUPIED'", "timestamp_seconds(9)"))
+    request = spark.createDataFrame([(1, utc("2025-03-04"), "x", None, 1, 5_000)], schemas.ADDRESS_REQUESTS)
+    resolved = near.resolve_requests(request, spark.sql("SELECT 'X' AS place, 0D AS lat, 0D AS lon"), suffix="")
+    assert rows_of(replay.nearest_at_request_time(resolved, history, spaces), "spaceid") == [("100",)]
+    assert probes == [24, 168]
