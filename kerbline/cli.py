@@ -18,7 +18,7 @@ from kerbline.model.events import current_state, parse_reports
 from kerbline.model.inventory import enrich
 from kerbline.plans import enrichment, history, hourly, landing, retention, serving, state
 from kerbline.plans.lake import Lake
-from kerbline.quality.tables import describe_table, probe_files, validate_table
+from kerbline.quality.tables import describe_table, probe_files, table_summaries, validate_table
 from kerbline.reports import REPORTS
 from kerbline.search import near, street
 from kerbline.search.sql_functions import register_searches
@@ -27,8 +27,8 @@ from kerbline.sources.feed import polled_events
 from kerbline.sources.lease import RunInProgress, exclusive_run
 from kerbline.sources.scratch import scratch_scope
 from kerbline.sources.snapshots import read_snapshot
-from kerbline.sources.tables import compact_table, read_table
-from kerbline.streaming.jobs import STREAM_JOBS, StreamSettings
+from kerbline.sources.tables import compact_table, migrate_tables, read_table
+from kerbline.streaming.jobs import STREAM_JOBS, RejectLogger, StreamSettings
 
 FAILURE = 1
 TRY_AGAIN_LATER = 75
@@ -65,7 +65,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the inventory and enriched tables from the current snapshot."""
     lake = _lake(spark, args)
     with exclusive_run(spark, lake.leases):
-        enrichment.refresh_enriched(spark, args.snapshot or lake.snapshot, lake.history, lake.inventory, lake.enriched)
+        enrichment.refresh_enriched(spark, args.snapshot or lake.snapshot, *lake.roles.values(), args.format)
 
 
 def hourly_run(spark: SparkSession, args: Namespace) -> None:
@@ -82,10 +82,23 @@ def update_state(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Serve the enriched table under another name in the cluster's catalog."""
+    """Serve the enriched table under another name, for every process that opens the root."""
     serving.publish(spark, _lake(spark, args).enriched, args.name)
 
 
+def reopen(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Recover the tables and published names from the root's files, and show what the tables hold."""
+    roles = Lake.reopen(spark, args.root, args.database).roles | ({"serving": args.name} if args.name else {})
+    return table_summaries(spark, roles)
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Move tables to another file format, by default the history, inventory and enriched tables."""
+    lake = Lake.reopen(spark, args.root, args.database)
+    with exclusive_run(spark, lake.leases):
+        migrate_tables(spark, args.tables or list(lake.roles.values()), args.format)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the small files that hourly loads leave in a table, by default the history."""
     lake = _lake(spark, args)
@@ -99,12 +112,22 @@ def expirable(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def expiry_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show each raw batch past retention with the events that only such batches hold. Nothing is deleted."""
+    folder = args.raw or _lake(spark, args).raw_events
+    return retention.expiry_report(spark, folder, args.clock or datetime.now(UTC), args.days)
+
+
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job, for good or until it has caught up, and show its result."""
     job, lake = STREAM_JOBS[args.job], _lake(spark, args)
     settings = StreamSettings(lake, args.job.replace("-", "_"), args.interval, args.source, args.gazetteer)
-    with exclusive_run(spark, lake.leases if job.writes_history else f"{lake.leases}/{settings.name}"):
-        job.start(spark, settings).awaitTermination()
+    spark.streams.addListener(listener := RejectLogger())
+    try:
+        with exclusive_run(spark, lake.leases if job.writes_history else f"{lake.leases}/{settings.name}"):
+            job.start(spark, settings).awaitTermination()
+    finally:
+        spark.streams.removeListener(listener)
     return job.read(spark, settings)
 
 
@@ -121,7 +144,7 @@ def describe(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def probe(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Inspect a table's Parquet files without the catalog."""
+    """Inspect a table's data files without the catalog."""
     return probe_files(spark, args.location)
 
 
@@ -142,7 +165,7 @@ def search_near(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run SQL over the tables, with search_street, list_streets and search_near as table functions."""
+    """Run SQL over the tables, with the searches as table functions."""
     spark.read.parquet(args.gazetteer).createOrReplaceTempView("gazetteer")
     register_searches(spark, _lake(spark, args).enriched, "gazetteer")
     return spark.sql(args.statement)
@@ -181,13 +204,20 @@ def build_parser() -> ArgumentParser:
     command.add_argument("register")
     command.add_argument("--format", choices=["json", "parquet"], default="json")
     add(load_history, lake, aging, table).add_argument("--raw", help="folder or glob, if not the root's own")
-    add(refresh, lake).add_argument("--snapshot", help="snapshot location, if not the root's own")
+    command = add(refresh, lake)
+    command.add_argument("--snapshot", help="snapshot location, if not the root's own")
+    command.add_argument("--format", help="file format of the two tables, such as orc, if not the one they have")
     add(hourly_run, lake)
     add(update_state, lake).add_argument("polls")
     add(publish, lake).add_argument("name")
+    add(reopen, lake, result).add_argument("--name", help="a published name to read through as well")
+    command = add(migrate, lake)
+    command.add_argument("format", help="any file format of Spark's, such as orc")
+    command.add_argument("--tables", nargs="+", help="qualified table names")
     command = add(compact, lake, table)
     command.add_argument("--sort-by", nargs="+", default=[], help="columns that queries filter on, such as latitude")
     add(expirable, lake, aging)
+    add(expiry_report, lake, aging, result).add_argument("--raw", help="landing folder, if not the root's own")
     command = add(stream, lake, result)
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("--interval", help='keep running and look for new files this often, such as "5 minutes"')

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from kerbline.sources.storage import StoragePath
 from kerbline.sources.tables import open_database
+from kerbline.sources.versions import current_version
 
 
 @dataclass(frozen=True)
@@ -21,6 +23,22 @@ class Lake:
         """Register the tables under ``root`` in the session's catalog."""
         return cls(root, open_database(spark, f"{root}/tables", database))
 
+    @classmethod
+    def reopen(cls, spark: SparkSession, root: str, database: str | None = None) -> Lake:
+        """Recover the tables and published names under ``root`` from its files alone, which stay as they are.
+
+        Raises ``FileNotFoundError`` if the root holds no table.
+        """
+        tables = StoragePath(spark, f"{root}/tables")
+        if not any(current_version(spark, f"{tables}/{name}") for name in tables.names()):
+            raise FileNotFoundError(f"no tables are stored under {root}")
+        return cls.open(spark, root, database)
+
+    @property
+    def roles(self) -> dict[str, str]:
+        """The three tables that the hourly run keeps."""
+        return {"history": self.history, "inventory": self.inventory, "enriched": self.enriched}
+
     @property
     def raw_events(self) -> str:
         return f"{self.root}/raw/events"

@@ -20,6 +20,9 @@ from kerbline.sources.storage import StoragePath, appender
 
 _LANDED = "value STRING, batch STRING"
 
+# A landed file is read as a whole.
+_POLLS_PER_FILE = 100
+
 log = logging.getLogger(__name__)
 
 
@@ -59,7 +62,8 @@ def land_polls(polls: DataFrame, folder: str) -> LandingReport:
             landed = _landed_responses(spark, folder, commonprefix([first, last]))
             if landed is not None:
                 responses = responses.exceptAll(landed.where(F.col("batch").between(first, last)))
-            appender(gather(responses, ["batch"])).partitionBy("batch").text(folder)
+            writer = appender(gather(responses, ["batch"])).option("maxRecordsPerFile", _POLLS_PER_FILE)
+            writer.partitionBy("batch").text(folder)
     return report
 
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import create_lasting_view
 
 
 def publish(spark: SparkSession, table: str, serving_name: str) -> None:
     """Register ``serving_name`` over a stored table's files without copying them.
 
     The name is a view of the external table, so it follows every rebuild and hides the storage layout.
+    It is noted under the table's storage root, so every process that opens the root knows it too.
     """
-    columns = ", ".join(f"`{name}`" for name in read_table(spark, table).columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {serving_name} AS SELECT {columns} FROM {table}")
+    create_lasting_view(spark, serving_name, table)
 
 
 def serving_summary(spark: SparkSession, serving_name: str) -> DataFrame:

@@ -1,23 +1,28 @@
 """Reading the raw event files, as a batch or as a stream.
 
-Every line of a file is one JSON document, and two layouts may share a folder:
+Two kinds of files may share a folder:
 
-* landed polls, under ``batch=<stamp>/`` or named ``*<stamp>.json``: each line is a feed response, and
-  the stamp says when it landed;
-* archives, under any other name: each line is an event or an array of events, with an optional
-  ``landed_at`` field that defaults to the file's modification time.
+* *Landed polls* lie under ``batch=<stamp>/`` or are named ``*<stamp>.json``, and the stamp says when they
+  landed. Such a file holds one feed response, or one on each line; a ``.json`` file in a batch folder may also
+  have single events as lines. It is judged as a whole: unless all of it is sound, none of it counts.
+* *Archives* have any other name and may be of any size, so they are split and judged line by line. A line is
+  an event or an array of events, with an optional ``landed_at`` that defaults to the file's modification time.
 
-The readers return ``spaceid``, ``occupancystate``, ``eventtime`` and ``landed_at``. A line that is cut
-off or of another shape yields no events but one row whose ``rejected`` holds its file and text.
+The readers return ``spaceid``, ``occupancystate``, ``eventtime`` and ``landed_at``. Input that is blank, cut
+off, of another shape or followed by anything yields no events but one row whose ``rejected`` holds its
+``text`` and the ``file`` with its ``size`` and ``modified_at``.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from kerbline.functions.json_text import STRICT_JSON
+from kerbline.functions.columns import evaluated_once, given
+from kerbline.functions.json_text import STRICT_JSON, parse_document, parse_object_array, quote_numbers
 from kerbline.functions.text import strip
 from kerbline.functions.times import parse_batch_stamp, parse_instant
 from kerbline.schemas import EVENT_FIELDS, RAW_EVENT
@@ -25,13 +30,14 @@ from kerbline.sources.feed import parse_response
 from kerbline.sources.storage import StoragePath
 
 BATCH_PREFIX = "batch="
+FILE_STATE = ["file", "size", "modified_at"]
 
-_ARCHIVE_RECORD = f"{RAW_EVENT}, landed_at STRING, _corrupt STRING"
-_STAMP_IN_PATH = r"(\d{8}_\d{6})(?:/[^/]*|\.json[^/]*)$"
+_STAMP = r"\d{8}_\d{6}"
+_STAMP_IN_PATH = rf"({_STAMP})(?:/[^/]*|\.json[^/]*)$"
 
 
-def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder, a file or a glob of raw event files."""
+def read_raw_events(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read a folder, a file or a glob of raw event files, or several of them."""
     return _read(spark.read, path)
 
 
@@ -42,43 +48,100 @@ def stream_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark.readStream.option("maxFileAge", "36500d"), folder)
 
 
+def read_landed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The sound events of the landed polls alone, with their ``batch`` stamp and its ``layout``: file or folder."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(_is_stamped())
+    layout = F.when(_is_flat(), "file").otherwise("folder")
+    return sound_events(_poll_events(files.withColumns({"batch": _stamp(), "layout": layout})))
+
+
 def sound_events(raw: DataFrame) -> DataFrame:
-    """The events that a reader found, without its rejected lines."""
+    """The events that a reader found, without its rejected input."""
     return raw.where(F.col("rejected").isNull()).drop("rejected")
 
 
-def _read(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """A filter on the path is applied to the file listing, so each file is opened by one of the two scans."""
-    reader = reader.options(recursiveFileLookup=True, columnNameOfCorruptRecord="_corrupt", **STRICT_JSON)
-    polls = _poll_events(reader.text(path).where(_is_stamped()))
-    return polls.unionByName(_archived_events(reader.schema(_ARCHIVE_RECORD).json(path).where(~_is_stamped())))
+def entry_stamp(name: str) -> str | None:
+    """The stamp of a batch folder or flat poll file with this name; None for anything else."""
+    found = re.search(rf"^{BATCH_PREFIX}({_STAMP})$|({_STAMP})\.json", name)
+    return found and (found[1] or found[2])
 
 
-def _poll_events(lines: DataFrame) -> DataFrame:
-    responses = lines.where(strip("value") != "").select(
-        F.coalesce(parse_batch_stamp(_stamp()), "_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("value").alias("text"),
-    )
-    event = F.explode(F.coalesce(parse_response("text"), F.array(F.lit(None))))
-    rejected = F.when(F.col("event").isNull(), F.struct("file", "text"))
-    return responses.withColumn("event", event).select("event.*", "landed_at", rejected.alias("rejected"))
-
-
-def _archived_events(records: DataFrame) -> DataFrame:
-    text = F.coalesce("_corrupt", F.lit("an object without event fields"))
-    unusable = F.col("_corrupt").isNotNull() | F.coalesce(*EVENT_FIELDS, "landed_at").isNull()
-    return records.select(
-        *EVENT_FIELDS,
-        F.coalesce(parse_instant("landed_at"), "_metadata.file_modification_time").alias("landed_at"),
-        F.when(unusable, F.struct(F.col("_metadata.file_path").alias("file"), text.alias("text"))).alias("rejected"),
+def file_states(spark: SparkSession, path: str) -> DataFrame:
+    """The ``FILE_STATE`` of every raw file that is not empty. No file is opened."""
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(_file_state())
+
+
+def empty_polls(spark: SparkSession, path: str) -> DataFrame | None:
+    """The flat poll files without a byte, as rejects, if there are any. Spark's scans pass over such files."""
+    found = (file for glob in (path, f"{path}/*_*.json") for file in StoragePath(spark, glob).empty_files())
+    polls = [(file, 0, None, "") for file in found if entry_stamp(file.rpartition("/")[2])]
+    return spark.createDataFrame(polls, "file STRING, size LONG, modified_at TIMESTAMP, text STRING") if polls else None
+
+
+def _read(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    """A filter on the path is applied to the file listing, so each file is opened by one of the two scans."""
+    polls = _poll_events(reader.text(path, wholetext=True, recursiveFileLookup=True).where(_is_stamped()))
+    return polls.unionByName(_archived_events(reader.text(path, recursiveFileLookup=True).where(~_is_stamped())))
+
+
+def _poll_events(files: DataFrame) -> DataFrame:
+    def of_line(line: Column) -> Column:
+        return F.when(F.col("takes_single_events"), _line_events(line, RAW_EVENT)).otherwise(parse_response(line))
+
+    described = {
+        "landed_at": F.coalesce(parse_batch_stamp(_stamp()), "_metadata.file_modification_time"),
+        "state": F.struct(_file_state()),
+        "takes_single_events": F.col("_metadata.file_name").contains(".json") & ~_is_flat(),
+    }
+    lines = F.array_remove(F.transform(F.split("value", "\n"), strip), "")
+    # Flattening gives null as soon as one line does.
+    events = F.coalesce(F.when(F.size(lines) > 0, F.flatten(F.transform(lines, of_line))), parse_response("value"))
+    rejected = F.when(F.col("events").isNull(), F.col("state").withField("text", F.col("value")))
+    judged = files.withColumns(described).withColumn("events", evaluated_once(events))
+    exploded = judged.withColumn("rejected", rejected).withColumn("event", _each("events"))
+    return exploded.select("event.*", "landed_at", "rejected", *files.drop("value").columns)
+
+
+def _archived_events(lines: DataFrame) -> DataFrame:
+    filled = lines.select(strip("value").alias("text"), *_file_state()).where(F.col("text") != "")
+    events = filled.withColumn("event", _each(_line_events(F.col("text"), f"{RAW_EVENT}, landed_at STRING")))
+    *fields, landed_at = (F.col("event")[name].alias(name) for name in (*EVENT_FIELDS, "landed_at"))
+    rejected = F.when(F.coalesce(*fields, landed_at).isNull(), F.struct(*FILE_STATE, "text")).alias("rejected")
+    return events.select(*fields, F.coalesce(parse_instant(landed_at), "modified_at").alias("landed_at"), rejected)
+
+
+def _line_events(line: Column, fields: str) -> Column:
+    """The events of a trimmed line that is exactly one object or one array of objects, or else null."""
+    text = quote_numbers(line, EVENT_FIELDS)
+    # Nothing can trail an object whose only closing brace ends the line, so most lines need just the plain parser.
+    is_flat = line.startswith("{") & (F.instr(line, "}") == F.length(line))
+    flat = F.from_json(text, f"{fields}, corrupt STRING", {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"})
+    nested = parse_document(text, f"STRUCT<{fields}>")
+    return (
+        F.when(is_flat, given(flat, lambda row: F.when(row["corrupt"].isNull(), F.array(row.dropFields("corrupt")))))
+        .when(line.startswith("{"), given(nested, lambda row: F.when(row.isNotNull(), F.array(row))))
+        .otherwise(parse_object_array(text, f"STRUCT<{fields}>"))
     )
 
 
+def _each(events: Column | str) -> Column:
+    """A row for each event, and one with a null event in place of unsound input."""
+    return F.explode(F.coalesce(events, F.array(F.lit(None))))
+
+
+def _file_state() -> list[Column]:
+    fields = ("file_path", "file_size", "file_modification_time")
+    return [F.col(f"_metadata.{field}").alias(name) for field, name in zip(fields, FILE_STATE)]
+
+
 def _stamp() -> Column:
     return F.regexp_extract("_metadata.file_path", _STAMP_IN_PATH, 1)
 
 
+def _is_flat() -> Column:
+    return F.col("_metadata.file_name").rlike(rf"{_STAMP}\.json")
+
+
 def _is_stamped() -> Column:
     """Spark repeats the test for every row, so a plain search rules most archives out before the pattern does."""
     may_be_stamped = F.col("_metadata.file_path").contains(BATCH_PREFIX) | F.col("_metadata.file_name").contains("_")

@@ -34,6 +34,12 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def empty_files(self) -> list[str]:
+        """The files without a byte among the path's matches as a glob, spelled as Spark's scans spell them."""
+        matches = self._files.globStatus(self._path) or []
+        paths = [match.getPath().toString() for match in matches if match.getLen() == 0 and match.isFile()]
+        return [self._spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString() for path in paths]
+
     def modified_at(self) -> float:
         """Seconds since the epoch."""
         return self._files.getFileStatus(self._path).getModificationTime() / 1000

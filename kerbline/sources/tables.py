@@ -1,4 +1,4 @@
-"""Catalog tables on plain Parquet: read, replace and insert-only merge.
+"""Catalog tables on plain files, in Parquet or any other of Spark's formats: read, replace and insert-only merge.
 
 A table is an external table over the current version of ``<database location>/<table name>``. The
 files are the source of truth, so a job finds its tables again even with Spark's in-memory catalog.
@@ -12,6 +12,7 @@ recent partition: days would prune no more than weeks do, and leave seven times
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -28,11 +29,15 @@ from kerbline.sources.versions import Version, current_version, write_version
 
 WEEK_PARTITION = "partition_week"
 
-_COLUMNS_PROPERTY = "kerbline.columns"
+# Numbers of weeks since the epoch, with None for the rows that have no time.
+Weeks = list[int | None]
+
+_LAYOUT_PROPERTY = "kerbline.columns"
+_VIEWS = "_views"
 
 
 def open_database(spark: SparkSession, location: str, name: str | None = None) -> str:
-    """Register the database at ``location`` with all its tables and return its name.
+    """Register the database at ``location`` with all its tables and lasting views, and return its name.
 
     Without a name, one is derived from the location.
     """
@@ -45,13 +50,25 @@ def open_database(spark: SparkSession, location: str, name: str | None = None) -
     for table in filter(str.isidentifier, root.names()):
         if version := table_version(spark, f"{name}.{table}"):
             _register(spark, f"{name}.{table}", version)
+    for view in (root / _VIEWS).names():
+        if version := current_version(spark, f"{root}/{_VIEWS}/{view}"):
+            _register_view(spark, name, **version.manifest)
     return name
 
 
+def create_lasting_view(spark: SparkSession, view: str, table: str) -> None:
+    """Create or replace a view of all of a table, which :func:`open_database` brings back in any later process."""
+    (home, table_name), (database, name) = _split(spark, table), _split(spark, view)
+    definition = {"table": table_name, "view": name, "database": None if database == home else database}
+    _register_view(spark, home, **definition)
+    location = f"{spark.catalog.getDatabase(home).locationUri}/{_VIEWS}/{name}@{definition['database'] or ''}"
+    write_version(spark, location, lambda folder: StoragePath(spark, folder).make_folder(), **definition)
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder that holds the versions of a table."""
-    database, _, name = table.rpartition(".")
-    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name.lower()}"
+    database, name = _split(spark, table)
+    return f"{spark.catalog.getDatabase(database).locationUri}/{name}"
 
 
 def table_version(spark: SparkSession, table: str) -> Version | None:
@@ -67,10 +84,22 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def read_weeks_since(spark: SparkSession, table: str, start: Column) -> DataFrame:
-    """Read a table that is partitioned by week, without opening the weeks before the instant ``start``."""
-    stored = _read_files(spark, _written_version(spark, table))
-    return stored.where(F.col(WEEK_PARTITION) >= _week(start)).drop(WEEK_PARTITION)
+def read_weeks(spark: SparkSession, table: str, weeks: Weeks) -> DataFrame:
+    """Read some weeks of a table that is partitioned by week, without opening the others."""
+    return _read_files(spark, _written_version(spark, table)).where(_in_weeks(weeks)).drop(WEEK_PARTITION)
+
+
+def weeks_of(rows: DataFrame, time: str) -> Weeks:
+    """The weeks that occur in ``rows``, of which a year has 53 at most."""
+    return [week for (week,) in rows.select(_week(time)).distinct().collect()]
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A text that tells whether two frames have the same columns, types and rows, in whatever order."""
+    # The hash passes over nulls, so each value goes with a mark that says whether it is one.
+    row_hash = F.xxhash64(*[part for name in rows.columns for part in (rows[name].isNull(), rows[name])])
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()
+    return f"{rows.schema.simpleString()} {count} {total}"
 
 
 def replace_table(
@@ -79,43 +108,71 @@ def replace_table(
     by_week_of: str | None = None,
     rebalance: bool = True,
     sort_by: Sequence[str] = (),
+    file_format: str | None = None,
+    verify: bool = False,
     **notes: Any,
 ) -> None:
     """Create or fully replace a table. ``rows`` may read the table that it replaces.
 
     ``by_week_of`` names a timestamp column by which the files are partitioned. ``rebalance`` can be
     switched off for rows whose tasks each hold few weeks already. With ``sort_by``, each file covers a
-    narrow range of those columns, so that filters on them skip most files. ``notes`` are kept in the manifest.
+    narrow range of those columns, so that filters on them skip most files. Without a ``file_format`` the
+    table keeps its own. With ``verify``, the new files take over only if they read back as ``rows``.
+    ``notes`` are kept in the manifest.
     """
     spark = rows.sparkSession
-    _registered_columns(spark, table)
+    _registered_layout(spark, table)
     arranged, partitions = _arrange(rows, by_week_of, rebalance, sort_by)
-    columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+    manifest = notes | {
+        "columns": ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes),
+        "by_week_of": by_week_of,
+        "file_format": (file_format or format_of(table_version(spark, table))).lower(),
+    }
 
     def write(folder: str) -> None:
-        arranged.write.partitionBy(*partitions).parquet(folder)
+        arranged.write.save(folder, manifest["file_format"], partitionBy=partitions)
         if partitions and not any(name.startswith(WEEK_PARTITION) for name in StoragePath(spark, folder).names()):
             # A partitioned write of no rows leaves no file from which other tools could read the columns.
-            rows.limit(0).write.parquet(f"{folder}/{WEEK_PARTITION}=0")
+            rows.limit(0).write.save(f"{folder}/{WEEK_PARTITION}=0", manifest["file_format"])
+        if verify:
+            copy = _read_files(spark, Version(folder, manifest)).drop(WEEK_PARTITION)
+            if content_digest(copy) != content_digest(rows):
+                raise OSError(f"the copy of {table} at {folder} differs from its source, which stays in place")
+
+    _register(spark, table, write_version(spark, table_location(spark, table), write, **manifest))
+
 
-    version = write_version(spark, table_location(spark, table), write, columns=columns, by_week_of=by_week_of, **notes)
-    _register(spark, table, version)
+def format_of(version: Version | None) -> str:
+    return (version.manifest if version else {}).get("file_format", "parquet")
 
 
 def compact_table(spark: SparkSession, table: str, sort_by: Sequence[str] = ()) -> None:
     """Rewrite the many small files that appends have left as evenly sized ones. The rows stay the same."""
-    version = _written_version(spark, table)
-    settings = {name: value for name, value in version.manifest.items() if name != "columns"}
-    rows = read_table(spark, table)
+    settings, rows = _written_version(spark, table).manifest, read_table(spark, table)
     replace_table(rows if settings["by_week_of"] else rows.hint("rebalance"), table, sort_by=sort_by, **settings)
 
 
+def migrate_tables(spark: SparkSession, tables: Sequence[str], file_format: str) -> None:
+    """Move tables to another format under the same names, file by file and without a shuffle.
+
+    Each copy is checked against its source before it takes over. Later merges and replacements keep the
+    format. After a stop, running this again moves only the tables that are left.
+    """
+    for table in tables:
+        version = _written_version(spark, table)
+        if format_of(version) == file_format.lower():
+            _register(spark, table, version)
+        else:
+            settings = version.manifest | {"file_format": file_format}
+            replace_table(read_table(spark, table), table, rebalance=False, verify=True, **settings)
+
+
 def append_rows(rows: DataFrame, table: str, by_week_of: str | None = None) -> None:
     """Append to a table, creating it with the layout ``by_week_of`` if it is absent."""
     spark = rows.sparkSession
     if version := table_version(spark, table):
         arranged, partitions = _arrange(rows, version.manifest["by_week_of"])
-        appender(arranged).partitionBy(*partitions).parquet(version.path)
+        appender(arranged).save(version.path, format_of(version), partitionBy=partitions)
         _register(spark, table, version)
     elif spark.catalog.tableExists(table):
         rows.select(*spark.table(table).columns).write.insertInto(table)
@@ -123,6 +180,19 @@ def append_rows(rows: DataFrame, table: str, by_week_of: str | None = None) -> N
         replace_table(rows, table, by_week_of)
 
 
+def append_once(rows: DataFrame, table: str, name: str) -> None:
+    """Add rows to a table without partitions as the folder ``name``, all at once, unless it is there already."""
+    spark = rows.sparkSession
+    if not table_version(spark, table):
+        replace_table(rows.limit(0), table)
+    version = _written_version(spark, table)
+    folder, draft = (StoragePath(spark, f"{version.path}/{part}") for part in (name, f"_{name}-{uuid.uuid4().hex}"))
+    if not folder.exists():
+        rows.write.save(str(draft), format_of(version))
+        draft.rename(folder)
+        _register(spark, table, version)
+
+
 def insert_missing(rows: DataFrame, table: str, keys: Sequence[str], by_week_of: str | None = None) -> None:
     """Insert-only merge: add the rows whose key the table lacks, with nulls taken as equal.
 
@@ -132,20 +202,26 @@ def insert_missing(rows: DataFrame, table: str, keys: Sequence[str], by_week_of:
     append_rows(missing_rows(rows, table, keys), table, by_week_of)
 
 
-def missing_rows(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+def missing_rows(rows: DataFrame, table: str, keys: Sequence[str], among: Column | None = None) -> DataFrame:
     """The rows that :func:`insert_missing` would add. ``rows`` is read more than once if the table exists.
 
     If a large table is partitioned by a part of the key, only the weeks that occur in ``rows`` are read,
-    and only their possible matches are shuffled.
+    and only their possible matches are shuffled. With ``among``, only the stored rows that meet it count.
     """
     spark = rows.sparkSession
     version = table_version(spark, table)
     if version is None:
         return unseen_rows(rows, read_table(spark, table), keys) if spark.catalog.tableExists(table) else rows
     stored, time = _read_files(spark, version), version.manifest["by_week_of"]
-    if time in keys and not fits_broadcast(stored):
-        stored = possible_matches(stored.where(_in_weeks_of(rows, time)), rows, keys, time)
-    return unseen_rows(rows, stored, keys)
+    if time in keys:
+        stored = stored.where(_in_weeks(weeks_of(rows, time)))
+        stored = stored if fits_broadcast(stored) else possible_matches(stored, rows, keys, time)
+    return unseen_rows(rows, stored if among is None else stored.where(among), keys)
+
+
+def _split(spark: SparkSession, table: str) -> tuple[str, str]:
+    database, _, name = table.lower().rpartition(".")
+    return database or spark.catalog.currentDatabase(), name
 
 
 def _written_version(spark: SparkSession, table: str) -> Version:
@@ -159,9 +235,7 @@ def _week(instant: ColumnOrName) -> Column:
     return period_number(instant, WEEK).cast("int")
 
 
-def _in_weeks_of(rows: DataFrame, time: str) -> Column:
-    """A partition filter for the weeks that occur in ``rows``, of which a year has 53 at most."""
-    weeks = [week for (week,) in rows.select(_week(time)).distinct().collect()]
+def _in_weeks(weeks: Weeks) -> Column:
     dated = F.col(WEEK_PARTITION).isin([week for week in weeks if week is not None])
     return dated | F.col(WEEK_PARTITION).isNull() if None in weeks else dated
 
@@ -184,29 +258,37 @@ def _arrange(
 
 def _read_files(spark: SparkSession, version: Version) -> DataFrame:
     partition = f", {WEEK_PARTITION} INT" if version.manifest["by_week_of"] else ""
-    return spark.read.schema(version.manifest["columns"] + partition).parquet(version.path)
+    schema = version.manifest["columns"] + partition
+    return spark.read.load(version.path, format_of(version), schema, recursiveFileLookup=not partition)
 
 
-def _registered_columns(spark: SparkSession, table: str) -> str | None:
-    """The columns under which the catalog knows a table. Refuses a name that another owner's table holds."""
+def _registered_layout(spark: SparkSession, table: str) -> str | None:
+    """The columns and format under which the catalog knows a table. Refuses a name that another owner's table holds."""
     if not spark.catalog.tableExists(table):
         return None
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
-    if _COLUMNS_PROPERTY not in properties:
+    if _LAYOUT_PROPERTY not in properties:
         raise ValueError(f"{table} already exists and was not created by this library")
-    return properties[_COLUMNS_PROPERTY]
+    return properties[_LAYOUT_PROPERTY]
 
 
 def _register(spark: SparkSession, table: str, version: Version) -> None:
     """Point the catalog at a version. The entry is external, so dropping it leaves all files alone."""
-    columns, location = version.manifest["columns"], sql_literal(version.path)
-    registered = _registered_columns(spark, table)
-    if registered == columns:
+    layout, location = f"({version.manifest['columns']}) USING {format_of(version)}", sql_literal(version.path)
+    registered = _registered_layout(spark, table)
+    if registered == layout:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         return
     if registered is not None:
         spark.sql(f"DROP TABLE {table}")
     spark.sql(
-        f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location} "
-        f"TBLPROPERTIES ('{_COLUMNS_PROPERTY}' = {sql_literal(columns)})"
+        f"CREATE TABLE {table} {layout} OPTIONS (recursiveFileLookup true) LOCATION {location} "
+        f"TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = {sql_literal(layout)})"
     )
+
+
+def _register_view(spark: SparkSession, home: str, table: str, view: str, database: str | None) -> None:
+    """``database`` is None for a view beside its table, under whichever name their database is opened."""
+    columns = ", ".join(f"`{name}`" for name in spark.table(f"{home}.{table}").columns)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database or home}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database or home}.{view} AS SELECT {columns} FROM {home}.{table}")

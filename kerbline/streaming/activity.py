@@ -13,7 +13,7 @@ from kerbline.model.events import EVENT_KEY, is_timed, parse_reports
 from kerbline.model.inventory import enrich
 from kerbline.schemas import OCCUPIED, VACANT
 from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import insert_missing, read_table, table_version
+from kerbline.sources.tables import append_rows, missing_rows, table_version
 from kerbline.streaming.live_table import LiveTotals
 from kerbline.streaming.runner import start
 
@@ -52,9 +52,12 @@ def read_block_reports(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _first_sightings(reports: DataFrame, seen_table: str, batch_id: int) -> DataFrame:
-    """The reports that no earlier micro-batch brought, which are the same if this one is handled again."""
-    spark, distinct = reports.sparkSession, reports.distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if table_version(spark, seen_table):
-        distinct = materialize(distinct)
-    insert_missing(distinct, seen_table, _REPORT, by_week_of="event_timestamp")
-    return read_table(spark, seen_table).where(F.col("batch_id") == batch_id)
+    """The reports that no earlier micro-batch brought, which are the same if this one is handled again.
+
+    Only the weeks of the micro-batch are read. One that is handled again is stored again, which does no harm.
+    """
+    distinct = materialize(reports.distinct().withColumn("batch_id", F.lit(batch_id).cast("long")))
+    if table_version(reports.sparkSession, seen_table):
+        distinct = materialize(missing_rows(distinct, seen_table, _REPORT, among=F.col("batch_id") < batch_id))
+    append_rows(distinct, seen_table, by_week_of="event_timestamp")
+    return distinct

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from kerbline import schemas
 from kerbline.model.events import current_state
@@ -15,6 +18,24 @@ from kerbline.sources.raw_events import sound_events, stream_raw_events
 from kerbline.sources.tables import read_table
 from kerbline.streaming import activity, history, long_stays, reply_health, requests, silences, state
 
+log = logging.getLogger(__name__)
+
+_RAW_INPUT = "raw_input"
+
+
+class RejectLogger(StreamingQueryListener):
+    """Warns of the corrupt input that a stream passes over. The jobs that write the history also store it."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if (observed := event.progress.observedMetrics.get(_RAW_INPUT)) and observed["rejected"]:
+            log.warning("micro-batch %d skipped %d corrupt documents", event.progress.batchId, observed["rejected"])
+
+    def onQueryStarted(self, event: object) -> None:
+        """Nothing has been read yet."""
+
+    def onQueryTerminated(self, event: object) -> None:
+        """All that was read has been reported."""
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -48,7 +69,8 @@ class StreamJob:
 
 
 def _events(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    return sound_events(stream_raw_events(spark, settings.lake.raw_events))
+    raw = stream_raw_events(spark, settings.lake.raw_events)
+    return sound_events(raw.observe(_RAW_INPUT, F.count("rejected").alias("rejected")))
 
 
 def _start_history(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:

@@ -1,93 +1,84 @@
 """Alerts for cars that stay a day or more, amended or withdrawn when late events disprove them.
 
-An arrival changes nothing before a space's earliest arriving event. Up to that instant the borders of
-the stays on watch therefore stand in for the space's past, and only the events from there on are
-replayed. A short stay that is cut by the instant can only shrink, so it needs no stand-in.
+Each week of each space is boiled down to a few *marks*: its first event, and the borders of the stays that
+are long or that may reach into another week. The marks of all weeks give the same long stays as all events.
+An arrival, however late, therefore replays only its own week of its own space.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.analytics.stays import stays
-from kerbline.functions.times import DAY, seconds_between
-from kerbline.model.events import is_timed, parse_reports, report_timeline
+from kerbline.functions.times import DAY, WEEK, period_start, seconds_between
+from kerbline.model.events import history_timeline, is_timed, parse_reports, report_timeline
 from kerbline.operators.sizes import fits_broadcast
-from kerbline.operators.skew import is_hot_key, lookup
+from kerbline.operators.skew import lookup
 from kerbline.operators.unseen import possible_matches
 from kerbline.schemas import OCCUPIED, VACANT
 from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import append_rows, read_weeks_since
+from kerbline.sources.tables import append_rows, read_weeks, weeks_of
 from kerbline.streaming.live_table import LiveTable
 from kerbline.streaming.runner import start
 
 LONG_STAY_SECONDS = DAY
 
-_KEYS = ["spaceid"]
+# A row holds either the marks of a space's week, or the ``last_landed`` of a micro-batch, which sets the clock.
+_KEYS = ["spaceid", "week", "last_landed"]
+_SPACE_WEEK = ["spaceid", "week"]
 
 
 def stream_stay_alerts(raw: DataFrame, table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Follow a stream of raw reports in any order.
 
-    ``table`` holds each space's long and open stays, and ``<table>_reports`` logs the reports for replay.
-    A replay drops repeats, so it does no harm if a micro-batch is logged twice.
+    ``table`` holds the marks, and ``<table>_reports`` logs the reports for replay. A replay drops repeats,
+    so it does no harm if a micro-batch is logged twice.
     """
-    watch_list, log_table = LiveTable(table, _KEYS), f"{table}_reports"
+    log_table = f"{table}_reports"
 
     def revise(reports: DataFrame, batch_id: int) -> None:
         append_rows(reports.where(is_timed()), log_table, by_week_of="event_timestamp")
-
-        # Reports without an id keep a row as well, because they too advance the clock.
-        since = F.min("event_timestamp").alias("since")
-        heard = materialize(reports.groupBy(*_KEYS).agg(since, F.max("landed_at").alias("last_landed")))
-        replayed, hot = _logged_since(log_table, heard)
-        clocks = heard.drop("since")
-        if watch_list.exists(reports.sparkSession):
-            before = materialize(watch_list.read_before(batch_id, heard.select(*_KEYS)))
-            replayed = replayed.unionByName(_stand_ins(before, heard), allowMissingColumns=True)
-            clocks = clocks.union(before.drop("stays")).groupBy(*_KEYS).agg(F.max("last_landed").alias("last_landed"))
-        watched = _stays_to_watch(stays(report_timeline(replayed, hot)))
-        watch_list.upsert(clocks.join(watched, _KEYS, "left"), batch_id)
+        heard = materialize(_with_week(reports).groupBy(*_SPACE_WEEK).agg(F.max("landed_at").alias("last_landed")))
+        marks = _marks(_logged_weeks(log_table, heard.select(_SPACE_WEEK).dropna()))
+        clock = heard.agg(F.max("last_landed").alias("last_landed"))
+        LiveTable(table, _KEYS).upsert(marks.unionByName(clock, allowMissingColumns=True), batch_id)
 
     return start(parse_reports(raw), revise, checkpoint, interval)
 
 
 def read_stay_alerts(spark: SparkSession, table: str) -> DataFrame:
     """Stays of at least 24 hours. An open one has no ``ended_at`` and is measured to the newest landing."""
-    spaces = LiveTable(table, _KEYS).read(spark)
-    clock = spaces.agg(F.max("last_landed")).scalar()
-    watched = spaces.select("spaceid", F.inline("stays"))
-    return watched.where(seconds_between("started_at", F.coalesce("ended_at", clock)) >= LONG_STAY_SECONDS)
-
-
-def _logged_since(log_table: str, heard: DataFrame) -> tuple[DataFrame, Column]:
-    """Each heard space's logged reports from its ``since`` on, and the condition that marks the hot spaces."""
-    earliest = heard.agg(F.unix_micros(F.min("since"))).first()[0]
-    logged = read_weeks_since(heard.sparkSession, log_table, F.timestamp_micros(F.lit(earliest)))
-    hot = is_hot_key(logged, _KEYS)
-    if not fits_broadcast(heard):
-        logged = possible_matches(logged, heard.withColumnRenamed("since", "event_timestamp"), _KEYS, "event_timestamp")
-    return lookup(logged, heard, _KEYS, "inner", hot).where(F.col("event_timestamp") >= F.col("since")), hot
-
-
-def _stand_ins(watch_list: DataFrame, heard: DataFrame) -> DataFrame:
-    """An event for each start and end of a watched stay that lies before the space's ``since``."""
-    borders = [
-        F.struct(F.lit(state).alias("occupancystate"), F.col(instant).alias("event_timestamp"))
-        for instant, state in (("started_at", OCCUPIED), ("ended_at", VACANT))
-    ]
-    return (
-        watch_list.join(heard, _KEYS)
-        .select("spaceid", "since", F.inline("stays"))
-        .select("spaceid", "since", F.inline(F.array(*borders)))
-        .where(F.col("since").isNull() | (F.col("event_timestamp") < F.col("since")))
-        .drop("since")
-    )
-
-
-def _stays_to_watch(all_stays: DataFrame) -> DataFrame:
-    """Per space, its long and open stays as the array ``stays``: at most one for each day of history."""
-    watched = all_stays.where(F.col("ended_at").isNull() | (F.col("stay_seconds") >= LONG_STAY_SECONDS))
-    return watched.groupBy(*_KEYS).agg(F.collect_list(F.struct("started_at", "ended_at")).alias("stays"))
+    weeks = LiveTable(table, _KEYS).read(spark)
+    clock = weeks.where(F.col("spaceid").isNull()).agg(F.max("last_landed")).scalar()
+    # A week has at most 17 marks, so no space is hot.
+    watched = stays(history_timeline(weeks.select("spaceid", F.inline("marks")), hot=F.lit(False)))
+    is_long = seconds_between("started_at", F.coalesce("ended_at", clock)) >= LONG_STAY_SECONDS
+    return watched.where(is_long).select("spaceid", "started_at", "ended_at")
+
+
+def _with_week(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("week", period_start("event_timestamp", WEEK))
+
+
+def _logged_weeks(log_table: str, touched: DataFrame) -> DataFrame:
+    """The logged reports of the touched weeks of each space. No other week of the log is opened."""
+    logged = _with_week(read_weeks(touched.sparkSession, log_table, weeks_of(touched, "week")))
+    if not fits_broadcast(touched):
+        logged = possible_matches(logged, touched, _SPACE_WEEK, "week")
+    return lookup(logged, touched, _SPACE_WEEK, "left_semi")
+
+
+def _marks(reports: DataFrame) -> DataFrame:
+    """Per space and week, the array ``marks`` of events that stand in for all its reports."""
+    taken, first = F.col("taken"), F.col("was_taken").isNull()
+    weeks = report_timeline(reports.withColumn("spaceid", F.struct(*_SPACE_WEEK)))
+    states = weeks.with_columns(taken=F.col("occupancystate").eqNullSafe(OCCUPIED)).with_previous(was_taken="taken")
+    runs = states.where(first | (taken != F.col("was_taken"))).with_next(until="event_timestamp").rows
+    may_be_long = F.col("until").isNull() | (seconds_between("event_timestamp", "until") >= LONG_STAY_SECONDS)
+    beginning = F.struct("occupancystate", "event_timestamp")
+    end = F.struct(F.lit(VACANT).alias("occupancystate"), F.col("until").alias("event_timestamp"))
+    borders = F.when(taken & F.col("until").isNotNull(), F.array(beginning, end)).otherwise(F.array(beginning))
+    marked = runs.where(first | (taken & may_be_long)).groupBy("spaceid")
+    return marked.agg(F.flatten(F.collect_list(borders)).alias("marks")).select("spaceid.*", "marks")

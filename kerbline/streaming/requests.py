@@ -9,10 +9,10 @@ from kerbline.search.geocoding import best_candidates
 from kerbline.search.near import answer_requests, resolve_requests
 from kerbline.search.spots import current_spots
 from kerbline.sources.scratch import materialize
-from kerbline.streaming.live_table import LiveTable
+from kerbline.sources.tables import append_once, read_table
 from kerbline.streaming.runner import start
 
-_KEYS = ["request_id", "rank"]
+_ANSWER = ["request_id", "rank", "spaceid", "distance_meters", "error"]
 
 
 def stream_answers(
@@ -26,16 +26,17 @@ def stream_answers(
 ) -> StreamingQuery:
     """Append the nearest spaces that are now in the wanted state, or an error, for each request.
 
-    The gazetteer, current state and inventory are prepared once at the start and then stand still.
+    The gazetteer, current state and inventory are prepared once at the start and then stand still. Each
+    micro-batch adds one folder, and stored answers are never read or rewritten.
     """
     places, spots = materialize(best_candidates(gazetteer)), current_spots(state, inventory)
 
     def answer(arrived: DataFrame, batch_id: int) -> None:
         answers = answer_requests(resolve_requests(arrived, places), spots)
-        LiveTable(table, _KEYS).upsert(answers.select(*_KEYS, "spaceid", "distance_meters", "error"), batch_id)
+        append_once(answers.select(_ANSWER), table, f"batch-{batch_id:09d}")
 
     return start(requests, answer, checkpoint, interval)
 
 
 def read_answers(spark: SparkSession, table: str) -> DataFrame:
-    return LiveTable(table, _KEYS).read(spark)
+    return read_table(spark, table)

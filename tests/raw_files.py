@@ -3,7 +3,15 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
+
+from pyspark.sql import SparkSession
+
+from kerbline.sources.tables import WEEK_PARTITION, table_version
 
 
 def event(spaceid: str | None, state: str | None, eventtime: str | None, **extra: object) -> dict:
@@ -20,3 +28,17 @@ def write_file(folder: str | Path, name: str, content: list | str) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(content if isinstance(content, str) else json.dumps(content), encoding="utf-8")
     return str(path)
+
+
+@contextmanager
+def spoil_weeks(spark: SparkSession, table: str, *days: str) -> Iterator[None]:
+    """For the block, corrupt the files of the weeks of some days on purpose, so that opening one fails the test."""
+    folder = Path(urlparse(table_version(spark, table).path).path)
+    weeks = [(date.fromisoformat(day) - date(1970, 1, 1)).days // 7 for day in days]
+    contents = {file: file.read_bytes() for week in weeks for file in folder.glob(f"{WEEK_PARTITION}={week}/part-*")}
+    assert len(contents) >= len(days)
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
+import subprocess
+import sys
 from datetime import datetime
 from pathlib import Path
 
@@ -13,20 +15,25 @@ from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.dataset import Dataset
-from kerbline.model.inventory import flatten_register
+from kerbline.model.events import current_state
+from kerbline.model.inventory import enrich, flatten_register
+from kerbline.plans import enrichment
 from kerbline.plans.enrichment import refresh_enriched
 from kerbline.plans.history import LoadReport, load_events, merge_events, pending_inserts, rejects_table
 from kerbline.plans.hourly import hourly_run
+from kerbline.plans.lake import Lake
 from kerbline.plans.landing import LandingReport, land_inventory, land_polls, read_landed_polls
-from kerbline.plans.retention import batch_retention, expirable_folders
+from kerbline.plans.retention import batch_retention, expirable_folders, expiry_report
 from kerbline.plans.serving import publish, serving_summary
 from kerbline.plans.state import upsert_state
 from kerbline.quality.tables import probe_files, validate_table
+from kerbline.search.near import search_near_point
+from kerbline.search.street import list_streets, search_street
 from kerbline.sources.lease import RunInProgress, exclusive_run
 from kerbline.sources.snapshots import read_snapshot
-from kerbline.sources.tables import read_table, replace_table, table_version
+from kerbline.sources.tables import migrate_tables, read_table, replace_table, table_version
 from tests.comparison import rows_of, utc
-from tests.raw_files import event, meter, write_file
+from tests.raw_files import event, meter, spoil_weeks, write_file
 
 NINE, TEN = "2025-03-04T09:00:00", "2025-03-04T10:00:00"
 
@@ -79,7 +86,7 @@ def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, lake, untidy_city, ca
 def test_a_load_without_rows_writes_nothing(spark, lake, content):
     if content is not None:
         write_file(lake.raw_events, "poll_20250304_100000.json", content)
-    assert load_events(spark, lake.raw_events, lake.history) == LoadReport()
+    assert load_events(spark, lake.raw_events, lake.history) == LoadReport(rejected=int(content == ""))
     assert not spark.catalog.tableExists(lake.history)
 
 
@@ -179,7 +186,7 @@ def test_the_hourly_run_recovers_from_a_failure_between_its_stages(spark, lake):
         assert enriched == [("a", "VACANT", "1 MAIN ST"), ("b", "VACANT", None)]
 
 
-def test_the_hourly_run_rebuilds_only_after_a_new_snapshot_or_a_backfill(spark, lake):
+def test_the_hourly_run_rebuilds_only_when_the_inventory_has_changed(spark, lake):
     def run() -> tuple[str, list[tuple]]:
         hourly_run(spark, lake.root)
         labels = rows_of(spark.table(lake.enriched), "spaceid", "blockface")
@@ -191,9 +198,11 @@ def test_the_hourly_run_rebuilds_only_after_a_new_snapshot_or_a_backfill(spark,
     write_file(lake.raw_events, "poll_20250304_110000.json", [event("a", "VACANT", NINE), event("b", "VACANT", TEN)])
     assert run() == run() == ("v000000001", [("a", None), ("b", "1 OLD ST")])
     load_events(spark, write_file(lake.root, "backfill.json", [event("c", "VACANT", NINE)]), lake.history)
-    assert run() == ("v000000002", [("a", None), ("b", "1 OLD ST"), ("c", None)])
+    write_file(lake.snapshot, "meters.json", [meter("b", "1 OLD ST", 34.05)] * 2)
+    assert run() == ("v000000001", [("a", None), ("b", "1 OLD ST"), ("c", None)])
+    assert Path(table_version(spark, lake.inventory).path).name == "v000000001"
     write_file(lake.snapshot, "meters.json", [meter("a", "1 NEW ST")])
-    assert run() == ("v000000003", [("a", "1 NEW ST"), ("b", None), ("c", None)])
+    assert run() == ("v000000002", [("a", "1 NEW ST"), ("b", None), ("c", None)])
 
 
 def test_the_hourly_run_refreshes_nothing_if_it_cannot_load(spark, lake):
@@ -222,3 +231,117 @@ def test_missing_tables_and_files_are_errors(spark, lake, tmp_path):
         probe_files(spark, str(tmp_path / "nowhere"))
     with pytest.raises(FileNotFoundError):
         read_snapshot(spark, lake.snapshot)
+
+
+A, B = (json.dumps(event(spaceid, "VACANT", NINE)) for spaceid in "ab")
+
+
+def test_a_file_is_merged_whole_or_reported_whole(spark, lake):
+    unsound = {
+        "poll7.json": f"[{A}] <html>502</html>",
+        "poll8.json": f"[{A}][{B}]",
+        "poll9.json": f"{A}{B}",
+        "poll_20250304_100000.json": f"[{A}]\n[{B}",
+        "poll_20250304_110000.json": " \n",
+        "poll_20250304_120000.json": A,
+        "batch=20250304_130000/cut.json": f"{A}\n{B[:-3]}",
+    }
+    sound = {
+        "batch=20250304_130000/lines.json": '{"spaceid": "c"}\n\n{"spaceid": 2.50, "more": {}}\n',
+        "poll_20250304_140000.json": json.dumps([event("d", None, None)], indent=1),
+    }
+    for name, content in (unsound | sound).items():
+        write_file(lake.raw_events, name, content)
+    assert load_events(spark, lake.raw_events, lake.history) == LoadReport(events=3, rejected=len(unsound))
+    assert rows_of(read_table(spark, lake.history), "spaceid") == [("2.50",), ("c",), ("d",)]
+    assert rows_of(read_table(spark, rejects_table(lake.history)), "text") == sorted(zip(unsound.values()))
+
+
+def test_a_file_that_is_delivered_again_is_loaded_by_the_next_run(spark, lake):
+    write_file(lake.snapshot, "meters.json", [meter("a", "1 MAIN ST")])
+    names = ["poll [1]_20250304_100000.json", "poll 2_20250304_110000.json", "poll_20250304_120000.json"]
+    for contents in ([f"[{A}", "", "<html>"], [f"[{A}]", f"[{B}]", "<html>again"]):
+        for name, content in zip(names, contents):
+            write_file(lake.raw_events, name, content)
+        hourly_run(spark, lake.root)
+    assert rows_of(read_table(spark, lake.enriched), "spaceid") == [("a",), ("b",)]
+    assert rows_of(read_table(spark, rejects_table(lake.history)), "text") == [("<html>again",)]
+
+
+def test_a_stop_between_the_two_writes_is_repaired_from_its_own_weeks(spark, lake, monkeypatch):
+    write_file(lake.snapshot, "meters.json", [meter("a", "1 MAIN ST")])
+    write_file(lake.raw_events, "poll_20250304_100000.json", [event("a", "VACANT", at) for at in ("2024-01-01", NINE)])
+    hourly_run(spark, lake.root)
+    write_file(lake.raw_events, "poll_20250304_110000.json", [event("a", "OCCUPIED", TEN)])
+    with spoil_weeks(spark, lake.history, "2024-01-01"), spoil_weeks(spark, lake.enriched, "2024-01-01"):
+        with monkeypatch.context() as failing, pytest.raises(PySparkException):
+            failing.setattr(enrichment, "append_rows", None)
+            hourly_run(spark, lake.root)
+        hourly_run(spark, lake.root)
+    assert rows_of(read_table(spark, lake.enriched), "occupancystate") == [("OCCUPIED",), ("VACANT",), ("VACANT",)]
+    assert Path(table_version(spark, lake.enriched).path).name == "v000000001"
+
+
+def test_flat_files_expire_too_and_the_report_names_what_is_lost(spark, lake):
+    files = {"old_20250304_100000.json": f"[{A},{A},{B}]", "batch=20250304_090000/part-0.txt": "[]", "notes.json": A}
+    for name, content in (files | {"batch=20250304_100001/part-0.txt": f"[{B}]"}).items():
+        write_file(lake.raw_events, name, content)
+    clock = utc("2025-04-03T10:00:00")
+    listed = [Path(path).name for path in expirable_folders(spark, lake, clock)]
+    assert listed == ["batch=20250304_090000", "old_20250304_100000.json"]
+    lost = [("20250304_090000", "folder", 0, 0), ("20250304_100000", "file", 3, 1)]
+    assert rows_of(expiry_report(spark, lake.raw_events, clock).drop("path")) == lost
+
+
+def test_tables_keep_a_new_format_and_another_process_finds_the_serving_name(spark, lake, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Lake.reopen(spark, lake.root)
+    load_events(spark, write_file(lake.root, "first.json", A), lake.history)
+    write_file(lake.snapshot, "meters.json", [meter("a", "1 OLD ST")])
+    refresh_enriched(spark, lake.snapshot, *lake.roles.values(), file_format="orc")
+    publish(spark, lake.enriched, lake.table("served"))
+    for _ in range(2):
+        migrate_tables(spark, list(lake.roles.values()), "ORC")
+    write_file(lake.snapshot, "meters.json", [meter("a", "1 NEW ST")])
+    write_file(lake.raw_events, "poll_20250304_100000.json", f"[{A},{B}]")
+    hourly_run(spark, lake.root)
+    assert all(file.endswith(".orc") for table in lake.roles.values() for file in spark.table(table).inputFiles())
+
+    command = ["reopen", "--root", lake.root, "--name", "parking.served", "--output", str(tmp_path / "seen")]
+    subprocess.run([sys.executable, "-m", "kerbline", *command], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    seen = rows_of(spark.read.parquet(str(tmp_path / "seen")), "role", "total_rows")
+    assert seen == [("enriched", 2), ("history", 2), ("inventory", 1), ("serving", 2)]
+
+
+def test_a_copy_that_differs_from_its_source_does_not_take_over(spark, lake):
+    # JSON keeps only milliseconds.
+    replace_table(spark.sql("SELECT timestamp_micros(1000001) AS at"), lake.history)
+    with pytest.raises(OSError, match="differs from its source"):
+        migrate_tables(spark, [lake.history], "json")
+    assert rows_of(spark.table(lake.history)) == [(datetime(1970, 1, 1, 0, 0, 1, 1),)]
+
+
+def test_two_overlapping_polls_from_landing_to_search(spark, lake):
+    eight, free, taken = "2024-01-01T08:00:00", "VACANT", "OCCUPIED"
+    first = [("A", free, f"{eight}.000"), ("A", free, eight), ("A", taken, "2024-01-01T09:00:00"), ("B", free, eight)]
+    first += [("C", free, eight), ("C", taken, eight), ("D", free, "junk"), ("Z", free, eight)]
+    second = [("B", taken, eight), ("B", free, "2023-12-01"), *((name, free, "2024-01-01T10:00:00") for name in "CE")]
+    meters = [("A", "100 S MAIN ST", 34.05), ("B", "200 s Main St", 34.051), ("C", "", 34.0544), ("D", None, 34.0546)]
+    write_file(lake.snapshot, "meters.json", [meter(*row, -118.25) for row in [*meters, ("E", "300 ROSE AVE", None)]])
+    for hour, (poll, stored) in enumerate([(first, 6), (second, 9), (first + second, 9)]):
+        write_file(lake.raw_events, f"poll_20240101_1{hour}0000.json", [event(*row) for row in poll])
+        assert read_table(spark, hourly_run(spark, lake.root).history).count() == stored
+
+    def found(ranked, *columns: str) -> list[tuple]:
+        return [row[1:] for row in rows_of(ranked, "rank", *columns)]
+
+    enriched = read_table(spark, lake.enriched)
+    now = enrich(current_state(read_table(spark, lake.history)), read_table(spark, lake.inventory))
+    assert rows_of(validate_table(spark, lake.enriched)) == [(9, 7, True)]
+    assert found(search_street(enriched, "m_in"), "spaceid") == list(zip("ABB"))
+    assert found(search_street(enriched, limit=10), "spaceid") == list(zip("ABBCDEZ"))
+    labels = ["", "100 S MAIN ST", "200 s Main St", "300 ROSE AVE"]
+    assert found(list_streets(enriched), "blockface") == list(zip(labels))
+    nearest = [("A", 0.0), ("B", 111.2), ("B", 111.2), ("C", 489.3)]
+    assert found(search_near_point(enriched, 34.05, -118.25), "spaceid", "distance_meters") == nearest
+    assert found(search_near_point(now, 34.05, -118.25), "spaceid", "distance_meters") == nearest[2:]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,11 +22,13 @@ from kerbline.model.events import is_timed
 from kerbline.search.geocoding import best_candidates
 from kerbline.search.near import answer_requests, resolve_requests
 from kerbline.search.spots import current_spots
-from kerbline.sources.snapshots import write_snapshot
-from kerbline.sources.tables import read_table
+from kerbline.sources.snapshots import read_snapshot, write_snapshot
+from kerbline.sources.tables import append_once, read_table, table_version
 from kerbline.streaming import activity, history, long_stays, reply_health, requests, silences, state
+from kerbline.streaming.jobs import STREAM_JOBS, RejectLogger, StreamSettings
 from kerbline.streaming.live_table import LiveTable, LiveTotals
 from tests.comparison import in_order, rows_of, utc
+from tests.raw_files import event, meter, spoil_weeks, write_file
 
 CUTS = [utc("2000-01-01"), utc("2025-03-06T05:00"), utc("2025-03-11"), utc("2100-01-01")]
 
@@ -194,3 +197,65 @@ def test_live_totals_add_each_micro_batch_once_across_a_compaction(spark, lake):
     for batch_id in [0, 1, 1, 2, 2]:
         table.upsert(spark.createDataFrame([("a", 1), (None, 10**batch_id)], "key STRING, n BIGINT"), batch_id)
     assert rows_of(table.read(spark)) == [("a", 3), (None, 111)]
+
+
+def eventually(condition: Callable[[], bool]) -> bool:
+    deadline = time.monotonic() + 120
+    while not condition() and time.monotonic() < deadline:
+        time.sleep(0.3)
+    return condition()
+
+
+def test_a_running_stream_applies_a_swap_without_any_new_event(spark, lake):
+    def land(label: str) -> None:
+        write_snapshot(read_snapshot(spark, write_file(lake.root, "fetched.json", [meter("a", label)])), lake.snapshot)
+
+    def labels() -> list[tuple] | None:
+        return table_version(spark, lake.enriched) and rows_of(read_table(spark, lake.enriched), "blockface")
+
+    land("OLD")
+    write_file(lake.raw_events, "poll_20250304_100000.json", [event("a", "VACANT", "2025-03-04")])
+    running = history.stream_enriched(spark, lake, interval="1 second")
+    try:
+        assert eventually(lambda: labels() == [("OLD",)])
+        land("NEW")
+        assert eventually(lambda: labels() == [("NEW",)])
+    finally:
+        running.stop()
+
+
+def test_a_stream_warns_of_the_corrupt_input_that_it_skips(spark, lake, caplog):
+    write_file(lake.raw_events, "poll_20250304_100000.json", "<html>made-up outage")
+    spark.streams.addListener(listener := RejectLogger())
+    try:
+        STREAM_JOBS["space-states"].start(spark, StreamSettings(lake, "states")).awaitTermination()
+        assert eventually(lambda: "skipped 1 corrupt" in caplog.text)
+    finally:
+        spark.streams.removeListener(listener)
+
+
+@pytest.mark.parametrize("log", ["reports", "seen"])
+def test_a_report_from_1970_opens_no_weeks_but_those_of_its_micro_batch(spark, data, deliver, log):
+    def run(*days: str) -> str:
+        rows = spark.createDataFrame([("a", "OCCUPIED", day, utc("2025-06-01")) for day in days], schemas.SENSOR_EVENTS)
+        if log == "seen":
+            return deliver(activity.stream_block_reports, [rows], data.inventory())
+        return deliver(long_stays.stream_stay_alerts, [rows])
+
+    *earlier, newest = [str(date(2025, 1, 1) + timedelta(weeks=week)) for week in range(20)]
+    table = run(*earlier, newest)
+    with spoil_weeks(spark, f"{table}_{log}", *earlier):
+        run("1970-01-01", newest)
+    if log == "seen":
+        assert rows_of(activity.read_block_reports(spark, table), "occupied_reports") == [(1,)] * 21
+    else:
+        assert rows_of(long_stays.read_stay_alerts(spark, table)) == [("a", datetime(1970, 1, 1), None)]
+
+
+def test_a_repeated_micro_batch_neither_doubles_nor_rewrites_its_rows(spark, lake):
+    table = lake.table("answers")
+    append_once(spark.range(2), table, "first")
+    files = set(read_table(spark, table).inputFiles())
+    append_once(spark.range(2), table, "first")
+    append_once(spark.range(2, 3), table, "second")
+    assert rows_of(spark.table(table)) == [(0,), (1,), (2,)] and files < set(read_table(spark, table).inputFiles())
