@@ -100,22 +100,26 @@ def busiest_blocks(hourly: DataFrame, limit: int = 10, min_observed_seconds: int
     return ranked.select("day", "rank", "blockface", "occupancy_rate", "week_before_rate")
 
 
-def full_periods(holds: DataFrame) -> DataFrame:
-    """The maximal periods in which a block has an occupied space and no vacant one."""
+def block_counts(holds: DataFrame) -> Timeline:
+    """Each block's numbers of ``taken`` and ``free`` spaces ``since`` every change ``until`` the next."""
     taken = F.col("occupied").cast("int")
     borders = [
-        F.struct(F.col(instant).alias("full_from"), (sign * taken).alias("taken"), (sign * (1 - taken)).alias("free"))
+        F.struct(F.col(instant).alias("since"), (sign * taken).alias("taken"), (sign * (1 - taken)).alias("free"))
         for instant, sign in (("held_from", 1), ("held_until", -1))
     ]
     changes = materialize(
         holds.select("blockface", F.inline(F.array(*borders)))
-        .groupBy("blockface", "full_from")
+        .groupBy("blockface", "since")
         .agg(F.sum("taken").alias("taken"), F.sum("free").alias("free"))
     )
-    counts = Timeline.of(changes, "blockface", "full_from").running_totals("taken", "free")
-    full = counts.with_next(full_until="full_from").where((F.col("taken") > 0) & (F.col("free") == 0))
-    periods = full.merge_touching("full_until", taken=F.max)
-    return periods.select("blockface", "full_from", "full_until", F.col("taken").alias("peak_occupied"))
+    return Timeline.of(changes, "blockface", "since").running_totals("taken", "free").with_next(until="since")
+
+
+def full_periods(counts: Timeline) -> DataFrame:
+    """The maximal periods of :func:`block_counts` in which a block has an occupied space and no vacant one."""
+    periods = counts.where((F.col("taken") > 0) & (F.col("free") == 0)).merge_touching("until", taken=F.max)
+    names = {"since": "full_from", "until": "full_until", "taken": "peak_occupied"}
+    return periods.select("blockface", *names).withColumnsRenamed(names)
 
 
 def _daily_totals(hourly: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.analytics import areas, availability, estimates, occupancy
+from kerbline.analytics import areas, availability, estimates, fallbacks, occupancy
 from kerbline.analytics.stays import daily_turnover, stays
 from kerbline.dataset import Dataset
+from kerbline.model.inventory import block_centres
 from kerbline.search.geocoding import best_candidates
 from kerbline.search.near import resolve_requests
+from kerbline.sources.scratch import materialize
 
 
 def current_space_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +65,13 @@ def busiest_blocks_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def block_full_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which a block had no vacant space."""
-    return occupancy.full_periods(_holds(Dataset(spark, folder)))
+    return occupancy.full_periods(occupancy.block_counts(_holds(Dataset(spark, folder))))
+
+
+def fallback_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each block, the five within 500 metres that most often have a vacant space while it is full."""
+    data = Dataset(spark, folder)
+    return fallbacks.best_alternatives(_holds(data), materialize(block_centres(materialize(data.inventory()))))
 
 
 def nearest_meter_per_address(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,9 @@ class Dataset:
         history = events.occupancy_history(self.reports(of_spaces=None if spaces is None else inventory))
         return enrich(history, inventory, None if fits_broadcast(inventory) else self.is_hot_space())
 
+    def oldest_landing(self) -> Column:
+        return self.table("sensor_events").agg(F.min("landed_at")).scalar()
+
     def newest_landing(self) -> Column:
         """The export's own clock: when its last batch landed."""
         return self.table("sensor_events").agg(F.max("landed_at")).scalar()

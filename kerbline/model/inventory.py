@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.geo import is_valid_point
 from kerbline.functions.text import to_number
+from kerbline.operators.medians import exact_medians
 from kerbline.operators.ranking import first_per_key
 from kerbline.operators.skew import lookup
 
@@ -30,6 +32,14 @@ def listed_spaces(inventory: DataFrame) -> DataFrame:
     return inventory.where(F.col("spaceid").isNotNull())
 
 
+def block_centres(inventory: DataFrame) -> DataFrame:
+    """The median ``latitude`` and ``longitude`` of each labelled block. ``inventory`` is read more than once."""
+    on_blocks = inventory.where(is_valid_point("latitude", "longitude") & (F.col("blockface") != ""))
+    # With fewer than three points, a stray one would drag the median along.
+    sizeable = on_blocks.groupBy("blockface").count().where(F.col("count") >= 3)
+    return exact_medians(on_blocks, ["blockface"], ["latitude", "longitude"]).join(sizeable, "blockface", "left_semi")
+
+
 def enrich(events: DataFrame, inventory: DataFrame, hot: Column | None = None) -> DataFrame:
     """Every row of ``events`` once, with its space's label and coordinates or with nulls."""
     return lookup(events, inventory, ["spaceid"], "left", hot)

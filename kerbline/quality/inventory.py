@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import distance_meters, is_valid_point
 from kerbline.functions.times import DAY, seconds_between
 from kerbline.model.events import EVENT_KEY, parse_reports
-from kerbline.model.inventory import listed_spaces, parse_register
-from kerbline.operators.medians import exact_medians
+from kerbline.model.inventory import block_centres, listed_spaces, parse_register
 from kerbline.operators.skew import lookup
 from kerbline.sources.scratch import materialize
 
@@ -26,9 +25,43 @@ def unmatched_ids(raw: DataFrame, inventory: DataFrame) -> DataFrame:
         .groupBy("spaceid")
         .agg(F.count("*").alias("events"), F.min("first").alias("first_landed"), F.max("last").alias("last_landed"))
     )
+    return _with_likely_id(unmatched, inventory)
+
+
+def place_sensors(raw: DataFrame, inventory: DataFrame, prior: DataFrame) -> DataFrame:
+    """The best position available for each sensor that is unlisted or has no valid point, and its ``source``.
+
+    An unlisted id stands for the listed one with its letters and digits. That meter's point is tried as it
+    is, with its coordinates swapped, from the ``prior`` inventory, and as the centre of its block.
+    """
+    spaces = materialize(inventory)
+    placed = spaces.where(is_valid_point(*_POINT)).select("spaceid")
+    reports = parse_reports(lookup(raw.where(F.col("spaceid").isNotNull()), placed, ["spaceid"], "left_anti"))
+    unplaced = reports.select(EVENT_KEY).distinct().groupBy("spaceid").agg(F.count("*").alias("events"))
+    unplaced = unplaced.join(spaces.select("spaceid", F.col("spaceid").alias("listed")), "spaceid", "left")
+    meter_id = F.coalesce("listed", "likely_spaceid", "spaceid").alias("meter_id")
+    sensors = materialize(_with_likely_id(unplaced, spaces).select("spaceid", meter_id, "events"))
+
+    def candidate(source: str, latitude: str, longitude: str) -> Column:
+        point = F.lit(source).alias("source"), F.col(latitude).alias("latitude"), F.col(longitude).alias("longitude")
+        return F.when(is_valid_point(latitude, longitude), F.struct(*point))
+
+    meters = lookup(spaces, block_centres(spaces).toDF("blockface", "centre_lat", "centre_lon"), ["blockface"])
+    meters = meters.join(prior.select("spaceid", *_POINT).toDF("spaceid", "prior_lat", "prior_lon"), "spaceid", "full")
+    best = F.coalesce(
+        candidate("inventory", "latitude", "longitude"),
+        candidate("swapped", "longitude", "latitude"),
+        candidate("prior", "prior_lat", "prior_lon"),
+        candidate("block", "centre_lat", "centre_lon"),
+    )
+    found = lookup(sensors, meters.select(F.col("spaceid").alias("meter_id"), best.alias("best")), ["meter_id"])
+    return found.select("spaceid", "meter_id", "best.*", "events").fillna({"source": "none"})
+
+
+def _with_likely_id(strays: DataFrame, inventory: DataFrame) -> DataFrame:
     core = F.upper(F.regexp_replace("spaceid", "[^A-Za-z0-9]", "")).alias("core")
-    likely = listed.groupBy(core).agg(F.min("spaceid").alias("likely_spaceid")).where(F.col("core") != "")
-    return lookup(materialize(unmatched.select("*", core)), likely, ["core"]).drop("core")
+    likely = inventory.groupBy(core).agg(F.min("spaceid").alias("likely_spaceid")).where(F.col("core") != "")
+    return lookup(materialize(strays.select("*", core)), likely, ["core"]).drop("core")
 
 
 def sensor_coverage(raw: DataFrame, inventory: DataFrame, clock: Column, recent_seconds: int = DAY) -> DataFrame:
@@ -98,10 +131,7 @@ def coordinate_problems(inventory: DataFrame, max_meters_from_block: float = 500
     """Meters whose point is missing, out of range, far from their block's median point, or shared."""
     spaces = materialize(inventory)
     valid = spaces.where(is_valid_point(*_POINT))
-    on_blocks = valid.where(F.col("blockface") != "")
-    # With fewer than three points, a stray one would drag the median along.
-    sizeable = on_blocks.groupBy("blockface").count().where(F.col("count") >= 3)
-    centres = exact_medians(on_blocks, ["blockface"], _POINT).toDF("blockface", "centre_lat", "centre_lon")
+    centres = block_centres(spaces).toDF("blockface", "centre_lat", "centre_lon")
     shared = valid.groupBy(*_POINT).agg(F.count("*").alias("sharing")).where(F.col("sharing") > 1)
 
     from_centre = distance_meters(*_POINT, "centre_lat", "centre_lon")
@@ -112,7 +142,7 @@ def coordinate_problems(inventory: DataFrame, max_meters_from_block: float = 500
         .when(is_far, "far_from_block")
         .when(F.col("sharing").isNotNull(), "shared_point")
     )
-    described = lookup(lookup(spaces, shared, _POINT), centres.join(sizeable, "blockface", "left_semi"), ["blockface"])
+    described = lookup(lookup(spaces, shared, _POINT), centres, ["blockface"])
     meters_from_block = F.when(is_far, from_centre).alias("meters_from_block")
     found = described.select("spaceid", problem.alias("problem"), meters_from_block)
     return found.where(F.col("problem").isNotNull())

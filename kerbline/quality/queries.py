@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.dataset import Dataset
 from kerbline.plans.enrichment import store_enriched
 from kerbline.plans.lake import Lake
-from kerbline.quality import batches, feed, inventory, sensors, tables
+from kerbline.quality import batches, feed, inventory, polling, sensors, tables
 from kerbline.sources.feed import was_answered
 from kerbline.sources.scratch import scratch_folder
 from kerbline.sources.tables import table_location
@@ -39,6 +39,17 @@ def missed_poll_hours(spark: SparkSession, folder: str) -> DataFrame:
     return batches.poll_outages(Dataset(spark, folder).table("sensor_events"))
 
 
+def poll_schedule_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many events the capped poll loses or repeats each day, if run hourly or every 15 minutes."""
+    return polling.schedule_losses(Dataset(spark, folder).table("sensor_events"))
+
+
+def served_vacancy_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per block, how long the state known at the time offered taken spaces or hid vacant ones."""
+    data = Dataset(spark, folder)
+    return polling.served_accuracy(data.timeline(), data.inventory(), data.oldest_landing(), data.newest_landing())
+
+
 def conflicting_event_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Events reported with different states, and the corrections that the history ignores."""
     return batches.conflicting_reports(Dataset(spark, folder).table("sensor_events"))
@@ -65,6 +76,13 @@ def unmatched_space_ids(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.unmatched_ids(data.table("sensor_events"), data.inventory())
 
 
+def locate_unplaced_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """The best position available for each sensor that enrichment leaves without a usable one."""
+    data = Dataset(spark, folder)
+    prior = data.inventory("meter_inventory_prior")
+    return inventory.place_sensors(data.table("sensor_events"), data.inventory(), prior)
+
+
 def sensor_coverage_by_block(spark: SparkSession, folder: str) -> DataFrame:
     """Per block, how many meters can be placed on a map, ever report, and still report."""
     data = Dataset(spark, folder)

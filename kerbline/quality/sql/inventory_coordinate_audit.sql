@@ -1,10 +1,4 @@
 WITH
-centres AS (
-    SELECT blockface, median(latitude) AS lat, median(longitude) AS lon
-    FROM located
-    WHERE blockface <> ''
-    GROUP BY blockface
-    HAVING count(*) >= 3),
 measured AS (
     SELECT *, count(*) OVER (PARTITION BY latitude, longitude) AS sharing,
            CASE WHEN lat IS NOT NULL AND abs(latitude) <= 90 THEN 2 * 6371008.8 * asin(least(1, sqrt(

@@ -55,6 +55,12 @@ inventory AS (
     SELECT * EXCLUDE (snapshot) FROM inventories WHERE snapshot = 'newest' AND spaceid IS NOT NULL),
 located AS (
     SELECT * FROM inventory WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+centres AS (
+    SELECT blockface, median(latitude) AS lat, median(longitude) AS lon
+    FROM located
+    WHERE blockface <> ''
+    GROUP BY blockface
+    HAVING count(*) >= 3),
 enriched AS (
     SELECT * FROM history LEFT JOIN inventory USING (spaceid)),
 places AS (
