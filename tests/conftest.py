@@ -51,14 +51,20 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake.open(spark, str(tmp_path / "lake"))
 
 
+def samples_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def small_sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{samples_folder()}/sf0.001"
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples_folder()}/sf0.01"
 
 
 @pytest.fixture(scope="session")

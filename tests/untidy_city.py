@@ -54,15 +54,15 @@ def write_untidy_city(folder: Path, seed: int = 7) -> str:
         "street_requests": _street_requests(random),
         "chat_replies": _exchanges(random, register),
     }
-    return _write(folder, tables)
+    return write_city(folder, tables)
 
 
 def write_empty_city(folder: Path) -> str:
     """No rows at all, except for the one address that the single searches must be able to resolve."""
-    return _write(folder, {"gazetteer": [("10 ORVANTA PLAZA, LOS ANGELES, CA", *PLAZA, 1)]})
+    return write_city(folder, {"gazetteer": [("10 ORVANTA PLAZA, LOS ANGELES, CA", *PLAZA, 1)]})
 
 
-def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
+def write_city(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, columns in _SCHEMAS.items():
         rows = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
