@@ -101,7 +101,8 @@ def _components(profiles: DataFrame, percent: int, cell_size: int) -> DataFrame:
         members = store(search(members, visits).select("label", "doc_id", "fingerprint"))
     named = lookup(members, members.groupBy("label").agg(F.min("doc_id").alias("component_id")), ["label"])
     documents = profiles.select("doc_id", "n_shingles", "fingerprint")
-    linkable = lookup(documents.dropna(subset="fingerprint"), named.select("fingerprint", "component_id"), ["fingerprint"])
+    of_sets = named.select("fingerprint", "component_id")
+    linkable = lookup(documents.dropna(subset="fingerprint"), of_sets, ["fingerprint"])
     alone = documents.where(F.col("fingerprint").isNull()).withColumn("component_id", F.col("doc_id"))
     return alone.unionByName(linkable).drop("fingerprint")
 
@@ -147,11 +148,12 @@ def _place_nodes(profiles: DataFrame, cell_size: int) -> DataFrame:
     alike = [F.first(name).alias(name) for name in _PROFILE.names if name not in ("doc_id", "fingerprint")]
     sets = profiles.dropna(subset="fingerprint").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike)
     order = ["locality", "fingerprint"]
-    return map_batches(sets.select(_PROFILE.names).repartitionByRange(*order).sortWithinPartitions(*order), _NODE, place)
+    in_order = sets.select(_PROFILE.names).repartitionByRange(*order).sortWithinPartitions(*order)
+    return map_batches(in_order, _NODE, place)
 
 
 def _pivot_visits(members: DataFrame) -> DataFrame:
-    """Send the most typical holder of each prefix shingle, the one with least of its own, to the other holders' cells."""
+    """Of the holders of each prefix shingle, send the one with the least of its own to the cells of the others."""
     own_share = F.expr("1000 * (n_shingles - n_shared) div n_shingles")
     holders = members.select("cell", (F.shiftleft(own_share, _NODE_BITS) + F.col("node")).alias("pivot"), "prefix")
     per_cell = holders.select("cell", "pivot", F.explode("prefix").alias("shingle")).groupBy("shingle", "cell")

@@ -65,7 +65,8 @@ def fit_log_ratios(
         yield used, raw[used], target[used]
 
     sample = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
-    marked = docs.select("doc_id", "text").join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    marks = F.broadcast(sample.withColumn("trusted", F.lit(True)))
+    marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
     totals = map_batches(marked, _TALLY, tally).groupBy("bucket").sum("raw", "target").toArrow()
     used, *counts = (column.to_numpy() for column in totals.columns)
     raw, target = (np.bincount(used, count, buckets) for count in counts)

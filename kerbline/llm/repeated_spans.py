@@ -53,8 +53,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group_bytes: int =
     and each get a result. Ids may be null or repeated, and an empty table gives an empty one. Other columns
     pass through, unless they bear one of the four names and are replaced.
     """
-    if not MIN_ANCHOR_BYTES <= min_bytes < max_group_bytes <= MAX_SYMBOLS - _TRANSFORM_BYTES:
-        raise ValueError(f"expected {MIN_ANCHOR_BYTES} <= min_bytes < max_group_bytes <= {MAX_SYMBOLS - _TRANSFORM_BYTES}")
+    if not MIN_ANCHOR_BYTES <= min_bytes < max_group_bytes <= (most := MAX_SYMBOLS - _TRANSFORM_BYTES):
+        raise ValueError(f"expected {MIN_ANCHOR_BYTES} <= min_bytes < max_group_bytes <= {most}")
     keyed = docs.select(F.xxhash64("doc_id"), F.xxhash64("text"), F.struct("*")).toDF(*_TEXT, "row")
     text = F.coalesce("row.text", F.lit("")).cast("binary")
     texts = keyed.select(*_TEXT, F.lit(1).cast("long").alias("copies"), text.alias("text"))
@@ -161,7 +161,8 @@ def _merged(covered: DataFrame) -> DataFrame:
             firsts = np.searchsorted(starts >> 32, np.arange(len(batch) + 1))
             yield batch["major"], batch["minor"], pa.ListArray.from_arrays(firsts.astype(np.int32), spans)
 
-    return map_batches(covered.groupBy(*_TEXT).agg(F.collect_list(F.struct("from", "to")).alias("ranges")), _MERGED, merge)
+    per_text = covered.groupBy(*_TEXT).agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+    return map_batches(per_text, _MERGED, merge)
 
 
 def _remainder(text: Column, spans: Column, as_text: bool) -> Column:

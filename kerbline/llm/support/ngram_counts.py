@@ -169,7 +169,7 @@ def _answer(questions: pa.Table) -> pa.Table:
     sizes, roles = [len(part) for part in keys], questions["role"].to_numpy()
     _, which = factorize(np.concatenate(keys))
     in_all, in_rest = (
-        np.bincount(which, counts * np.repeat(is_counted, sizes)) for is_counted in (roles != UNCOUNTED, roles == COUNTED)
+        np.bincount(which, counts * np.repeat(counted, sizes)) for counted in (roles != UNCOUNTED, roles == COUNTED)
     )
     asked = np.split(which, offsets_of(sizes)[1:-1])
     answers = (

@@ -54,14 +54,17 @@ def test_the_filter_and_the_band_find_what_full_alignment_finds(spark, matching,
             expected += [(doc_id, item_id, edits)] * bool(edits <= matching.budget(size))
     leaks = find_leaks(table(spark, docs), benchmark(spark, items), matching, block_chars)
     assert 20 < len(expected) < 90
-    assert rows_of(leaks.selectExpr("doc_id", "inline(leaks)").groupBy("doc_id", "item_id").min("edits")) == sorted(expected)
+    closest = leaks.selectExpr("doc_id", "inline(leaks)").groupBy("doc_id", "item_id").min("edits")
+    assert rows_of(closest) == sorted(expected)
 
 
 def test_a_leak_is_located_in_the_original_text(spark):
     item = prose(77, 50).replace("ß", "s")
     shouted = item.upper().replace(" ", " ,\n")
     docs = table(spark, [(1, f"😀  Ü: {shouted}!"), (2, f"{item} {prose(1, 40)} {item}"), (3, item[60:230])])
-    first, second, excerpt = (row.leaks for row in find_leaks(docs, benchmark(spark, [(7, item)])).sort("doc_id").collect())
+    first, second, excerpt = (
+        row.leaks for row in find_leaks(docs, benchmark(spark, [(7, item)])).sort("doc_id").collect()
+    )
     assert [tuple(leak) for leak in first] == [(7, 6, 6 + len(shouted), 0)]
     assert [leak.end - leak.start for leak in second] == [len(item)] * 2 and len(excerpt) == 1
 

@@ -40,7 +40,9 @@ class Counts:
 def fitted(monkeypatch) -> list[np.ndarray]:
     """The weights that each run learns."""
     weights = []
-    monkeypatch.setattr(language_model, "fit_weights", lambda *given: weights.append(fit_weights(*given)) or weights[-1])
+    monkeypatch.setattr(
+        language_model, "fit_weights", lambda *given: weights.append(fit_weights(*given)) or weights[-1]
+    )
     return weights
 
 
@@ -72,7 +74,9 @@ def test_weights_are_as_good_as_those_fitted_on_each_deleted_token(spark, fitted
     events = [counts.event(gram, vocabulary) for fold, text in folds if not fold for gram in counts.windows(text)]
     buckets, estimates = np.array([bucket for bucket, _ in events]), np.array([own for _, own in events]).T
     exact, unfitted = (fit_weights(buckets, estimates, np.full(len(events), count)) for count in (1, 0))
-    ours, best, naive = (np.log((own[:, buckets] * estimates).sum(axis=0)).mean() for own in (fitted[0], exact, unfitted))
+    ours, best, naive = (
+        np.log((own[:, buckets] * estimates).sum(axis=0)).mean() for own in (fitted[0], exact, unfitted)
+    )
     assert ours == pytest.approx(best, abs=1e-3) and ours > naive + 0.05
 
 

@@ -48,7 +48,8 @@ def families(seed: int) -> list[tuple[int, str]]:
 @pytest.mark.parametrize("words, percent, cell_size", [(5, 80, 1 << 18), (5, 80, 700), (2, 93, 1), (3, 45, 2000)])
 def test_components_equal_those_of_all_pairs(spark, words, percent, cell_size):
     rows = families(cell_size)
-    assert rows_of(duplicate_components(table(spark, rows), words, percent, cell_size)) == by_all_pairs(rows, words, percent)
+    found = duplicate_components(table(spark, rows), words, percent, cell_size)
+    assert rows_of(found) == by_all_pairs(rows, words, percent)
 
 
 def test_odd_rows_short_texts_and_the_threshold_itself(spark):

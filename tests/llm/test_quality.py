@@ -20,7 +20,8 @@ def measures(text: str | None) -> tuple:
     seen = Counter(windows)
     repeats = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
     symbols, chars = sum(map((text or "").count, "#*$%&|<>")), len(b"".join(words).decode())
-    return len(words), chars, symbols, len(lines) - len(set(lines)), repeats, len(words) < 50 or 2 * repeats > len(words)
+    failed = len(words) < 50 or 2 * repeats > len(words)
+    return len(words), chars, symbols, len(lines) - len(set(lines)), repeats, failed
 
 
 def test_measures_match_brute_force_on_odd_rows(spark):

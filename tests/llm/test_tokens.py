@@ -145,7 +145,9 @@ def test_token_files_give_the_stream_back(spark, tmp_path):
 
 @pytest.mark.parametrize("place", [6, 30, -200])
 def test_a_damaged_or_missing_token_file_fails_the_read(spark, tmp_path, place):
-    write_token_files(token_stream(table(spark, [(1, prose(1, 900))]), tokenizer_file(BYTES), 2), str(tmp_path / "sound"))
+    write_token_files(
+        token_stream(table(spark, [(1, prose(1, 900))]), tokenizer_file(BYTES), 2), str(tmp_path / "sound")
+    )
     (damaged := tmp_path / "damaged").mkdir()
     (damaged / "manifest.json").write_bytes((tmp_path / "sound/manifest.json").read_bytes())
     with pytest.raises(ValueError, match="does not hold"):
