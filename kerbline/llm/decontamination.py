@@ -28,8 +28,8 @@ _FOUND = pa.schema({"leaks": pa.list_(_LEAK)})
 
 _SPACE = ord(" ")
 
-# Shared q-grams are sorted this many at a time.
-_HITS_AT_ONCE = 1 << 19
+# Shared q-grams are sorted, and bands aligned, this many at a time.
+_HITS_AT_ONCE, _BANDS_AT_ONCE = 1 << 19, 1 << 12
 
 
 @dataclass(frozen=True)
@@ -177,8 +177,9 @@ class _PassageIndex:
             bins = np.sort(hits) >> self._bin_bits
             last_needed = np.arange(len(bins)) + self._needed[bins >> (32 - self._bin_bits)] - 1
             enough = (last_needed < len(bins)) & (bins.take(last_needed, mode="clip") <= bins + 1)
-            if len(bands := np.unique(bins[enough]) << self._bin_bits):
-                yield bands >> 32, bands & 0xFFFFFFFF
+            bands = np.unique(bins[enough]) << self._bin_bits
+            for first in range(0, len(bands), _BANDS_AT_ONCE):
+                yield np.divmod(bands[first : first + _BANDS_AT_ONCE], 1 << 32)
 
     def _align(self, letters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> list[list[int]]:
         """Start, end, passage and edits of each band's best alignment, if it is within the passage's budget.

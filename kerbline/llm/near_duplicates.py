@@ -1,4 +1,4 @@
-"""An exact Jaccard join on word shingles by T-occurrence search, reported as connected components.
+"""An exact Jaccard join on word shingles by T-occurrence search, reported as connected components or as links.
 
 1. Every shingle learns in how many documents it occurs. A document with too many shingles of its own can have
    no link. Of the others, those with equal sets become one node, which keeps only its shared shingles.
@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,6 +38,8 @@ _PROFILE = pa.schema(
     | {"fingerprint": pa.binary(), "locality": pa.binary(), "prefix": pa.list_(pa.int64()), "shared": pa.binary()}
 )
 _NODE = pa.schema([*_PROFILE, ("node", pa.int64()), ("cell", pa.int64())])
+_LINK = pa.schema(dict.fromkeys(["doc_id", "other_id", "intersection", "union"], pa.int64()))
+_MEMBER = ["doc_id", "representative"]
 
 # A node's number is its task's followed by its own within the task, and leaves the top bits of a long free.
 _ROW_BITS, _NODE_BITS = 28, 52
@@ -58,16 +60,26 @@ def duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80, cel
     are linked and each gets a result. A null id names no component, and one with no other ids is null. An
     empty table gives an empty one. Other columns are ignored.
     """
-    if words < 1 or not 0 < percent <= 100:
-        raise ValueError("a shingle has at least one word, and percent is from 1 to 100")
+    return store_outcome(docs.sparkSession, lambda: _components(_profiles(docs, words, percent), percent, cell_size))
 
-    def profiles() -> DataFrame:
-        corpus = WordBlocks(docs, F.lit(COUNTED), mark_ends=False)
-        frequencies = corpus.tally(lambda block: _shingle_sets(block, words)[0])
-        return corpus.map([frequencies], _PROFILE, partial(_profile, words=words, percent=percent))
 
-    spark = docs.sparkSession
-    return store_outcome(spark, lambda: _components(store_outcome(spark, profiles), percent, cell_size))
+def similar_pairs(
+    docs: DataFrame, words: int = 5, percent: int = 80, cell_size: int = 1 << 18
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the ``representative`` of each ``doc_id``: the smallest id with its set.
+
+    A link has the representatives ``doc_id`` and ``other_id``, the smaller first, and the sizes of their
+    ``intersection`` and ``union``. Copies are not expanded into pairs, but different texts that all resemble
+    each other have quadratically many links, so use :func:`duplicate_components` where groups are all that
+    is needed. Sets, links and odd rows are as described there.
+    """
+    profiles = _profiles(docs, words, percent)
+    nodes = store(_place_nodes(profiles, cell_size))
+    cells = _seated(nodes, _singletons(nodes), store(_remaining_visits(_singletons(nodes), percent)), cell_size)
+    links = cells.applyInArrow(lambda cell: _list_links(cell, percent), from_arrow_schema(_LINK))
+    ids = F.sort_array(F.array("doc_id", "other_id"))
+    members = _named(profiles, nodes.select("fingerprint", F.col("doc_id").alias("component_id")))
+    return links.withColumns({"doc_id": ids[0], "other_id": ids[1]}), members.drop("n_shingles").toDF(*_MEMBER)
 
 
 def drop_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame:
@@ -86,23 +98,44 @@ def drop_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame:
     return single.union(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
+def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    def steps() -> DataFrame:
+        corpus = WordBlocks(docs, F.lit(COUNTED), mark_ends=False)
+        frequencies = corpus.tally(lambda block: _shingle_sets(block, words)[0])
+        return corpus.map([frequencies], _PROFILE, partial(_profile, words=words, percent=percent))
+
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("a shingle has at least one word, and percent is from 1 to 100")
+    return store_outcome(docs.sparkSession, steps)
+
+
 def _components(profiles: DataFrame, percent: int, cell_size: int) -> DataFrame:
     nodes = store(_place_nodes(profiles, cell_size))
-    members = nodes.select("node", "cell", "n_shingles", "n_shared", "prefix", "doc_id", "fingerprint")
-    members = members.withColumn("label", F.col("node"))
 
     def search(members: DataFrame, visits: DataFrame) -> DataFrame:
-        merged = connected_components(_links(nodes, members, visits, percent, cell_size)).toDF("label", "merged")
+        cells = _seated(nodes, members, visits, cell_size)
+        links = cells.applyInArrow(lambda cell: _merge_classes(cell, percent), from_arrow_schema(EDGE))
+        merged = connected_components(links).toDF("label", "merged")
         return lookup(members, merged, ["label"]).withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
+    members = _singletons(nodes)
     at_home = members.select("node", "cell", "label", "n_shared")
     members = store(search(members, store(at_home.unionByName(_pivot_visits(members)))))
     if not (visits := store(_remaining_visits(members, percent))).isEmpty():
         members = store(search(members, visits).select("label", "doc_id", "fingerprint"))
     named = lookup(members, members.groupBy("label").agg(F.min("doc_id").alias("component_id")), ["label"])
+    return _named(profiles, named.select("fingerprint", "component_id"))
+
+
+def _singletons(nodes: DataFrame) -> DataFrame:
+    """The nodes without their shingles, each with the ``label`` of a class of its own."""
+    return nodes.drop("locality", "shared").withColumn("label", F.col("node"))
+
+
+def _named(profiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give each document the ``component_id`` of its set, or its own id if it can have no link."""
     documents = profiles.select("doc_id", "n_shingles", "fingerprint")
-    of_sets = named.select("fingerprint", "component_id")
-    linkable = lookup(documents.dropna(subset="fingerprint"), of_sets, ["fingerprint"])
+    linkable = lookup(documents.dropna(subset="fingerprint"), sets, ["fingerprint"])
     alone = documents.where(F.col("fingerprint").isNull()).withColumn("component_id", F.col("doc_id"))
     return alone.unionByName(linkable).drop("fingerprint")
 
@@ -192,33 +225,56 @@ def _remaining_visits(members: DataFrame, percent: int) -> DataFrame:
     return visits.select("node", "cell", "label", "n_shared").distinct()
 
 
-def _links(nodes: DataFrame, members: DataFrame, visits: DataFrame, percent: int, cell_size: int) -> DataFrame:
-    """Pairs of labels whose classes the visits find linked. A cell with many visitors is opened in several copies."""
+def _seated(nodes: DataFrame, members: DataFrame, visits: DataFrame, cell_size: int) -> GroupedData:
+    """Each visited cell's residents and visitors. A cell with many visitors is opened in several copies."""
     load = F.sum(F.col("n_shared") + _NODE_WEIGHT)
     copies = visits.groupBy("cell").agg(F.least(F.ceil(load / (2 * cell_size)), F.count("*")).alias("copies"))
     seat = ["node", "cell", "label"]
     visitors = visits.join(copies, "cell").select(*seat, F.pmod(F.xxhash64("node"), "copies"), F.lit(True))
     every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     residents = members.join(copies, "cell").select(*seat, every_copy.alias("copy"), F.lit(False).alias("visiting"))
-    seated = residents.union(visitors).join(nodes.select("node", "n_shingles", "shared"), "node")
-    cells = seated.repartition(shuffle_width(nodes), "cell", "copy").groupBy("cell", "copy")
-    return cells.applyInArrow(lambda cell: _search_cell(cell, percent), from_arrow_schema(EDGE))
-
-
-def _search_cell(cell: pa.Table, percent: int) -> pa.Table:
-    """Search a cell for each visitor. Classes merge as links are found, so a visitor needs one link to each."""
-    cell = cell.sort_by([("visiting", "ascending"), ("label", "ascending")])
-    sets = [np.frombuffer(shared, np.uint64) for shared in cell["shared"].to_pylist()]
-    labels, sizes = cell["label"].to_numpy().copy(), cell["n_shingles"].to_numpy()
-    residents = len(cell) - int(cell["visiting"].to_numpy().sum())
-    index, held = InvertedIndex(sets[:residents]), np.array([len(shared) for shared in sets[:residents]])
-    links = []
-    for visitor in range(residents, len(cell)):
-        needed = -(-percent * (sizes[visitor] + sizes[:residents]) // (100 + percent))
-        wanted = bytearray((labels[:residents] != labels[visitor]) & (held >= needed))
-        for resident in index.search(sets[visitor], needed, wanted):
-            links.append({"node": labels[resident], "parent": labels[visitor]})
-            joining = labels == labels[resident]
-            labels[joining] = labels[visitor]
-            np.frombuffer(wanted, bool)[joining[:residents]] = False
-    return pa.Table.from_pylist(links, EDGE)
+    seated = residents.union(visitors).join(nodes.select("node", "doc_id", "n_shingles", "shared"), "node")
+    return seated.repartition(shuffle_width(nodes), "cell", "copy").groupBy("cell", "copy")
+
+
+class _Cell:
+    """The ``rows`` of a cell, the ``residents`` first and by label, with an inverted index of those."""
+
+    def __init__(self, rows: pa.Table, percent: int) -> None:
+        self.rows, self._percent = rows.sort_by([("visiting", "ascending"), ("label", "ascending")]), percent
+        self.labels, self.sizes = self.rows["label"].to_numpy().copy(), self.rows["n_shingles"].to_numpy()
+        self.residents = slice(len(rows) - int(rows["visiting"].to_numpy().sum()))
+        self.visitors = range(self.residents.stop, len(rows))
+        self._sets = [np.frombuffer(shared, np.uint64) for shared in self.rows["shared"].to_pylist()]
+        self._n_shared = np.array([len(shared) for shared in self._sets[self.residents]])
+        self._index = InvertedIndex(self._sets[self.residents])
+
+    def search(self, visitor: int, wanted: bytearray) -> Iterator[tuple[int, int]]:
+        """The wanted residents that a visitor is linked with, and the size of each intersection."""
+        needed = -(-self._percent * (self.sizes[visitor] + self.sizes[self.residents]) // (100 + self._percent))
+        np.frombuffer(wanted, bool)[self._n_shared < needed] = False
+        return self._index.search(self._sets[visitor], needed, wanted)
+
+
+def _merge_classes(rows: pa.Table, percent: int) -> pa.Table:
+    """Pairs of labels whose classes are linked. Classes merge as links are found, so a visitor needs one to each."""
+    cell, edges = _Cell(rows, percent), []
+    for visitor in cell.visitors:
+        wanted = bytearray(cell.labels[cell.residents] != cell.labels[visitor])
+        for resident, _ in cell.search(visitor, wanted):
+            edges.append({"node": cell.labels[resident], "parent": cell.labels[visitor]})
+            joining = cell.labels == cell.labels[resident]
+            cell.labels[joining] = cell.labels[visitor]
+            np.frombuffer(wanted, bool)[joining[cell.residents]] = False
+    return pa.Table.from_pylist(edges, EDGE)
+
+
+def _list_links(rows: pa.Table, percent: int) -> pa.Table:
+    """Each visitor's links to the residents with higher labels, so that every link is listed once."""
+    cell, links = _Cell(rows, percent), []
+    doc_ids = cell.rows["doc_id"].to_pylist()
+    for visitor in cell.visitors:
+        for resident, overlap in cell.search(visitor, bytearray(cell.labels[cell.residents] > cell.labels[visitor])):
+            union = cell.sizes[visitor] + cell.sizes[resident] - overlap
+            links.append(dict(zip(_LINK.names, (doc_ids[visitor], doc_ids[resident], overlap, union))))
+    return pa.Table.from_pylist(links, _LINK)

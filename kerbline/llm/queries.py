@@ -24,17 +24,28 @@ from kerbline.llm.token_counts import count_tokens
 from kerbline.llm.token_files import read_token_files, write_token_files
 from kerbline.llm.warc_reader import read_warc, resolve_revisits
 from kerbline.llm.warc_writer import write_warc
+from kerbline.operators.sizes import largest_input_bytes
 from kerbline.sources.scratch import scratch_folder
 
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 SHARDS = 16
 
+_WORTH_DEALING_BYTES, _ROW_GROUP_BYTES = 4 << 20, 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus. A single file of up to one row group would keep only one core busy, so it is dealt out first."""
+    docs = read_table(spark, folder, "documents")
+    if _WORTH_DEALING_BYTES <= largest_input_bytes(docs) <= _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that are labelled as good and not as toxic."""
     return read_table(spark, folder, "labels").where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
@@ -42,7 +53,7 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, its likeness to the trusted documents, and whether it is kept."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     judged = judge_quality(docs, fit_log_ratios(docs, trusted_documents(spark, folder)))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", "score")
@@ -67,13 +78,13 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a sequence."""
-    counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
+    counted = count_tokens(read_documents(spark, folder), tokenizer_file(WORD_TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether it holds a passage of the benchmark, and where."""
-    checked = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    checked = find_leaks(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
     return checked.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_leaks"), "leaks")
 
 
@@ -87,7 +98,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a trigram model of four fifths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    return score_documents(read_table(spark, folder, "documents"), held_out)
+    return score_documents(read_documents(spark, folder), held_out)
 
 
 def warc_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +110,7 @@ def warc_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, at a Jaccard similarity of 0.8 on shingles of five words."""
-    return duplicate_components(read_table(spark, folder, "documents"))
+    return duplicate_components(read_documents(spark, folder))
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,9 +66,7 @@ class Vocabulary:
 
     def __init__(self, path: str) -> None:
         self.definition = Path(path).read_text(encoding="utf-8")
-        parts = json.loads(self.definition)
-        self.size = max([len(parts["model"]["vocab"]), *(token["id"] + 1 for token in parts["added_tokens"])])
-        self._may_cut = _encodes_pretokens_apart(parts)
+        self._may_cut = _encodes_pretokens_apart(json.loads(self.definition))
 
     def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts' bytes, the offsets of their pre-tokens, and each text's offset among those.

@@ -26,8 +26,8 @@ class InvertedIndex:
         self._postings = np.sort(term * self._size + owners(offsets_of([len(terms) for terms in sets])))
         self._members = memoryview(self._postings % self._size)
 
-    def search(self, query: np.ndarray, needed: np.ndarray, wanted: bytearray) -> Iterator[int]:
-        """In ascending order, each set ``i`` that is ``wanted`` and shares ``needed[i]`` or more terms with the query.
+    def search(self, query: np.ndarray, needed: np.ndarray, wanted: bytearray) -> Iterator[tuple[int, int]]:
+        """Each ``wanted`` set ``i`` that shares ``needed[i]`` or more terms with the query, and how many it shares.
 
         The caller may strike sets off ``wanted`` between two results, and the merge then skips them.
         """
@@ -43,8 +43,8 @@ class InvertedIndex:
         for member, count in self._merge_skip(lists[n_long:], threshold - n_long, wanted):
             probes = long_lists + member
             found = self._postings.take(np.searchsorted(self._postings, probes), mode="clip") == probes
-            if count + np.count_nonzero(found) >= needed[member]:
-                yield member
+            if (overlap := count + np.count_nonzero(found)) >= needed[member]:
+                yield member, overlap
 
     def _merge_skip(self, lists: np.ndarray, threshold: int, wanted: bytearray) -> Iterator[tuple[int, int]]:
         """Each wanted member of at least ``threshold`` of the lists, and the number of lists that it is on."""

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from kerbline.llm import near_duplicates
-from kerbline.llm.near_duplicates import drop_near_duplicates, duplicate_components
+from kerbline.llm.near_duplicates import drop_near_duplicates, duplicate_components, similar_pairs
 from kerbline.llm.support.components import connected_components
 from kerbline.llm.support.t_occurrence import InvertedIndex
 from tests.comparison import in_order, rows_of
@@ -22,9 +22,13 @@ def classes(count: int, links) -> list[set[int]]:
     return of
 
 
+def shingles(text: str | None, words: int = 5) -> frozenset[tuple]:
+    own = words_of(text, lower=True)
+    return frozenset(tuple(own[at : at + words]) for at in range(max(len(own) - words + 1, bool(own))))
+
+
 def by_all_pairs(rows, words: int = 5, percent: int = 80) -> list[tuple]:
-    split = [words_of(text, lower=True) for _, text in rows]
-    sets = [{tuple(own[at : at + words]) for at in range(max(len(own) - words + 1, bool(own)))} for own in split]
+    sets = [shingles(text, words) for _, text in rows]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a & b and 100 * len(a & b) >= percent * len(a | b)]
     smallest = [min({rows[i][0] for i in group} - {None}, default=None) for group in classes(len(rows), links)]
@@ -52,6 +56,15 @@ def test_components_equal_those_of_all_pairs(spark, words, percent, cell_size):
     assert rows_of(found) == by_all_pairs(rows, words, percent)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    rows = [*families(5), (1000, None), (1001, "")]
+    first = {shingles(text): doc_id for doc_id, text in reversed(rows) if text}
+    pairs = [(*sorted((first[a], first[b])), len(a & b), len(a | b)) for a, b in combinations(first, 2)]
+    links, members = similar_pairs(table(spark, rows), cell_size=900)
+    assert rows_of(links) == sorted(pair for pair in pairs if 100 * pair[2] >= 80 * pair[3]) != []
+    assert rows_of(members) == [(doc_id, first.get(shingles(text), doc_id)) for doc_id, text in rows]
+
+
 def test_odd_rows_short_texts_and_the_threshold_itself(spark):
     base = [f"w{number}" for number in range(104)]
     borders = [(1, " ".join(base)), (2, " ".join(base[:84])), (3, " ".join(base[21:]))]
@@ -64,8 +77,8 @@ def test_odd_rows_short_texts_and_the_threshold_itself(spark):
 
 
 def test_a_large_group_costs_a_few_visits_for_each_member(spark, as_if_large, monkeypatch):
-    visits, search = [], near_duplicates._links
-    monkeypatch.setattr(near_duplicates, "_links", lambda *given: visits.append(given[2].count()) or search(*given))
+    visits, search = [], near_duplicates._seated
+    monkeypatch.setattr(near_duplicates, "_seated", lambda *given: visits.append(given[2].count()) or search(*given))
     text = prose(1, 200)
     rows = [*((seed, reworded(text, seed, 1)) for seed in range(1500)), *((seed, text) for seed in range(1500, 2500))]
     found = duplicate_components(table(spark, rows), cell_size=5000)
@@ -87,7 +100,8 @@ def test_divide_skip_equals_counting():
     index = InvertedIndex(sets)
     for query in sets[:80]:
         needed, wanted = chance.integers(1, 14) + chance.integers(0, 3, len(sets)), chance.random(len(sets)) < 0.8
-        expected = [i for i, other in enumerate(sets) if wanted[i] and len(np.intersect1d(query, other)) >= needed[i]]
+        overlaps = [len(np.intersect1d(query, other)) for other in sets]
+        expected = [(i, overlap) for i, overlap in enumerate(overlaps) if wanted[i] and overlap >= needed[i]]
         assert list(index.search(np.append(query, 99), needed, bytearray(wanted))) == expected
 
 

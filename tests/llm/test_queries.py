@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kerbline.llm import queries
+from kerbline.llm.__main__ import main
 from kerbline.llm.specs import corpus_spec_sql
 from kerbline.llm.support.storing import store
 from tests.comparison import assert_same_table, rows_of
@@ -81,6 +82,15 @@ def test_the_language_model_beats_its_base_on_held_out_documents(spark, sample):
     assert 0.95 * base < model < 0
 
 
+def test_queries_run_from_the_command_line(spark, planted, tmp_path):
+    def found(query: str, condition: str) -> list[int]:
+        main([query, "--data", planted, "--output", str(tmp_path / query)])
+        return [doc_id for (doc_id,) in rows_of(spark.read.parquet(str(tmp_path / query)).where(condition), "doc_id")]
+
+    assert found("document_quality", "not kept") == [202, 203, *range(210, 230)]
+    assert found("benchmark_leaks", "contaminated") == [204]
+
+
 def test_the_pipeline_removes_what_was_planted_and_nothing_else(spark, planted):
     packed = {}
     for doc_id, _, ids in rows_of(corpus_pipeline.run(spark, planted), "doc_id", "start", "ids"):
