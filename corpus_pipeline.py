@@ -16,7 +16,7 @@ from kerbline.llm.decontamination import find_leaks
 from kerbline.llm.near_duplicates import drop_near_duplicates, duplicate_components
 from kerbline.llm.packing import cut_pieces, token_stream
 from kerbline.llm.quality import fit_log_ratios, judge_quality
-from kerbline.llm.queries import WORD_END_ID, WORD_TOKENIZER, read_table, trusted_documents
+from kerbline.llm.queries import WORD_END_ID, WORD_TOKENIZER, read_documents, read_table, trusted_documents
 from kerbline.llm.repeated_spans import remove_repeats
 from kerbline.llm.support.pretokens import tokenizer_file
 from kerbline.llm.support.storing import store_outcome
@@ -71,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = store_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
