@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, given
+from kerbline.functions.columns import ColumnOrName, as_column, given
 from kerbline.functions.text import strip
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The JSON numbers that the parser would respell: those with a fraction or an exponent, and minus zero.
 _INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
+_RESPELLED_NUMBER = r'^(?:-?\d+\.\d|0$|"-?Infinity)'
 
 
 def parse_document(text: ColumnOrName, schema: str) -> Column:
@@ -50,6 +53,19 @@ def quote_numbers(text: ColumnOrName, fields: Sequence[str]) -> Column:
     return F.regexp_replace(text, rf'("(?:{"|".join(fields)})"\s*:\s*)({_INEXACT_NUMBER})(?=\s*[,}}])', '$1"$2"')
 
 
+def with_exact_numbers(text: ColumnOrName, fields: Sequence[str], parse: Callable[[Column], Column]) -> Column:
+    """The array of objects that ``parse`` makes of a text, with numbers in ``fields`` spelled as in the text.
+
+    Quoting costs more than parsing, so a text is quoted and parsed again only if a value looks respelled.
+    """
+
+    def is_doubtful(item: Column) -> Column:
+        return reduce(or_, [item[field].rlike(_RESPELLED_NUMBER) for field in fields])
+
+    again = given(quote_numbers(text, fields), parse)
+    return given(parse(as_column(text)), lambda items: F.when(F.exists(items, is_doubtful), again).otherwise(items))
+
+
 def json_type(value: ColumnOrName) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
     kind = F.left(F.schema_of_variant(value), F.lit(4))

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sensor reports compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # By default every batch folder is listed by a task of its own, which takes longer to start than to run.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A job's stages outnumber the default cache, so every micro-batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

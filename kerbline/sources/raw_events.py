@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from kerbline.functions.columns import evaluated_once, given
-from kerbline.functions.json_text import STRICT_JSON, parse_document, parse_object_array, quote_numbers
+from kerbline.functions.json_text import STRICT_JSON, parse_document, parse_object_array, with_exact_numbers
 from kerbline.functions.text import strip
 from kerbline.functions.times import parse_batch_stamp, parse_instant
 from kerbline.schemas import EVENT_FIELDS, RAW_EVENT
@@ -30,8 +30,8 @@ from kerbline.sources.feed import parse_response
 from kerbline.sources.storage import StoragePath
 
 BATCH_PREFIX = "batch="
-FILE_STATE = ["file", "size", "modified_at"]
 
+_FILE_STATE = ["file", "size", "modified_at"]
 _STAMP = r"\d{8}_\d{6}"
 _STAMP_IN_PATH = rf"({_STAMP})(?:/[^/]*|\.json[^/]*)$"
 
@@ -66,11 +66,6 @@ def entry_stamp(name: str) -> str | None:
     return found and (found[1] or found[2])
 
 
-def file_states(spark: SparkSession, path: str) -> DataFrame:
-    """The ``FILE_STATE`` of every raw file that is not empty. No file is opened."""
-    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(_file_state())
-
-
 def empty_polls(spark: SparkSession, path: str) -> DataFrame | None:
     """The flat poll files without a byte, as rejects, if there are any. Spark's scans pass over such files."""
     found = (file for glob in (path, f"{path}/*_*.json") for file in StoragePath(spark, glob).empty_files())
@@ -106,22 +101,30 @@ def _archived_events(lines: DataFrame) -> DataFrame:
     filled = lines.select(strip("value").alias("text"), *_file_state()).where(F.col("text") != "")
     events = filled.withColumn("event", _each(_line_events(F.col("text"), f"{RAW_EVENT}, landed_at STRING")))
     *fields, landed_at = (F.col("event")[name].alias(name) for name in (*EVENT_FIELDS, "landed_at"))
-    rejected = F.when(F.coalesce(*fields, landed_at).isNull(), F.struct(*FILE_STATE, "text")).alias("rejected")
+    rejected = F.when(F.coalesce(*fields, landed_at).isNull(), F.struct(*_FILE_STATE, "text")).alias("rejected")
     return events.select(*fields, F.coalesce(parse_instant(landed_at), "modified_at").alias("landed_at"), rejected)
 
 
 def _line_events(line: Column, fields: str) -> Column:
     """The events of a trimmed line that is exactly one object or one array of objects, or else null."""
-    text = quote_numbers(line, EVENT_FIELDS)
-    # Nothing can trail an object whose only closing brace ends the line, so most lines need just the plain parser.
-    is_flat = line.startswith("{") & (F.instr(line, "}") == F.length(line))
-    flat = F.from_json(text, f"{fields}, corrupt STRING", {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"})
-    nested = parse_document(text, f"STRUCT<{fields}>")
-    return (
-        F.when(is_flat, given(flat, lambda row: F.when(row["corrupt"].isNull(), F.array(row.dropFields("corrupt")))))
-        .when(line.startswith("{"), given(nested, lambda row: F.when(row.isNotNull(), F.array(row))))
-        .otherwise(parse_object_array(text, f"STRUCT<{fields}>"))
-    )
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
+
+    def flat(row: Column) -> Column:
+        return F.when(row["corrupt"].isNull(), F.array(row.dropFields("corrupt")))
+
+    def nested(row: Column) -> Column:
+        return F.when(row.isNotNull(), F.array(row))
+
+    def parse(text: Column) -> Column:
+        # Nothing can trail an object whose only closing brace ends the line, so most lines need just the plain parser.
+        is_flat = text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
+        return (
+            F.when(is_flat, given(F.from_json(text, f"{fields}, corrupt STRING", options), flat))
+            .when(text.startswith("{"), given(parse_document(text, f"STRUCT<{fields}>"), nested))
+            .otherwise(parse_object_array(text, f"STRUCT<{fields}>"))
+        )
+
+    return with_exact_numbers(line, EVENT_FIELDS, parse)
 
 
 def _each(events: Column | str) -> Column:
@@ -131,7 +134,7 @@ def _each(events: Column | str) -> Column:
 
 def _file_state() -> list[Column]:
     fields = ("file_path", "file_size", "file_modification_time")
-    return [F.col(f"_metadata.{field}").alias(name) for field, name in zip(fields, FILE_STATE)]
+    return [F.col(f"_metadata.{field}").alias(name) for field, name in zip(fields, _FILE_STATE)]
 
 
 def _stamp() -> Column:

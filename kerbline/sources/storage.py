@@ -6,13 +6,15 @@ import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class StoragePath:
     """A path on whichever file system its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, _PATH_CLASS)(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -38,7 +40,10 @@ class StoragePath:
         """The files without a byte among the path's matches as a glob, spelled as Spark's scans spell them."""
         matches = self._files.globStatus(self._path) or []
         paths = [match.getPath().toString() for match in matches if match.getLen() == 0 and match.isFile()]
-        return [self._spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString() for path in paths]
+        return [StoragePath(self._spark, path)._path.toUri().toString() for path in paths]
+
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
 
     def modified_at(self) -> float:
         """Seconds since the epoch."""
