@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,14 +43,17 @@ BLOCK_WORDS = 1 << 20
 
 _END_OF_TEXT = np.uint64(1)
 
+# A block's number is that of the task that made it, followed by its own within the task.
+_SERIAL_BITS = 32
+
 _ADDRESS = {"block": pa.int64(), "role": pa.int32()}
 _BLOCK = pa.schema(
     _ADDRESS
     | {"n_texts": pa.int64(), "n_words": pa.int64(), "doc_ids": pa.list_(pa.int64())}
     | dict.fromkeys(["lengths", "vocabulary", "words"], pa.binary())
 )
-_QUESTION = pa.schema(_ADDRESS | {"shard": pa.int64(), "gaps": pa.binary(), "counts": pa.binary()})
-_ANSWER = pa.schema(_ADDRESS | {"shard": pa.int64(), "all": pa.binary(), "rest": pa.binary(), "n_distinct": pa.int64()})
+_QUESTION = pa.schema(_ADDRESS | {"shard": pa.int32(), "gaps": pa.binary(), "counts": pa.binary()})
+_ANSWER = pa.schema(_ADDRESS | {"shard": pa.int32(), "all": pa.binary(), "rest": pa.binary(), "n_distinct": pa.int64()})
 
 
 class Block:
@@ -84,9 +88,13 @@ class WordBlocks:
         texts = docs.select(F.col("doc_id").cast("long"), "text", role.alias("role"))
         self._blocks = store(map_batches(texts, _BLOCK, lambda batches: _cut_blocks(batches, mark_ends, block_words)))
         self.n_texts, self.n_words = [0, 0, 0], [0, 0, 0]
-        for which, n_texts, n_words in self._blocks.groupBy("role").sum("n_texts", "n_words").collect():
-            self.n_texts[which], self.n_words[which] = n_texts, n_words
+        maker, serial, most_made = F.shiftright("block", _SERIAL_BITS), F.col("block") % (1 << _SERIAL_BITS), 1
+        totals = self._blocks.groupBy("role").agg(F.sum("n_texts"), F.sum("n_words"), F.max(serial) + 1)
+        for which, n_texts, n_words, made in totals.collect():
+            self.n_texts[which], self.n_words[which], most_made = n_texts, n_words, max(made, most_made)
+        # The number of tasks follows the corpus, so a task gets one shard, or about one block, at any size.
         self._shards = max(shuffle_width(docs), sum(self.n_words) // block_words)
+        self._task_of_block = ((maker * most_made + serial) % self._shards).cast("int")
 
     def tally(self, keys_of: Callable[[Block], np.ndarray]) -> Tally:
         """Count evenly spread 64-bit keys over all blocks but the uncounted ones."""
@@ -105,7 +113,7 @@ class WordBlocks:
                     [pack(counts[part], np.uint32) for part in parts],
                 )
 
-        questions = map_batches(self._blocks, _QUESTION, ask).groupBy("shard")
+        questions = map_batches(self._blocks, _QUESTION, ask).repartitionById(self._shards, "shard").groupBy("shard")
         return Tally(keys_of, store(questions.applyInArrow(_answer, from_arrow_schema(_ANSWER))))
 
     def map(
@@ -131,18 +139,18 @@ class WordBlocks:
 
         takes_part = F.col("role") == SET_ASIDE if set_aside else F.lit(True)
         columns = ["block", "shard", F.col("rest" if set_aside else "all").alias("totals")]
-        answers, *more = (
-            tally.answers.where(takes_part).select(*columns, F.lit(kind).alias("kind"))
-            for kind, tally in enumerate(tallies)
-        )
-        for other in more:
-            answers = answers.union(other)
-        answered = self._blocks.where(takes_part).groupBy("block").cogroup(answers.groupBy("block"))
+        kinds = [tally.answers.withColumn("kind", F.lit(kind)) for kind, tally in enumerate(tallies)]
+        answers = reduce(DataFrame.union, kinds).where(takes_part).select(*columns, "kind")
+        answered = self._by_block(self._blocks.where(takes_part)).cogroup(self._by_block(answers))
         return answered.applyInArrow(run, from_arrow_schema(schema))
 
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        dealt = rows.withColumn("task", self._task_of_block).repartitionById(self._shards, "task")
+        return dealt.groupBy("task", "block")
+
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], mark_ends: bool, block_words: int) -> Iterator[Columns]:
-    numbers, waiting = count(TaskContext.get().partitionId() << 32), defaultdict(list)
+    numbers, waiting = count(TaskContext.get().partitionId() << _SERIAL_BITS), defaultdict(list)
 
     def close(role: int) -> Columns:
         doc_ids, lengths, hashes = zip(*waiting.pop(role))
