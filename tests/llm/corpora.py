@@ -5,9 +5,15 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from kerbline.llm.support.pretokens import tokenizer_file
+
+WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 _SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sha", "é", "ßo", "vin", "da", "or", "ñi"]
 
@@ -33,8 +39,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "One  TWO\tthree\r\nÉ é",
-    "no break   wide　    spaces\u0085 \n\n x \x1c y\x00z",
-    "it's 1,234.5... isn't it? é ́ ΟΔΟΣ. İ 😀😀 漢字かな",
+    "no\u00a0break\u00a0  wide\u3000 \u2003  spaces\u0085 \n\n x \x1c y\x00z",
+    "it's 1,234.5... isn't it? e\u0301 \u0301 ΟΔΟΣ. İ 😀😀 漢字かな",
     "a  <|endoftext|> b<|endoftext|>.<|startoftext|>  <|ENDOFTEXT|>",
     "a" * 3000,
     "ab " * 700,
@@ -67,5 +73,15 @@ def words_of(text: str | None, lower: bool = False) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", raw.lower() if lower else raw)
 
 
+@cache
+def ids_of(name: str, text: str | None) -> list[int]:
+    return library(name).encode(text or "", add_special_tokens=False).ids
+
+
+@cache
+def library(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -16,8 +16,7 @@ from kerbline.llm.__main__ import main
 from kerbline.llm.specs import corpus_spec_sql
 from kerbline.llm.support.storing import store
 from tests.comparison import assert_same_table, rows_of
-from tests.llm.corpora import ODD_DOCUMENTS, VERY_LONG, plan_of, prose, reworded, table
-from tests.llm.test_tokens import BYTES, WORDS, ids_of
+from tests.llm.corpora import BYTES, ODD_DOCUMENTS, VERY_LONG, WORDS, ids_of, plan_of, prose, reworded, table
 
 ITEM, PASSAGE = prose(500, 40), prose(501, 90)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -22,22 +21,11 @@ from kerbline.llm.support.texts import text_bytes
 from kerbline.llm.token_counts import count_tokens, frequent_lengths
 from kerbline.llm.token_files import read_token_files, write_token_files
 from tests.comparison import in_order, rows_of
-from tests.llm.corpora import ODD_DOCUMENTS, VERY_LONG, plan_of, prose, table
+from tests.llm.corpora import BYTES, ODD_DOCUMENTS, VERY_LONG, WORDS, ids_of, plan_of, prose, table
 from tests.sessions import changed_settings
 
-WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-ATOMS = [*"aZ1.,'s \n\t\r\x1c\x00é́  　\u0085᠎ Σİ漢😀", "<|endoftext|>", "'ll", "  "]
-
-
-@cache
-def ids_of(name: str, text: str | None) -> list[int]:
-    return library(name).encode(text or "", add_special_tokens=False).ids
-
-
-@cache
-def library(name: str) -> Tokenizer:
-    return Tokenizer.from_file(tokenizer_file(name))
+ATOMS = [*"aZ1.,'s \n\t\r\x1c\x00é\u0301\u00a0\u2003\u3000\u0085\u180e\u2028Σİ漢😀", "<|endoftext|>", "'ll", "  "]
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
