@@ -21,6 +21,9 @@ from kerbline.llm.repeated_spans import remove_repeats
 from kerbline.llm.support.pretokens import tokenizer_file
 from kerbline.llm.support.storing import store_outcome
 
+# A repeat of this many words is cut even if it is too short to count by its bytes (Lee et al., 2022).
+PASSAGE_WORDS = 50
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows share a verdict."""
@@ -36,11 +39,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of a repeated passage out of the texts, and bring ``n_chars`` up to date.
 
-    A document goes if the cuts leave nothing, as they do of a long repeated row. One that is not cut, such
-    as a null or empty text, stays as it is.
+    A passage has at least 400 bytes or 50 words. A document goes if the cuts leave nothing, as they do of a
+    long repeated row. One that is not cut, such as a null or empty text, stays as it is.
     """
     is_whole = F.col("n_removed") == 0
-    left = remove_repeats(_shielded(docs)).where(is_whole | (F.col("n_removed") < F.octet_length("text")))
+    cut = remove_repeats(_shielded(docs), min_words=PASSAGE_WORDS)
+    left = cut.where(is_whole | (F.col("n_removed") < F.octet_length("text")))
     left = left.withColumn("text", F.when(is_whole, F.col("text")).otherwise(F.col("kept_text")))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(is_whole, F.col("n_chars")).otherwise(F.length("text")))

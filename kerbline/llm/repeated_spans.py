@@ -6,6 +6,8 @@ share a Burrows-Wheeler transform, on which interval expansion up to the minimum
 
 A group too large for one transform is treated as a corpus of its own and cut again, with longer anchors. At the
 last level an anchor is a whole window and its group a single fragment, so no input can overload a task.
+
+Runs of words are found the same way, in texts that spell every word as a code of fixed width.
 """
 
 from __future__ import annotations
@@ -20,19 +22,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.support.arrays import binary_array, in_batches, offsets_of, owners, ranges
+from kerbline.llm.support.arrays import binary_array, in_batches, mix, offsets_of, owners, ranges
 from kerbline.llm.support.burrows_wheeler import MAX_SYMBOLS, repeat_starts
 from kerbline.llm.support.fragments import MIN_ANCHOR_BYTES, Fragmenter
 from kerbline.llm.support.storing import store, store_outcome
-from kerbline.llm.support.texts import Columns, map_batches, runs, sliced, text_bytes
+from kerbline.llm.support.texts import Columns, is_white_space, map_batches, runs, sliced, span_hashes, text_bytes
 from kerbline.operators.skew import lookup, shuffle_width
 
 # A text is known by two hashes: a document by those of its id and text, a fragment by those of its anchor and content.
 _TEXT, _FRAGMENT = ["major", "minor"], ["anchor", "content"]
 
+_CODED = pa.schema(dict.fromkeys([*_TEXT, "copies"], pa.int64()) | {"text": pa.binary()})
 _CUT = pa.schema(dict.fromkeys([*_TEXT, "start", "size", "stretch", "copies", *_FRAGMENT], pa.int64()))
 _FETCHED = pa.schema(dict.fromkeys([*_FRAGMENT, "copies"], pa.int64()) | {"text": pa.binary()})
 _FOUND = pa.schema(dict.fromkeys([*_FRAGMENT, "from", "to"], pa.int64()))
+_COVERED = pa.schema(dict.fromkeys([*_TEXT, "from", "to"], pa.int64()))
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _MERGED = pa.schema(dict.fromkeys(_TEXT, pa.int64()) | {"spans": pa.list_(_SPAN)})
 
@@ -40,8 +44,12 @@ _ADDED = ("spans", "n_removed", "kept_bytes", "kept_text")
 
 _CUT_BYTES, _TRANSFORM_BYTES = 1 << 16, 1 << 18
 
+_WORD_CODE = np.dtype("<u4")
+
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, max_group_bytes: int = 1 << 19, min_words: int | None = None
+) -> DataFrame:
     """Find the bytes of each ``text`` that a string of ``min_bytes`` covers which also starts anywhere else.
 
     All occurrences count, also overlapping ones within a document, but no match crosses documents. Added
@@ -49,17 +57,30 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group_bytes: int =
     ``n_removed``, the remaining ``kept_bytes``, and ``kept_text``, which also lacks any character that a
     span cuts through. ``max_group_bytes`` affects speed and memory only.
 
+    With ``min_words``, a run of that many words that also starts anywhere else counts too, however few its
+    bytes and whatever ASCII white space parts them. Neighbouring words of such runs are removed with the
+    white space between them. Words are compared by 32-bit hashes.
+
     A null text counts as empty, but its ``kept_text`` stays null. Repeated rows are copies of each other
     and each get a result. Ids may be null or repeated, and an empty table gives an empty one. Other columns
     pass through, unless they bear one of the four names and are replaced.
     """
+
+    def steps() -> DataFrame:
+        covered = _repeats(texts, min_bytes, _anchors(min_bytes), max_group_bytes)
+        if min_words is not None:
+            passages = store_outcome(docs.sparkSession, partial(_repeated_words, texts, min_words, max_group_bytes))
+            covered = covered.unionByName(store(_in_bytes(texts, passages)))
+        return _merged(covered)
+
     if not MIN_ANCHOR_BYTES <= min_bytes < max_group_bytes <= (most := MAX_SYMBOLS - _TRANSFORM_BYTES):
         raise ValueError(f"expected {MIN_ANCHOR_BYTES} <= min_bytes < max_group_bytes <= {most}")
+    if min_words is not None and not MIN_ANCHOR_BYTES <= min_words * _WORD_CODE.itemsize < max_group_bytes:
+        raise ValueError(f"expected {MIN_ANCHOR_BYTES} <= {_WORD_CODE.itemsize} * min_words < max_group_bytes")
     keyed = docs.select(F.xxhash64("doc_id"), F.xxhash64("text"), F.struct("*")).toDF(*_TEXT, "row")
     text = F.coalesce("row.text", F.lit("")).cast("binary")
     texts = keyed.select(*_TEXT, F.lit(1).cast("long").alias("copies"), text.alias("text"))
-    anchors = sorted({max(min_bytes * quarters // 4, MIN_ANCHOR_BYTES) for quarters in (1, 3, 4)})
-    found = store_outcome(docs.sparkSession, lambda: _merged(_repeats(texts, min_bytes, anchors, max_group_bytes)))
+    found = store_outcome(docs.sparkSession, steps)
 
     spans = F.coalesce("spans", F.array())
     n_removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
@@ -69,6 +90,41 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group_bytes: int =
     return keyed.join(found, _TEXT, "left").select(*own, *(column.alias(name) for column, name in added))
 
 
+def _anchors(window: int) -> list[int]:
+    """The lengths of the anchors at each level."""
+    return sorted({max(window * quarters // 4, MIN_ANCHOR_BYTES) for quarters in (1, 3, 4)})
+
+
+def _repeated_words(texts: DataFrame, min_words: int, max_group_bytes: int) -> DataFrame:
+    """The ``spans`` of each text's word codes that repeated runs of ``min_words`` cover."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in sliced(batches, "text"):
+            data, offsets = text_bytes(batch["text"])
+            starts, ends, firsts = runs(~is_white_space(data), offsets)
+            codes = (mix(span_hashes(data, starts, ends)) >> 32).astype(_WORD_CODE)
+            yield batch["major"], batch["minor"], batch["copies"], binary_array(codes, firsts)
+
+    window = min_words * _WORD_CODE.itemsize
+    return _merged(_repeats(store(map_batches(texts, _CODED, encode)), window, _anchors(window), max_group_bytes))
+
+
+def _in_bytes(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """Turn spans of word codes into byte ranges. A code that a span enters by chance, but does not cover, stays."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in sliced(batches, "text"):
+            data, offsets = text_bytes(batch["text"])
+            starts, ends, firsts = runs(~is_white_space(data), offsets)
+            owner = owners(offsets_of(batch["spans"].value_lengths().to_numpy()))
+            start, end = (place.to_numpy() for place in batch["spans"].flatten().flatten())
+            first, last = -(-start // _WORD_CODE.itemsize), end // _WORD_CODE.itemsize - 1
+            names = (batch[name].take(owner) for name in _TEXT)
+            yield *names, starts[firsts[owner] + first] - offsets[owner], ends[firsts[owner] + last] - offsets[owner]
+
+    return map_batches(texts.select(*_TEXT, "text").join(passages, _TEXT).dropDuplicates(_TEXT), _COVERED, locate)
+
+
 def _repeats(texts: DataFrame, window: int, anchors: Sequence[int], max_group_bytes: int) -> DataFrame:
     """Overlapping byte ranges ``from`` and ``to`` that together cover the repeated windows of each text."""
     cut = store(map_batches(texts, _CUT, partial(_cut, window=window, anchor_bytes=anchors[0])))

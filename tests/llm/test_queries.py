@@ -19,6 +19,7 @@ from tests.comparison import assert_same_table, rows_of
 from tests.llm.corpora import BYTES, ODD_DOCUMENTS, VERY_LONG, WORDS, ids_of, plan_of, prose, reworded, table
 
 ITEM, PASSAGE = prose(500, 40), prose(501, 90)
+SHORT_PASSAGE = " ".join(word[:4] for word in prose(502, 51).split())
 
 
 @pytest.fixture
@@ -32,6 +33,7 @@ def planted(spark, tmp_path_factory) -> str:
     rows += [(200, rows[0][1]), (201, reworded(rows[1][1], 1, 2)), (202, "too short"), (203, None)]
     rows += [(204, f"{prose(204, 200)} {ITEM.title()} {prose(205, 9)}")]
     rows += [(205 + n, f"{prose(300 + n, 200)} {n}{PASSAGE}{n} end") for n in range(2)]
+    rows += [(207 + n, f"{prose(310 + n, 500)} {n} {SHORT_PASSAGE} {n} end") for n in range(2)]
     rows += [(seed, prose(seed, 300).replace(" ", "$$$ ")) for seed in range(210, 230)]
     folder = tmp_path_factory.mktemp("planted")
     table(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
@@ -96,6 +98,7 @@ def test_the_pipeline_removes_what_was_planted_and_nothing_else(spark, planted):
         packed[doc_id] = packed.get(doc_id, []) + np.frombuffer(ids, "<u4").tolist()
     kept = {seed: prose(seed, 300) for seed in range(200)}
     kept |= {205 + n: f"{prose(300 + n, 200)} {n}{n} end" for n in (0, 1)}
+    kept |= {207 + n: f"{prose(310 + n, 500)} {n}  {n} end" for n in (0, 1)}
     assert packed == {doc_id: [*ids_of(WORDS, text), 1] for doc_id, text in kept.items()}
 
 

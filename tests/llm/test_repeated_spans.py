@@ -14,12 +14,27 @@ from tests.comparison import in_order, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, VERY_LONG, prose, reworded, table
 
 
-def by_counting_windows(rows, size: int) -> list[tuple]:
+def by_counting_words(texts: list[bytes], size: int) -> list[np.ndarray]:
+    words = [text.split() for text in texts]
+    windows = [[hash(tuple(own[at : at + size])) for at in range(len(own) - size + 1)] for own in words]
+    seen, marks = Counter(window for own in windows for window in own), []
+    for text, own in zip(texts, windows):
+        places = [word.span() for word in re.finditer(rb"\S+", text)]
+        covered, removed = np.zeros(len(places), bool), np.zeros(len(text), bool)
+        for at in (at for at, window in enumerate(own) if seen[window] > 1):
+            covered[at : at + size] = True
+        for run in re.finditer(b"\x01+", covered.tobytes()):
+            removed[places[run.start()][0] : places[run.end() - 1][1]] = True
+        marks.append(removed)
+    return marks
+
+
+def by_counting_windows(rows, size: int, min_words: int | None = None) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
+    marks = by_counting_words(texts, min_words) if min_words else [np.zeros(len(text), bool) for text in texts]
     windows = [[hash(text[at : at + size]) for at in range(len(text) - size + 1)] for text in texts]
     seen, results = Counter(window for own in windows for window in own), []
-    for (doc_id, _), text, own in zip(rows, texts, windows):
-        removed = np.zeros(len(text), bool)
+    for (doc_id, _), text, own, removed in zip(rows, texts, windows, marks):
         for at in (at for at, window in enumerate(own) if seen[window] > 1):
             removed[at : at + size] = True
         spans = [list(run.span()) for run in re.finditer(b"\x01+", removed.tobytes())]
@@ -62,6 +77,21 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, as_if_larg
     assert removed(table(spark, rows), min_bytes, max_group_bytes) == by_counting_windows(rows, min_bytes)
 
 
+def test_runs_of_short_words_on_both_sides_of_the_minimum(spark):
+    first, second = (" ".join(f"{letter}{number}" for number in range(50)) for letter in "pq")
+    borders = [(1, f"a {first} b"), (2, first.replace(" ", " \n", 9)), (3, f"c {second}"), (4, f"d {second}!")]
+    excerpt = (5, " ".join(VERY_LONG[1].split()[131_050:131_101]))
+    rows = [*ODD_DOCUMENTS, VERY_LONG, *borders, excerpt, (6, "x " * 50), (7, "y " * 51)]
+    found = removed(table(spark, rows, ["major", "spans", "copies", "from"]), 400, 1 << 19, 50)
+    assert found == by_counting_windows(rows, 400, 50)
+    assert [row[2] for row in found[1:8]] == [len(first), len(first) + 9, 0, 0, len(excerpt[1].encode()), 0, 101]
+
+
+def test_runs_of_words_and_of_bytes_are_merged_also_in_crowded_groups(spark, as_if_large):
+    rows = [(seed, reworded(prose(4, 90), seed, 30)) for seed in range(80)]
+    assert removed(table(spark, rows), 64, 300, 9) == by_counting_windows(rows, 64, 9) != by_counting_windows(rows, 64)
+
+
 def test_a_character_that_a_span_cuts_through_is_left_out_of_the_text(spark):
     docs = table(spark, [(1, "1é shared words ä2"), (2, "3ĩ shared words ö4"), (3, None)])
     kept = [("12", b"1\xc3\xa42"), ("34", b"3\xc4\xb64"), (None, b"")]
