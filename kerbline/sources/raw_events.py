@@ -16,6 +16,7 @@ off, of another shape or followed by anything yields no events but one row whose
 from __future__ import annotations
 
 import re
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -80,31 +81,42 @@ def _read(reader: DataFrameReader | DataStreamReader, path: str | list[str]) ->
 
 
 def _poll_events(files: DataFrame) -> DataFrame:
-    def of_line(line: Column) -> Column:
-        return F.when(F.col("takes_single_events"), _line_events(line, RAW_EVENT)).otherwise(parse_response(line))
-
     described = {
         "landed_at": F.coalesce(parse_batch_stamp(_stamp()), "_metadata.file_modification_time"),
         "state": F.struct(_file_state()),
         "takes_single_events": F.col("_metadata.file_name").contains(".json") & ~_is_flat(),
     }
-    lines = F.array_remove(F.transform(F.split("value", "\n"), strip), "")
-    # Flattening gives null as soon as one line does.
-    events = F.coalesce(F.when(F.size(lines) > 0, F.flatten(F.transform(lines, of_line))), parse_response("value"))
     rejected = F.when(F.col("events").isNull(), F.col("state").withField("text", F.col("value")))
-    judged = files.withColumns(described).withColumn("events", evaluated_once(events))
+    judged = files.withColumns(described).withColumn("events", evaluated_once(_events_of_poll_file()))
     exploded = judged.withColumn("rejected", rejected).withColumn("event", _each("events"))
     return exploded.select("event.*", "landed_at", "rejected", *files.drop("value").columns)
 
 
 def _archived_events(lines: DataFrame) -> DataFrame:
     filled = lines.select(strip("value").alias("text"), *_file_state()).where(F.col("text") != "")
-    events = filled.withColumn("event", _each(_line_events(F.col("text"), f"{RAW_EVENT}, landed_at STRING")))
+    events = filled.withColumn("event", _each(_events_of_archive_line()))
     *fields, landed_at = (F.col("event")[name].alias(name) for name in (*EVENT_FIELDS, "landed_at"))
     rejected = F.when(F.coalesce(*fields, landed_at).isNull(), F.struct(*_FILE_STATE, "text")).alias("rejected")
     return events.select(*fields, F.coalesce(parse_instant(landed_at), "modified_at").alias("landed_at"), rejected)
 
 
+@cache
+def _events_of_poll_file() -> Column:
+    """The events of a whole file, or null. Such an expression takes seconds to build, so all reads share it."""
+
+    def of_line(line: Column) -> Column:
+        return F.when(F.col("takes_single_events"), _line_events(line, RAW_EVENT)).otherwise(parse_response(line))
+
+    lines = F.array_remove(F.transform(F.split("value", "\n"), strip), "")
+    # Flattening gives null as soon as one line does.
+    return F.coalesce(F.when(F.size(lines) > 0, F.flatten(F.transform(lines, of_line))), parse_response("value"))
+
+
+@cache
+def _events_of_archive_line() -> Column:
+    return _line_events(F.col("text"), f"{RAW_EVENT}, landed_at STRING")
+
+
 def _line_events(line: Column, fields: str) -> Column:
     """The events of a trimmed line that is exactly one object or one array of objects, or else null."""
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
