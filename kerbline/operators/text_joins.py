@@ -21,7 +21,7 @@ _INTACT_SEGMENTS = 4
 
 
 def pattern_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of distinct ``pattern`` and distinct ``text`` for which :func:`contains_pattern` holds.
+    """Each distinct ``pattern`` with the distinct rows of ``texts`` whose ``text`` passes :func:`contains_pattern`.
 
     A match must contain every literal substring of the pattern, so each pattern is only tried on the
     texts that hold the rarest of them.
@@ -36,9 +36,9 @@ def pattern_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     popularity = materialize(indexed.groupBy("_gram").count())
     counted = lookup(wanted.select("pattern", "_gram"), popularity, ["_gram"]).fillna({"count": 0})
     rarest = materialize(first_per_key(counted, ["pattern"], "count", "_gram").where(F.col("count") > 0))
-    postings = lookup(indexed.select("text", "_gram"), rarest.select("_gram").distinct(), ["_gram"], "left_semi")
+    postings = lookup(indexed.drop("_length"), rarest.select("_gram").distinct(), ["_gram"], "left_semi")
     tried = spread_join(rarest.select("pattern", "_gram"), postings, ["_gram"])
-    return tried.where(contains_pattern("text", "pattern")).select("pattern", "text")
+    return tried.where(contains_pattern("text", "pattern")).select("pattern", *texts.columns)
 
 
 def _with_grams(rows: DataFrame, text: str) -> DataFrame:

@@ -68,6 +68,18 @@ def unknown_terms(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     return terms.join(known, "pattern", "left_anti").toDF("term", "requests")
 
 
+def leading_labels(searches: DataFrame, labelled: DataFrame, most: int) -> DataFrame:
+    """For each ``pattern`` and each ``status`` asked for, the labels that can hold one of its first ``most`` spots.
+
+    Those are the ``most`` labels whose own first spot comes first. The others are dropped in the task that
+    matched them, so a pattern that matches the whole city is neither shuffled nor stored with all its labels.
+    """
+    in_status = labelled.groupBy("text", "status").agg(F.min("spaceid").alias("spaceid"))
+    firsts = materialize(lookup(in_status, searches.select("status").distinct(), ["status"], "left_semi"))
+    matches = pattern_join(searches.select("pattern").distinct(), firsts)
+    return top_per_group(matches, _SEARCH, ascending("spaceid"), most).select(*_SEARCH, "text")
+
+
 def _prepared(requests: DataFrame) -> DataFrame:
     pattern = F.upper(F.coalesce("street_name", F.lit(""))).alias("pattern")
     return with_default_arguments(requests).select("search_id", pattern, "status", "max_results")
@@ -80,10 +92,9 @@ def _answers(prepared: DataFrame, spots: DataFrame) -> DataFrame:
     most, order = largest_limit(asked), ascending("spaceid")
 
     labelled = spots.where(F.col("blockface").isNotNull()).withColumn("text", F.upper("blockface"))
-    patterns = asked.select("pattern").where(F.col("pattern") != "").distinct()
-    matches = materialize(pattern_join(patterns, labelled.select("text").distinct()))
+    matches = materialize(leading_labels(searches.where(F.col("pattern") != ""), labelled, most))
     leading = top_per_group(labelled, ["text", "status"], order, most)
-    on_street = lookup(lookup(matches, searches, ["pattern"], "inner"), leading, ["text", "status"], "inner")
+    on_street = lookup(lookup(matches, searches, _SEARCH, "inner"), leading, ["text", "status"], "inner")
     anywhere = searches.where(F.col("pattern") == "").join(top_per_group(spots, ["status"], order, most), "status")
 
     ranked = rank_spots(on_street.drop("text").unionByName(anywhere), _SEARCH, order, most).drop("max_results")

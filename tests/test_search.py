@@ -93,3 +93,12 @@ def test_a_replay_in_a_full_district_stops_at_the_first_ring_with_a_match(spark,
     resolved = near.resolve_requests(request, spark.sql("SELECT 'X' AS place, 0D AS lat, 0D AS lon"), suffix="")
     assert rows_of(replay.nearest_at_request_time(resolved, history, spaces), "spaceid") == [("100",)]
     assert probes == [24, 168]
+
+
+def test_a_pattern_that_matches_every_label_keeps_only_those_of_its_first_spots(spark, as_if_large):
+    spots = [(f"S{number:03}", f"{999 - number // 2} MAIN ST", "VACANT") for number in range(400)]
+    labelled = spark.createDataFrame([*spots, ("A1", "1 MAIN ST", "OCCUPIED")], ["spaceid", "text", "status"])
+    searches = spark.createDataFrame([("%", "VACANT"), ("80_ M", "VACANT")], ["pattern", "status"])
+    numbers = {"%": (997, 998, 999), "80_ M": (807, 808, 809)}
+    expected = [(pattern, "VACANT", f"{number} MAIN ST") for pattern in numbers for number in numbers[pattern]]
+    assert rows_of(street.leading_labels(searches, labelled, 3)) == expected
