@@ -204,7 +204,7 @@ def _search(fragments: DataFrame, window: int) -> DataFrame:
 
 
 def _merged(covered: DataFrame) -> DataFrame:
-    """Each text's maximal runs of covered bytes."""
+    """Each text's maximal runs of covered bytes. Repeated rows bring the same ranges, which are kept once."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -217,7 +217,7 @@ def _merged(covered: DataFrame) -> DataFrame:
             firsts = np.searchsorted(starts >> 32, np.arange(len(batch) + 1))
             yield batch["major"], batch["minor"], pa.ListArray.from_arrays(firsts.astype(np.int32), spans)
 
-    per_text = covered.groupBy(*_TEXT).agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+    per_text = covered.groupBy(*_TEXT).agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
     return map_batches(per_text, _MERGED, merge)
 
 
