@@ -61,6 +61,8 @@ def with_hilbert_index(points: DataFrame, axes: Sequence[str], bits: int) -> Dat
     This is Skilling's transform ("Programming the Hilbert curve", 2004). Every step is a projection of its
     own, so the plan grows with the number of steps rather than doubling at each.
     """
+    # The optimizer would merge all steps on constant coordinates into one expression. A generator hides them from it.
+    points = points.select(*points.drop(*axes).columns, F.inline(F.array(F.struct(*axes))))
     first = F.col(axes[0])
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1
