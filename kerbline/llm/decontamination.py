@@ -2,8 +2,9 @@
 
 If a passage of m characters is within k edits of a stretch of a document, the two share at least
 m + 1 - q (k + 1) q-grams, all on k + 1 neighbouring diagonals of their alignment (Jokinen and Ukkonen, 1991).
-Shared q-grams are therefore counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006), and
-only the bands that reach the bound are aligned. The filter loses no match, and the alignment admits no false one.
+Shared q-grams are therefore counted for each item in a band around each diagonal. Where they reach the bound,
+each run of them is extended to both sides, one edit at a time (Ukkonen, 1985), which tries every start and length
+of a passage at once. The filter loses no match, and the alignment admits no false one.
 """
 
 from __future__ import annotations
@@ -28,21 +29,24 @@ _FOUND = pa.schema({"leaks": pa.list_(_LEAK)})
 
 _SPACE = ord(" ")
 
-# Shared q-grams are sorted, and bands aligned, this many at a time.
-_HITS_AT_ONCE, _BANDS_AT_ONCE = 1 << 19, 1 << 12
+# Shared q-grams are sorted, and cells of alignments filled, this many at a time.
+_HITS_AT_ONCE, _CELLS_AT_ONCE = 1 << 19, 1 << 20
+
+# A leak's bounds take in a further edit if it gains more letters than this, which unrelated text seldom does.
+_LETTERS_PER_EDIT = 3
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so that an excerpt is found as
-    well; a shorter item is one passage. A passage leaks if a stretch of a document is within
-    ``edit_percent`` of its length in edits, and within fewer than its length divided by ``q``. An item
-    under ``min_chars`` would turn up by chance and is no evidence.
+    A passage is any stretch of an item of at least ``passage_chars``, about 13 words, wherever it starts; a
+    shorter item is one passage. A passage leaks if a stretch of a document is within ``edit_percent`` of its
+    length in edits, and within fewer than its length divided by ``q``. An item under ``min_chars`` would turn
+    up by chance and is no evidence.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 60
     edit_percent: int = 10
     q: int = 8
     min_chars: int = 30
@@ -68,8 +72,8 @@ def find_leaks(
     item, with one pass over the documents for each block.
 
     Null and empty texts, in either table, match nothing. Repeated items count once, and repeated documents
-    each get their result. Of equally good alignments in a band the leftmost is taken. An empty benchmark
-    leaves all documents clean. Other columns pass through, unless they bear one of the two names.
+    each get their result. Edits that a passage has to spare do not widen its leak into unrelated text. An empty
+    benchmark leaves all documents clean. Other columns pass through, unless they bear one of the two names.
     """
     for number, items in enumerate(_blocks(benchmark, block_chars)):
         found = _leaks_of(PerWorker(docs.sparkSession, partial(_PassageIndex, items, matching)))
@@ -93,40 +97,42 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
 
 
 class _PassageIndex:
-    """The passages of one block of the benchmark, listed under each of their q-grams."""
+    """The items of one block of the benchmark, with each place in them listed under its q-gram."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
-        self._q, self._longest = matching.q, matching.passage_chars
-        self._slack = int(matching.budget(self._longest))
-        # A band is two neighbouring bins of diagonals. A bin is wider than any budget, so some band holds each match.
-        self._bin_bits = self._slack.bit_length()
-        self._band = (2 << self._bin_bits) + self._slack
+        self._q, self._budget = matching.q, matching.budget
+        # If a passage of twice the least length leaks, so does one of its halves, so none needs more edits than these.
+        lengths = np.arange(2 * matching.passage_chars)
+        self._slack = int(self._budget(lengths[-1]))
+        # A match that goes on this far has so many hits that further ones decide nothing.
+        self._margin = matching.passage_chars + 2 * self._q * self._slack
         self._alphabet = np.zeros(0x110000, np.uint32)
 
-        self._letters, _, firsts, ends = self._normalised(items["text"].combine_chunks())
-        sizes, stride = ends - firsts, max(self._longest // 2, 1)
-        counts = np.where(sizes < matching.min_chars, 0, 1 - np.minimum(self._longest - sizes, 0) // stride)
-        item = owners(offsets_of(counts))
-        self._item_ids = items["item_id"].take(item).to_pylist()
-        self._lengths = np.minimum(sizes[item], self._longest)
-        self._starts = np.minimum(firsts[item] + stride * ranges(0, counts), ends[item] - self._lengths)
-        self._budgets = matching.budget(self._lengths)
-        n_grams = self._lengths - self._q + 1
-        self._needed = n_grams - self._q * self._budgets
-
+        letters, _, self._firsts, self._ends = self._normalised(items["text"].combine_chunks())
+        # Ones surround the items, so that they never agree with the zeros around a document.
+        self._letters = np.maximum(letters, 1)
+        self._item_ids = items["item_id"].to_pylist()
+        sizes = self._ends - self._firsts
+        self._shortest = np.minimum(sizes, matching.passage_chars)
+        shared = lengths + 1 - self._q * (self._budget(lengths) + 1)
+        shared[matching.passage_chars] = shared[matching.passage_chars :].min()
+        self._needed = shared[self._shortest]
+
+        n_grams = np.where(sizes < matching.min_chars, 0, sizes - self._q + 1)
         self._slot_bits = min(int(n_grams.sum()).bit_length() + 4, 23)
-        slots = self._slots(self._letters)[ranges(self._starts, n_grams)]
+        places = ranges(self._firsts, n_grams)
+        slots = self._slots(self._letters)[places]
         self._listed = offsets_of(np.bincount(slots, minlength=1 << self._slot_bits)).astype(np.int32)
         self._is_used = np.diff(self._listed) > 0
-        # Adding a position in a document to an entry gives the passage in the high bits and the diagonal in the low.
-        self._entries = ((owners(offsets_of(n_grams)) << 32) - ranges(0, n_grams))[np.argsort(slots)]
+        order = np.argsort(slots)
+        self._places, self._items = places[order], owners(offsets_of(n_grams))[order]
 
     def search(self, texts: pa.Array) -> Columns:
         letters, places, firsts, ends = self._normalised(texts)
-        matches = [match for bands in self._filter(letters) for match in zip(*self._align(letters, *bands))]
+        matches = [match for seeds in self._filter(letters) for match in zip(*self._align(letters, *seeds))]
         leaks, latest = [[] for _ in range(len(texts))], {}
-        for start, end, passage, edits in sorted(matches):
-            text, item_id = np.searchsorted(firsts, end) - 1, self._item_ids[passage]
+        for start, end, item, edits in sorted(matches):
+            text, item_id = np.searchsorted(firsts, end) - 1, self._item_ids[item]
             start, end = places[max(start, firsts[text])], places[min(end, ends[text]) - 1] + 1
             if (leak := latest.get((text, item_id))) and start <= leak["end"]:
                 leak.update(end=max(end, leak["end"]), edits=min(edits, leak["edits"]))
@@ -140,7 +146,7 @@ class _PassageIndex:
 
         Zeros surround every text, more of them than an alignment can bridge or reach past.
         """
-        gap, strings = self._longest + self._band, texts.fill_null("").to_pylist()
+        gap, strings = self._slack + self._q, texts.fill_null("").to_pylist()
         points = np.frombuffer((" " * gap).join(["", *strings, ""]).encode("utf-32-le"), "<u4")
         letters = self._alphabet.take(points)
         if len(unknown := np.flatnonzero(letters == 0)):
@@ -165,35 +171,93 @@ class _PassageIndex:
             hashes *= np.uint32(0x9E3779B1)
         return (hashes >> (32 - self._slot_bits)).astype(np.int64)
 
-    def _filter(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band that holds as many shared q-grams as the lemma demands."""
+    def _filter(self, letters: np.ndarray) -> Iterator[np.ndarray]:
+        """The first hit of each run whose band holds as many shared q-grams as the lemma demands.
+
+        Such a seed has its item, its places in the items and in the texts, and the hits that its band has to spare.
+        """
         slots = self._slots(letters)
         at = np.flatnonzero(self._is_used[slots])
         firsts = self._listed[slots[at]]
         counts = self._listed[slots[at] + 1] - firsts
+        at_once = max(_CELLS_AT_ONCE // (self._slack + 1) ** 2, 1)
         for start, end in pairwise(run_offsets(offsets_of(counts)[:-1] // _HITS_AT_ONCE)):
-            some = slice(start, end + self._longest + self._slack)
-            hits = self._entries[ranges(firsts[some], counts[some])] + np.repeat(at[some], counts[some])
-            bins = np.sort(hits) >> self._bin_bits
-            last_needed = np.arange(len(bins)) + self._needed[bins >> (32 - self._bin_bits)] - 1
-            enough = (last_needed < len(bins)) & (bins.take(last_needed, mode="clip") <= bins + 1)
-            bands = np.unique(bins[enough]) << self._bin_bits
-            for first in range(0, len(bands), _BANDS_AT_ONCE):
-                yield np.divmod(bands[first : first + _BANDS_AT_ONCE], 1 << 32)
-
-    def _align(self, letters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> list[list[int]]:
-        """Start, end, passage and edits of each band's best alignment, if it is within the passage's budget.
-
-        A row of the table has a cell per diagonal and band, with the edits above bit 16 and the start below.
+            some = slice(max(start - self._margin, 0), end + self._margin)
+            entries, in_text = ranges(firsts[some], counts[some]), np.repeat(at[some], counts[some])
+            items, in_item = self._items[entries], self._places[entries]
+            is_own = (at[start] <= in_text) & (in_text <= at[end - 1])
+            opens = is_own & (self._letters[in_item - 1] != letters[in_text - 1])
+            diagonals = (items << 32) + in_text - in_item
+            order = np.argsort(diagonals)
+            ordered, hits = diagonals[order], order[opens[order]]
+            lows, highs = np.searchsorted(ordered, diagonals[hits] + [[-self._slack], [self._slack + 1]])
+            spare = highs - lows - self._needed[items[hits]]
+            hits, spare = hits[spare >= 0], spare[spare >= 0]
+            seeds = np.stack([items[hits], in_item[hits], in_text[hits], spare])
+            for first in range(0, len(hits), at_once):
+                yield seeds[:, first : first + at_once]
+
+    def _align(
+        self, letters: np.ndarray, items: np.ndarray, in_item: np.ndarray, in_text: np.ndarray, spare: np.ndarray
+    ) -> list[list[int]]:
+        """Start, end, item and fewest edits for each seed that lies in a passage within its budget."""
+        run = self._agreement(letters, in_item, in_text, 1)
+        left, before = self._extend(letters, in_item - 1, in_text - 1, in_item - self._firsts[items], spare, -1)
+        right, after = self._extend(letters, in_item + run, in_text + run, self._ends[items] - in_item - run, spare, 1)
+        seeds = np.flatnonzero((run >= self._q) & (left[-1] + run + right[-1] >= self._shortest[items]))
+
+        # A row for each way to share the edits between the two sides, and a column for each seed.
+        on_left, total = np.triu_indices(self._slack + 1)
+        on_right, edits = total - on_left, total[:, None]
+        lengths = left[:, seeds][on_left] + run[seeds] + right[:, seeds][on_right]
+        fits = (lengths >= self._shortest[items[seeds]]) & (edits <= self._budget(lengths))
+        best = np.where(fits, lengths - _LETTERS_PER_EDIT * edits, -np.inf).argmax(axis=0)
+        starts = in_text[seeds] - before[on_left[best], seeds]
+        ends = in_text[seeds] + run[seeds] + after[on_right[best], seeds]
+        starts, ends = starts + (letters[starts] == _SPACE), ends - (letters[ends - 1] == _SPACE)
+        found = starts, ends, items[seeds], np.where(fits, edits, self._slack).min(axis=0)
+        return [values[fits.any(axis=0)].tolist() for values in found]
+
+    def _extend(
+        self,
+        letters: np.ndarray,
+        in_item: np.ndarray,
+        in_text: np.ndarray,
+        room: np.ndarray,
+        spare: np.ndarray,
+        way: int,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each number of edits and each seed, the most letters of the item that align, and those of the text.
+
+        The front has the furthest point on each diagonal. The lemma lets each edit spoil q hits. Edits that gain
+        fewer than q letters each spoil fewer, so a side ends once it lags by more than the band has hits to spare.
         """
-        edit, lengths, origins = np.int32(1 << 16), self._lengths[passages], diagonals - self._slack
-        column = np.arange(self._band, dtype=np.int32)[:, None]
-        stretches = letters.take(origins + np.arange(self._longest + self._band)[:, None], mode="clip")
-        row = np.repeat(column, len(passages), axis=1)
-        for step in range(lengths.max()):
-            below = row + edit * (stretches[step : step + self._band] != self._letters[self._starts[passages] + step])
-            np.minimum(below[:-1], row[1:] + edit, out=below[:-1])
-            row = np.where(step < lengths, np.minimum.accumulate(below - edit * column) + edit * column, row)
-        edits, starts = np.divmod(row.min(axis=0), edit)
-        found = origins + starts, origins + lengths + row.argmin(axis=0), passages, edits
-        return [values[edits <= self._budgets[passages]].tolist() for values in found]
+        of_item, of_text = np.zeros((2, self._slack + 1, len(room)), np.int64)
+        live = np.flatnonzero(room > 0)
+        front = np.zeros((1, len(live)), np.int64)
+        for edits in range(1, self._slack + 1):
+            if not len(live):
+                break
+            padded = np.pad(front, [(2, 2), (0, 0)], constant_values=-1)
+            front = np.maximum(np.maximum(padded[2:], padded[1:-1]) + 1, padded[:-2])
+            shifted = front + np.arange(-edits, edits + 1)[:, None]
+            places = (in_item[live] + way * front).ravel(), (in_text[live] + way * shifted).ravel()
+            front += self._agreement(letters, *places, way).reshape(front.shape)
+            furthest = front.max(axis=0)
+            of_item[edits:, live], of_text[edits:, live] = furthest, furthest + front.argmax(axis=0) - edits
+            goes_on = (furthest < room[live]) & (self._q * edits - furthest <= spare[live])
+            live, front = live[goes_on], front[:, goes_on]
+        return of_item, of_text
+
+    def _agreement(self, letters: np.ndarray, in_item: np.ndarray, in_text: np.ndarray, way: int) -> np.ndarray:
+        """How many letters agree from each pair of places on, forwards if ``way`` is 1 and backwards if it is -1."""
+        counts = (self._letters[in_item] == letters.take(in_text, mode="clip")).astype(np.int64)
+        live, done = np.flatnonzero(counts), 1
+        while len(live):
+            width = min(3 * done, _CELLS_AT_ONCE // len(live) + 1)
+            steps = way * np.arange(done, done + width)[:, None]
+            own = self._letters.take(in_item[live] + steps, mode="clip")
+            agree = np.logical_and.accumulate(own == letters.take(in_text[live] + steps, mode="clip"))
+            counts[live] += agree.sum(axis=0)
+            live, done = live[agree[-1]], done + width
+        return counts

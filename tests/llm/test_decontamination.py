@@ -19,17 +19,25 @@ def normalised(text: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    """The full table of edit distances between the passage and every stretch of the text."""
-    letters, steps = np.array([ord(letter) for letter in text]), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for number, letter in enumerate(passage, 1):
-        row = np.append(number, np.minimum(row[:-1] + (letters != ord(letter)), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+def fewest_edits(item: str, text: str, matching: Matching) -> int | None:
+    """Of all passages within their budget, from a full table of edit distances for every start in the item."""
+    if len(item) < matching.min_chars:
+        return None
+    own, letters = (np.array([ord(letter) for letter in string]) for string in (item, text))
+    shortest, steps, found = min(len(item), matching.passage_chars), np.arange(len(text) + 1, dtype=np.int16), []
+    rows = np.zeros((len(item) - shortest + 1, len(text) + 1), np.int16)
+    for length in range(1, len(item) + 1):
+        above = rows[: len(item) - length + 1]
+        rows = above + 1
+        rows[:, 1:] = np.minimum(rows[:, 1:], above[:, :-1] + (letters != own[length - 1 :][: len(rows), None]))
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        if length >= shortest and rows.min() <= matching.budget(length):
+            found.append(int(rows.min()))
+    return min(found, default=None)
 
 
 def edited(text: str, chance: random.Random, edits: int) -> str:
+    """The text with typing errors that are made up for the test."""
     for _ in range(edits):
         place = chance.randrange(len(text))
         text = text[:place] + chance.choice(["", "q", text[place] + "q"]) + text[place + 1 :]
@@ -47,17 +55,43 @@ def test_the_filter_and_the_band_find_what_full_alignment_finds(spark, matching,
         docs.append((doc_id, f"{prose(doc_id, doc_id % 3 * 5)} {leak} {prose(-doc_id, doc_id % 5 * 3)}"))
     expected = []
     for item_id, item in ((item_id, normalised(text)) for item_id, text in items):
-        size = min(len(item), matching.passage_chars)
-        starts = {*range(0, len(item) - size, size // 2), len(item) - size}
-        for doc_id, text in docs if size >= matching.min_chars else []:
-            edits = min(fewest_edits(item[start : start + size], normalised(text)) for start in starts)
-            expected += [(doc_id, item_id, edits)] * bool(edits <= matching.budget(size))
+        for doc_id, text in docs:
+            edits = fewest_edits(item, normalised(text), matching)
+            expected += [(doc_id, item_id, edits)] * (edits is not None)
     leaks = find_leaks(table(spark, docs), benchmark(spark, items), matching, block_chars)
     assert 20 < len(expected) < 90
     closest = leaks.selectExpr("doc_id", "inline(leaks)").groupBy("doc_id", "item_id").min("edits")
     assert rows_of(closest) == sorted(expected)
 
 
+def test_an_excerpt_is_found_at_every_offset(spark):
+    item, around = prose(79, 45), "0123456789" * 3
+    excerpts = [item[start : start + size] for size in (60, 75, 106) for start in range(len(item) - size + 1)]
+    docs = table(spark, enumerate(f"{around}{excerpt}{around}" for excerpt in excerpts))
+    leaks = find_leaks(docs, benchmark(spark, [(7, item)])).selectExpr("doc_id", "inline(leaks)")
+    bounds = [(30 + excerpt.startswith(" "), 30 + len(excerpt.rstrip())) for excerpt in excerpts]
+    assert rows_of(leaks) == [(doc_id, 7, start, end, 0) for doc_id, (start, end) in enumerate(bounds)]
+
+
+def test_edited_excerpts_at_every_offset_agree_with_full_alignment(spark):
+    chance, item, docs = random.Random(6), prose(80, 32), []
+    for start in range(len(item) - 50):
+        excerpt = edited(item[start : start + chance.randrange(50, 130)], chance, chance.randrange(14))
+        docs.append((start, f"{prose(start, start % 4)} {excerpt} {prose(-start, start % 3)}"))
+    closest = [(doc_id, fewest_edits(item, normalised(text), Matching())) for doc_id, text in docs]
+    assert 20 < sum(edits is None for _, edits in closest) < len(docs) - 20
+    leaks = find_leaks(table(spark, docs), benchmark(spark, [(7, item)]))
+    assert rows_of(leaks.selectExpr("doc_id", "array_min(leaks.edits) as edits")) == closest
+
+
+def test_a_longer_passage_leaks_though_its_edits_are_too_many_for_any_short_one(spark):
+    item = prose(81, 45)
+    # The damage in the middle of these excerpts is made up for the test.
+    docs = table(spark, [(edits, item[23:68] + "0" * edits + item[68 + edits : 123]) for edits in (10, 11)])
+    leaks = find_leaks(docs, benchmark(spark, [(7, item)])).selectExpr("doc_id", "inline(leaks)")
+    assert rows_of(leaks, "doc_id", "edits") == [(10, 10)]
+
+
 def test_a_leak_is_located_in_the_original_text(spark):
     item = prose(77, 50).replace("ß", "s")
     shouted = item.upper().replace(" ", " ,\n")
