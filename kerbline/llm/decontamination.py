@@ -9,6 +9,8 @@ of a passage at once. The filter loses no match, and the alignment admits no fal
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,12 +24,15 @@ from pyspark.sql import functions as F
 from kerbline.llm.support.arrays import offsets_of, owners, ranges, run_offsets
 from kerbline.llm.support.prefix_sums import running_totals
 from kerbline.llm.support.storing import PerWorker, store
-from kerbline.llm.support.texts import Columns, measured
+from kerbline.llm.support.texts import Columns, measured, runs, span_hashes
+
+log = logging.getLogger(__name__)
 
 _LEAK = pa.struct(dict.fromkeys(["item_id", "start", "end", "edits"], pa.int64()))
 _FOUND = pa.schema({"leaks": pa.list_(_LEAK)})
 
 _SPACE = ord(" ")
+_WORD = re.compile(r"[^\W_]+")
 
 # Shared q-grams are sorted, and cells of alignments filled, this many at a time.
 _HITS_AT_ONCE, _CELLS_AT_ONCE = 1 << 19, 1 << 20
@@ -42,22 +47,30 @@ class Matching:
 
     A passage is any stretch of an item of at least ``passage_chars``, about 13 words, wherever it starts; a
     shorter item is one passage. A passage leaks if a stretch of a document is within ``edit_percent`` of its
-    length in edits, and within fewer than its length divided by ``q``. An item under ``min_chars`` would turn
-    up by chance and is no evidence.
+    length in edits, and within fewer than its length divided by ``q``. An item under ``min_chars`` leaks only
+    where it stands unedited and as whole words. If it also has under ``min_words``, it would turn up by chance
+    and is skipped.
     """
 
     passage_chars: int = 60
     edit_percent: int = 10
     q: int = 8
     min_chars: int = 30
+    min_words: int = 3
 
     def __post_init__(self) -> None:
         if not 1 <= self.q <= self.min_chars <= self.passage_chars < 4096 or self.edit_percent < 0:
             raise ValueError("expected 1 <= q <= min_chars <= passage_chars < 4096 and edit_percent >= 0")
+        if self.min_words < 1:
+            raise ValueError("expected min_words >= 1")
 
     def budget(self, length: np.ndarray | int) -> np.ndarray:
         return np.minimum(length * self.edit_percent // 100, length // self.q - 1)
 
+    def skips(self, item: str) -> bool:
+        words = _WORD.findall(item)
+        return len(words) < self.min_words and len(" ".join(words)) < self.min_chars
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_chars: int = 1 << 21
@@ -69,15 +82,20 @@ def find_leaks(
     text, and the fewest ``edits`` of any of the item's passages there; overlapping passages are merged.
 
     Documents are never shuffled. The benchmark is broadcast in blocks of ``block_chars`` plus at most one
-    item, with one pass over the documents for each block.
+    item, with one pass over the documents for each block. The number of skipped items is logged as a warning.
 
     Null and empty texts, in either table, match nothing. Repeated items count once, and repeated documents
     each get their result. Edits that a passage has to spare do not widen its leak into unrelated text. An empty
     benchmark leaves all documents clean. Other columns pass through, unless they bear one of the two names.
     """
+    skipped = set()
     for number, items in enumerate(_blocks(benchmark, block_chars)):
+        skipped.update((item["item_id"], item["text"]) for item in items.to_pylist() if matching.skips(item["text"]))
         found = _leaks_of(PerWorker(docs.sparkSession, partial(_PassageIndex, items, matching)))
         docs = store(docs).withColumn("leaks", F.concat("leaks", found)) if number else docs.withColumn("leaks", found)
+    if skipped:
+        message = "Skipped %d benchmark items of under %d characters and under %d words"
+        log.warning(message, len(skipped), matching.min_chars, matching.min_words)
     return docs.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
@@ -96,6 +114,39 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
         yield placed.where(F.col("block") == block).toArrow()
 
 
+class _ShortItems:
+    """Items that must match word for word. They are compared wherever a text has the first words of one."""
+
+    def __init__(self, letters: np.ndarray, firsts: np.ndarray, ends: np.ndarray, matching: Matching) -> None:
+        self._n_words, self._sizes, self._items = matching.min_words, {}, {}
+        starts, stops, hashes = self._openings(letters)
+        items = np.searchsorted(firsts, starts, "right") - 1
+        wanted = (starts == firsts[items]) & (stops <= ends[items]) & (ends[items] - starts < matching.min_chars)
+        for item, opening in zip(items[wanted].tolist(), hashes[wanted].tolist()):
+            own = letters[firsts[item] : ends[item]]
+            self._sizes.setdefault(opening, set()).add(len(own))
+            self._items.setdefault(own.tobytes(), []).append(item)
+        self._known = np.array(sorted(self._sizes), np.uint64)
+
+    def search(self, letters: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Start, end, item and zero edits for each occurrence."""
+        if not self._items:
+            return
+        starts, _, hashes = self._openings(letters)
+        is_known = self._known.take(np.searchsorted(self._known, hashes), mode="clip") == hashes
+        for start, opening in zip(starts[is_known].tolist(), hashes[is_known].tolist()):
+            for end in (start + size for size in self._sizes[opening]):
+                if (items := self._items.get(letters[start:end].tobytes())) and letters[end] <= _SPACE:
+                    yield from ((start, end, item, 0) for item in items)
+
+    def _openings(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and a hash of each run of ``min_words`` words. A collision can only cost a comparison."""
+        starts, ends, _ = runs(letters > _SPACE, np.array([0, len(letters)]))
+        ends = ends[self._n_words - 1 :]
+        starts = starts[: len(ends)]
+        return starts, ends, span_hashes(letters.astype(np.uint8), starts, ends)
+
+
 class _PassageIndex:
     """The items of one block of the benchmark, with each place in them listed under its q-gram."""
 
@@ -109,6 +160,7 @@ class _PassageIndex:
         self._alphabet = np.zeros(0x110000, np.uint32)
 
         letters, _, self._firsts, self._ends = self._normalised(items["text"].combine_chunks())
+        self._short_items = _ShortItems(letters, self._firsts, self._ends, matching)
         # Ones surround the items, so that they never agree with the zeros around a document.
         self._letters = np.maximum(letters, 1)
         self._item_ids = items["item_id"].to_pylist()
@@ -130,6 +182,7 @@ class _PassageIndex:
     def search(self, texts: pa.Array) -> Columns:
         letters, places, firsts, ends = self._normalised(texts)
         matches = [match for seeds in self._filter(letters) for match in zip(*self._align(letters, *seeds))]
+        matches.extend(self._short_items.search(letters))
         leaks, latest = [[] for _ in range(len(texts))], {}
         for start, end, item, edits in sorted(matches):
             text, item_id = np.searchsorted(firsts, end) - 1, self._item_ids[item]

@@ -22,7 +22,7 @@ def normalised(text: str) -> str:
 def fewest_edits(item: str, text: str, matching: Matching) -> int | None:
     """Of all passages within their budget, from a full table of edit distances for every start in the item."""
     if len(item) < matching.min_chars:
-        return None
+        return 0 if len(item.split()) >= matching.min_words and f" {item} " in f" {text} " else None
     own, letters = (np.array([ord(letter) for letter in string]) for string in (item, text))
     shortest, steps, found = min(len(item), matching.passage_chars), np.arange(len(text) + 1, dtype=np.int16), []
     rows = np.zeros((len(item) - shortest + 1, len(text) + 1), np.int16)
@@ -92,6 +92,27 @@ def test_a_longer_passage_leaks_though_its_edits_are_too_many_for_any_short_one(
     assert rows_of(leaks, "doc_id", "edits") == [(10, 10)]
 
 
+def test_short_items_match_unedited_and_as_whole_words(spark):
+    # These questions, and the misspelt copies of them, are made up for the test.
+    items = [(1, "Who built Kalomi?"), (2, "2 + 2 = 4"), (3, "Who built Kalomi first?"), (4, "who built kalomi")]
+    cases = [
+        ("Who built Kalomi?", [(1, 0, 16, 0), (4, 0, 16, 0)]),
+        ("😀 WHO built\nKalomi, first of all", [(1, 2, 18, 0), (3, 2, 25, 0), (4, 2, 18, 0)]),
+        ("2+2=4, so 2+2=4", [(2, 0, 5, 0), (2, 10, 15, 0)]),
+        *[(text, []) for text in ("12+2=4", "2+2=40", "who built kalomis", "who buillt kalomi", "who built", "kalomi")],
+    ]
+    checked = find_leaks(table(spark, enumerate(text for text, _ in cases), parts=1), benchmark(spark, items))
+    assert [(row.text, list(map(tuple, row.leaks))) for row in checked.sort("doc_id").collect()] == cases
+
+
+def test_items_of_too_few_words_are_skipped_and_counted(spark, caplog):
+    items = benchmark(spark, [(1, "ka"), *[(2, "lo, mi")] * 2, (3, "ren tu sha"), (4, "vinda" * 6)])
+    docs = table(spark, [(1, f"ka lo mi ren tu sha {'vinda' * 6}")])
+    assert rows_of(find_leaks(docs, items).selectExpr("leaks.item_id")) == [([3, 4],)]
+    assert rows_of(find_leaks(docs, items, Matching(min_words=1)).selectExpr("leaks.item_id")) == [([1, 2, 3, 4],)]
+    assert caplog.messages == ["Skipped 2 benchmark items of under 30 characters and under 3 words"]
+
+
 def test_a_leak_is_located_in_the_original_text(spark):
     item = prose(77, 50).replace("ß", "s")
     shouted = item.upper().replace(" ", " ,\n")
