@@ -5,8 +5,18 @@ from __future__ import annotations
 import re
 
 from kerbline.operators.neighbourhoods import neighbour_weights
+from kerbline.plans.hourly import load_new_files
+from kerbline.sources.tables import read_table
 from tests.comparison import rows_of
-from tests.workloads import written_plans
+from tests.raw_files import event, write_file
+from tests.workloads import stage_widths, written_plans
+
+NINE = "2025-03-04T09:00:00"
+
+
+def write_polls(folder: str, count: int) -> None:
+    for number in range(count):
+        write_file(folder, f"batch=20250304_100000/{number}.json", [event(f"S{number}", "VACANT", NINE)])
 
 
 def test_points_are_not_broadcast_with_all_the_cells_in_their_reach(spark):
@@ -14,3 +24,13 @@ def test_points_are_not_broadcast_with_all_the_cells_in_their_reach(spark):
     with written_plans() as plans:
         assert rows_of(neighbour_weights(points, 100).select("neighbours")) == [(2,)] * 200
     assert not re.search("BroadcastHashJoin .*BuildLeft", "".join(plans))
+
+
+def test_the_hourly_load_starts_no_task_for_each_new_file(spark, lake):
+    setting, session = "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.newSession()
+    session.conf.unset(setting)
+    write_polls(lake.raw_events, files := 40 * spark.sparkContext.defaultParallelism)
+    with stage_widths(spark) as widths:
+        load_new_files(session, lake)
+    assert max(widths) < files // 4 and session.conf.get(setting, None) is None
+    assert read_table(spark, lake.history).count() == files

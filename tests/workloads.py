@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import io
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from unittest.mock import patch
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -33,12 +33,12 @@ def written_plans() -> Iterator[list[str]]:
 @contextmanager
 def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
     """Once the block has ended, the number of tasks in each stage that it started."""
-    context, group, widths = spark.sparkContext, uuid.uuid4().hex, []
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        yield widths
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    tracker = context.statusTracker()
-    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
-    widths.extend(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+    context, widths = spark.sparkContext, []
+
+    def new_stage() -> int:
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()[0]
+
+    first = new_stage() + 1
+    yield widths
+    stages = map(context.statusTracker().getStageInfo, range(first, new_stage()))
+    widths.extend(stage.numTasks for stage in stages if stage)
