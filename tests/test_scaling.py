@@ -6,9 +6,11 @@ import re
 
 from kerbline.operators.neighbourhoods import neighbour_weights
 from kerbline.plans.hourly import load_new_files
+from kerbline.sources.raw_events import read_raw_events
 from kerbline.sources.tables import read_table
 from tests.comparison import rows_of
 from tests.raw_files import event, write_file
+from tests.sessions import changed_settings
 from tests.workloads import stage_widths, written_plans
 
 NINE = "2025-03-04T09:00:00"
@@ -34,3 +36,10 @@ def test_the_hourly_load_starts_no_task_for_each_new_file(spark, lake):
         load_new_files(session, lake)
     assert max(widths) < files // 4 and session.conf.get(setting, None) is None
     assert read_table(spark, lake.history).count() == files
+
+
+def test_many_small_polls_share_their_tasks(spark, lake):
+    write_polls(lake.raw_events, files := 20 * spark.sparkContext.defaultParallelism)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "512k"}):
+        raw = read_raw_events(spark, lake.raw_events)
+        assert raw.rdd.getNumPartitions() <= files // 4 and raw.count() == files
