@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from kerbline.dataset import Dataset
+from kerbline.model.inventory import enrich
 from kerbline.operators.neighbourhoods import neighbour_weights
 from kerbline.plans.hourly import load_new_files
 from kerbline.sources.raw_events import read_raw_events
@@ -11,11 +15,34 @@ from kerbline.sources.tables import read_table
 from tests.comparison import rows_of
 from tests.raw_files import event, write_file
 from tests.sessions import changed_settings
-from tests.workloads import stage_widths, written_plans
+from tests.workloads import plan_text, stage_widths, written_plans
 
 NINE = "2025-03-04T09:00:00"
 
 
+@pytest.fixture
+def large_city(spark, tmp_path, as_if_large):
+    """A small dataset, under settings by which its reports are too many for one task on each core."""
+    spark.range(4_000, numPartitions=1).selectExpr(
+        "concat('S', id % 200) AS spaceid",
+        "if(id % 3 = 0, 'VACANT', 'OCCUPIED') AS occupancystate",
+        "string(timestamp_seconds(1741000000 + 300 * id)) AS eventtime",
+        "timestamp_seconds(1741003600 + 3600 * (id div 12)) AS landed_at",
+    ).write.parquet(f"{tmp_path}/sensor_events.parquet")
+    spark.range(198, numPartitions=1).selectExpr(
+        "concat('S', id) AS spaceid",
+        "concat(id div 6, ' MAIN ST') AS blockface",
+        "named_struct('latitude', '34.05', 'longitude', '-118.25') AS latlng",
+    ).write.parquet(f"{tmp_path}/meter_inventory.parquet")
+    with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        yield Dataset(spark, str(tmp_path))
+
+
+def fixed_width(plan: str, key: str) -> int:
+    """The most tasks of a shuffle by ``key`` whose partitions Spark will not merge, or 0 if there is none."""
+    return max(map(int, re.findall(rf"hashpartitioning\({key}#.*, (\d+)\), REPARTITION_BY_NUM", plan)), default=0)
+
+
 def write_polls(folder: str, count: int) -> None:
     for number in range(count):
         write_file(folder, f"batch=20250304_100000/{number}.json", [event(f"S{number}", "VACANT", NINE)])
@@ -43,3 +70,9 @@ def test_many_small_polls_share_their_tasks(spark, lake):
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "512k"}):
         raw = read_raw_events(spark, lake.raw_events)
         assert raw.rdd.getNumPartitions() <= files // 4 and raw.count() == files
+
+
+def test_many_events_are_enriched_in_many_tasks(large_city):
+    enriched = enrich(large_city.reports(), large_city.inventory())
+    assert fixed_width(plan_text(enriched), "spaceid") > 16
+    assert rows_of(enriched.selectExpr("count(*)", "count(blockface)")) == [(4_000, 3_960)]
