@@ -10,6 +10,7 @@ from kerbline.dataset import Dataset
 from kerbline.model.inventory import enrich
 from kerbline.operators.neighbourhoods import neighbour_weights
 from kerbline.plans.hourly import load_new_files
+from kerbline.reports import REPORTS
 from kerbline.sources.raw_events import read_raw_events
 from kerbline.sources.tables import read_table
 from tests.comparison import rows_of
@@ -76,3 +77,7 @@ def test_many_events_are_enriched_in_many_tasks(large_city):
     enriched = enrich(large_city.reports(), large_city.inventory())
     assert fixed_width(plan_text(enriched), "spaceid") > 16
     assert rows_of(enriched.selectExpr("count(*)", "count(blockface)")) == [(4_000, 3_960)]
+
+
+def test_a_long_timeline_is_sorted_in_many_tasks(spark, large_city):
+    assert fixed_width(plan_text(REPORTS["served_vacancy_accuracy"](spark, large_city.folder)), "spaceid") > 16
