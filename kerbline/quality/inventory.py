@@ -17,8 +17,7 @@ _POINT = ["latitude", "longitude"]
 
 def unmatched_ids(raw: DataFrame, inventory: DataFrame) -> DataFrame:
     """Event ids missing from the inventory, each with the listed id that has the same letters and digits."""
-    listed = inventory.select("spaceid")
-    strays = parse_reports(lookup(raw.where(F.col("spaceid").isNotNull()), listed, ["spaceid"], "left_anti"))
+    strays = _reports_outside(raw, inventory.select("spaceid"))
     unmatched = (
         strays.groupBy(*EVENT_KEY)
         .agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
@@ -36,7 +35,7 @@ def place_sensors(raw: DataFrame, inventory: DataFrame, prior: DataFrame) -> Dat
     """
     spaces = materialize(inventory)
     placed = spaces.where(is_valid_point(*_POINT)).select("spaceid")
-    reports = parse_reports(lookup(raw.where(F.col("spaceid").isNotNull()), placed, ["spaceid"], "left_anti"))
+    reports = _reports_outside(raw, placed)
     unplaced = reports.select(EVENT_KEY).distinct().groupBy("spaceid").agg(F.count("*").alias("events"))
     unplaced = unplaced.join(spaces.select("spaceid", F.col("spaceid").alias("listed")), "spaceid", "left")
     meter_id = F.coalesce("listed", "likely_spaceid", "spaceid").alias("meter_id")
@@ -58,6 +57,15 @@ def place_sensors(raw: DataFrame, inventory: DataFrame, prior: DataFrame) -> Dat
     return found.select("spaceid", "meter_id", "best.*", "events").fillna({"source": "none"})
 
 
+def _reports_outside(raw: DataFrame, spaces: DataFrame) -> DataFrame:
+    """The parsed reports with an id that ``spaces`` lacks.
+
+    Those ids are found first. They are usually few enough to broadcast, and then no other report is shuffled.
+    """
+    others = materialize(raw.select("spaceid").dropna().distinct().join(spaces, "spaceid", "left_anti"))
+    return parse_reports(lookup(raw, others, ["spaceid"], "left_semi", sized=True))
+
+
 def _with_likely_id(strays: DataFrame, inventory: DataFrame) -> DataFrame:
     core = F.upper(F.regexp_replace("spaceid", "[^A-Za-z0-9]", "")).alias("core")
     likely = inventory.groupBy(core).agg(F.min("spaceid").alias("likely_spaceid")).where(F.col("core") != "")

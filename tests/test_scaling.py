@@ -10,6 +10,7 @@ from kerbline.dataset import Dataset
 from kerbline.model.inventory import enrich
 from kerbline.operators.neighbourhoods import neighbour_weights
 from kerbline.plans.hourly import load_new_files
+from kerbline.quality.inventory import unmatched_ids
 from kerbline.reports import REPORTS
 from kerbline.sources.raw_events import read_raw_events
 from kerbline.sources.tables import read_table
@@ -81,3 +82,12 @@ def test_many_events_are_enriched_in_many_tasks(large_city):
 
 def test_a_long_timeline_is_sorted_in_many_tasks(spark, large_city):
     assert fixed_width(plan_text(REPORTS["served_vacancy_accuracy"](spark, large_city.folder)), "spaceid") > 16
+
+
+def test_reports_of_listed_spaces_are_not_sorted_to_find_the_unlisted(spark, large_city):
+    inventory = spark.range(2, 50_000).selectExpr("concat('S', id) AS spaceid")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}), written_plans() as plans:
+        unmatched = unmatched_ids(large_city.table("sensor_events"), inventory)
+        assert rows_of(unmatched.select("spaceid", "events")) == [("S0", 20), ("S1", 20)]
+    (over_reports,) = [plan for plan in plans if "eventtime" in plan]
+    assert "SortMergeJoin" not in over_reports
