@@ -11,6 +11,7 @@ from kerbline.functions.text import text_or
 from kerbline.functions.times import HOUR, period_start
 from kerbline.model.events import EVENT_KEY, is_timed, parse_reports
 from kerbline.model.inventory import enrich
+from kerbline.operators.skew import by_key
 from kerbline.schemas import OCCUPIED, VACANT
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import append_rows, missing_rows, table_version
@@ -56,7 +57,7 @@ def _first_sightings(reports: DataFrame, seen_table: str, batch_id: int) -> Data
 
     Only the weeks of the micro-batch are read. One that is handled again is stored again, which does no harm.
     """
-    distinct = materialize(reports.distinct().withColumn("batch_id", F.lit(batch_id).cast("long")))
+    distinct = materialize(by_key(reports, _REPORT).distinct().withColumn("batch_id", F.lit(batch_id).cast("long")))
     if table_version(reports.sparkSession, seen_table):
         distinct = materialize(missing_rows(distinct, seen_table, _REPORT, among=F.col("batch_id") < batch_id))
     append_rows(distinct, seen_table, by_week_of="event_timestamp")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.operators.skew import by_key
 from kerbline.sources.tables import append_rows, read_table, replace_table, table_version
 
 _REVISION = "revision"
@@ -54,5 +55,5 @@ class LiveTotals(LiveTable):
     def _current(self, revisions: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in revisions.columns if name not in (*self.keys, _REVISION)]
         # Compaction leaves a key few rows, so one shuffle can serve both steps.
-        once_each = revisions.repartition(*self.keys).distinct()
+        once_each = by_key(revisions, self.keys).distinct()
         return once_each.groupBy(*self.keys).agg(*totals, F.max(_REVISION).alias(_REVISION))

@@ -14,6 +14,7 @@ from kerbline.quality.inventory import unmatched_ids
 from kerbline.reports import REPORTS
 from kerbline.sources.raw_events import read_raw_events
 from kerbline.sources.tables import read_table
+from kerbline.streaming.activity import read_block_reports, stream_block_reports
 from tests.comparison import rows_of
 from tests.raw_files import event, write_file
 from tests.sessions import changed_settings
@@ -91,3 +92,16 @@ def test_reports_of_listed_spaces_are_not_sorted_to_find_the_unlisted(spark, lar
         assert rows_of(unmatched.select("spaceid", "events")) == [("S0", 20), ("S1", 20)]
     (over_reports,) = [plan for plan in plans if "eventtime" in plan]
     assert "SortMergeJoin" not in over_reports
+
+
+def stream_of(data: Dataset):
+    schema = data.table("sensor_events").schema
+    return data.spark.readStream.schema(schema).parquet(f"{data.folder}/sensor_events.parquet")
+
+
+def test_a_large_micro_batch_is_rid_of_repeats_in_many_tasks(spark, large_city, lake):
+    table, checkpoint = lake.table("activity"), lake.checkpoint("activity")
+    with written_plans() as plans:
+        stream_block_reports(stream_of(large_city), large_city.inventory(), table, checkpoint).awaitTermination()
+    assert fixed_width("".join(plans), "event_timestamp") > 16
+    assert rows_of(read_block_reports(spark, table).selectExpr("sum(vacant_reports + occupied_reports)")) == [(4_000,)]
