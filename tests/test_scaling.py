@@ -9,6 +9,8 @@ import pytest
 from kerbline.dataset import Dataset
 from kerbline.model.inventory import enrich
 from kerbline.operators.neighbourhoods import neighbour_weights
+from kerbline.plans.enrichment import refresh_enriched
+from kerbline.plans.history import merge_events
 from kerbline.plans.hourly import load_new_files
 from kerbline.quality.inventory import unmatched_ids
 from kerbline.reports import REPORTS
@@ -16,7 +18,7 @@ from kerbline.sources.raw_events import read_raw_events
 from kerbline.sources.tables import read_table
 from kerbline.streaming.activity import read_block_reports, stream_block_reports
 from tests.comparison import rows_of
-from tests.raw_files import event, write_file
+from tests.raw_files import event, meter, write_file
 from tests.sessions import changed_settings
 from tests.workloads import plan_text, stage_widths, written_plans
 
@@ -105,3 +107,14 @@ def test_a_large_micro_batch_is_rid_of_repeats_in_many_tasks(spark, large_city,
         stream_block_reports(stream_of(large_city), large_city.inventory(), table, checkpoint).awaitTermination()
     assert fixed_width("".join(plans), "event_timestamp") > 16
     assert rows_of(read_block_reports(spark, table).selectExpr("sum(vacant_reports + occupied_reports)")) == [(4_000,)]
+
+
+def test_a_rebuild_keeps_every_week_without_shuffling_the_enriched_rows(spark, lake, as_if_large):
+    instant = "timestamp_seconds(604800 * nullif(id, 9)) AS event_timestamp"
+    events = spark.range(-3, 27).selectExpr("concat('S', id % 2) AS spaceid", "'VACANT' AS occupancystate", instant)
+    merge_events(events, lake.history)
+    write_file(lake.snapshot, "meters.json", [meter("S0", "100 MAIN ST")])
+    with written_plans() as plans:
+        refresh_enriched(spark, lake.snapshot, lake.history, lake.inventory, lake.enriched)
+    assert "REBALANCE" not in "".join(plans)
+    assert rows_of(read_table(spark, lake.enriched)) == rows_of(enrich(events, read_table(spark, lake.inventory)))
