@@ -118,3 +118,9 @@ def test_a_rebuild_keeps_every_week_without_shuffling_the_enriched_rows(spark, l
         refresh_enriched(spark, lake.snapshot, lake.history, lake.inventory, lake.enriched)
     assert "REBALANCE" not in "".join(plans)
     assert rows_of(read_table(spark, lake.enriched)) == rows_of(enrich(events, read_table(spark, lake.inventory)))
+
+
+def test_many_reports_are_audited_in_many_tasks(spark, large_city):
+    audit = REPORTS["landed_batch_audit"](spark, large_city.folder)
+    assert fixed_width(plan_text(audit), "spaceid") > 16
+    assert rows_of(audit.selectExpr("sum(new_keys)")) == [(4_000,)]
