@@ -124,3 +124,8 @@ def test_many_reports_are_audited_in_many_tasks(spark, large_city):
     audit = REPORTS["landed_batch_audit"](spark, large_city.folder)
     assert fixed_width(plan_text(audit), "spaceid") > 16
     assert rows_of(audit.selectExpr("sum(new_keys)")) == [(4_000,)]
+
+
+def test_spans_are_labelled_in_place_and_meet_before_they_are_cut_into_hours(spark, large_city):
+    plan = plan_text(REPORTS["hourly_block_occupancy"](spark, large_city.folder))
+    assert "_salt" not in plan and re.search(r"Generate explode\(sequence.*REBALANCE", plan, re.DOTALL)
