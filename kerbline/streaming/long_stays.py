@@ -63,11 +63,14 @@ def _with_week(reports: DataFrame) -> DataFrame:
 
 
 def _logged_weeks(log_table: str, touched: DataFrame) -> DataFrame:
-    """The logged reports of the touched weeks of each space. No other week of the log is opened."""
+    """The logged reports of the touched weeks of each space. No other week of the log is opened.
+
+    They are stored, since a timeline reads its rows up to four times and would repeat the join as often.
+    """
     logged = _with_week(read_weeks(touched.sparkSession, log_table, weeks_of(touched, "week")))
     if not fits_broadcast(touched):
         logged = possible_matches(logged, touched, _SPACE_WEEK, "week")
-    return lookup(logged, touched, _SPACE_WEEK, "left_semi")
+    return materialize(lookup(logged, touched, _SPACE_WEEK, "left_semi", sized=True))
 
 
 def _marks(reports: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from kerbline.reports import REPORTS
 from kerbline.sources.raw_events import read_raw_events
 from kerbline.sources.tables import read_table
 from kerbline.streaming.activity import read_block_reports, stream_block_reports
+from kerbline.streaming.long_stays import stream_stay_alerts
 from tests.comparison import rows_of
 from tests.raw_files import event, meter, write_file
 from tests.sessions import changed_settings
@@ -129,3 +130,10 @@ def test_many_reports_are_audited_in_many_tasks(spark, large_city):
 def test_spans_are_labelled_in_place_and_meet_before_they_are_cut_into_hours(spark, large_city):
     plan = plan_text(REPORTS["hourly_block_occupancy"](spark, large_city.folder))
     assert "_salt" not in plan and re.search(r"Generate explode\(sequence.*REBALANCE", plan, re.DOTALL)
+
+
+def test_the_replay_of_stays_does_not_search_the_log_again(spark, large_city, lake):
+    with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}), written_plans() as plans:
+        stream_stay_alerts(stream_of(large_city), lake.table("stays"), lake.checkpoint("stays")).awaitTermination()
+    replays = [plan for plan in plans if "was_taken" in plan]
+    assert replays and not any("LeftSemi" in plan for plan in replays)
