@@ -12,13 +12,14 @@ from kerbline.operators.neighbourhoods import neighbour_weights
 from kerbline.plans.enrichment import refresh_enriched
 from kerbline.plans.history import merge_events
 from kerbline.plans.hourly import load_new_files
+from kerbline.plans.retention import expiry_report
 from kerbline.quality.inventory import unmatched_ids
 from kerbline.reports import REPORTS
 from kerbline.sources.raw_events import read_raw_events
 from kerbline.sources.tables import read_table
 from kerbline.streaming.activity import read_block_reports, stream_block_reports
 from kerbline.streaming.long_stays import stream_stay_alerts
-from tests.comparison import rows_of
+from tests.comparison import rows_of, utc
 from tests.raw_files import event, meter, write_file
 from tests.sessions import changed_settings
 from tests.workloads import plan_text, stage_widths, written_plans
@@ -137,3 +138,12 @@ def test_the_replay_of_stays_does_not_search_the_log_again(spark, large_city, la
         stream_stay_alerts(stream_of(large_city), lake.table("stays"), lake.checkpoint("stays")).awaitTermination()
     replays = [plan for plan in plans if "was_taken" in plan]
     assert replays and not any("LeftSemi" in plan for plan in replays)
+
+
+def test_events_that_stay_are_thinned_out_before_they_meet_the_expired(spark, lake):
+    resent = [event("A", "VACANT", NINE), event(None, "VACANT", None), event("B", "VACANT", "2031-01-01")]
+    write_file(lake.raw_events, "parking_data_20250304_100000.json", [*resent, *[event("C", "VACANT", NINE)] * 2])
+    write_file(lake.raw_events, "parking_data_20250504_100000.json", [*resent, event("C", "VACANT", "2025-05-04")])
+    report = expiry_report(spark, lake.raw_events, utc("2025-05-05"))
+    assert re.search(r"BroadcastHashJoin .xxhash64", plan_text(report))
+    assert rows_of(report.drop("path")) == [("20250304_100000", "file", 5, 1)]
