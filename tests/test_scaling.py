@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from kerbline.analytics.fallbacks import best_alternatives
 from kerbline.dataset import Dataset
 from kerbline.model.inventory import enrich
 from kerbline.operators.neighbourhoods import neighbour_weights
@@ -147,3 +148,20 @@ def test_events_that_stay_are_thinned_out_before_they_meet_the_expired(spark, la
     report = expiry_report(spark, lake.raw_events, utc("2025-05-05"))
     assert re.search(r"BroadcastHashJoin .xxhash64", plan_text(report))
     assert rows_of(report.drop("path")) == [("20250304_100000", "file", 5, 1)]
+
+
+def test_relief_adds_up_over_more_periods_than_one_row_holds(spark):
+    def holds(block: str, step: int, length: int, occupied: bool):
+        return spark.range(0, 9_000, step, 1).selectExpr(
+            f"'{block}' AS blockface",
+            "timestamp_seconds(id) AS held_from",
+            f"timestamp_seconds(id + {length}) AS held_until",
+            f"{occupied} AS occupied",
+        )
+
+    centres = spark.sql("VALUES ('A', 34D, -118D), ('B', 34.001D, -118D) AS centres(blockface, latitude, longitude)")
+    with written_plans() as plans:
+        best = best_alternatives(holds("A", 7, 3, True).union(holds("B", 5, 2, False)), centres)
+    both = sum(second % 7 < 3 and second % 5 < 2 for second in range(9_000))
+    assert rows_of(best.select("blockface", "alternative", "relief_seconds")) == [("A", "B", both)]
+    assert not any("full_from" in plan and "alternative" in plan for plan in plans)
