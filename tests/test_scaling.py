@@ -8,6 +8,7 @@ import pytest
 
 from kerbline.analytics.fallbacks import best_alternatives
 from kerbline.dataset import Dataset
+from kerbline.model.events import state_at
 from kerbline.model.inventory import enrich
 from kerbline.operators.neighbourhoods import neighbour_weights
 from kerbline.plans.enrichment import refresh_enriched
@@ -165,3 +166,12 @@ def test_relief_adds_up_over_more_periods_than_one_row_holds(spark):
     both = sum(second % 7 < 3 and second % 5 < 2 for second in range(9_000))
     assert rows_of(best.select("blockface", "alternative", "relief_seconds")) == [("A", "B", both)]
     assert not any("full_from" in plan and "alternative" in plan for plan in plans)
+
+
+def test_many_probes_of_few_spaces_leave_the_other_spaces_unshuffled(spark, large_city):
+    probes = spark.range(20_000).selectExpr("concat('S', id % 2) AS spaceid", "timestamp_seconds(1741000300 + id) AS at")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        states = state_at(probes, large_city.reports(), "at")
+        assert "_last_probe" in plan_text(states)
+        counts = rows_of(states.groupBy("spaceid", "occupancystate").count())
+    assert counts == [("S0", "VACANT", 10_000), ("S1", "OCCUPIED", 10_000)]
