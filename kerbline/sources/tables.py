@@ -24,7 +24,7 @@ from kerbline.functions.text import sql_literal
 from kerbline.functions.times import WEEK, period_number
 from kerbline.operators.sizes import fits_broadcast
 from kerbline.operators.unseen import possible_matches, unseen_rows
-from kerbline.sources.storage import StoragePath, appender
+from kerbline.sources.storage import StoragePath, appender, packing_options
 from kerbline.sources.versions import Version, current_version, write_version
 
 WEEK_PARTITION = "partition_week"
@@ -139,7 +139,8 @@ def replace_table(
     }
 
     def write(folder: str) -> None:
-        arranged.write.save(folder, manifest["file_format"], partitionBy=partitions)
+        options = packing_options(spark, manifest["file_format"])
+        arranged.write.save(folder, manifest["file_format"], partitionBy=partitions, **options)
         if partitions and not any(name.startswith(WEEK_PARTITION) for name in StoragePath(spark, folder).names()):
             # A partitioned write of no rows leaves no file from which other tools could read the columns.
             rows.limit(0).write.save(f"{folder}/{WEEK_PARTITION}=0", manifest["file_format"])
@@ -181,7 +182,8 @@ def append_rows(rows: DataFrame, table: str, by_week_of: str | None = None) -> N
     spark = rows.sparkSession
     if version := table_version(spark, table):
         arranged, partitions = _arrange(rows, version.manifest["by_week_of"])
-        appender(arranged).save(version.path, format_of(version), partitionBy=partitions)
+        options = packing_options(spark, format_of(version))
+        appender(arranged).save(version.path, format_of(version), partitionBy=partitions, **options)
         _register(spark, table, version)
     elif spark.catalog.tableExists(table):
         rows.select(*spark.table(table).columns).write.insertInto(table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbline.analytics.fallbacks import best_alternatives
@@ -18,6 +19,7 @@ from kerbline.plans.retention import expiry_report
 from kerbline.quality.inventory import unmatched_ids
 from kerbline.reports import REPORTS
 from kerbline.sources.raw_events import read_raw_events
+from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import read_table
 from kerbline.streaming.activity import read_block_reports, stream_block_reports
 from kerbline.streaming.long_stays import stream_stay_alerts
@@ -175,3 +177,21 @@ def test_many_probes_of_few_spaces_leave_the_other_spaces_unshuffled(spark, larg
         assert "_last_probe" in plan_text(states)
         counts = rows_of(states.groupBy("spaceid", "occupancystate").count())
     assert counts == [("S0", "VACANT", 10_000), ("S1", "OCCUPIED", 10_000)]
+
+
+def numbered_events(spark, start: int, end: int):
+    """One event a second, all in one week."""
+    instant = "timestamp_seconds(1741219200 + id) AS event_timestamp"
+    return spark.range(start, end).selectExpr("concat('S', id % 200) AS spaceid", "'VACANT' AS occupancystate", instant)
+
+
+def test_stored_and_intermediate_rows_are_packed_tightly_unless_the_session_names_a_codec(spark, lake):
+    def codecs(rows) -> set[str]:
+        return {pq.read_metadata(file).row_group(0).column(0).compression for file in rows.inputFiles()}
+
+    for start in (0, 100):
+        merge_events(numbered_events(spark, start, start + 100), lake.history)
+    assert codecs(read_table(spark, lake.history)) == codecs(materialize(spark.range(0, 9, 1, 1))) == {"ZSTD"}
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    assert codecs(materialize(session.range(0, 9, 1, 1))) == {"GZIP"}
