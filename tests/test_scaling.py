@@ -9,7 +9,7 @@ import pytest
 
 from kerbline.analytics.fallbacks import best_alternatives
 from kerbline.dataset import Dataset
-from kerbline.model.events import state_at
+from kerbline.model.events import EVENT_KEY, state_at
 from kerbline.model.inventory import enrich
 from kerbline.operators.neighbourhoods import neighbour_weights
 from kerbline.plans.enrichment import refresh_enriched
@@ -20,13 +20,13 @@ from kerbline.quality.inventory import unmatched_ids
 from kerbline.reports import REPORTS
 from kerbline.sources.raw_events import read_raw_events
 from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import missing_rows, read_table
 from kerbline.streaming.activity import read_block_reports, stream_block_reports
 from kerbline.streaming.long_stays import stream_stay_alerts
 from tests.comparison import rows_of, utc
 from tests.raw_files import event, meter, write_file
 from tests.sessions import changed_settings
-from tests.workloads import plan_text, stage_widths, written_plans
+from tests.workloads import plan_text, shuffled_rows, stage_widths, written_plans
 
 NINE = "2025-03-04T09:00:00"
 
@@ -195,3 +195,15 @@ def test_stored_and_intermediate_rows_are_packed_tightly_unless_the_session_name
     session = spark.newSession()
     session.conf.set("spark.sql.parquet.compression.codec", "gzip")
     assert codecs(materialize(session.range(0, 9, 1, 1))) == {"GZIP"}
+
+
+def test_a_large_batch_is_shuffled_only_where_it_overlaps_the_history(spark, lake):
+    odd = spark.sql("VALUES (NULL, 'VACANT', NULL), ('A', 'VACANT', NULL), (NULL, 'VACANT', TIMESTAMP '2031-01-01')")
+    merge_events(numbered_events(spark, 0, 20_000).union(odd), lake.history)
+    new = numbered_events(spark, 20_000, 40_000).union(numbered_events(spark, -5, 0))
+    new = new.union(spark.sql("VALUES ('B', 'VACANT', NULL), ('B', 'VACANT', TIMESTAMP '2031-01-01')"))
+    resent = numbered_events(spark, 0, 5).union(numbered_events(spark, 19_900, 20_000)).union(odd)
+    batch, found = materialize(new.union(resent)), []
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        moved = shuffled_rows(spark, lambda: found.extend(rows_of(missing_rows(batch, lake.history, EVENT_KEY))))
+    assert found == rows_of(new) and moved < 5_000

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from unittest.mock import patch
 
@@ -34,11 +34,22 @@ def written_plans() -> Iterator[list[str]]:
 def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
     """Once the block has ended, the number of tasks in each stage that it started."""
     context, widths = spark.sparkContext, []
-
-    def new_stage() -> int:
-        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()[0]
-
-    first = new_stage() + 1
+    first = _new_stage(spark) + 1
     yield widths
-    stages = map(context.statusTracker().getStageInfo, range(first, new_stage()))
+    stages = map(context.statusTracker().getStageInfo, range(first, _new_stage(spark)))
     widths.extend(stage.numTasks for stage in stages if stage)
+
+
+def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job`` and count the rows that its stages write to shuffles."""
+    context = spark.sparkContext
+    first = _new_stage(spark) + 1
+    job()
+    stages, core = range(first, _new_stage(spark)), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+def _new_stage(spark: SparkSession) -> int:
+    return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()[0]
