@@ -207,3 +207,12 @@ def test_a_large_batch_is_shuffled_only_where_it_overlaps_the_history(spark, lak
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         moved = shuffled_rows(spark, lambda: found.extend(rows_of(missing_rows(batch, lake.history, EVENT_KEY))))
     assert found == rows_of(new) and moved < 5_000
+
+
+def test_a_large_load_shuffles_only_its_stray_weeks_into_files(spark, lake, as_if_large):
+    strays = spark.range(40).selectExpr("string(id)", "'VACANT'", "timestamp_seconds(604800 * nullif(id % 4, 3))")
+    events = numbered_events(spark, 0, 20_000).union(strays)
+    assert shuffled_rows(spark, lambda: merge_events(events, lake.history)) < 1_000
+    stored = read_table(spark, lake.history)
+    assert rows_of(stored) == rows_of(events)
+    assert sum("partition_week=2879" not in file for file in stored.inputFiles()) == 4
