@@ -26,7 +26,7 @@ from kerbline.streaming.long_stays import stream_stay_alerts
 from tests.comparison import rows_of, utc
 from tests.raw_files import event, meter, write_file
 from tests.sessions import changed_settings
-from tests.workloads import plan_text, shuffled_rows, stage_widths, written_plans
+from tests.workloads import most_rows_scanned, plan_text, shuffled_rows, stage_widths, written_plans
 
 NINE = "2025-03-04T09:00:00"
 
@@ -216,3 +216,23 @@ def test_a_large_load_shuffles_only_its_stray_weeks_into_files(spark, lake, as_i
     stored = read_table(spark, lake.history)
     assert rows_of(stored) == rows_of(events)
     assert sum("partition_week=2879" not in file for file in stored.inputFiles()) == 4
+
+
+@pytest.fixture
+def long_splits(spark):
+    """A session that writes files of 2,000 rows, and in which one task would read them all."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    for name, value in {"maxRecordsPerFile": "2000", "minPartitionNum": "1", "maxPartitionBytes": "1g"}.items():
+        session.conf.set(f"spark.sql.files.{name}", value)
+    return session
+
+
+def test_a_rebuild_reads_a_large_history_in_short_splits(long_splits, lake):
+    merge_events(numbered_events(long_splits, 0, 40_000), lake.history)
+    write_file(lake.snapshot, "meters.json", [meter("S0", "100 MAIN ST")])
+    tables = lake.history, lake.inventory, lake.enriched
+    assert most_rows_scanned(long_splits, lambda: refresh_enriched(long_splits, lake.snapshot, *tables)) <= 4_000
+    assert rows_of(read_table(long_splits, lake.enriched).selectExpr("count(*)", "count(blockface)")) == [(40_000, 200)]
+    assert long_splits.conf.get("spark.sql.files.maxPartitionBytes") == "1g"

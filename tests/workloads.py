@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from unittest.mock import patch
 
+from py4j.java_gateway import JavaObject
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -42,13 +43,22 @@ def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
 
 def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run ``job`` and count the rows that its stages write to shuffles."""
-    context = spark.sparkContext
-    first = _new_stage(spark) + 1
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def most_rows_scanned(spark: SparkSession, job: Callable[[], object]) -> float:
+    """Run ``job`` and give the most rows that a stage reads and hands to a shuffle, on average over its tasks."""
+    stages = _stages_of(spark, job)
+    return max(min(stage.inputRecords(), stage.shuffleWriteRecords()) / max(stage.numTasks(), 1) for stage in stages)
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list[JavaObject]:
+    context, first = spark.sparkContext, _new_stage(spark) + 1
     job()
     stages, core = range(first, _new_stage(spark)), context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     known = filter(context.statusTracker().getStageInfo, stages)
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return [core.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 def _new_stage(spark: SparkSession) -> int:
