@@ -9,7 +9,7 @@ import pytest
 
 from kerbline.analytics.fallbacks import best_alternatives
 from kerbline.dataset import Dataset
-from kerbline.model.events import EVENT_KEY, state_at
+from kerbline.model.events import EVENT_KEY, occupancy_history, state_at
 from kerbline.model.inventory import enrich
 from kerbline.operators.neighbourhoods import neighbour_weights
 from kerbline.plans.enrichment import refresh_enriched
@@ -236,3 +236,10 @@ def test_a_rebuild_reads_a_large_history_in_short_splits(long_splits, lake):
     assert most_rows_scanned(long_splits, lambda: refresh_enriched(long_splits, lake.snapshot, *tables)) <= 4_000
     assert rows_of(read_table(long_splits, lake.enriched).selectExpr("count(*)", "count(blockface)")) == [(40_000, 200)]
     assert long_splits.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_a_merge_reads_many_reports_in_short_splits(long_splits, lake):
+    events = numbered_events(long_splits, 0, 40_000)
+    reports = materialize(events.selectExpr("*", "event_timestamp AS landed_at"))
+    assert most_rows_scanned(long_splits, lambda: merge_events(occupancy_history(reports), lake.history)) <= 4_000
+    assert rows_of(read_table(long_splits, lake.history)) == rows_of(events)
