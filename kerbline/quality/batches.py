@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import smallest
 from kerbline.functions.times import HOUR, add_seconds, period_number, period_start, seconds_between
 from kerbline.model.events import EVENT_KEY, is_timed, parse_reports
-from kerbline.operators.skew import is_hot_key, lookup, per_key
+from kerbline.operators.skew import in_shares, is_hot_key, lookup, per_key
 from kerbline.operators.timeline import Timeline
 from kerbline.sources.scratch import materialize
 
@@ -24,8 +24,10 @@ def audit_batches(raw: DataFrame) -> DataFrame:
         first_landing = F.min("landed_at").over(Window.partitionBy(*EVENT_KEY))
         return rows.groupBy(*EVENT_KEY, "landed_at").count().withColumn("is_new", F.col("landed_at") == first_landing)
 
-    sighted = per_key(parse_reports(raw), ["spaceid"], is_hot_key(raw, ["spaceid"]), sightings)
-    sighted = lookup(sighted, previous, ["landed_at"])
+    # Dealt out by event, even the reports of a very busy sensor go to tasks of bounded size.
+    reports, event = parse_reports(in_shares(raw, ["spaceid", "eventtime"])), ["spaceid", "event_timestamp"]
+    sighted = per_key(reports, event, is_hot_key(parse_reports(raw), event), sightings)
+    sighted = lookup(sighted, previous, ["landed_at"], sized=True)
     is_new, instant, rows = F.col("is_new"), F.col("event_timestamp"), F.col("count")
     return sighted.groupBy("landed_at").agg(
         F.sum(rows).alias("raw_rows"),

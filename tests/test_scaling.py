@@ -16,6 +16,7 @@ from kerbline.plans.enrichment import refresh_enriched
 from kerbline.plans.history import merge_events
 from kerbline.plans.hourly import load_new_files
 from kerbline.plans.retention import expiry_report
+from kerbline.quality.batches import audit_batches
 from kerbline.quality.inventory import unmatched_ids
 from kerbline.reports import REPORTS
 from kerbline.sources.raw_events import read_raw_events
@@ -243,3 +244,24 @@ def test_a_merge_reads_many_reports_in_short_splits(long_splits, lake):
     reports = materialize(events.selectExpr("*", "event_timestamp AS landed_at"))
     assert most_rows_scanned(long_splits, lambda: merge_events(occupancy_history(reports), lake.history)) <= 4_000
     assert rows_of(read_table(long_splits, lake.history)) == rows_of(events)
+
+
+@pytest.mark.parametrize("distinct_times", [20_000, 1])
+def test_a_busy_sensor_is_audited_with_one_shuffle_and_a_stuck_one_reduced_first(long_splits, distinct_times):
+    long_splits.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    reports = long_splits.range(20_000).selectExpr(
+        "'S' AS spaceid",
+        f"string(timestamp_seconds(id % {distinct_times})) AS eventtime",
+        "timestamp_seconds(30000) AS landed_at",
+    )
+    raw, found = materialize(reports), []
+    moved = shuffled_rows(long_splits, lambda: found.extend(rows_of(audit_batches(raw).drop("landed_at"))))
+    assert found == [(20_000, distinct_times, 0, 20_000 - distinct_times, 0, 0)]
+    assert moved < distinct_times + 5_000
+
+
+def test_the_audit_shares_a_long_split_among_tasks(spark, large_city):
+    raw, found = large_city.table("sensor_events"), []
+    with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256"}):
+        assert most_rows_scanned(spark, lambda: found.extend(audit_batches(raw).collect())) <= 1_000
+    assert sum(row.raw_rows for row in found) == sum(row.new_keys for row in found) == 4_000
