@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbline.analytics.fallbacks import best_alternatives
+from kerbline.analytics.occupancy import block_holds, hourly_occupancy
 from kerbline.dataset import Dataset
-from kerbline.model.events import EVENT_KEY, occupancy_history, state_at
+from kerbline.model.events import EVENT_KEY, history_timeline, occupancy_history, state_at
 from kerbline.model.inventory import enrich
 from kerbline.operators.neighbourhoods import neighbour_weights
 from kerbline.plans.enrichment import refresh_enriched
@@ -265,3 +266,55 @@ def test_the_audit_shares_a_long_split_among_tasks(spark, large_city):
     with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256"}):
         assert most_rows_scanned(spark, lambda: found.extend(audit_batches(raw).collect())) <= 1_000
     assert sum(row.raw_rows for row in found) == sum(row.new_keys for row in found) == 4_000
+
+
+@pytest.fixture
+def quiet_city(spark, tmp_path, as_if_large):
+    """Twenty blocks of one space, each occupied on every other of 70 days, which makes 33,600 hours of blocks."""
+    spark.range(20 * 71, numPartitions=1).selectExpr(
+        "concat('S', id % 20) AS spaceid",
+        "if(id div 20 % 2 = 0, 'VACANT', 'OCCUPIED') AS occupancystate",
+        "string(date_add('2025-03-03', int(id div 20))) AS eventtime",
+        "timestamp_seconds(1750000000) AS landed_at",
+    ).write.parquet(f"{tmp_path}/sensor_events.parquet")
+    spark.range(20, numPartitions=1).selectExpr(
+        "concat('S', id) AS spaceid", "concat(id, ' MAIN ST') AS blockface"
+    ).write.parquet(f"{tmp_path}/meter_inventory.parquet")
+    return Dataset(spark, str(tmp_path))
+
+
+def run_report(name: str, data: Dataset) -> tuple[list, int]:
+    """A report's rows, and how many rows were shuffled for them."""
+    found = []
+    return found, shuffled_rows(data.spark, lambda: found.extend(REPORTS[name](data.spark, data.folder).collect()))
+
+
+def test_the_weekly_profile_does_not_shuffle_the_hours_of_blocks(quiet_city):
+    rows, moved = run_report("weekly_vacancy_profile", quiet_city)
+    assert [row[3:] for row in rows] == [(10, 0.5, 0.0)] * (20 * 168) and moved < 15_000
+
+
+def test_hot_sensors_and_very_large_blocks_add_up_with_the_other_spans(spark, as_if_large):
+    def events(count: int, space: str, second: str, state: str):
+        instant = f"timestamp_seconds({second}) AS event_timestamp"
+        return spark.range(count).selectExpr(f"{space} AS spaceid", f"'{state}' AS occupancystate", instant)
+
+    history = events(1_202, "string(id div 2)", "id % 2 * 3600 - 1800", "VACANT")
+    history = history.union(events(5_401, "'601'", "id", "OCCUPIED"))
+    inventory = spark.range(602).selectExpr("string(id) AS spaceid", "if(id < 600, 'UNKNOWN', 'A') AS blockface")
+    hourly = hourly_occupancy(block_holds(history_timeline(history), inventory))
+    found = hourly.selectExpr("blockface", "unix_seconds(hour_start)", "observed_seconds", "occupied_seconds").collect()
+    assert sorted(map(tuple, found)) == [
+        ("A", -3_600, 1_800, 0),
+        ("A", 0, 5_400, 3_600),
+        ("A", 3_600, 1_800, 1_800),
+        ("UNKNOWN", -3_600, 600 * 1_800, 0),
+        ("UNKNOWN", 0, 600 * 1_800, 0),
+    ]
+
+
+def test_a_timeline_shares_a_long_split_among_tasks(spark, large_city):
+    found = []
+    with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256"}):
+        assert most_rows_scanned(spark, lambda: found.extend(large_city.timeline().rows.collect())) <= 1_000
+    assert len(found) == len(set(found)) == 4_000
