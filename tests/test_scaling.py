@@ -318,3 +318,8 @@ def test_a_timeline_shares_a_long_split_among_tasks(spark, large_city):
     with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256"}):
         assert most_rows_scanned(spark, lambda: found.extend(large_city.timeline().rows.collect())) <= 1_000
     assert len(found) == len(set(found)) == 4_000
+
+
+def test_the_street_rollup_does_not_shuffle_the_hours_of_blocks(quiet_city):
+    rows, moved = run_report("street_occupancy_rollup", quiet_city)
+    assert [row[3:] for row in rows if row.level == "total"] == [(20, 33_600, 0.5)] and moved < 15_000
