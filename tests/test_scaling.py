@@ -323,3 +323,8 @@ def test_a_timeline_shares_a_long_split_among_tasks(spark, large_city):
 def test_the_street_rollup_does_not_shuffle_the_hours_of_blocks(quiet_city):
     rows, moved = run_report("street_occupancy_rollup", quiet_city)
     assert [row[3:] for row in rows if row.level == "total"] == [(20, 33_600, 0.5)] and moved < 15_000
+
+
+def test_daily_profiles_do_not_shuffle_the_hours_of_blocks(quiet_city):
+    rows, moved = run_report("cluster_block_profiles", quiet_city)
+    assert [row.mean_rate for row in rows] == [0.5] * 20 and moved < 15_000
