@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbline.analytics.fallbacks import best_alternatives
-from kerbline.analytics.occupancy import block_holds, hourly_occupancy
+from kerbline.analytics.occupancy import block_holds, hourly_occupancy, street_rollup
 from kerbline.dataset import Dataset
 from kerbline.model.events import EVENT_KEY, history_timeline, occupancy_history, state_at
 from kerbline.model.inventory import enrich
@@ -328,3 +328,22 @@ def test_the_street_rollup_does_not_shuffle_the_hours_of_blocks(quiet_city):
 def test_daily_profiles_do_not_shuffle_the_hours_of_blocks(quiet_city):
     rows, moved = run_report("cluster_block_profiles", quiet_city)
     assert [row.mean_rate for row in rows] == [0.5] * 20 and moved < 15_000
+
+
+def test_the_street_rollup_counts_blocks_without_shuffling_their_days(spark):
+    hourly = spark.range(200 * 20).selectExpr(
+        "concat(id % 200, if(id % 200 < 50, ' Oak St', ' MAIN ST')) AS blockface",
+        "timestamp_seconds(86400 * (id div 200 + id % 2 * 10)) AS hour_start",
+        "3600D AS observed_seconds",
+        "900D AS occupied_seconds",
+    )
+    by_block, found = hourly.repartition("blockface"), []
+    rollup = street_rollup(by_block).selectExpr("street", "unix_date(day)", "blockfaces", "observed_hours")
+    moved = shuffled_rows(spark, lambda: found.extend(rows_of(rollup)))
+    expected = []
+    for street, blocks in [("MAIN ST", 150), ("OAK ST", 50), (None, 200)]:
+        daily = [blocks // 2] * 10 + [blocks] * 10 + [blocks // 2] * 10
+        expected += [(street, day, count, count) for day, count in enumerate(daily)]
+        expected.append((street, None, blocks, 20 * blocks))
+    assert found == expected
+    assert moved < 200 * 20 + 1_000
