@@ -10,6 +10,7 @@ import pytest
 from kerbline.analytics.fallbacks import best_alternatives
 from kerbline.analytics.occupancy import block_holds, hourly_occupancy, street_rollup
 from kerbline.dataset import Dataset
+from kerbline.learning.rhythms import daily_profiles
 from kerbline.model.events import EVENT_KEY, history_timeline, occupancy_history, state_at
 from kerbline.model.inventory import enrich
 from kerbline.operators.neighbourhoods import neighbour_weights
@@ -28,7 +29,7 @@ from kerbline.streaming.long_stays import stream_stay_alerts
 from tests.comparison import rows_of, utc
 from tests.raw_files import event, meter, write_file
 from tests.sessions import changed_settings
-from tests.workloads import most_rows_scanned, plan_text, shuffled_rows, stage_widths, written_plans
+from tests.workloads import most_rows_scanned, plan_text, shuffled_bytes, shuffled_rows, stage_widths, written_plans
 
 NINE = "2025-03-04T09:00:00"
 
@@ -347,3 +348,23 @@ def test_the_street_rollup_counts_blocks_without_shuffling_their_days(spark):
         expected.append((street, None, blocks, 20 * blocks))
     assert found == expected
     assert moved < 200 * 20 + 1_000
+
+
+def test_daily_profiles_shuffle_few_bytes_for_each_span(spark):
+    def border(number: str) -> str:
+        """A car comes in the first half of every hour. Its stays vary, but over two days they average 15 minutes."""
+        hour = f"(({number}) div 2)"
+        stay = f"900 + pmod(hash({hour} % 24, {hour} div 48), 900) * ({hour} div 24 % 2 * 2 - 1)"
+        return f"timestamp_seconds(1740960000 + 3600 * {hour} + pmod(hash({hour}), 1800) + ({number}) % 2 * ({stay}))"
+
+    holds = spark.range(spans := 20 * 2_400).selectExpr(
+        "concat(id div 2400, ' MAIN ST') AS blockface",
+        f"{border('id')} AS held_from",
+        f"{border('id + 1')} AS held_until",
+        "id % 2 = 0 AS occupied",
+        "false AS crowded",
+    )
+    found = []
+    moved = shuffled_bytes(spark, lambda: found.extend(daily_profiles(hourly_occupancy(holds)).collect()))
+    assert [row.profile[1:] for row in found] == [[0.25] * 23] * 20
+    assert moved < 13 * spans

@@ -46,6 +46,11 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job`` and add up the compressed bytes that its stages write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
+
+
 def most_rows_scanned(spark: SparkSession, job: Callable[[], object]) -> float:
     """Run ``job`` and give the most rows that a stage reads and hands to a shuffle, on average over its tasks."""
     stages = _stages_of(spark, job)
