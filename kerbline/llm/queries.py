@@ -31,6 +31,9 @@ WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 SHARDS = 16
 
+# A repeat of this many words is a passage even if it is too short to count by its bytes (Lee et al., 2022).
+PASSAGE_WORDS = 50
+
 _WORTH_DEALING_BYTES, _ROW_GROUP_BYTES = 4 << 20, 128 << 20
 
 
@@ -114,11 +117,19 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur again, and a digest of the rest."""
-    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    """How much of each document lies in strings of 400 bytes that occur again, and a digest of the rest.
+
+    A passage of 50 words often has fewer bytes and then stays. So the words in all runs of 50 that occur again
+    are counted too, as are the passages that they form.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    n_words = F.aggregate("passages", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return remove_repeats(docs, report_words=PASSAGE_WORDS).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_words.alias("n_passage_words"),
+        F.size("passages").cast("long").alias("n_passages"),
     )

@@ -7,7 +7,7 @@ share a Burrows-Wheeler transform, on which interval expansion up to the minimum
 A group too large for one transform is treated as a corpus of its own and cut again, with longer anchors. At the
 last level an anchor is a whole window and its group a single fragment, so no input can overload a task.
 
-Runs of words are found the same way, in texts that spell every word as a code of fixed width.
+Runs of words are found the same way, in texts that spell every word as one symbol, a code of fixed width.
 """
 
 from __future__ import annotations
@@ -44,11 +44,15 @@ _ADDED = ("spans", "n_removed", "kept_bytes", "kept_text")
 
 _CUT_BYTES, _TRANSFORM_BYTES = 1 << 16, 1 << 18
 
-_WORD_CODE = np.dtype("<u4")
+_BYTE, _WORD_CODE = np.dtype("u1"), np.dtype("<u4")
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, max_group_bytes: int = 1 << 19, min_words: int | None = None
+    docs: DataFrame,
+    min_bytes: int = 400,
+    max_group_bytes: int = 1 << 19,
+    min_words: int | None = None,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Find the bytes of each ``text`` that a string of ``min_bytes`` covers which also starts anywhere else.
 
@@ -61,13 +65,16 @@ def remove_repeats(
     bytes and whatever ASCII white space parts them. Neighbouring words of such runs are removed with the
     white space between them. Words are compared by 32-bit hashes.
 
+    With ``report_words``, repeated runs of that many words are listed, which removes nothing more. A further
+    column ``passages`` holds the maximal runs of their words, with ``start`` and exclusive ``end`` in words.
+
     A null text counts as empty, but its ``kept_text`` stays null. Repeated rows are copies of each other
     and each get a result. Ids may be null or repeated, and an empty table gives an empty one. Other columns
-    pass through, unless they bear one of the four names and are replaced.
+    pass through, unless they bear one of the added names and are replaced.
     """
 
     def steps() -> DataFrame:
-        covered = _repeats(texts, min_bytes, _anchors(min_bytes), max_group_bytes)
+        covered = _repeats(texts, _BYTE, min_bytes, _anchors(min_bytes), max_group_bytes)
         if min_words is not None:
             passages = store_outcome(docs.sparkSession, partial(_repeated_words, texts, min_words, max_group_bytes))
             covered = covered.unionByName(store(_in_bytes(texts, passages)))
@@ -75,19 +82,24 @@ def remove_repeats(
 
     if not MIN_ANCHOR_BYTES <= min_bytes < max_group_bytes <= (most := MAX_SYMBOLS - _TRANSFORM_BYTES):
         raise ValueError(f"expected {MIN_ANCHOR_BYTES} <= min_bytes < max_group_bytes <= {most}")
-    if min_words is not None and not MIN_ANCHOR_BYTES <= min_words * _WORD_CODE.itemsize < max_group_bytes:
-        raise ValueError(f"expected {MIN_ANCHOR_BYTES} <= {_WORD_CODE.itemsize} * min_words < max_group_bytes")
+    for name, n_words in (("min_words", min_words), ("report_words", report_words)):
+        if n_words is not None and not MIN_ANCHOR_BYTES <= n_words * _WORD_CODE.itemsize < max_group_bytes:
+            raise ValueError(f"expected {MIN_ANCHOR_BYTES} <= {_WORD_CODE.itemsize} * {name} < max_group_bytes")
     keyed = docs.select(F.xxhash64("doc_id"), F.xxhash64("text"), F.struct("*")).toDF(*_TEXT, "row")
     text = F.coalesce("row.text", F.lit("")).cast("binary")
     texts = keyed.select(*_TEXT, F.lit(1).cast("long").alias("copies"), text.alias("text"))
-    found = store_outcome(docs.sparkSession, steps)
+    found = keyed.join(store_outcome(docs.sparkSession, steps), _TEXT, "left")
 
     spans = F.coalesce("spans", F.array())
     n_removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     kept_text = F.when(F.col("row.text").isNotNull(), _remainder(text, spans, as_text=True))
-    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED]
-    added = zip((spans, n_removed, _remainder(text, spans, as_text=False), kept_text), _ADDED)
-    return keyed.join(found, _TEXT, "left").select(*own, *(column.alias(name) for column, name in added))
+    added = dict(zip(_ADDED, (spans, n_removed, _remainder(text, spans, as_text=False), kept_text)))
+    if report_words is not None:
+        reported = store_outcome(docs.sparkSession, partial(_repeated_words, texts, report_words, max_group_bytes))
+        found = found.join(reported.select(*_TEXT, F.transform("spans", _in_words).alias("passages")), _TEXT, "left")
+        added["passages"] = F.coalesce("passages", F.array())
+    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    return found.select(*own, *(column.alias(name) for name, column in added.items()))
 
 
 def _anchors(window: int) -> list[int]:
@@ -105,12 +117,17 @@ def _repeated_words(texts: DataFrame, min_words: int, max_group_bytes: int) -> D
             codes = (mix(span_hashes(data, starts, ends)) >> 32).astype(_WORD_CODE)
             yield batch["major"], batch["minor"], batch["copies"], binary_array(codes, firsts)
 
-    window = min_words * _WORD_CODE.itemsize
-    return _merged(_repeats(store(map_batches(texts, _CODED, encode)), window, _anchors(window), max_group_bytes))
+    coded, window = store(map_batches(texts, _CODED, encode)), min_words * _WORD_CODE.itemsize
+    return _merged(_repeats(coded, _WORD_CODE, window, _anchors(window), max_group_bytes))
+
+
+def _in_words(span: Column) -> Column:
+    """Turn a span of word codes into a range of words."""
+    return F.struct(*((span[name] / _WORD_CODE.itemsize).cast("long").alias(name) for name in ("start", "end")))
 
 
 def _in_bytes(texts: DataFrame, passages: DataFrame) -> DataFrame:
-    """Turn spans of word codes into byte ranges. A code that a span enters by chance, but does not cover, stays."""
+    """Turn spans of word codes into byte ranges."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches, "text"):
@@ -118,16 +135,18 @@ def _in_bytes(texts: DataFrame, passages: DataFrame) -> DataFrame:
             starts, ends, firsts = runs(~is_white_space(data), offsets)
             owner = owners(offsets_of(batch["spans"].value_lengths().to_numpy()))
             start, end = (place.to_numpy() for place in batch["spans"].flatten().flatten())
-            first, last = -(-start // _WORD_CODE.itemsize), end // _WORD_CODE.itemsize - 1
+            first, last = start // _WORD_CODE.itemsize, end // _WORD_CODE.itemsize - 1
             names = (batch[name].take(owner) for name in _TEXT)
             yield *names, starts[firsts[owner] + first] - offsets[owner], ends[firsts[owner] + last] - offsets[owner]
 
     return map_batches(texts.select(*_TEXT, "text").join(passages, _TEXT).dropDuplicates(_TEXT), _COVERED, locate)
 
 
-def _repeats(texts: DataFrame, window: int, anchors: Sequence[int], max_group_bytes: int) -> DataFrame:
+def _repeats(
+    texts: DataFrame, symbol: np.dtype, window: int, anchors: Sequence[int], max_group_bytes: int
+) -> DataFrame:
     """Overlapping byte ranges ``from`` and ``to`` that together cover the repeated windows of each text."""
-    cut = store(map_batches(texts, _CUT, partial(_cut, window=window, anchor_bytes=anchors[0])))
+    cut = store(map_batches(texts, _CUT, partial(_cut, window=window, anchor_bytes=anchors[0], unit=symbol.itemsize)))
     recurring = cut.groupBy("anchor").agg(F.sum("copies").alias("n")).where(F.col("n") > 1).select("anchor")
     places = store(lookup(cut, recurring, ["anchor"], "left_semi"))
     one_place = [F.first(name).alias(name) for name in (*_TEXT, "start", "size")]
@@ -137,19 +156,19 @@ def _repeats(texts: DataFrame, window: int, anchors: Sequence[int], max_group_by
     loads = distinct.groupBy("anchor").agg(F.sum(F.col("size") + 1).alias("load"))
     crowded = store(loads.where(F.col("load") > max_group_bytes).select("anchor"))
     if crowded.isEmpty():
-        found = _search(fragments, window)
+        found = _search(fragments, symbol, window)
     else:
         fragments = store(fragments)
         too_many = store(lookup(fragments, crowded, ["anchor"], "left_semi").toDF(*texts.columns))
-        found = _search(lookup(fragments, crowded, ["anchor"], "left_anti"), window)
-        found = found.union(_repeats(too_many, window, anchors[1:], max_group_bytes))
+        found = _search(lookup(fragments, crowded, ["anchor"], "left_anti"), symbol, window)
+        found = found.union(_repeats(too_many, symbol, window, anchors[1:], max_group_bytes))
     start = F.col("start")
     in_text = (start + F.col("from")).alias("from"), (start + F.col("stretch") + F.col("to")).alias("to")
     return lookup(places, store(found), _FRAGMENT, "inner").select(*_TEXT, *in_text)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[Columns]:
-    fragmenter = Fragmenter(window, anchor_bytes)
+def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, unit: int) -> Iterator[Columns]:
+    fragmenter = Fragmenter(window, anchor_bytes, unit)
 
     def parts() -> Iterator[list[np.ndarray]]:
         for batch in sliced(batches, "text", _CUT_BYTES):
@@ -182,21 +201,22 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_batches(served, _FETCHED, several_at_once)
 
 
-def _search(fragments: DataFrame, window: int) -> DataFrame:
-    """The ranges of each fragment that repeated windows cover."""
+def _search(fragments: DataFrame, symbol: np.dtype, window: int) -> DataFrame:
+    """The byte ranges of each fragment that repeated windows cover."""
+    unit, length = symbol.itemsize, window // symbol.itemsize
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in sliced(batches, "text"))
         groups = (list(group) for _, group in groupby(rows, itemgetter(0)))
         for several in in_batches(groups, lambda group: sum(len(row[-1]) + 1 for row in group), _TRANSFORM_BYTES):
             anchors, contents, copies, texts = zip(*chain.from_iterable(several))
-            data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
-            repeated = repeat_starts(data, offsets, window)
+            data, offsets = np.frombuffer(b"".join(texts), symbol), offsets_of([len(text) // unit for text in texts])
+            repeated = repeat_starts(data, offsets, length)
             # The suffixes of a fragment that stands for several copies each count that many times.
-            repeated[ranges(offsets[:-1], (np.array(copies) > 1) * (np.diff(offsets) - window + 1))] = True
+            repeated[ranges(offsets[:-1], (np.array(copies) > 1) * (np.diff(offsets) - length + 1))] = True
             starts, ends, firsts = runs(repeated, offsets)
             owner = owners(firsts)
-            covered = starts - offsets[owner], ends - offsets[owner] + window - 1
+            covered = (starts - offsets[owner]) * unit, (ends - offsets[owner] + length - 1) * unit
             yield np.array(anchors)[owner], np.array(contents)[owner], *covered
 
     by_anchor = fragments.repartition(shuffle_width(fragments), "anchor").sortWithinPartitions("anchor")

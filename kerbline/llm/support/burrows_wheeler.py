@@ -8,22 +8,23 @@ from __future__ import annotations
 
 import numpy as np
 
-from kerbline.llm.support.arrays import opens_run, ranges
+from kerbline.llm.support.arrays import factorize, opens_run, ranges
 
 # Two ranks and a position are sorted as one 63-bit number.
 MAX_SYMBOLS = (1 << 21) - 1
 
 
 def repeat_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """For each byte of some texts, whether the ``length`` bytes from there on also start elsewhere within a text."""
-    n_texts = len(offsets) - 1
+    """For each symbol of some texts, whether the ``length`` from there on also start elsewhere within a text."""
+    alphabet, codes = factorize(data)
+    n_codes, n_texts = len(alphabet), len(offsets) - 1
     # Each text ends with a symbol of its own, which no match can pass.
-    symbols = np.insert(data.astype(np.min_scalar_type(256 + n_texts)), offsets[1:], 256 + np.arange(n_texts))
+    symbols = np.insert(codes.astype(np.min_scalar_type(n_codes + n_texts)), offsets[1:], n_codes + np.arange(n_texts))
     suffixes = suffix_array(symbols)
     reaches = bounded_common_prefixes(symbols[suffixes - 1], length) == length
     repeated = np.empty(len(symbols), bool)
     repeated[suffixes] = reaches[:-1] | reaches[1:]
-    return repeated[symbols < 256]
+    return repeated[symbols < n_codes]
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:

@@ -38,10 +38,13 @@ class Fragments(NamedTuple):
 
 
 class Fragmenter:
-    """Cuts texts so that each of their windows of ``window`` bytes lies in exactly one fragment."""
+    """Cuts texts so that each of their windows of ``window`` bytes lies in exactly one fragment.
 
-    def __init__(self, window: int, anchor_bytes: int) -> None:
-        self._window, self._anchor_bytes = window, anchor_bytes
+    Texts and windows consist of whole symbols of ``unit`` bytes, a power of two, and so do the fragments.
+    """
+
+    def __init__(self, window: int, anchor_bytes: int, unit: int = 1) -> None:
+        self._window, self._anchor_bytes, self._unit = window, anchor_bytes, unit
         inverse = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
         self._powers, self._inverses = (np.cumprod(np.full(_SECTION + window, base)) for base in (GOLDEN, inverse))
 
@@ -71,7 +74,7 @@ class Fragmenter:
         too_late = np.minimum(np.diff(offsets), self._window - 1)
         chosen[ranges(offsets[1:] - too_late, too_late)] = 0
 
-        starts, ends, _ = runs(chosen, offsets)
-        sizes = ends - starts + self._window - 1
+        starts, ends, _ = runs(chosen[:: self._unit], -(-offsets // self._unit))
+        starts, sizes = starts * self._unit, (ends - starts - 1) * self._unit + self._window
         contents = (sums[starts + sizes - 7] - sums[starts]) * self._inverses[starts]
         return starts, sizes, anchors[chosen[starts] - 1], contents

@@ -52,6 +52,18 @@ def test_query_matches_its_specification(spark, small_sample, name):
     assert_same_table(found, expected)
 
 
+def test_a_repeated_passage_under_400_bytes_is_counted_but_not_removed(spark, tmp_path):
+    rows = [(1, f"a {SHORT_PASSAGE} b"), (2, f"c {SHORT_PASSAGE} d {PASSAGE}"), (3, PASSAGE), (4, ITEM), (5, None)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = store(queries.repeated_spans(spark, str(tmp_path)))
+    size = len(PASSAGE.encode())
+    expected = [(1, 0, 51, 1), (2, size, 141, 2), (3, size, 90, 1), (4, 0, 0, 0), (5, 0, 0, 0)]
+    assert rows_of(found, "doc_id", "n_removed", "n_passage_words", "n_passages") == expected
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+        assert_same_table(found.toArrow(), connection.sql(corpus_spec_sql("repeated_spans")).to_arrow_table())
+
+
 def test_token_queries_agree_with_the_tokenizers(spark, small_sample, texts):
     def checksum(ids: list[int]) -> int:
         return zlib.crc32(np.array(ids, "<u4"))

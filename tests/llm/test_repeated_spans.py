@@ -92,6 +92,17 @@ def test_runs_of_words_and_of_bytes_are_merged_also_in_crowded_groups(spark, as_
     assert removed(table(spark, rows), 64, 300, 9) == by_counting_windows(rows, 64, 9) != by_counting_windows(rows, 64)
 
 
+def test_reported_passages_are_places_of_words_and_do_not_change_what_is_removed(spark):
+    first, second = (" ".join(f"{letter}{number}" for number in range(50)) for letter in "pq")
+    borders = [(1, f"a {first} b {first}"), (2, first.replace(" ", " \n", 9)), (3, f"c {second}"), (4, f"d {second}!")]
+    rows = [*ODD_DOCUMENTS, *borders, (5, "x " * 50), (6, "y " * 51)]
+    passages = {1: [[1, 51], [52, 102]], 2: [[0, 50]], 6: [[0, 51]], 1009: [[0, 700]], 1100: [[0, 90]]}
+    found = remove_repeats(table(spark, rows, ["passages", "spans"]), report_words=50)
+    places = [f"transform({name}, span -> array(span.start, span.end))" for name in ("spans", "passages")]
+    expected = [(*row, passages.get(row[0], [])) for row in by_counting_windows(rows, 400)]
+    assert rows_of(found.selectExpr("doc_id", places[0], "n_removed", "kept_bytes", places[1])) == expected
+
+
 def test_a_character_that_a_span_cuts_through_is_left_out_of_the_text(spark):
     docs = table(spark, [(1, "1é shared words ä2"), (2, "3ĩ shared words ö4"), (3, None)])
     kept = [("12", b"1\xc3\xa42"), ("34", b"3\xc4\xb64"), (None, b"")]
